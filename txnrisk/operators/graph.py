@@ -1,170 +1,168 @@
-"""Algorithms on undirected graphs given as ``(src, dst)`` links.
+"""Algorithms on undirected graphs given as distinct ``(src, dst)`` links.
 
-All of them repeat one step: every vertex whose label just changed offers it to its neighbours, and each keeps the
-smallest label it has seen. Offers are combined before the shuffle, and the edges of a hub are salted over many tasks.
+All of them repeat one step: every vertex whose label just changed offers it to its neighbours, and each keeps the best
+offer. Vertices are numbered first, so that a step is a join and a hash aggregate on integers. Offers are combined
+before the shuffle, and the edges of a hub are salted over many tasks.
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import SALT, Salting, fits_broadcast, lookup
+from txnrisk.operators.skew import Salting, fits_broadcast, lookup
 from txnrisk.sources.scratch import materialize
 
 HOPS_PER_CHECKPOINT = 6
 HOPS_PER_CONTRACTION = 4
-_TO_SELF = -1
+
+# For a hop's number, the SQL aggregates that make a vertex's next state, ``changed`` included, out of its offers.
+Accept = Callable[[int], list[str]]
 
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link and its reverse."""
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return links.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+    return links.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
 
 
-class Graph:
-    """The edges of a graph, stored once for all the passes over them."""
+def rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Rename both ends of each link by ``(old, new)`` pairs. Links with an end that has no pair are left out."""
+    half = lookup(links.select("src", "dst"), names.toDF("src", "new_src"), ["src"], "inner")
+    return lookup(half, names.toDF("dst", "new_dst"), ["dst"], "inner").selectExpr("new_src AS src", "new_dst AS dst")
 
-    def __init__(self, links: DataFrame):
-        self.edges = materialize(both_directions(links).toDF("vertex_id", "neighbour"))
-        small = fits_broadcast(self.edges)
-        self._salting = Salting(["vertex_id"]) if small else Salting.measure(self.edges, ["vertex_id"])
 
-    def smallest_within(
-        self, hops: int, label_of: Callable[[str], Column] = F.col, keep_history: bool = False
-    ) -> DataFrame:
-        """Give each ``vertex_id`` the smallest ``label`` of any vertex within ``hops``, itself included.
+def _own(column: str) -> str:
+    """The value that a vertex held before the hop, which reaches it over its loop."""
+    return f"max(if(src = dst, {column}, NULL))"
 
-        With ``keep_history``, ``replaced`` lists the labels that the vertex gave up, each with its ``round_no``.
-        """
-        if hops < 1:
-            raise ValueError("Labels must spread for at least one hop.")
-        own = label_of("vertex_id")
-        offers = self.edges.select("vertex_id", F.least(own, label_of("neighbour")).alias("label"), own.alias("held"))
-        if keep_history:
-            offers = offers.withColumn("replaced", F.slice(F.array(_replacement(0)), 1, 0))
-        return self._spread(_accept(offers, 1), range(2, hops + 1), F.col("label"))
 
-    def nearest_source(self, sources: DataFrame, hops: int) -> DataFrame:
-        """For ``(vertex_id, source)`` rows, each vertex within ``hops`` with its distance and closest ``source``.
+class _Edges:
+    """Stored edges between numbered vertices, in both directions and with a loop at every vertex.
 
-        Ties go to the smallest source.
-        """
-        start = F.struct(F.lit(0).alias("hops"), "source")
-        onward = F.struct((F.col("label.hops") + 1).alias("hops"), "label.source")
-        state = sources.select("vertex_id", start.alias("label"), F.lit(True).alias("changed"))
-        return self._spread(state, range(1, hops + 1), onward).select("vertex_id", "label.*")
+    The loop carries a vertex's state into the next hop. The state is thus read once per hop, and several hops chain into
+    one plan that grows linearly.
+    """
 
-    def is_settled(self, labels: DataFrame) -> bool:
-        """Whether one more hop would leave the result of ``smallest_within`` as it is."""
-        return _accept(self._offers(labels.drop("replaced"), F.col("label")), 0).where("changed").isEmpty()
+    def __init__(self, edges: DataFrame):
+        self.rows = materialize(edges)
+        self._salting = Salting(["src"]) if fits_broadcast(self.rows) else Salting.measure(self.rows, ["src"])
+
+    def hop(self, state: DataFrame, aggregates: list[str]) -> DataFrame:
+        offers = self._salting.join(self.rows, state, "inner").where("changed OR src = dst")
+        return offers.groupBy(F.expr("dst AS src")).agg(*map(F.expr, aggregates))
 
-    def _spread(self, state: DataFrame, steps: range, offer: Column) -> DataFrame:
-        for step in steps:
-            state = _accept(self._offers(state, offer), step)
-            if step % HOPS_PER_CHECKPOINT == 0 and step != steps[-1]:
+    def spread(self, state: DataFrame, hops: range, accept: Accept) -> DataFrame:
+        for hop in hops:
+            state = self.hop(state, accept(hop))
+            if hop % HOPS_PER_CHECKPOINT == 0 and hop != hops[-1]:
                 state = materialize(state)
                 if state.where("changed").isEmpty():
                     return state
         return materialize(state)
 
-    def _offers(self, state: DataFrame, offer: Column) -> DataFrame:
-        """A vertex also sends its state to itself, under a salt that matches no edge.
+    def smallest_within(self, hops: int, keep_history: bool = False) -> DataFrame:
+        def accept(hop: int) -> list[str]:
+            aggregates = ["min(label) AS label", f"min(label) < {_own('label')} AS changed"]
+            if keep_history:
+                aggregates += [f"{_own(f'label_{past}')} AS label_{past}" for past in range(hop - 1)]
+                aggregates.append(f"{_own('label')} AS label_{hop - 1}")
+            return aggregates
+
+        first_hop = self.rows.groupBy("src").agg(F.min("dst").alias("label"))
+        return self.spread(first_hop.selectExpr("*", "label < src AS changed", "src AS label_0"), range(2, hops + 1), accept)
+
+
+class Graph:
+    """A graph stored once for all the passes over it. Vertices are numbered along ``order``, by default by name."""
+
+    def __init__(self, links: DataFrame, order: Column | None = None):
+        links = materialize(links)
+        names = links.selectExpr("explode(array(src, dst)) AS vertex_id").distinct()
+        in_order = names.orderBy("vertex_id") if order is None else names.orderBy(order, "vertex_id")
+        self.vertices = materialize(in_order.withColumn("src", F.monotonically_increasing_id()))
+        loops = self.vertices.selectExpr("src", "src AS dst")
+        self.edges = _Edges(both_directions(rename_ends(links, self.vertices)).unionByName(loops))
+
+    def smallest_within(self, hops: int, keep_history: bool = False) -> DataFrame:
+        """Label each numbered vertex with the smallest within ``hops``, itself included. ``components`` reads this.
+
+        With ``keep_history``, the labels after fewer hops are kept as ``label_0``, ``label_1`` and so on.
+        """
+        if hops < 1:
+            raise ValueError("Labels must spread for at least one hop.")
+        return self.edges.smallest_within(hops, keep_history)
 
-        The state is thus read once per hop, and several hops chain into one plan that grows linearly.
+    def components(self, labels: DataFrame) -> DataFrame:
+        """Per ``vertex_id``, the name of its label as ``component_id`` and how many share it as ``component_size``."""
+        sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
+        components = materialize(sizes.join(self.vertices.toDF("component_id", "label"), "label"))
+        members = lookup(labels, components, ["label"], "inner").join(self.vertices, "src")
+        return members.select("vertex_id", "component_id", "component_size")
+
+    def is_settled(self, labels: DataFrame) -> bool:
+        """Whether one more hop would leave the labels as they are."""
+        return self.edges.hop(labels, [f"min(label) < {_own('label')} AS changed"]).where("changed").isEmpty()
+
+    def nearest_source(self, sources: DataFrame, hops: int) -> DataFrame:
+        """Given ``(vertex_id, source)`` rows, each vertex within ``hops`` of one: its ``hops`` to the nearest ``source``.
+
+        Ties go to the smallest source. A source is at distance 0 from itself even if it has no link.
         """
-        salts = F.concat(F.array(F.lit(_TO_SELF)), F.when(F.col("changed"), self._salting.all_salts()).otherwise(F.array()))
-        edges = self.edges.withColumn(SALT, self._salting.one_salt())
-        to_self = F.col(SALT) == _TO_SELF
-        history = [F.when(to_self, F.col("replaced")).alias("replaced")] if "replaced" in state.columns else []
-        return (
-            state.withColumn(SALT, F.explode_outer(salts))
-            .join(edges, ["vertex_id", SALT], "left")
-            .where(to_self | F.col("neighbour").isNotNull())
-            .select(
-                F.coalesce("neighbour", "vertex_id").alias("vertex_id"),
-                F.when(to_self, F.col("label")).otherwise(offer).alias("label"),
-                F.when(to_self, F.col("label")).alias("held"),
-                *history,
-            )
-        )
-
-
-def _accept(offers: DataFrame, step: int) -> DataFrame:
-    """Keep each vertex's smallest offer, and note whether that differs from the label it ``held``."""
-    changed = ~F.min("label").eqNullSafe(F.min("held"))
-    columns = [F.min("label").alias("label"), changed.alias("changed")]
-    if "replaced" in offers.columns:
-        history = F.first("replaced", ignorenulls=True)
-        longer = F.array_append(history, _replacement(step, F.min("held")))
-        columns.append(F.when(changed, longer).otherwise(history).alias("replaced"))
-    return offers.groupBy("vertex_id").agg(*columns)
-
-
-def _replacement(step: int, label: Column | None = None) -> Column:
-    return F.struct((F.col("held") if label is None else label).alias("label"), F.lit(step).alias("round_no"))
+
+        def accept(hop: int) -> list[str]:
+            return [
+                f"coalesce({_own('hops')}, {hop}) AS hops",
+                f"coalesce({_own('source')}, min(source)) AS source",
+                f"{_own('hops')} IS NULL AS changed",
+            ]
+
+        sources = materialize(sources.selectExpr("vertex_id", "0 AS hops", "source"))
+        start = sources.join(self.vertices, "vertex_id").withColumn("changed", F.lit(True))
+        reached = self.edges.spread(start, range(1, hops + 1), accept).where("hops > 0").join(self.vertices, "src")
+        return sources.unionByName(reached.select(sources.columns))
 
 
 def convergence_trace(labels: DataFrame, hops: int) -> DataFrame:
     """From labels with history: the distinct labels and the changed vertices after each of 0 to ``hops`` hops.
 
-    A label exists from the start until the last vertex gives it up, so one aggregate per label tells all counts.
+    A label exists from the start until the last vertex gives it up, so one aggregate per label gives all the counts.
     """
-    held = labels.select(F.inline(F.array_append("replaced", _replacement(hops + 1, F.col("label")))))
-    steps = range(hops + 1)
-    lifetimes = held.groupBy("label").agg(F.max("round_no").alias("gone_at"))
-    gone = lifetimes.select("gone_at").unionByName(held.select("round_no"), allowMissingColumns=True)
+    history = [name if (name := f"label_{hop}") in labels.columns else "label" for hop in range(hops + 1)]
+    ends = [f"if({history[hop]} != {history[hop + 1]}, {history[hop]}, NULL)" for hop in range(hops)]
+    held = labels.selectExpr(f"posexplode(array({', '.join(ends)}, label)) AS (held_until, label)").dropna()
+    lifetimes = held.groupBy("label").agg(F.max("held_until").alias("exists_until"))
     counts = [
-        F.struct(
-            F.lit(step).alias("round_no"),
-            F.count_if(F.col("gone_at") > step).alias("n_labels"),
-            F.count_if(F.col("round_no") == step).alias("n_changed"),
-        )
-        for step in steps
+        f"struct({hop} AS round_no, count_if(exists_until >= {hop}) AS n_labels, "
+        f"count_if(held_until = {hop - 1}) AS n_changed)"
+        for hop in range(hops + 1)
     ]
-    return gone.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    both = lifetimes.unionByName(held, allowMissingColumns=True)
+    return both.agg(F.array(*map(F.expr, counts)).alias("counts")).select(F.inline("counts"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``vertex_id`` the smallest name in its component as ``component_id``, and the ``component_size``.
 
-    Vertices are merged into a pseudo-randomly chosen vertex nearby, and the smaller graph is treated alike until no
-    link remains. Each pass shortens chains by a constant factor, so the passes grow with the logarithm of their length
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    Vertices are numbered in pseudo-random order and merged into the smallest one nearby, and the smaller graph is
+    treated alike until no link remains. Each pass shortens chains by a factor, so the passes grow with the logarithm of
+    their length (after randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
-    merges = []
-    graph = Graph(links)
-    for seed in count():
-        labels = graph.smallest_within(HOPS_PER_CONTRACTION, _shuffled_name(seed))
-        groups = labels.select("vertex_id", F.col("label.name").alias("group"))
-        merges.append(groups)
-        graph = Graph(rename_ends(graph.edges.toDF("src", "dst").where("src < dst"), groups))
-        if graph.edges.isEmpty():
-            break
-
-    groups = merges.pop()
+    graph = Graph(links, order=F.xxhash64("vertex_id"))
+    edges, merges = graph.edges, []
+    while not merges or not edges.rows.isEmpty():
+        merges.append(edges.smallest_within(HOPS_PER_CONTRACTION).select("src", "label"))
+        remaining = both_directions(rename_ends(edges.rows.where("src < dst"), merges[-1]).where("src != dst"))
+        edges = _Edges(remaining.selectExpr("src", "explode(array(src, dst)) AS dst").distinct())
+
+    labels = merges.pop()
     for earlier in reversed(merges):
-        followed = lookup(earlier, groups.toDF("group", "merged_into"), ["group"])
-        groups = materialize(followed.select("vertex_id", F.coalesce("merged_into", "group").alias("group")))
-    components = groups.groupBy("group").agg(
+        followed = lookup(earlier, labels.toDF("label", "merged_into"), ["label"])
+        labels = materialize(followed.selectExpr("src", "coalesce(merged_into, label) AS label"))
+    members = materialize(labels.join(graph.vertices, "src").drop("src"))
+    components = members.groupBy("label").agg(
         F.min("vertex_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(groups, components, ["group"], "inner").drop("group")
-
-
-def _shuffled_name(seed: int) -> Callable[[str], Column]:
-    return lambda column: F.struct(F.xxhash64(F.lit(seed), column).alias("priority"), F.col(column).alias("name"))
-
-
-def rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:
-    """Rename vertices by ``(old, new)`` pairs, and keep the distinct links that still join two different vertices."""
-    for end in ("src", "dst"):
-        renamed = lookup(links, names.toDF(end, "new_name"), [end])
-        links = renamed.withColumn(end, F.coalesce("new_name", end)).drop("new_name")
-    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return ordered.where("src != dst").distinct()
+    return lookup(members, components, ["label"], "inner").drop("label")
 
 
 def changed_components(components: DataFrame, new_links: DataFrame) -> DataFrame:
@@ -172,13 +170,17 @@ def changed_components(components: DataFrame, new_links: DataFrame) -> DataFrame
 
     Each stored component stands in as a single vertex, so the graph to solve is no larger than the new links.
     """
-    bridges = rename_ends(new_links, components.select("vertex_id", "component_id"))
-    parts = connected_components(bridges).select(F.col("vertex_id").alias("part"), "component_id")
-    stored = components.select("vertex_id", F.col("component_id").alias("part"), F.col("component_size").alias("size"))
-    parts = materialize(parts.join(stored.where("vertex_id = part").drop("vertex_id"), "part", "left"))
+    stored = components.selectExpr("vertex_id", "component_id AS part", "component_size AS size")
+    bridges = materialize(new_links)
+    for end in ("src", "dst"):
+        placed = lookup(bridges, stored.selectExpr(f"vertex_id AS {end}", "part"), [end])
+        bridges = placed.withColumn(end, F.coalesce("part", end)).drop("part")
+
+    merged = connected_components(bridges.where("src != dst").distinct()).selectExpr("vertex_id AS part", "component_id")
+    parts = materialize(merged.join(stored.where("vertex_id = part").drop("vertex_id"), "part", "left"))
     sizes = parts.groupBy("component_id").agg(F.sum(F.coalesce("size", F.lit(1))).alias("component_size"))
     parts = materialize(lookup(parts, sizes, ["component_id"], "inner"))
 
     moved = lookup(stored.drop("size"), parts, ["part"], "inner")
-    added = parts.where(F.col("size").isNull()).withColumn("vertex_id", F.col("part"))
-    return moved.unionByName(added).select("vertex_id", "component_id", "component_size")
+    added = parts.where("size IS NULL").withColumn("vertex_id", F.col("part"))
+    return moved.unionByName(added).select(components.columns)

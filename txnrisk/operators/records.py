@@ -1,18 +1,19 @@
-"""One row per key. These are aggregates, so a key with very many copies shrinks in each task before the shuffle."""
+"""One row per key. Every task reduces its own rows first, so a key with very many copies is never shuffled whole."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
-    """Each key's row with the lowest ``order``, plus any ``extras`` aggregated over all of the key's rows.
-
-    There is one aggregate per column, so columns that nobody reads are pruned from the scan.
-    """
-    values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *extras)
+    """Each key's row with the lowest ``order``, plus any ``extras`` aggregated over all of the key's rows."""
+    if extras:
+        values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*values, *extras)
+    # Spark plans this as a WindowGroupLimit on both sides of the shuffle, which beats the aggregate on text columns.
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:

@@ -43,16 +43,18 @@ def cards_only(vertices: DataFrame) -> DataFrame:
     return vertices.where(_is_kind(CARD_PREFIX)).select(card.alias("card1"), *vertices.drop("vertex_id").columns)
 
 
-def card_components(labels: DataFrame) -> DataFrame:
-    """Per linked card, its label as ``component_id``, and as ``component_size`` the vertices of every kind with it."""
-    members = labels.select("vertex_id", F.col("label").alias("component_id"))
-    sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return lookup(cards_only(members), sizes, ["component_id"], "inner")
+def ring_members(transactions: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Each vertex's component, named after the smallest vertex within ``max_hops``. Longer chains split.
+
+    ``component_size`` counts vertices of every kind: a lone card with one address and one domain has size 3.
+    """
+    graph = Graph(entity_links(transactions))
+    return graph.components(graph.smallest_within(max_hops))
 
 
 def card_graph_features(transactions: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """Each linked card's component, named after the smallest vertex within ``max_hops``. Longer chains split."""
-    return materialize(card_components(Graph(entity_links(transactions)).smallest_within(max_hops)))
+    """The ``component_id`` and ``component_size`` of every card with a link."""
+    return cards_only(ring_members(transactions, max_hops))
 
 
 def with_component(rows: DataFrame, card_graph: DataFrame) -> DataFrame:
@@ -95,12 +97,11 @@ def ring_profiles(transactions: DataFrame, max_hops: int = MAX_HOPS) -> DataFram
         F.count_if(F.col("is_fraud") == 1).alias("fraud_count"),
         F.count_if(F.col("is_fraud").isin(0, 1)).alias("labelled_count"),
     )
-    labels = Graph(entity_links(transactions)).smallest_within(max_hops)
     return (
-        labels.join(spending.withColumn("vertex_id", card_vertex()), "vertex_id", "left")
-        .groupBy(F.col("label").alias("component_id"))
+        ring_members(transactions, max_hops)
+        .join(spending.withColumn("vertex_id", card_vertex()), "vertex_id", "left")
+        .groupBy("component_id", "component_size")
         .agg(
-            F.count("*").alias("component_size"),
             F.count_if(_is_kind(CARD_PREFIX)).alias("n_cards"),
             F.count_if(_is_kind(LINK_PREFIXES["addr1"])).alias("n_addresses"),
             F.count_if(_is_kind(LINK_PREFIXES["p_emaildomain"])).alias("n_domains"),

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
 MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
 MIN_ROWS_PER_SHARE = 500
@@ -39,21 +38,22 @@ class Salting:
         share = max(sum(sizes.values()) / n_shares, MIN_ROWS_PER_SHARE)
         return cls(keys, n_buckets, {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share})
 
-    def one_salt(self) -> Column:
-        """The piece that a row goes to. It depends on the row's partition and not its position, so retries agree."""
-        return F.pmod(F.spark_partition_id(), self._pieces()) if self.pieces_by_bucket else F.lit(0)
-
-    def all_salts(self) -> Column:
-        """Every piece of the row's key, as an array."""
-        return F.sequence(F.lit(0), self._pieces() - 1) if self.pieces_by_bucket else F.array(F.lit(0))
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Send each of ``rows`` to one piece of its key, and each row of ``table`` to all the pieces of its key."""
+        if not self.pieces_by_bucket:
+            return rows.join(table, list(self.keys), how)
+        entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.pieces_by_bucket.items())
+        pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
+        # The salt follows from a row's partition and not from its position in it, so a retried task agrees.
+        spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
+        # Equal values of different types hash differently.
+        table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
 
-    def _pieces(self) -> Column:
-        entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.pieces_by_bucket.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has one row per key.
@@ -64,19 +64,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     - a few rows send their keys to the table, which is then scanned but not shuffled;
     - otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated.
     """
-    joined = _balanced_join(rows, table, list(keys), how)
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
-
-
-def _balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
-    if fits_broadcast(rows.select(keys)):
-        return rows.join(table.join(rows.select(keys), keys, "left_semi"), keys, how)
-    salting = Salting.measure(rows, keys)
-    if not salting.pieces_by_bucket:
-        return rows.join(table, keys, how)
-    # Equal values of different types hash differently.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    repeated = table.withColumn(SALT, F.explode(salting.all_salts()))
-    return rows.withColumn(SALT, salting.one_salt()).join(repeated, [*keys, SALT], how).drop(SALT)
+        joined = rows.join(table, keys, how)
+    elif fits_broadcast(wanted := rows.select(keys)):
+        joined = rows.join(table.join(wanted, keys, "left_semi"), keys, how)
+    else:
+        joined = Salting.measure(rows, keys).join(rows, table, how)
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from txnrisk.operators.graph import Graph, changed_components, connected_components, convergence_trace
-from txnrisk.operators.rings import MAX_HOPS, card_components, entity_links, top_rings
+from txnrisk.operators.rings import MAX_HOPS, card_graph_features, cards_only, entity_links, top_rings
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize, working_tables
 from txnrisk.sources.tables import Table
@@ -25,7 +25,7 @@ class RingReport:
 @working_tables()
 def store_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS) -> DataFrame:
     """Replace ``target`` with the component of every linked card of the clean rows in ``source``, and return it."""
-    return target.overwrite(card_components(Graph(entity_links(source)).smallest_within(max_hops)))
+    return target.overwrite(card_graph_features(source, max_hops))
 
 
 @working_tables()
@@ -37,7 +37,7 @@ def build_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS)
         target.spark,
         lambda: convergence_trace(labels, max_hops).collect(),
         lambda: graph.is_settled(labels),
-        lambda: top_rings(target.overwrite(card_components(labels))).collect(),
+        lambda: top_rings(target.overwrite(cards_only(graph.components(labels)))).collect(),
     )
     report = RingReport([row.n_labels for row in trace], settled, largest)
     log.info("Distinct labels after 0 to %d hops: %s", max_hops, report.labels_per_round)

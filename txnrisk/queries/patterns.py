@@ -70,4 +70,4 @@ def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _card_testing(payments: DataFrame) -> DataFrame:
-    return patterns.card_testing(patterns.small_amount_bursts(payments), card_graph_features(payments))
+    return patterns.card_testing(patterns.small_amount_bursts(payments), materialize(card_graph_features(payments)))

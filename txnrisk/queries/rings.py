@@ -7,6 +7,7 @@ from txnrisk.operators import graph, rings
 from txnrisk.operators.review import confirmed_cards
 from txnrisk.plans import rings as ring_jobs
 from txnrisk.queries.inputs import LINK_COLUMNS, clean_rows, decisions, scratch_warehouse, stored_clean_rows
+from txnrisk.sources.scratch import materialize
 
 
 def entity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def top_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components above the 95th percentile of size."""
-    return rings.large_components(rings.card_graph_features(clean_rows(spark, data_dir, *LINK_COLUMNS)))
+    return rings.large_components(materialize(rings.card_graph_features(clean_rows(spark, data_dir, *LINK_COLUMNS))))
 
 
 def rings_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
