@@ -28,11 +28,14 @@ BinEdges = dict[str, list[float]]
 
 @dataclass(frozen=True)
 class BoostingParams:
+    """``min_leaf_share`` of the total weight keeps a leaf from memorising a few heavily weighted frauds."""
+
     rounds: int = 300
     depth: int = 6
     rate: float = 0.05
     seed: int = 42
     bins: int = 32
+    min_leaf_share: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = B
         stepSize=params.rate,
         seed=params.seed,
         maxBins=params.bins + 1,
+        minWeightFractionPerNode=params.min_leaf_share,
     )
     return FraudModel(edges, classifier.fit(checkpoint(examples)))
 

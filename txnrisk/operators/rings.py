@@ -62,6 +62,13 @@ def with_component(rows: DataFrame, card_graph: DataFrame) -> DataFrame:
     return lookup(rows, card_graph, ["card1"]).fillna({"component_size": 1})
 
 
+def component_sizes(members: DataFrame) -> DataFrame:
+    """From ``ring_members``: for each ``component_size``, the number of components and of cards in them."""
+    return members.groupBy("component_size").agg(
+        F.expr("count(*) div component_size").alias("n_components"), F.count_if(_is_kind(CARD_PREFIX)).alias("n_cards")
+    )
+
+
 def top_rings(card_graph: DataFrame, limit: int = 20) -> DataFrame:
     """The largest components that hold a card, ranked from 1."""
     order = [F.desc("component_size"), F.asc("component_id")]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from txnrisk.functions.clock import event_time
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.quality import ARRIVAL_COLUMNS
-from txnrisk.sources.csv_files import read_exports
+from txnrisk.sources.csv_files import read_csv, read_exports
 from txnrisk.sources.messages import encode_message
 from txnrisk.sources.schemas import TRANSACTION
 from txnrisk.sources.scratch import working_tables
@@ -38,11 +38,15 @@ def anchor_event_time(transactions: DataFrame, anchor: datetime) -> DataFrame:
 
 
 def load_landing_table(
-    warehouse: Warehouse, csv_path: str, anchor: datetime | None = None, schema: StructType = TRANSACTION
+    warehouse: Warehouse, csv_path: str, anchor: datetime | None = None, schema: StructType | None = TRANSACTION
 ) -> LandingReport:
-    """Replace the landing table with the exports under ``csv_path``. The anchor defaults to now."""
+    """Replace the landing table with the exports under ``csv_path``. The anchor defaults to now.
+
+    Without a ``schema``, names come from the header and types are inferred, at the cost of one more pass.
+    """
     warehouse.create_namespaces()
-    lines = read_exports(warehouse.spark, csv_path, schema).drop("file_name")
+    spark = warehouse.spark
+    lines = read_csv(spark, csv_path) if schema is None else read_exports(spark, csv_path, schema).drop("file_name")
     stored = warehouse.landing.overwrite(anchor_event_time(lines, anchor or datetime.now(UTC)))
     report = LandingReport(stored.count(), len(stored.columns), stored.schema, stored.take(PREVIEW_ROWS))
     log.info("Landed %d rows of %d columns: %s", report.row_count, report.column_count, report.schema.simpleString())

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import attributes, behavior
-from txnrisk.queries.inputs import LINK_COLUMNS, PAYMENT_COLUMNS, clean_rows, stored_clean_rows
+from txnrisk.plans.transactions import rebuild_enriched, rebuild_silver
+from txnrisk.queries.inputs import (
+    LINK_COLUMNS,
+    PAYMENT_COLUMNS,
+    clean_rows,
+    deliveries,
+    scratch_warehouse,
+    stored_clean_rows,
+)
 
 
 def card_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +19,12 @@ def card_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.card_behavior(clean_rows(spark, data_dir, "transaction_amt"))
 
 
+def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table rebuilt in one batch, as a backfill does: every clean row with its card's statistics."""
+    warehouse = scratch_warehouse(spark)
+    return rebuild_enriched(warehouse, rebuild_silver(warehouse, deliveries(spark, data_dir)))
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's statistics as they stood before it, so that training cannot see the future."""
     return behavior.point_in_time_features(stored_clean_rows(spark, data_dir, *PAYMENT_COLUMNS))

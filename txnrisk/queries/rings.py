@@ -33,6 +33,11 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(_links(spark, data_dir))
 
 
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many components there are of each size, and their cards: shows whether hubs have merged unrelated rings."""
+    return rings.component_sizes(rings.ring_members(clean_rows(spark, data_dir, *LINK_COLUMNS)))
+
+
 def top_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest components that hold a card, as candidate fraud rings."""
     return rings.top_rings(rings.card_graph_features(clean_rows(spark, data_dir, *LINK_COLUMNS)))

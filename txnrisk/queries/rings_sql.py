@@ -62,6 +62,10 @@ CARD_GRAPH_FEATURES = f"WITH {CLEAN}, {CARD_GRAPH} SELECT * FROM card_graph"
 
 CONNECTED_COMPONENTS = f"WITH RECURSIVE {CLEAN}, {_LINKS}, {_components('whole', 'edges')} SELECT * FROM whole"
 
+COMPONENT_SIZES = f"""WITH {CLEAN}, {CARD_GRAPH}
+SELECT component_size, count(DISTINCT component_id) AS n_components, count(card1) AS n_cards
+FROM vertices LEFT JOIN cards USING (vertex_id) GROUP BY ALL"""
+
 TOP_RINGS = f"""WITH {CLEAN}, {CARD_GRAPH}
 SELECT (row_number() OVER (ORDER BY component_size DESC, component_id))::INTEGER AS ring_rank, *
 FROM components QUALIFY ring_rank <= 20"""

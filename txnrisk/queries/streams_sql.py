@@ -17,7 +17,7 @@ _UNSEEN = "unseen AS (SELECT * FROM feed ANTI JOIN card_transactions USING (tran
 
 LANDED_EXPORTS = f"WITH {EXPORTS} SELECT *, {EVENT_TIME} AS event_time FROM exported"
 
-ENRICHED_TRANSACTIONS = f"WITH {CLEAN} SELECT * FROM enriched"
+REFRESHED_TRANSACTIONS = f"WITH {CLEAN} SELECT * FROM enriched"
 
 DAILY_QUALITY = f"""WITH {CLEAN}, {RULE_OUTCOMES}
 SELECT delivery_day, rule_name, count(*) FILTER (passes) AS passed, count(*) FILTER (NOT passes) AS failed

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from txnrisk.operators.records import latest_per_key, require_unique_keys
 from txnrisk.sources import files
@@ -58,11 +58,11 @@ class Table:
         return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=None)
 
     def before_batch(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of earlier micro-batches, so that a replayed batch sees what it saw the first time."""
+        """All rows but those of the current micro-batch, so that a replay sees what the first attempt saw."""
         if not self.exists():
             return no_rows(self.spark, schema)
-        stored = self.spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(self.path)
-        return stored.where(F.col("batch") < batch_id).drop("batch")
+        stored = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return stored.where(~F.col("_metadata.file_path").rlike(f"/batch={batch_id}/[^/]*$"))
 
 
 class KeyedTable:
