@@ -41,7 +41,7 @@ DISTANCES = distances(LINKS)
 
 
 def smallest_within(hops):
-    return {vertex: min(other for other, away in reached.items() if away <= hops) for vertex, reached in DISTANCES.items()}
+    return {vertex: min(other for other in away if away[other] <= hops) for vertex, away in DISTANCES.items()}
 
 
 def with_sizes(labels):

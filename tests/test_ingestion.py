@@ -53,8 +53,8 @@ def test_newest_row_lands_on_the_anchor_on_every_load(warehouse, tmp_path):
     export.write_text(f"{HEADER}\n1,0,100\n2,0,160\n3,0,400\n4,0,\n")
     for _ in range(2):
         report = load_landing_table(warehouse, str(export), datetime(2026, 1, 1, 12, tzinfo=UTC))
-    times = [time and time.strftime("%H:%M") for _, time in tuples(warehouse.landing.read(), "transaction_id", "event_time")]
-    assert times == ["11:55", "11:56", "12:00", None]
+    landed = tuples(warehouse.landing.read(), "transaction_id", "event_time")
+    assert [time and time.strftime("%H:%M") for _, time in landed] == ["11:55", "11:56", "12:00", None]
     assert (report.row_count, report.column_count, len(report.preview)) == (4, 11, 4)
 
 
@@ -103,7 +103,8 @@ def test_odd_payloads(spark):
 
 def test_time_beyond_any_timestamp_does_not_fail(spark):
     payload = b'{"transaction_id": 1, "transaction_dt": 9223372036854775807}'
-    assert tuples(readable_transactions(spark.createDataFrame([(payload,)], "payload binary")), "event_time") == [(None,)]
+    messages = spark.createDataFrame([(payload,)], "payload binary")
+    assert tuples(readable_transactions(messages), "event_time") == [(None,)]
 
 
 def test_invalid_first_copy_hides_a_valid_one(spark):
@@ -129,15 +130,14 @@ def test_published_messages_parse_back_to_their_rows_in_time_order(spark, data_d
     published = tuples(publish_transaction_messages(spark, data_dir))
     for position, (row, (*keys, payload)) in enumerate(zip(rows, published, strict=True), start=1):
         assert keys == [position, row["transaction_id"], row["ingest_seq"], row["transaction_dt"]]
-        not_finite = {name: None for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)}
-        assert json.loads(payload) == row | not_finite
+        not_finite = [name for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)]
+        assert json.loads(payload) == row | dict.fromkeys(not_finite)
 
 
 def test_report_survives_a_round_trip(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "two\r\nlines", "back\\slash\\", '"', "商店"]
-    report = spark.createDataFrame(
-        [(n, n or None, text, n % 2 == 0) for n, text in enumerate(texts)], "id int, ref bigint, text string, ok boolean"
-    )
+    rows = [(n, n or None, text, n % 2 == 0) for n, text in enumerate(texts)]
+    report = spark.createDataFrame(rows, "id int, card1 bigint, text string, ok boolean")
     csv_files.write_report(report, str(tmp_path / "report"))
     assert tuples(csv_files.read_report(spark, str(tmp_path / "report"), report.schema)) == tuples(report)
 

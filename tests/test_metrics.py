@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pandas as pd
 import pytest
 
 from tests.support import assert_close, sql_tuples, tuples
@@ -59,12 +60,22 @@ def test_calibrated_log_rises_and_keeps_the_number_of_frauds(spark, data_dir):
         assert (levels.n_rows * levels.calibrated_score).sum() == pytest.approx(levels.n_fraud.sum())
 
 
+def test_every_current_score_gets_the_probability_of_the_level_below_it(spark, data_dir):
+    levels = monitoring.calibrate_scores(spark, data_dir).toPandas().sort_values("risk_score")
+    current = monitoring.current_fraud_probabilities(spark, data_dir).toPandas().sort_values("risk_score")
+    below = pd.merge_asof(current, levels, on="risk_score", by="model_version")
+    lowest = below.model_version.map(levels.groupby("model_version").calibrated_score.min())
+    scored = "SELECT count(DISTINCT transaction_id) FROM inference_log WHERE isfinite(risk_score)"
+    assert [(len(current),)] == sql_tuples(scored, data_dir)
+    assert list(below.fraud_probability) == list(below.calibrated_score.fillna(lowest))
+
+
 def test_latency_ranks(spark):
     latencies = {1: range(1, 101), 2: [1, 2], 3: [7, float("nan"), float("inf")]}
     requests = [(version, float(value)) for version, values in latencies.items() for value in values]
     rows = [(request_id, *request) for request_id, request in enumerate(requests)] * 2
-    summary = latency.latency_summary(spark.createDataFrame(rows, "request_id int, model_version int, latency_ms double"))
-    assert tuples(summary, "scope_name", "n_requests", "p50_ms", "p99_ms") == [
+    log = spark.createDataFrame(rows, "request_id int, model_version int, latency_ms double")
+    assert tuples(latency.latency_summary(log), "scope_name", "n_requests", "p50_ms", "p99_ms") == [
         ("all", 103, 49, 98),
         ("version 1", 100, 51, 99),
         ("version 2", 2, 2, 1),

@@ -140,9 +140,9 @@ def test_model_holds_up_out_of_time(spark, data_dir):
 
 def test_full_run_opens_a_case_for_exactly_the_flagged_rows(spark, data_dir, feature_rows):
     rows = models.transactions_to_cases(spark, data_dir, QUICK).toPandas()
-    flagged = rows[rows.flagged].set_index("transaction_id").case_summary
-    expected = f"WITH {review_sql.cases(f'transaction_id IN {flagged.index.tolist()}')} SELECT * FROM cases"
+    flagged = rows[rows.flagged].set_index("transaction_id").case_summary.to_dict()
+    cases = review_sql.cases(f"transaction_id IN {list(flagged)}")
     assert sorted(rows.transaction_id) == sorted(feature_rows.transaction_id)
     assert rows.flagged.equals(rows.risk_score > 0.8) and rows.flagged.equals(rows.evidence_docs.notna())
-    assert flagged.to_dict() == run_sql(expected, data_dir).to_pandas().set_index("transaction_id").case_summary.to_dict()
+    assert flagged == dict(sql_tuples(f"WITH {cases} SELECT transaction_id, case_summary FROM cases", data_dir))
     assert auc(rows.merge(feature_rows, on="transaction_id")) >= 0.7

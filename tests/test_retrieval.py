@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_close, assert_matches_sql, run_sql, sql_tuples, tuples
 from txnrisk.functions.embedding import WindowedEmbedder, embedding, hashed_term_counts
 from txnrisk.operators import documents, search
+from txnrisk.operators.approximate_search import with_approximate_hits
 from txnrisk.operators.investigation import CaseTables, investigate
 from txnrisk.plans.indexing import sync_note_index
 from txnrisk.queries import inputs, retrieval, retrieval_sql, review, review_sql, streams_sql
@@ -61,8 +62,8 @@ def test_sync_embeds_each_changed_note_once(spark, warehouse):
 
     def sync(notes):
         rows = [(name, text, "update", datetime(2025, 8, 1), 1) for name, text in notes.items()]
-        revisions = spark.createDataFrame(rows, f"{DOCUMENTS}, change_type string, revised_at timestamp, revision_id int")
-        return dict(tuples(sync_note_index(warehouse, revisions, counting)))
+        schema = f"{DOCUMENTS}, change_type string, revised_at timestamp, revision_id int"
+        return dict(tuples(sync_note_index(warehouse, spark.createDataFrame(rows, schema), counting)))
 
     sync({"same": "x", "null": None, "edited": "y", "gone": "z"})
     now = {"same": "x", "null": None, "edited": "y ", "new": "w"}
@@ -76,7 +77,8 @@ def test_sync_embeds_each_changed_note_once(spark, warehouse):
 def test_index_too_large_to_broadcast_gives_the_same_hits(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "TILE_ROWS", 40)
     index = inputs.working_index(inputs.dataset(spark, data_dir, "policy_documents"))
-    searched = search.with_hits(inputs.dataset(spark, data_dir, "analyst_searches"), "query_text", index, broadcast_bytes=0)
+    searches = inputs.dataset(spark, data_dir, "analyst_searches")
+    searched = search.with_hits(searches, "query_text", index, broadcast_bytes=0)
     assert_matches_sql(search.hit_rows(searched, "search_id"), retrieval_sql.POLICY_SEARCH, data_dir)
 
 
@@ -85,7 +87,7 @@ def test_search_in_a_tiny_or_uniform_index(spark, n_copies):
     notes = [(f"note{n:02}", "same words") for n in range(n_copies)] + [("wordless", "...")]
     index = inputs.working_index(spark.createDataFrame(notes, DOCUMENTS).coalesce(1))
     searches = spark.createDataFrame([("same",), ("",), (None,)], "text string").coalesce(1)
-    hits = search.hit_rows(search.with_approximate_hits(searches, "text", index), "text")
+    hits = search.hit_rows(with_approximate_hits(searches, "text", index), "text")
     assert_close(tuples(hits), [("same", n + 1, f"note{n:02}", 0.5**0.5) for n in range(min(n_copies, 3))])
 
 
@@ -124,8 +126,9 @@ def test_unknown_ids_reach_neither_search_nor_generator(spark):
         calls.add(len(prompts))
         return [f"{max_tokens} tokens on {prompt.splitlines()[6]}" for prompt in prompts]
 
+    features = "7 card1, 1e7 transaction_amt, 1e7 avg_amt, 0e0 stddev_amt, 1 component_size"
     tables = CaseTables(
-        spark.sql("SELECT 1 transaction_id, 7 card1, 1e7 transaction_amt, 1e7 avg_amt, 0e0 stddev_amt, 1 component_size"),
+        spark.sql(f"SELECT 1 transaction_id, {features}"),
         spark.sql("SELECT 8 card1, 'addr_1' component_id"),
         spark.sql("SELECT 1 transaction_id, array('card_testing') risk_factors"),
         inputs.working_index(spark.sql("SELECT 'policy' doc_name, 'amount' doc_text")),

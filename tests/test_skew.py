@@ -12,7 +12,8 @@ from txnrisk.operators.skew import lookup
 @pytest.fixture
 def crowded(spark):
     """A third of the rows have the key 7, and a sixth have none."""
-    return spark.range(0, 24_000, 1, 16).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id END AS key"
+    return spark.range(0, 24_000, 1, 16).selectExpr("id", key)
 
 
 @pytest.fixture

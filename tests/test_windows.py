@@ -130,7 +130,8 @@ def test_probe_then_purchase(transactions):
         for row in ROWS
         if row[AMOUNT] > 100 and earlier(row, bursts)
     }
-    result = patterns.probe_then_purchase(transactions, patterns.small_amount_bursts(transactions, seconds=6), seconds=4)
+    probes = patterns.small_amount_bursts(transactions, seconds=6)
+    result = patterns.probe_then_purchase(transactions, probes, seconds=4)
     assert {4, 5} <= set(gaps.values())
     assert tuples(result, "transaction_id", "seconds_since_burst") == [item for item in gaps.items() if item[1] <= 4]
 

@@ -32,8 +32,8 @@ class Commands:
 
     def load(self, csv_path: str, anchor: str = "") -> None:
         """Replace the landing table with CSV exports. The newest row lands on the anchor (ISO 8601; default: now)."""
-        report = landing.load_landing_table(self._warehouse, csv_path, datetime.fromisoformat(anchor) if anchor else None)
-        print(*report.preview, sep="\n")
+        newest = datetime.fromisoformat(anchor) if anchor else None
+        print(*landing.load_landing_table(self._warehouse, csv_path, newest).preview, sep="\n")
 
     def watch_exports(self, csv_folder: str) -> None:
         """Append the CSV exports that are new in a folder to the landing table."""

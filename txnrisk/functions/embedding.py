@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnrisk.functions.vectors import to_lists
+
 Embedder = Callable[[Sequence[str]], np.ndarray]
 
 DIMENSIONS = 256
@@ -77,19 +79,6 @@ def unit_vectors(texts: Sequence[str | None], embedder: Embedder) -> tuple[np.nd
     return has_vector, vectors[lengths > 0] / lengths[lengths > 0, None]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-null Arrow lists of one length as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
-
-
-def to_lists(values: pa.Array, lengths: np.ndarray, null_if_empty: bool = False) -> pa.ListArray:
-    """Cut flat values into consecutive lists of the given lengths."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(lengths == 0) if null_if_empty else None)
-
-
 def embedding(text: Column | str, embedder: Embedder = hashed_term_counts) -> Column:
     """The text's unit vector; null if the text is null or the model finds nothing in it."""
 

@@ -50,8 +50,9 @@ def from_variant(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.when(json_type == "STRING", converted)
     if isinstance(data_type, IntegralType):
-        is_whole = (value.try_cast("decimal(38,18)") == converted) & (value.try_cast("double") == converted)
-        converted = F.when(is_whole, converted)
-    if isinstance(data_type, IntegralType | FractionalType):
+        # 418.0 arrives as a decimal of scale 0, and 4.18e2 as a double.
+        is_whole_double = (json_type == "DOUBLE") & (value.try_cast("double") % 1 == 0)
+        return F.when((json_type == "BIGINT") | json_type.endswith(",0)") | is_whole_double, converted)
+    if isinstance(data_type, FractionalType):
         return F.when(~json_type.isin("STRING", "BOOLEAN"), converted)
     return converted

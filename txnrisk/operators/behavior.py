@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, WEEK, period_no
 from txnrisk.functions.numbers import exceeds
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import lookup, with_known_size
 from txnrisk.operators.timeline import BUSY_ROWS, TIME, earlier_totals, route_by_traffic, trailing_sums
 from txnrisk.sources.scratch import materialize
 
@@ -60,7 +60,8 @@ def card_behavior(transactions: DataFrame) -> DataFrame:
 
 def enrich_transactions(transactions: DataFrame, behavior: DataFrame | None = None) -> DataFrame:
     """Add the card's statistics. By default they cover all the given rows, later ones and the row itself included."""
-    return lookup(transactions, card_behavior(transactions) if behavior is None else behavior, ["card1"])
+    behavior = with_known_size(card_behavior(transactions)) if behavior is None else behavior
+    return lookup(transactions, behavior, ["card1"])
 
 
 def above_average(factor: float = 2.0) -> Column:
@@ -97,7 +98,7 @@ def _history_per_second(transactions: DataFrame) -> DataFrame:
     pivots = transactions.groupBy("card1").agg(F.min(F.struct(TIME, AMOUNT))[AMOUNT].alias("pivot"))
     offset = F.col(AMOUNT) - F.col("pivot")
     terms = {"n": F.lit(1), "amounts": F.col(AMOUNT), "offsets": offset, "squares": offset * offset}
-    per_second = lookup(transactions, pivots, ["card1"]).groupBy("card1", TIME)
+    per_second = lookup(transactions, with_known_size(pivots), ["card1"]).groupBy("card1", TIME)
     ticks = materialize(per_second.agg(*[F.sum(term).alias(name) for name, term in terms.items()]))
     history = earlier_totals(ticks, ["card1"], {name: (F.sum, F.col(name)) for name in terms})
     deviations = F.greatest(F.col("squares") - F.col("offsets") * F.col("offsets") / F.col("n"), F.lit(0.0))
@@ -150,7 +151,7 @@ def seasonal_spend_features(transactions: DataFrame) -> DataFrame:
     indexed = lookup(dated, seasons, ["_category", "week_no"]).drop("_category")
     ratio = F.col(AMOUNT) / F.col("avg_amt")
     return (
-        enrich_transactions(indexed, card_behavior(transactions).select("card1", "avg_amt"))
+        enrich_transactions(indexed, with_known_size(card_behavior(transactions).select("card1", "avg_amt")))
         .withColumns({"amount_ratio": ratio, "adjusted_ratio": ratio / F.col("seasonal_index")})
         .drop("avg_amt")
     )

@@ -39,8 +39,8 @@ def _own(column: str) -> str:
 class _Edges:
     """Stored edges between numbered vertices, in both directions and with a loop at every vertex.
 
-    The loop carries a vertex's state into the next hop. The state is thus read once per hop, and several hops chain into
-    one plan that grows linearly.
+    The loop carries a vertex's state into the next hop. The state is thus read once per hop, and several hops chain
+    into one plan that grows linearly.
     """
 
     def __init__(self, edges: DataFrame):
@@ -69,7 +69,8 @@ class _Edges:
             return aggregates
 
         first_hop = self.rows.groupBy("src").agg(F.min("dst").alias("label"))
-        return self.spread(first_hop.selectExpr("*", "label < src AS changed", "src AS label_0"), range(2, hops + 1), accept)
+        state = first_hop.selectExpr("*", "label < src AS changed", "src AS label_0")
+        return self.spread(state, range(2, hops + 1), accept)
 
 
 class Graph:
@@ -104,7 +105,7 @@ class Graph:
         return self.edges.hop(labels, [f"min(label) < {_own('label')} AS changed"]).where("changed").isEmpty()
 
     def nearest_source(self, sources: DataFrame, hops: int) -> DataFrame:
-        """Given ``(vertex_id, source)`` rows, each vertex within ``hops`` of one: its ``hops`` to the nearest ``source``.
+        """For each vertex within ``hops`` of a ``(vertex_id, source)`` row, its ``hops`` to the nearest ``source``.
 
         Ties go to the smallest source. A source is at distance 0 from itself even if it has no link.
         """
@@ -176,7 +177,8 @@ def changed_components(components: DataFrame, new_links: DataFrame) -> DataFrame
         placed = lookup(bridges, stored.selectExpr(f"vertex_id AS {end}", "part"), [end])
         bridges = placed.withColumn(end, F.coalesce("part", end)).drop("part")
 
-    merged = connected_components(bridges.where("src != dst").distinct()).selectExpr("vertex_id AS part", "component_id")
+    merged = connected_components(bridges.where("src != dst").distinct())
+    merged = merged.selectExpr("vertex_id AS part", "component_id")
     parts = materialize(merged.join(stored.where("vertex_id = part").drop("vertex_id"), "part", "left"))
     sizes = parts.groupBy("component_id").agg(F.sum(F.coalesce("size", F.lit(1))).alias("component_size"))
     parts = materialize(lookup(parts, sizes, ["component_id"], "inner"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.skew import lookup, with_known_size
 from txnrisk.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -55,7 +56,7 @@ def running_totals(
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct value: ``n_rows``, the sorted positions ``first_rank`` to ``last_rank``, and ``n_total``."""
+    """Per group and distinct value: ``n_rows``, their places ``first_rank`` to ``last_rank``, and ``n_total``."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_rows"))
     total = (F.sum, F.col("n_rows"))
     ranked = running_totals(range_blocks(counts, keys, [value]), keys, [value], {"_below": total}, {"n_total": total})
@@ -66,6 +67,10 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of a stored table from 1, without gaps. Rows that tie take consecutive numbers."""
     # The source partition breaks ties, so that a large set of identical rows can span several blocks.
-    blocks = range_blocks(rows.withColumn("_source", F.spark_partition_id()), [], [*order, "_source"])
-    numbered = running_totals(blocks.drop("_source"), [], order, {name: (F.sum, F.lit(1))})
-    return numbered.withColumn(name, F.zeroifnull(name) + 1)
+    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+    blocks = materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    # Within a block the ids are already consecutive, so each block only needs shifting and the rows stay in place.
+    extents = blocks.groupBy(BLOCK).agg(F.count("*").alias("n_rows"), F.max(name).alias("last_id"))
+    shift = F.sum("n_rows").over(Window.orderBy(BLOCK)) - F.col("last_id")
+    shifted = lookup(blocks, with_known_size(extents.select(BLOCK, shift.alias("_shift"))), [BLOCK])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")

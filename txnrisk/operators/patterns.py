@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import HOUR, MINUTE, period_start
-from txnrisk.operators.attributes import ATTRIBUTE, attribute_rows, first_seen
+from txnrisk.operators.attributes import ATTRIBUTE, attribute_rows, first_seen, first_uses
 from txnrisk.operators.behavior import AMOUNT, above_average, enrich_transactions, is_outlier
 from txnrisk.operators.rings import large_components
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import lookup, with_known_size
 from txnrisk.operators.timeline import TIME, count_open_spans, earlier_totals, trailing_sums
 from txnrisk.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def small_amount_bursts(
     transactions: DataFrame, below: float = SMALL_AMOUNT, min_count: int = BURST_COUNT, seconds: int = BURST_SECONDS
 ) -> DataFrame:
     """Small payments whose card has at least ``min_count`` of them (``small_count``) in the trailing window."""
-    small = transactions.where(is_small(below)).select(PAYMENT)
+    small = with_known_size(transactions.where(is_small(below)).select(PAYMENT))
     ticks = small.groupBy("card1", TIME).count()
     counted = trailing_sums(ticks, ["card1"], seconds, {"small_count": F.col("count")})
     bursts = counted.where(F.col("small_count") >= min_count)
@@ -44,7 +44,7 @@ def card_testing(bursts: DataFrame, card_graph: DataFrame, quantile: float = 0.9
 def ring_escalation(tested: DataFrame, transactions: DataFrame) -> DataFrame:
     """The card-testing payments whose card ever shared an address or a device with another tested card."""
     history = lookup(transactions, tested.select("card1").distinct(), ["card1"], "left_semi")
-    uses = attribute_rows(history, ["addr1", "device_id"], "card1").distinct()
+    uses = with_known_size(attribute_rows(history, ["addr1", "device_id"], "card1").distinct())
     shared = uses.groupBy(*ATTRIBUTE).count().where(F.col("count") > 1)
     partnered = (
         lookup(uses, shared, ATTRIBUTE, "left_semi")
@@ -68,34 +68,31 @@ def account_takeover(transactions: DataFrame, outliers: DataFrame) -> DataFrame:
 
     Holiday shopping looks the same, so the ``routing`` is always a review and never a block.
     """
-    domain_use = ["card1", "p_emaildomain", TIME]
-    debuts = transactions.groupBy("card1", "p_emaildomain").agg(F.min(TIME).alias(TIME))
-    candidates = materialize(outliers.where(F.col("p_emaildomain").isNotNull()))
-    with_new_domain = lookup(candidates, debuts, domain_use, "left_semi")
-    return (
-        lookup(with_new_domain, first_seen(transactions), ["card1"], "inner")
-        .where(F.col(TIME) > F.col("born"))
-        .select(*PAYMENT, "p_emaildomain", "avg_amt", "stddev_amt", F.lit("review").alias("routing"))
-    )
+    candidates = materialize(outliers.select(*PAYMENT, "p_emaildomain", "avg_amt", "stddev_amt").dropna())
+    history = lookup(transactions, candidates.select("card1").distinct(), ["card1"], "left_semi")
+    debuts = first_uses(history, "p_emaildomain")
+    later_debuts = lookup(debuts, first_seen(debuts), ["card1"], "inner").where(F.col(TIME) > F.col("born"))
+    takeovers = lookup(candidates, with_known_size(later_debuts), ["card1", "p_emaildomain", TIME], "left_semi")
+    return takeovers.withColumn("routing", F.lit("review"))
 
 
 def probe_then_purchase(
     transactions: DataFrame, bursts: DataFrame, above: float = 100.0, seconds: int = 30 * MINUTE
 ) -> DataFrame:
     """Purchases ``above`` an amount that come 1 to ``seconds`` seconds after a burst payment on the same card."""
-    purchases = transactions.where(F.col(AMOUNT) > above).select(PAYMENT)
-    purchases = lookup(purchases, bursts.select("card1").distinct(), ["card1"], "left_semi")
-
     # A burst can only reach purchases in its own period of that length and in the next one.
-    period = period_start(F.col(TIME), seconds)
+    period, card_period = period_start(F.col(TIME), seconds), ["card1", "period"]
     reach = F.explode(F.array(period, period + seconds))
-    probes = bursts.select("card1", TIME, reach.alias("period"), F.lit(True).alias("is_burst"))
-    moments = purchases.select("card1", TIME, period.alias("period"), F.lit(False).alias("is_burst"))
-    earlier = Window.partitionBy("card1", "period").orderBy(TIME).rangeBetween(Window.unboundedPreceding, -1)
+    probes = bursts.select("card1", reach.alias("period"), TIME, F.lit(True).alias("is_burst"))
+    purchases = transactions.where(F.col(AMOUNT) > above).select(*PAYMENT, period.alias("period"))
+    purchases = materialize(lookup(purchases, probes.select(card_period).distinct(), card_period, "left_semi"))
+
+    moments = purchases.select(*card_period, TIME, F.lit(False).alias("is_burst"))
+    earlier = Window.partitionBy(*card_period).orderBy(TIME).rangeBetween(Window.unboundedPreceding, -1)
     gap = F.col(TIME) - F.max(F.when(F.col("is_burst"), F.col(TIME))).over(earlier)
     gaps = probes.unionByName(moments).distinct().withColumn("seconds_since_burst", gap)
     soon_after = gaps.where(~F.col("is_burst") & (F.col("seconds_since_burst") <= seconds))
-    return lookup(purchases, soon_after, ["card1", TIME], "inner").select(*PAYMENT, "seconds_since_burst")
+    return lookup(purchases, soon_after, [*card_period, TIME], "inner").select(*PAYMENT, "seconds_since_burst")
 
 
 def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR, min_cards: int = 3) -> DataFrame:
@@ -103,15 +100,16 @@ def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR,
 
     A card counts at an address from its first payment there until it stops being new.
     """
-    payments = transactions.where(F.col("addr1").isNotNull()).select("transaction_id", "card1", TIME, "addr1")
-    new_until = first_seen(transactions).select("card1", (F.col("born") + max_age).alias("last_second"))
-    arrivals = payments.groupBy("addr1", "card1").agg(F.min(TIME).alias("first_second"))
-    spans = materialize(lookup(arrivals, new_until, ["card1"], "inner").where("first_second <= last_second"))
+    arrivals = first_uses(transactions, "addr1")
+    new_until = first_seen(arrivals).select("card1", (F.col("born") + max_age).alias("last_second"))
+    spans = lookup(arrivals.dropna().withColumnRenamed(TIME, "first_second"), new_until, ["card1"], "inner")
+    spans = materialize(spans.where("first_second <= last_second"))
 
     popular = spans.groupBy("addr1").count().where(F.col("count") >= min_cards)
-    payments = lookup(payments, popular, ["addr1"], "left_semi")
+    payments = lookup(transactions.select("transaction_id", "card1", TIME, "addr1"), popular, ["addr1"], "left_semi")
+    spans = lookup(spans, popular, ["addr1"], "left_semi")
     levels = count_open_spans(spans, payments, ["addr1"], max_age + 1, {"n_open": F.lit(True)})
-    crowded = lookup(payments, levels.where(F.col("n_open") >= min_cards), ["addr1", TIME], "inner")
+    crowded = lookup(payments, materialize(levels.where(F.col("n_open") >= min_cards)), ["addr1", TIME], "inner")
     own_card = F.when(F.col(TIME) <= F.col("last_second"), 1).otherwise(0)
     return (
         lookup(crowded, spans, ["addr1", "card1"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.fields import INFERRED_TYPES, csv_fields, narrowest_type, unquote
 from txnrisk.operators.records import first_per_key
+from txnrisk.operators.skew import use_all_cores
 
 
 def profile_table(table: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def infer_export_schemas(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     names = fields(first_per_key(lines.where(is_header), ["file_name"], "line_id"))
     observed = (
-        fields(lines.where(~is_header))
+        fields(use_all_cores(lines.where(~is_header)))
         .where(F.col("text") != "")
         .groupBy("file_name", "column_no")
         .agg(F.max(narrowest_type(F.col("text"))).alias("widest"), F.count("*").alias("n_values"))

@@ -1,16 +1,17 @@
 """One row per key. Every task reduces its own rows first, so a key with very many copies is never shuffled whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.skew import fits_broadcast, lookup
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, plus any ``extras`` aggregated over all of the key's rows."""
     if extras:
-        values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*values, *extras)
+        return _pick(rows, keys, F.min_by, order, extras)
     # Spark plans this as a WindowGroupLimit on both sides of the shuffle, which beats the aggregate on text columns.
     copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
@@ -18,15 +19,37 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *ex
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
     """Each key's last row when sorted by the ``order`` columns, plus any ``extras`` aggregated over all its rows."""
+    return _pick(rows, keys, F.max_by, F.struct(*order), extras)
+
+
+def _pick(
+    rows: DataFrame, keys: Sequence[str], choose: Callable, order: Column | str, extras: Sequence[Column]
+) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"), *extras)
-    return latest.select(*keys, "_latest.*", *latest.columns[len(keys) + 1 :])
+    picked = rows.groupBy(*keys).agg(choose(values, order).alias("_picked"), *extras)
+    return picked.select(*keys, "_picked.*", *picked.columns[len(keys) + 1 :])
+
+
+def in_range_of(rows: DataFrame, history: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """Narrow a long history to the range that ``rows`` span in a column that rises with time, such as an id.
+
+    The bounds reach the scan as constants, so it skips most row groups.
+    """
+    if fits_broadcast(history):
+        return history
+    lowest, highest = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return history.where(F.col(column).between(lowest, highest))
+
+
+def absent_from(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric key is nowhere in ``history``."""
+    return lookup(rows, in_range_of(rows, history.select(key), key).distinct(), [key], "left_anti")
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``ValueError``, naming an offender, if any key is null or occurs twice."""
+    """Raise ``ValueError``, naming the worst offender, if any key is null or occurs twice."""
     is_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    offender = counts.where(is_null | (F.col("n_rows") > 1)).first()
+    offender = counts.where(is_null | (F.col("n_rows") > 1)).orderBy(F.desc("n_rows")).first()
     if offender is not None:
         raise ValueError(f"Keys must be unique and not null, but found {offender.asDict()}.")

@@ -7,15 +7,36 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.sources.scratch import materialize
+
 MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
 MIN_ROWS_PER_SHARE = 500
 
+MIN_BYTES_PER_TASK = 256 * 2**10
+SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store a summary unless it is known to be small. Spark takes an aggregate to be as large as its input."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input of only a few files over all cores, ahead of costly parsing. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = _estimated_bytes(rows)
+    n_tasks = min(n_bytes // MIN_BYTES_PER_TASK, cores)
+    return rows.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 @dataclass(frozen=True)
@@ -58,17 +79,17 @@ class Salting:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has one row per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The plan follows from a size check:
-
-    - a small table is left for Spark to broadcast;
-    - a few rows send their keys to the table, which is then scanned but not shuffled;
-    - otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size check is broadcast.
+    Otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated. If it is
+    the rows that pass the check, their keys filter the table first, so that it is scanned but not shuffled.
     """
     keys = list(keys)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(keys)
     if fits_broadcast(table):
-        joined = rows.join(table, keys, how)
-    elif fits_broadcast(wanted := rows.select(keys)):
-        joined = rows.join(table.join(wanted, keys, "left_semi"), keys, how)
+        joined = rows.join(F.broadcast(table), keys, how)
     else:
+        if fits_broadcast(rows):
+            table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
         joined = Salting.measure(rows, keys).join(rows, table, how)
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])

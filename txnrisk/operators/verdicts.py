@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import patterns
 from txnrisk.operators.behavior import AMOUNT, above_average
 from txnrisk.operators.skew import lookup
+from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize
 
 # The fraud patterns, gravest first.
@@ -16,15 +17,23 @@ PATTERNS = ("ring_escalation", "card_testing", "account_takeover", "probe_then_p
 
 def risk_factors(enriched: DataFrame, card_graph: DataFrame) -> DataFrame:
     """Per transaction that shows any pattern, the names of those it shows as ``risk_factors``, gravest first."""
-    bursts = materialize(patterns.small_amount_bursts(enriched))
-    tested = materialize(patterns.card_testing(bursts, card_graph))
-    matches = {
-        "ring_escalation": patterns.ring_escalation(tested, enriched),
-        "card_testing": tested,
-        "account_takeover": patterns.account_takeover(enriched, patterns.amount_outliers(enriched)),
-        "probe_then_purchase": patterns.probe_then_purchase(enriched, bursts),
-        "shared_address_new_cards": patterns.shared_address_new_cards(enriched),
-    }
+
+    def burst_patterns() -> dict[str, DataFrame]:
+        bursts = materialize(patterns.small_amount_bursts(enriched))
+        tested = materialize(patterns.card_testing(bursts, card_graph))
+        return {
+            "ring_escalation": patterns.ring_escalation(tested, enriched),
+            "card_testing": tested,
+            "probe_then_purchase": patterns.probe_then_purchase(enriched, bursts),
+        }
+
+    matches, takeovers, shared_addresses = concurrently(
+        enriched.sparkSession,
+        burst_patterns,
+        lambda: patterns.account_takeover(enriched, patterns.amount_outliers(enriched)),
+        lambda: patterns.shared_address_new_cards(enriched),
+    )
+    matches |= {"account_takeover": takeovers, "shared_address_new_cards": shared_addresses}
     hits = [matches[name].select("transaction_id", F.lit(name).alias("pattern")) for name in PATTERNS]
     shown = [F.when(F.bool_or(F.col("pattern") == name), name) for name in PATTERNS]
     by_transaction = reduce(DataFrame.unionByName, hits).groupBy("transaction_id")

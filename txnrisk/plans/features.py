@@ -28,7 +28,7 @@ def build_feature_tables(warehouse: Warehouse, run_no: int = 1) -> None:
     """
     enriched = warehouse.enriched.read()
     features = build_features(enriched, warehouse.card_graph.read())
-    warehouse.features.merge(features.withColumn("written_by_run", F.lit(run_no)))
+    warehouse.features.merge(features.withColumn("written_by_run", F.lit(run_no)), fold=True)
     warehouse.labels.overwrite(enriched.select("transaction_id", "is_fraud"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import nan_to_null
 from txnrisk.operators import profiling, quality
+from txnrisk.operators.skew import use_all_cores
 from txnrisk.plans import landing
 from txnrisk.queries.inputs import dataset, deliveries, scratch_warehouse
 from txnrisk.sources import messages
@@ -46,7 +47,8 @@ def publish_transaction_messages(spark: SparkSession, data_dir: str) -> DataFram
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored message backlog as typed columns, with the unreadable messages marked."""
-    return messages.decode_messages(dataset(spark, data_dir, "feed_messages").select("message_offset", "payload"))
+    backlog = dataset(spark, data_dir, "feed_messages").select("message_offset", "payload")
+    return messages.decode_messages(use_all_cores(backlog))
 
 
 def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that cleaning drops, why, and whether a valid later copy is lost with them."""
-    return quality.dropped_transactions(deliveries(spark, data_dir)).select(
+    judged = deliveries(spark, data_dir).select("transaction_id", "ingest_seq", "card1", "transaction_amt")
+    return quality.dropped_transactions(judged).select(
         "transaction_id",
         "ingest_seq",
         "card1",

@@ -40,13 +40,15 @@ FIRST_DELIVERIES = f"""WITH {CLEAN}
 SELECT * REPLACE (
     if(isnan(transaction_amt), NULL, transaction_amt) AS transaction_amt,
     if(isnan(distance_km), NULL, distance_km) AS distance_km)
-FROM firsts JOIN (SELECT transaction_id, count(*) AS n_copies FROM card_transactions GROUP BY 1) USING (transaction_id)"""
+FROM firsts
+JOIN (SELECT transaction_id, count(*) AS n_copies FROM card_transactions GROUP BY 1) USING (transaction_id)"""
 
 CLEAN_TRANSACTIONS = f"WITH {CLEAN} SELECT * FROM clean"
 
 EXPECTATION_REPORT = f"""WITH {CLEAN}, {RULE_OUTCOMES}
 SELECT rule_name, on_failure, count(*) FILTER (passes) AS passed, count(*) FILTER (NOT passes) AS failed
-FROM (VALUES ('valid_amount', 'drop'), ('valid_card', 'drop'), ('has_email_domain', 'warn')) rules(rule_name, on_failure)
+FROM (VALUES ('valid_amount', 'drop'), ('valid_card', 'drop'), ('has_email_domain', 'warn'))
+    rules(rule_name, on_failure)
 LEFT JOIN outcomes USING (rule_name) GROUP BY ALL"""
 
 DROPPED_TRANSACTIONS = f"""WITH {CLEAN}

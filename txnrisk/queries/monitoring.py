@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import WEEK, period_no
 from txnrisk.operators import latency, metrics
 from txnrisk.operators.calibration import apply_calibration
-from txnrisk.operators.review import apply_feedback, labelled_scores
+from txnrisk.operators.review import apply_feedback, current_scores, labelled_scores
 from txnrisk.plans import training
 from txnrisk.queries.inputs import clean_rows, dataset, decisions, scratch_warehouse
 from txnrisk.sources.scratch import materialize
@@ -37,12 +37,18 @@ def weekly_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud probability behind each logged score of each model version, by the labels that analysts corrected."""
-    labels = apply_feedback(clean_rows(spark, data_dir, "is_fraud"), decisions(spark, data_dir))
-    scored = labelled_scores(dataset(spark, data_dir, "inference_log"), labels)
-    levels = materialize(metrics.score_levels(scored, BY_VERSION))
+    levels = _corrected_levels(spark, data_dir)
     return apply_calibration(levels, training.calibrate_scores(scratch_warehouse(spark), levels))
 
 
+def current_fraud_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's current score, labelled or not, as a probability that compares across model versions."""
+    steps = training.calibrate_scores(scratch_warehouse(spark), _corrected_levels(spark, data_dir))
+    scores = current_scores(dataset(spark, data_dir, "inference_log"))
+    calibrated = apply_calibration(materialize(scores.select("transaction_id", "model_version", "risk_score")), steps)
+    return calibrated.withColumnRenamed("calibrated_score", "fraud_probability")
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, median and 99th percentile of scoring latency, per model version and overall."""
     return latency.latency_summary(dataset(spark, data_dir, "scoring_requests"))
@@ -53,6 +59,12 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.daily_latency(dataset(spark, data_dir, "scoring_requests"))
 
 
+def _corrected_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = apply_feedback(clean_rows(spark, data_dir, "is_fraud"), decisions(spark, data_dir))
+    scored = labelled_scores(dataset(spark, data_dir, "inference_log"), labels)
+    return materialize(metrics.score_levels(scored, BY_VERSION))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = clean_rows(spark, data_dir, "transaction_dt", "is_fraud")
     return labelled_scores(dataset(spark, data_dir, "inference_log"), labels)

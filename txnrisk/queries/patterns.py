@@ -6,13 +6,21 @@ from txnrisk.operators import patterns, verdicts
 from txnrisk.operators.behavior import enrich_transactions
 from txnrisk.operators.rings import card_graph_features
 from txnrisk.plans.cases import store_risk_factors
-from txnrisk.queries.inputs import LINK_COLUMNS, PAYMENT_COLUMNS, RULE_COLUMNS, enriched_warehouse, stored_clean_rows
+from txnrisk.queries.inputs import (
+    LINK_COLUMNS,
+    PAYMENT_COLUMNS,
+    RULE_COLUMNS,
+    clean_rows,
+    enriched_warehouse,
+    stored_clean_rows,
+)
 from txnrisk.sources.scratch import materialize
 
 
 def small_amount_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of tiny payments on one card: three or more under 5 within ten minutes."""
-    return patterns.small_amount_bursts(_payments(spark, data_dir))
+    small = clean_rows(spark, data_dir, *PAYMENT_COLUMNS).where(patterns.is_small())
+    return patterns.small_amount_bursts(materialize(small))
 
 
 def card_testing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ flags AS (
     UNION ALL
     SELECT 'twice_average', transaction_id, transaction_amt, is_fraud FROM enriched WHERE {TWICE_AVERAGE})
 SELECT rule_name, count(transaction_id) AS n_flagged, count(*) FILTER (is_fraud IN (0, 1)) AS n_labelled,
-       count(*) FILTER (is_fraud = 1) AS n_caught, coalesce(sum(transaction_amt) FILTER (is_fraud = 1), 0) AS caught_amt,
+       count(*) FILTER (is_fraud = 1) AS n_caught,
+       coalesce(sum(transaction_amt) FILTER (is_fraud = 1), 0) AS caught_amt,
        n_caught / nullif(n_labelled, 0) AS rule_precision,
        n_caught / nullif((SELECT count(*) FROM clean WHERE is_fraud = 1), 0) AS rule_recall
 FROM (SELECT unnest({["twice_average", *_NAMES]}) AS rule_name) LEFT JOIN flags USING (rule_name) GROUP BY rule_name"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.embedding import Embedder, WindowedEmbedder, embedder_name, embedding, hashed_term_counts
+from txnrisk.operators.approximate_search import with_approximate_hits
 from txnrisk.operators.documents import live_notes
-from txnrisk.operators.search import hit_rows, with_approximate_hits, with_hits
+from txnrisk.operators.search import hit_rows, with_hits
 from txnrisk.plans import indexing
 from txnrisk.queries.inputs import dataset, scratch_warehouse, working_index
 from txnrisk.session import EMBEDDER_SETTING, configured_model

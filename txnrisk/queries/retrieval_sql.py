@@ -10,7 +10,7 @@ def live_notes(name: str, condition: str = "true") -> str:
 
 
 def vectors(table: str, key: str, text: str) -> str:
-    """Defines ``<table>_terms``, the non-zero entries of each text's vector, and ``<table>_vectors``, the dense form."""
+    """Defines ``<table>_vectors``: the embedding of each text that has one."""
     return rf"""
 {table}_counts AS (
     SELECT {key}, ('0x' || md5(lower(token))[:2])::INTEGER AS slot, count(*) AS n

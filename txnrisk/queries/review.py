@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.functions.generation import Generator, extractive_summaries, generated_text
 from txnrisk.operators import evaluation, investigation, review
 from txnrisk.operators.behavior import above_average, enrich_transactions
+from txnrisk.operators.skew import with_known_size
 from txnrisk.plans import cases
 from txnrisk.queries.inputs import (
     case_warehouse,
@@ -93,7 +94,7 @@ def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(warehouse: Warehouse) -> DataFrame:
-    return warehouse.features.read().where(above_average()).select("transaction_id")
+    return with_known_size(warehouse.features.read().where(above_average()).select("transaction_id"))
 
 
 def _logged_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ large AS (
     SELECT *, quantile_cont(component_size, 0.95) OVER () AS size_threshold FROM components
     QUALIFY component_size > size_threshold + 1e-9),
 features AS (
-    SELECT * REPLACE (coalesce(component_size, 1) AS component_size) FROM enriched LEFT JOIN card_graph USING (card1))"""
+    SELECT * REPLACE (coalesce(component_size, 1) AS component_size)
+    FROM enriched LEFT JOIN card_graph USING (card1))"""
 
 ENTITY_EDGES = f"WITH {CLEAN}, {_LINKS} SELECT * FROM edges"
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from txnrisk.functions.fields import from_text, unescape
 from txnrisk.sources.schemas import TRANSACTION
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 

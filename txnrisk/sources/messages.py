@@ -46,16 +46,20 @@ def decode_messages(
     framed = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit(f',{{"{_END}":1}}]'))
     parsed = messages.select(*kept, F.from_json(framed, ArrayType(untyped), _STRICT_JSON).alias("_values"))
 
-    body, end = F.get("_values", 0), F.get("_values", 1)
-    fields = F.struct(*[from_variant(body[field.name], field.dataType).alias(field.name) for field in schema])
     # Filters are not pushed through a generator, so later conditions cannot make Spark parse a payload again.
-    typed = parsed.select(*kept, F.inline_outer(F.array(F.when(end[_END].isNotNull(), fields))))
+    body = F.when(F.get("_values", 1)[_END].isNotNull(), F.slice("_values", 1, 1))
+    fields = [from_variant(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    typed = parsed.select(*kept, F.inline_outer(body)).select(*kept, *fields)
 
     readable = F.expr(" AND ".join(["true", *[f"`{name}` IS NOT NULL" for name in required]]))
     values = [F.when(readable, F.col(name)).alias(name) for name in schema.names]
     return typed.select(*kept, readable.alias("readable"), *values)
 
 
-def readable_transactions(messages: DataFrame) -> DataFrame:
-    """The transactions in the readable messages, with their ``event_time`` and the messages' other columns."""
-    return decode_messages(messages).where("readable").drop("readable").withColumn("event_time", event_time())
+def readable_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSACTION.names)) -> DataFrame:
+    """The transactions in the readable messages, with their ``event_time`` and the messages' other columns.
+
+    The parser skips all but the required fields and the given ones.
+    """
+    schema = StructType([field for field in TRANSACTION if field.name in (*REQUIRED_FIELDS, *fields)])
+    return decode_messages(messages, schema).where("readable").drop("readable").withColumn("event_time", event_time())

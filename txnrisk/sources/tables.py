@@ -69,8 +69,8 @@ class KeyedTable:
     """A table with one row per key, changed by merges.
 
     Parquet cannot be updated in place, so every merge adds a numbered folder and touches no stored file: a merge that
-    stops midway is simply not there. Batch merges write a whole snapshot, which reads as a plain scan. Micro-batches
-    write only their changes, and fold them into a new snapshot now and then.
+    stops midway is simply not there. A merge writes only its changes; now and then, or on request, they are folded
+    into a new snapshot, which reads as a plain scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -97,27 +97,26 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         return self._resolve(folders)
 
-    def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, deleted: DataFrame | None = None, fold: bool = False) -> None:
         """Replace matching rows wholly, insert new ones, remove the ``deleted`` keys and keep the rest.
 
-        Creates the table if it is missing. Null or repeated keys are refused before anything is written.
+        Creates the table if it is missing. Null or repeated keys are refused before anything is written. Ask to
+        ``fold`` when most rows change.
         """
         require_unique_keys(rows, self.keys)
-        self._add_version(rows, deleted, self.current_folders(), as_snapshot=True)
+        self._add_version(rows, deleted, self.current_folders(), fold=fold)
 
     def merge_batch(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Merge a micro-batch's rows, one per key, at a cost in proportion to the batch. A replay is skipped."""
-        folders = self.current_folders()
-        suffix = f"-batch-{batch_id}"
+        """``merge`` for a micro-batch's rows, which must be one per key. A replayed batch is skipped."""
+        folders, suffix = self.current_folders(), f"-batch-{batch_id}"
         if not folders or not folders[-1].endswith(suffix):
-            as_snapshot = not folders or len(folders) > CHANGES_PER_SNAPSHOT
-            self._add_version(rows, deleted, folders, as_snapshot, suffix)
+            self._add_version(rows, deleted, folders, suffix=suffix)
 
     def _versions(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
 
     def _add_version(
-        self, rows: DataFrame, deleted: DataFrame | None, folders: list[str], as_snapshot: bool, suffix: str = ""
+        self, rows: DataFrame, deleted: DataFrame | None, folders: list[str], fold: bool = False, suffix: str = ""
     ) -> None:
         version = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
         changes = rows.withColumn("_deleted", F.lit(False))
@@ -125,7 +124,7 @@ class KeyedTable:
             tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version))
-        if as_snapshot:
+        if fold or not folders or len(folders) > CHANGES_PER_SNAPSHOT:
             snapshot = self._resolve(folders, changes) if folders else rows
             _write(snapshot, f"{self.path}/{version:09d}-snapshot{suffix}", "error")
         else:

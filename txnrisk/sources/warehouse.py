@@ -80,7 +80,7 @@ class Warehouse:
         return list(stored)
 
     def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its progress. It lies beside the tables, as neither is valid without the other."""
+        """Where a streaming job keeps its progress: beside the tables, as neither is valid without the other."""
         return f"{self.root}/streams/{job}/checkpoint"
 
     def seen_by(self, job: str) -> Table:

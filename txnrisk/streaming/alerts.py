@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import period_start
 from txnrisk.operators.behavior import card_behavior, enrich_transactions, is_outlier
 from txnrisk.operators.patterns import BURST_SECONDS, PAYMENT, is_small, small_amount_bursts
+from txnrisk.operators.records import absent_from, in_range_of
 from txnrisk.operators.skew import lookup
 from txnrisk.operators.timeline import TIME
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming.feed import follow_feed
-from txnrisk.streaming.runner import absent_from, not_yet_in
+from txnrisk.streaming.runner import not_yet_in
 
 CARD_DOMAIN = ["card1", "p_emaildomain"]
 
@@ -27,13 +28,14 @@ def raise_burst_alerts(warehouse: Warehouse, messages: DataFrame) -> None:
         period = period_start(F.col(TIME), BURST_SECONDS)
         neighbours = F.explode(F.array(period - BURST_SECONDS, period, period + BURST_SECONDS))
         touched = small.select("card1", neighbours.alias("period")).distinct()
-        earlier = warehouse.small_payments.before_batch(batch_id, small.schema).withColumn("period", period)
+        stored = warehouse.small_payments.before_batch(batch_id, small.schema)
+        earlier = in_range_of(small, stored, TIME, margin=BURST_SECONDS).withColumn("period", period)
         nearby = lookup(earlier, touched, ["card1", "period"], "left_semi").drop("period")
         bursts = small_amount_bursts(small.unionByName(nearby)).select(PAYMENT)
         alerts = warehouse.burst_alerts
         alerts.append_batch(not_yet_in(alerts, bursts, batch_id, "transaction_id"), batch_id)
 
-    follow_feed(warehouse, messages, "burst_alerts", [TIME], handle)
+    follow_feed(warehouse, messages, "burst_alerts", handle)
 
 
 def store_card_history(warehouse: Warehouse, transactions: DataFrame) -> None:
@@ -56,4 +58,4 @@ def raise_takeover_alerts(warehouse: Warehouse, messages: DataFrame, history: Da
         alerts = suspects.select(*PAYMENT, "p_emaildomain", "avg_amt", "stddev_amt")
         warehouse.takeover_alerts.append_batch(alerts, batch_id)
 
-    follow_feed(warehouse, messages, "takeover_alerts", [TIME, "p_emaildomain"], handle)
+    follow_feed(warehouse, messages, "takeover_alerts", handle, ["p_emaildomain"])
