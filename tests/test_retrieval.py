@@ -79,7 +79,8 @@ def test_index_too_large_to_broadcast_gives_the_same_hits(spark, data_dir, monke
     index = inputs.working_index(inputs.dataset(spark, data_dir, "policy_documents"))
     searches = inputs.dataset(spark, data_dir, "analyst_searches")
     searched = search.with_hits(searches, "query_text", index, broadcast_bytes=0)
-    assert_matches_sql(search.hit_rows(searched, "search_id"), retrieval_sql.POLICY_SEARCH, data_dir)
+    expected = f"SELECT * EXCLUDE (chunk_text) FROM ({retrieval_sql.POLICY_SEARCH})"
+    assert_matches_sql(search.hit_rows(searched, "search_id").drop("chunk_id"), expected, data_dir)
 
 
 @pytest.mark.parametrize("n_copies", [0, 2, 30])
@@ -87,7 +88,7 @@ def test_search_in_a_tiny_or_uniform_index(spark, n_copies):
     notes = [(f"note{n:02}", "same words") for n in range(n_copies)] + [("wordless", "...")]
     index = inputs.working_index(spark.createDataFrame(notes, DOCUMENTS).coalesce(1))
     searches = spark.createDataFrame([("same",), ("",), (None,)], "text string").coalesce(1)
-    hits = search.hit_rows(with_approximate_hits(searches, "text", index), "text")
+    hits = search.hit_rows(with_approximate_hits(searches, "text", index), "text").drop("chunk_id")
     assert_close(tuples(hits), [("same", n + 1, f"note{n:02}", 0.5**0.5) for n in range(min(n_copies, 3))])
 
 

@@ -28,7 +28,11 @@ BinEdges = dict[str, list[float]]
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``min_leaf_share`` of the total weight keeps a leaf from memorising a few heavily weighted frauds."""
+    """How trees are grown.
+
+    A leaf needs ``min_leaf_share`` of the total weight, so that it cannot memorise a few heavily weighted frauds. A
+    ``min_split_gain`` of about 1 / (number of frauds) leaves late trees without splits, which saves most of their time.
+    """
 
     rounds: int = 300
     depth: int = 6
@@ -36,6 +40,7 @@ class BoostingParams:
     seed: int = 42
     bins: int = 32
     min_leaf_share: float = 0.01
+    min_split_gain: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,7 @@ def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = B
         seed=params.seed,
         maxBins=params.bins + 1,
         minWeightFractionPerNode=params.min_leaf_share,
+        minInfoGain=params.min_split_gain,
     )
     return FraudModel(edges, classifier.fit(checkpoint(examples)))
 

@@ -105,8 +105,9 @@ def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR,
     spans = lookup(arrivals.dropna().withColumnRenamed(TIME, "first_second"), new_until, ["card1"], "inner")
     spans = materialize(spans.where("first_second <= last_second"))
 
-    popular = spans.groupBy("addr1").count().where(F.col("count") >= min_cards)
-    payments = lookup(transactions.select("transaction_id", "card1", TIME, "addr1"), popular, ["addr1"], "left_semi")
+    popular = with_known_size(spans.groupBy("addr1").count().where(F.col("count") >= min_cards))
+    payments = transactions.select("transaction_id", "card1", TIME, "addr1")
+    payments = with_known_size(lookup(payments, popular, ["addr1"], "left_semi"))
     spans = lookup(spans, popular, ["addr1"], "left_semi")
     levels = count_open_spans(spans, payments, ["addr1"], max_age + 1, {"n_open": F.lit(True)})
     crowded = lookup(payments, materialize(levels.where(F.col("n_open") >= min_cards)), ["addr1", TIME], "inner")

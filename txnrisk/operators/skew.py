@@ -21,6 +21,13 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -89,6 +96,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
+        # The rows are read again to measure their keys, which must not repeat the shuffles that made them.
+        rows = rows if _is_plain_scan(rows) else materialize(rows)
         if fits_broadcast(rows):
             table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
         joined = Salting.measure(rows, keys).join(rows, table, how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.embedding import Embedder, WindowedEmbedder, embedder_name, embedding, hashed_term_counts
 from txnrisk.operators.approximate_search import with_approximate_hits
 from txnrisk.operators.documents import live_notes
-from txnrisk.operators.search import hit_rows, with_hits
+from txnrisk.operators.search import hit_rows, with_chunk_text, with_hits
 from txnrisk.plans import indexing
 from txnrisk.queries.inputs import dataset, scratch_warehouse, working_index
 from txnrisk.session import EMBEDDER_SETTING, configured_model
@@ -40,14 +40,15 @@ def chunk_case_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the three closest policies and precedents for every search."""
     index = working_index(dataset(spark, data_dir, "policy_documents"))
-    return hit_rows(with_hits(dataset(spark, data_dir, "analyst_searches"), "query_text", index), "search_id")
+    hits = hit_rows(with_hits(dataset(spark, data_dir, "analyst_searches"), "query_text", index), "search_id")
+    return with_chunk_text(hits, index).select("search_id", "hit_rank", "doc_name", "chunk_text", "similarity")
 
 
 def search_case_notes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close live notes for every search, found without comparing it with the whole archive."""
     index = working_index(live_notes(dataset(spark, data_dir, "case_notes")))
     searches = dataset(spark, data_dir, "analyst_searches")
-    return hit_rows(with_approximate_hits(searches, "query_text", index), "search_id")
+    return hit_rows(with_approximate_hits(searches, "query_text", index), "search_id").drop("chunk_id")
 
 
 def embed_notes_with_model(spark: SparkSession, data_dir: str, model: Embedder | None = None) -> DataFrame:
