@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_close, sql_tuples, tuples
 from txnrisk.operators import calibration, latency, metrics
-from txnrisk.queries import behavior, behavior_sql, monitoring, monitoring_sql
+from txnrisk.queries import monitoring, monitoring_sql
 
 SCORES = "model_version int, risk_score double, is_fraud int"
 BY_VERSION = ["model_version"]
@@ -105,9 +105,3 @@ def test_approximate_auc_does_not_depend_on_the_spread_of_scores(spark):
     )
     exact = metrics.ranking_quality(scored, BY_VERSION).first().roc_auc
     assert metrics.approximate_auc(scored, BY_VERSION).first().approx_auc == pytest.approx(exact, abs=0.0022)
-
-
-def test_attribute_reach_is_close_to_the_exact_one(spark, data_dir):
-    exact = sql_tuples(behavior_sql.EXACT_ATTRIBUTE_REACH, data_dir)
-    estimates = tuples(behavior.shared_attribute_reach_approx(spark, data_dir))
-    assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05)) for row in exact]

@@ -1,8 +1,9 @@
 """Training and scoring, judged by held-out accuracy. A few fast-learning trees stand in for the default 300."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import run_sql, tuples
+from tests.support import run_sql, sql_tuples, tuples
 from txnrisk.operators import sampling
 from txnrisk.operators.model import BoostingParams, fit_model
 from txnrisk.plans import scoring, training
@@ -89,8 +90,9 @@ def test_recorded_figures_are_those_of_the_held_out_rows(spark, data_dir, featur
 
 def test_loaded_model_scores_by_key_as_it_did_before_saving(spark, trained):
     before = trained.training_scores.read()
-    strangers = spark.createDataFrame([(-1,), (None,)], "transaction_id bigint")
-    scored = tuples(scoring.score_requests(trained, 1, before.select("transaction_id").union(strangers)))
+    ids = before.select("transaction_id").union(spark.createDataFrame([(-1,), (None,)], "transaction_id bigint"))
+    with_stale_columns = ids.withColumns({"transaction_amt": F.lit(0.0), "risk_score": F.lit(0.0)})
+    scored = tuples(scoring.score_requests(trained, 1, with_stale_columns))
     known = [(key, True, score) for key, score in tuples(before, "transaction_id", "risk_score")]
     assert scored == [(-1, False, None), *known, (None, False, None)]
     with pytest.raises(FileNotFoundError, match="No model version 9"):

@@ -134,7 +134,8 @@ def test_unknown_ids_reach_neither_search_nor_generator(spark):
         spark.sql("SELECT 1 transaction_id, array('card_testing') risk_factors"),
         inputs.working_index(spark.sql("SELECT 'policy' doc_name, 'amount' doc_text")),
     )
-    cases = investigate(spark.sql("SELECT explode(array(1, 2, NULL)) transaction_id"), tables, generator)
+    ids_with_stale_columns = spark.sql("SELECT explode(array(1, 2, NULL)) transaction_id, 8 card1, 'old' case_summary")
+    cases = investigate(ids_with_stale_columns, tables, generator)
     assert tuples(cases, "transaction_id", "evidence_docs", "recommended_action", "case_summary") == [
         (1, ["policy"], "flag", '400 tokens on {"component_id":null,"component_size":1}'),
         (2, None, None, "No transaction found with ID 2"),

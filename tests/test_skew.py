@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from txnrisk.operators.ordering import number_rows, value_ranks
-from txnrisk.operators.records import first_per_key
+from txnrisk.operators.records import absent_from, first_per_key
 from txnrisk.operators.skew import lookup
+from txnrisk.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -47,6 +48,15 @@ def test_copies_are_reduced_before_the_shuffle(crowded, capsys):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_only_the_range_of_new_ids_is_read_from_a_long_history(spark, as_if_large, capsys):
+    history = materialize(spark.range(0, 1000, 2))
+    new = absent_from(spark.range(500, 504), history, "id")
+    assert tuples(new) == [(501,), (503,)]
+    new.explain("formatted")
+    assert "GreaterThanOrEqual(id,500), LessThanOrEqual(id,503)" in capsys.readouterr().out
+    assert absent_from(spark.range(0), history, "id").isEmpty()
+
+
 def test_value_ranks_span_blocks(spark, as_if_large):
     rows = spark.range(600).selectExpr("nullif(id % 3, 0) AS key", "id * id % 101 AS value")
     groups = {key: [n * n % 101 for n in range(key or 0, 600, 3)] for key in (None, 1, 2)}

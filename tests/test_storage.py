@@ -10,6 +10,7 @@ from tests.support import tuples
 from txnrisk.sources import tables
 from txnrisk.sources.scratch import materialize, shared_folder, working_tables
 from txnrisk.sources.tables import KeyedTable, Table
+from txnrisk.streaming.runner import not_yet_in
 
 
 @pytest.fixture
@@ -39,6 +40,15 @@ def test_replayed_batch_is_appended_once_and_does_not_see_itself(spark, tmp_path
     assert table.read().count() == 3
 
 
+def test_half_written_batch_is_replaced(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path / "table"))
+    table.append_batch(pairs((1, "a")), 0)
+    table.append_batch(pairs((2, "b")), 1)
+    (tmp_path / "table" / "batch=1" / "_SUCCESS").unlink()
+    table.append_batch(not_yet_in(table, pairs((1, "copy"), (2, "b"), (3, "c")), 1, "id"), 1)
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_merge_replaces_inserts_deletes_and_keeps(keyed, pairs):
     keyed.merge(pairs((1, "a"), (2, "b"), (4, "gone")))
     for _ in range(2):

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from txnrisk.functions.clock import DAY
 from txnrisk.functions.embedding import hashed_term_counts
+from txnrisk.operators.documents import CHUNK_WORDS
 from txnrisk.operators.metrics import score_levels
 from txnrisk.operators.model import BoostingParams
+from txnrisk.operators.records import absent_from
 from txnrisk.operators.review import ALERT_THRESHOLD, labelled_scores, review_queue
 from txnrisk.operators.rings import MAX_HOPS
 from txnrisk.plans import cases, end_to_end, features, indexing, landing, rings, scoring, training
 from txnrisk.session import EMBEDDER_SETTING, GENERATOR_SETTING, build_session, configured_model
+from txnrisk.sources.scratch import materialize
 from txnrisk.sources.tables import Table
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming import alerts, feed, review, transactions
@@ -82,6 +85,11 @@ class Commands:
         """Score a table of transaction ids with a saved model."""
         scoring.score_requests(self._warehouse, version, self._read(ids))
 
+    def score_feed(self, version: int) -> None:
+        """Refresh the features with the ingested feed's transactions that bronze lacks, and score those."""
+        new = absent_from(self._warehouse.feed_silver.read(), self._warehouse.bronze.read(), "transaction_id")
+        scoring.score_new_transactions(self._warehouse, version, materialize(new))
+
     def index_policies(self, text_folder: str) -> None:
         """Index a folder of Markdown or text files as the policies that investigations cite."""
         indexing.build_policy_index(self._warehouse, text_folder, self._embedder)
@@ -90,6 +98,10 @@ class Commands:
         """Bring the note index in line with a change log of case notes."""
         indexing.sync_note_index(self._warehouse, self._read(revisions), self._embedder)
 
+    def chunk_notes(self, revisions: str, max_words: int = CHUNK_WORDS) -> None:
+        """Replace the chunk table with the chunks of the live case notes."""
+        indexing.chunk_case_notes(self._warehouse, self._read(revisions), max_words)
+
     def rules(self) -> None:
         """Run the fraud pattern rules and store each transaction's risk factors."""
         cases.store_risk_factors(self._warehouse)

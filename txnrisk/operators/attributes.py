@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import HOUR, period_start
-from txnrisk.operators.skew import lookup, with_known_size
+from txnrisk.operators.sizing import with_known_size
+from txnrisk.operators.skew import lookup
 from txnrisk.operators.timeline import BUSY_ROWS, TIME, count_open_spans, route_by_traffic
 
 ATTRIBUTE = ["attribute_name", "attribute_value"]
 FANOUT_COUNTS = {"n_addresses": "addr1", "n_domains": "p_emaildomain", "n_categories": "merchant_category"}
-SKETCH_PRECISION = 14
 
 
 def attribute_rows(transactions: DataFrame, attributes: Sequence[str], *kept: str) -> DataFrame:
@@ -23,13 +23,13 @@ def attribute_rows(transactions: DataFrame, attributes: Sequence[str], *kept: st
 def attribute_reach(
     transactions: DataFrame, attributes: Sequence[str] = ("addr1", "p_emaildomain", "device_id")
 ) -> DataFrame:
-    """Per attribute value, its exact ``txn_count`` and an estimate of its distinct cards, good to about 1%.
+    """Per attribute value, its ``txn_count`` and its number of distinct cards, ``n_cards``.
 
-    The sketch starts as a short exact list, so the many rare values cost a few bytes each and only hubs fill one.
+    Spark first shuffles by value and card, so a hub is spread out. A sketch per value takes twice as long, because
+    nearly all values have only a few cards and leave it nothing to compress.
     """
-    cards = F.hll_sketch_estimate(F.hll_sketch_agg("card1", SKETCH_PRECISION))
     uses = attribute_rows(transactions, attributes, "card1").groupBy(*ATTRIBUTE)
-    return uses.agg(F.count("*").alias("txn_count"), F.least(cards, F.count("*")).alias("approx_cards"))
+    return uses.agg(F.count("*").alias("txn_count"), F.count_distinct("card1").alias("n_cards"))
 
 
 def first_seen(transactions: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, WEEK, period_no
 from txnrisk.functions.numbers import exceeds
-from txnrisk.operators.skew import lookup, with_known_size
+from txnrisk.operators.sizing import with_known_size
+from txnrisk.operators.skew import lookup
 from txnrisk.operators.timeline import BUSY_ROWS, TIME, earlier_totals, route_by_traffic, trailing_sums
 from txnrisk.sources.scratch import materialize
 

@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import Salting, fits_broadcast, lookup
+from txnrisk.operators.sizing import fits_broadcast
+from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
 HOPS_PER_CHECKPOINT = 6

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import is_finite
 from txnrisk.operators.ordering import value_ranks
 from txnrisk.operators.sampling import LABEL, class_weight, labelled
+from txnrisk.operators.sizing import shuffle_partitions
 from txnrisk.sources.scratch import checkpoint, materialize
 
 CELLS_PER_TASK = 20_000
@@ -53,7 +54,8 @@ class FraudModel:
     def score(self, rows: DataFrame, name: str = "risk_score") -> DataFrame:
         """Add the fraud probability. Null inputs have a bin of their own, so the score is never null."""
         vectors = _with_bins(rows, self.bin_edges).withColumn("_features", array_to_vector(F.col("_bins")))
-        return self.trees.transform(vectors).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        fraud_probability = vector_to_array(F.col("probability"))[1].alias(name)
+        return self.trees.transform(vectors).select(*rows.drop(name).columns, fraud_probability)
 
 
 def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = BoostingParams()) -> FraudModel:
@@ -68,7 +70,7 @@ def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = B
     n_tasks = math.ceil(sum(row.n_cells for row in classes) / CELLS_PER_TASK)
     weight = F.col("count") * class_weight({row[LABEL]: row.n_rows for row in classes})
     examples = (
-        cells.repartition(min(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), "_bins")
+        cells.repartition(min(n_tasks, shuffle_partitions(rows)), "_bins")
         .sortWithinPartitions("_bins", LABEL)
         .select(LABEL, array_to_vector(F.col("_bins")).alias("_features"), weight.alias("weight"))
     )

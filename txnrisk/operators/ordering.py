@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import lookup, with_known_size
+from txnrisk.operators.sizing import with_known_size
+from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
 BLOCK = "_block"

@@ -7,7 +7,8 @@ from txnrisk.functions.clock import HOUR, MINUTE, period_start
 from txnrisk.operators.attributes import ATTRIBUTE, attribute_rows, first_seen, first_uses
 from txnrisk.operators.behavior import AMOUNT, above_average, enrich_transactions, is_outlier
 from txnrisk.operators.rings import large_components
-from txnrisk.operators.skew import lookup, with_known_size
+from txnrisk.operators.sizing import with_known_size
+from txnrisk.operators.skew import lookup
 from txnrisk.operators.timeline import TIME, count_open_spans, earlier_totals, trailing_sums
 from txnrisk.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR,
 
     popular = with_known_size(spans.groupBy("addr1").count().where(F.col("count") >= min_cards))
     payments = transactions.select("transaction_id", "card1", TIME, "addr1")
-    payments = with_known_size(lookup(payments, popular, ["addr1"], "left_semi"))
+    payments = materialize(lookup(payments, popular, ["addr1"], "left_semi"))
     spans = lookup(spans, popular, ["addr1"], "left_semi")
     levels = count_open_spans(spans, payments, ["addr1"], max_age + 1, {"n_open": F.lit(True)})
     crowded = lookup(payments, materialize(levels.where(F.col("n_open") >= min_cards)), ["addr1", TIME], "inner")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.fields import INFERRED_TYPES, csv_fields, narrowest_type, unquote
 from txnrisk.operators.records import first_per_key
-from txnrisk.operators.skew import use_all_cores
+from txnrisk.operators.sizing import use_all_cores
 
 
 def profile_table(table: DataFrame) -> DataFrame:

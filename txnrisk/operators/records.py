@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import fits_broadcast, lookup
+from txnrisk.operators.sizing import fits_broadcast
+from txnrisk.operators.skew import lookup
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:

@@ -27,7 +27,9 @@ def card_vertex() -> Column:
 def entity_links(transactions: DataFrame, prefixes: Mapping[str, str] = LINK_PREFIXES) -> DataFrame:
     """The distinct links from a card (``src``) to an attribute value (``dst``). A null gives no link."""
     ends = [F.concat(F.lit(prefix), F.col(column).cast("string")) for column, prefix in prefixes.items()]
-    return transactions.select(card_vertex().alias("src"), F.explode(F.array(*ends)).alias("dst")).dropna().distinct()
+    pairs = transactions.groupingSets([["card1", column] for column in prefixes], "card1", *prefixes).count()
+    linked = pairs.dropna(subset="card1").dropna("all", subset=list(prefixes))
+    return linked.select(card_vertex().alias("src"), F.coalesce(*ends).alias("dst"))
 
 
 def without_hubs(links: DataFrame, hub_cards: int = HUB_CARDS) -> DataFrame:

@@ -7,43 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.sizing import fits_broadcast, is_plain_scan, shuffle_partitions
 from txnrisk.sources.scratch import materialize
 
 MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
 MIN_ROWS_PER_SHARE = 500
-
-MIN_BYTES_PER_TASK = 256 * 2**10
-SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _is_plain_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter", "Generate"):
-        plan = plan.child()
-    return plan.children().isEmpty()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store a summary unless it is known to be small. Spark takes an aggregate to be as large as its input."""
-    return summary if fits_broadcast(summary) else materialize(summary)
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of only a few files over all cores, ahead of costly parsing. A large one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = _estimated_bytes(rows)
-    n_tasks = min(n_bytes // MIN_BYTES_PER_TASK, cores)
-    return rows.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+MAX_FILTER_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +23,7 @@ class Salting:
     keys: Sequence[str]
     n_buckets: int = 1
     pieces_by_bucket: Mapping[int, int] = field(default_factory=dict)
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
@@ -60,11 +31,13 @@ class Salting:
 
         Costs one scan of the key columns. The histogram has a fixed number of buckets, however many keys there are.
         """
-        n_shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+        n_shares = min(2 * shuffle_partitions(rows), MAX_SHARES)
         n_buckets = n_shares * BUCKETS_PER_SHARE
         sizes = dict(rows.groupBy(cls(keys, n_buckets)._bucket()).count().collect())
-        share = max(sum(sizes.values()) / n_shares, MIN_ROWS_PER_SHARE)
-        return cls(keys, n_buckets, {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share})
+        n_rows = sum(sizes.values())
+        share = max(n_rows / n_shares, MIN_ROWS_PER_SHARE)
+        pieces = {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
+        return cls(keys, n_buckets, pieces, n_rows)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Send each of ``rows`` to one piece of its key, and each row of ``table`` to all the pieces of its key."""
@@ -87,18 +60,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size check is broadcast.
-    Otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated. If it is
-    the rows that pass the check, their keys filter the table first, so that it is scanned but not shuffled.
+    Otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated. If the
+    rows are few, their keys filter the table first, so that it is scanned but not shuffled.
+
+    A column that both sides have comes from the table.
     """
     keys = list(keys)
     if how in ("left_semi", "left_anti"):
         table = table.select(keys)
+    rows = rows.drop(*set(table.columns).difference(keys).intersection(rows.columns))
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         # The rows are read again to measure their keys, which must not repeat the shuffles that made them.
-        rows = rows if _is_plain_scan(rows) else materialize(rows)
-        if fits_broadcast(rows):
+        rows = rows if is_plain_scan(rows) else materialize(rows)
+        salting = Salting.measure(rows, keys)
+        if salting.n_rows <= MAX_FILTER_KEYS and fits_broadcast(rows.select(keys)):
             table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
-        joined = Salting.measure(rows, keys).join(rows, table, how)
+        joined = salting.join(rows, table, how)
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])

@@ -29,8 +29,8 @@ def route_by_traffic(rows: DataFrame, key: str, quiet: Transform, busy: Transfor
     busy_keys = materialize(rows.groupBy(key).count().where(F.col("count") > busy_rows).select(key))
     if busy_keys.isEmpty():
         return quiet(rows)
-    quiet_rows = quiet(lookup(rows, busy_keys, [key], "left_anti"))
-    return quiet_rows.unionByName(busy(lookup(rows, busy_keys, [key], "left_semi")))
+    busy_results = materialize(busy(materialize(lookup(rows, busy_keys, [key], "left_semi"))))
+    return quiet(lookup(rows, busy_keys, [key], "left_anti")).unionByName(busy_results)
 
 
 def earlier_totals(ticks: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:

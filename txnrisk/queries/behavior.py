@@ -53,5 +53,6 @@ def novel_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_attribute_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many cards use each address, mail domain and device, to spot hubs."""
-    return attributes.attribute_reach(clean_rows(spark, data_dir, *LINK_COLUMNS, "device_id"))
+    """How many cards use each address, mail domain and device, to spot hubs. The count is exact, as that is cheaper."""
+    reach = attributes.attribute_reach(clean_rows(spark, data_dir, *LINK_COLUMNS, "device_id"))
+    return reach.withColumnRenamed("n_cards", "approx_cards")

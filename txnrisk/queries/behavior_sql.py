@@ -45,10 +45,10 @@ SELECT * FROM uses
 QUALIFY attribute_value IS NOT NULL AND transaction_dt > min(transaction_dt) OVER (PARTITION BY card1)
     AND transaction_dt = min(transaction_dt) OVER (PARTITION BY card1, attribute_name, attribute_value)"""
 
-EXACT_ATTRIBUTE_REACH = f"""WITH {CLEAN},
+ATTRIBUTE_REACH = f"""WITH {CLEAN},
 uses AS (
     SELECT card1, unnest(['addr1', 'p_emaildomain', 'device_id']) AS attribute_name,
            unnest([addr1::VARCHAR, p_emaildomain, device_id]) AS attribute_value
     FROM clean)
-SELECT attribute_name, attribute_value, count(*) AS txn_count, count(DISTINCT card1) AS n_cards
+SELECT attribute_name, attribute_value, count(*) AS txn_count, count(DISTINCT card1) AS approx_cards
 FROM uses WHERE attribute_value IS NOT NULL GROUP BY ALL"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import nan_to_null
 from txnrisk.operators import profiling, quality
-from txnrisk.operators.skew import use_all_cores
+from txnrisk.operators.sizing import use_all_cores
 from txnrisk.plans import landing
 from txnrisk.queries.inputs import dataset, deliveries, scratch_warehouse
 from txnrisk.sources import messages

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.embedding import Embedder, WindowedEmbedder, embedder_name, embedding, hashed_term_counts
 from txnrisk.operators.approximate_search import with_approximate_hits
-from txnrisk.operators.documents import live_notes
+from txnrisk.operators.documents import embed_chunks, live_notes, whole_chunks
 from txnrisk.operators.search import hit_rows, with_chunk_text, with_hits
 from txnrisk.plans import indexing
 from txnrisk.queries.inputs import dataset, scratch_warehouse, working_index
@@ -46,7 +46,7 @@ def search_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_case_notes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close live notes for every search, found without comparing it with the whole archive."""
-    index = working_index(live_notes(dataset(spark, data_dir, "case_notes")))
+    index = embed_chunks(whole_chunks(live_notes(dataset(spark, data_dir, "case_notes"))))
     searches = dataset(spark, data_dir, "analyst_searches")
     return hit_rows(with_approximate_hits(searches, "query_text", index), "search_id").drop("chunk_id")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.functions.generation import Generator, extractive_summaries, generated_text
 from txnrisk.operators import evaluation, investigation, review
 from txnrisk.operators.behavior import above_average, enrich_transactions
-from txnrisk.operators.skew import with_known_size
+from txnrisk.operators.sizing import with_known_size
 from txnrisk.plans import cases
 from txnrisk.queries.inputs import (
     case_warehouse,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txnrisk.functions.fields import from_text, unescape
+from txnrisk.sources.files import ANY_FILE_AGE
 from txnrisk.sources.schemas import TRANSACTION
 
 LINES_PER_PART = 100_000
@@ -27,7 +28,7 @@ def read_exports(spark: SparkSession, path: str, schema: StructType = TRANSACTIO
 
 def stream_exports(spark: SparkSession, path: str, schema: StructType = TRANSACTION, **options: str) -> DataFrame:
     """``read_exports`` for files as they arrive. ``options`` go to the file source, such as ``maxFilesPerTrigger``."""
-    return _typed_lines(spark.readStream.options(**options), path, schema)
+    return _typed_lines(spark.readStream.options(**ANY_FILE_AGE | options), path, schema)
 
 
 def _typed_lines(reader, path: str, schema: StructType) -> DataFrame:

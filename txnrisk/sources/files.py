@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files a week older than the newest, and a file that is moved in keeps its old time.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as an object of it."""

@@ -38,7 +38,7 @@ class Table:
 
     def read_stream(self, **options: str) -> DataFrame:
         """The table's rows as they are added. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
-        reader = self.spark.readStream.schema(self.read().schema).options(**options)
+        reader = self.spark.readStream.schema(self.read().schema).options(**files.ANY_FILE_AGE | options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
