@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key, such as a pooled card or a public mail domain, holds much of the data."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,7 @@ MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
 MIN_ROWS_PER_SHARE = 500
 MAX_FILTER_KEYS = 500_000
+UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,10 @@ class Salting:
             return rows.join(table, list(self.keys), how)
         entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.pieces_by_bucket.items())
         pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
-        # The salt follows from a row's partition and not from its position in it, so a retried task agrees.
-        spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
+        # A row's values split a key that fills whole partitions, and its partition splits rows that are all alike.
+        # Neither depends on the row's position, so a retried task agrees.
+        hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not UNHASHABLE.search(kind)]
+        spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
         # Equal values of different types hash differently.
         table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
