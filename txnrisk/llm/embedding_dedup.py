@@ -56,7 +56,8 @@ def near_duplicate_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine)
 
-    members = _cell_members(distinct, _fit_centres(distinct, n_probes, block_rows, sample_values), n_probes)
+    centres = _spaced_apart(_fit_centres(distinct, n_probes, block_rows, sample_values), min_cosine)
+    members = _cell_members(distinct, centres, n_probes)
     found = tiles(members, ["cell", "length"], block_rows).applyInArrow(compare, "vertex long, label long, n_near long")
     found = materialize(found)
 
@@ -101,6 +102,14 @@ def _fit_centres(distinct: DataFrame, n_probes: int, block_rows: int, sample_val
     return spherical_kmeans(_unit_rows(sample["vector"].combine_chunks(), width), n_cells)
 
 
+def _spaced_apart(centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Drop centres that nearly repeat an earlier one. A large group would get more of them than a vector probes."""
+    kept = np.zeros(len(centres), bool)
+    for place, centre in enumerate(centres):
+        kept[place] = not (kept[:place] & (centres[:place] @ centre >= min_cosine)).any()
+    return centres[kept]
+
+
 def _cell_members(distinct: DataFrame, centres: np.ndarray, n_probes: int) -> DataFrame:
     """One row for each vector and ``cell`` that it probes. The first of its ``cells`` is the one it lives in."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
