@@ -129,17 +129,25 @@ def _main_texts(
     n_sharing = pages_sharing(stream.encoded[1], page_of[stream.text_of // 2], min_tokens)
     n_words = stream.counts[1::2]
 
-    def covered_blocks(min_pages: int, share: float) -> np.ndarray:
-        starts = np.flatnonzero(n_sharing >= max(min_pages, math.ceil(share * len(pages))))
+    def covered_blocks(min_pages: int | np.ndarray) -> np.ndarray:
+        starts = np.flatnonzero(n_sharing >= min_pages)
         n_covered = sums_between(covered(len(stream), starts, starts + min_tokens), stream.bounds)[1::2]
         return n_covered >= COVERED_SHARE * n_words
 
-    repeated, template = covered_blocks(2, repeated_share), covered_blocks(MIN_TEMPLATE_PAGES, template_share)
-    originality = np.select([template, repeated], [0.01, 0.1], 1.0)
+    def article_sums(by_block: np.ndarray) -> np.ndarray:
+        return np.bincount(page_of, by_block * in_article, len(pages))[page_of]
+
+    repeated_pages = max(2, math.ceil(repeated_share * len(pages)))
+    template = covered_blocks(max(MIN_TEMPLATE_PAGES, math.ceil(template_share * len(pages))))
+    originality = np.select([template, covered_blocks(repeated_pages)], [0.01, 0.1], 1.0)
     allowed, in_article = _article_blocks(blocks, page_of, n_words * originality)
-    article_words = [sums_between(n_words * (in_article & chosen), bounds) for chosen in (template, True)]
-    is_copy = (article_words[0] >= COVERED_SHARE * article_words[1])[page_of]
-    boilerplate = np.where(in_article, template & ~is_copy, repeated)
+
+    # What comes no more often than the article itself, such as the title of a copy, belongs to the article.
+    rarity = np.bincount(stream.text_of, 1 / n_sharing, len(parts))[1::2]
+    n_copies = np.rint(article_sums(n_words) / np.maximum(article_sums(rarity), 1e-9))
+    repeated = covered_blocks(np.maximum(repeated_pages, n_copies + 1)[stream.text_of // 2])
+    is_copy = article_sums(n_words * template) >= COVERED_SHARE * article_sums(n_words)
+    boilerplate = np.where(in_article, template & ~is_copy, template | repeated)
 
     kept = allowed & ~boilerplate
     lines = pa.ListArray.from_arrays(bounds_of(kept)[bounds], blocks.field("text").filter(kept).cast(pa.string()))
