@@ -1,9 +1,11 @@
-"""The commands, run one after another on a warehouse as a scheduler would. The policy text is made up for the test."""
+"""The commands, run one after another on a warehouse as a scheduler would. Policies and messages are made up for the tests."""
+
+from datetime import datetime
 
 import pytest
 
-from tests.support import tuples
-from txnrisk.cli import main
+from tests.support import message, payments, tuples
+from txnrisk.cli import build_parser, main
 from txnrisk.queries.inputs import dataset
 from txnrisk.sources.csv_files import restore_exports
 
@@ -29,6 +31,61 @@ def test_from_csv_exports_to_cases(spark, data_dir, warehouse, tmp_path, capsys)
     assert tuples(warehouse.cases.read(), "transaction_id", "evidence_docs") == cases
     assert warehouse.models.versions() == [1]
 
+    with pytest.raises(ValueError, match="reload would double"):
+        main([warehouse.root, "load", str(exports)])
+
+
+def test_purchase_after_a_burst_in_the_feed_gets_one_flagged_case(spark, warehouse, tmp_path, capsys):
+    def run(*command):
+        main([warehouse.root, *map(str, command)])
+
+    def stored(name, rows):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        return tmp_path / name
+
+    (tmp_path / "policies").mkdir()
+    (tmp_path / "policies" / "bursts.md").write_text("A large amount after tiny ones is card testing.")
+    amounts = [(card, amount) for card in range(1, 9) for amount in (1.0, 1.0, 1.0, 900.0)]
+    history = [
+        {"card1": card, "transaction_amt": amount, "is_fraud": int(amount > 100), "transaction_dt": 10_000 * n}
+        for n, (card, amount) in enumerate(amounts)
+    ]
+    run("run-all", stored("history", payments(spark, history)), tmp_path / "policies", "--rounds", 1)
+    n_earlier_cases = warehouse.cases.read().count()
+
+    sent = [
+        (n, datetime(2025, 8, 1), message(transaction_id=100 + n, card1=9, transaction_dt=n, transaction_amt=amount))
+        for n, amount in enumerate([1, 1, 1, 900])
+    ]
+    run("ingest-feed", stored("feed", spark.createDataFrame(sent, ["message_offset", "arrived_at", "payload"])))
+    run("score-feed", 1)
+    run("refresh", "--batch-mb", 1)
+    run("serve", 1, stored("asked", spark.sql("SELECT explode(array(1, 2)) request_id, 103 transaction_id, now() requested_at")))
+    for score_log in ("gold.inferences", "gold.feed_scores"):
+        run("open-cases", score_log)
+    new_cases = warehouse.cases.read().where("transaction_id >= 100")
+    assert tuples(new_cases, "transaction_id", "inference_id", "recommended_action") == [(103, 1, "flag")]
+
+    run("investigate", 101)
+    assert "Transaction 101\nRisk factors: none" in capsys.readouterr().out
+    assert warehouse.cases.read().count() == n_earlier_cases + 2
+    run("search", "tiny amount", "--index", "docs.policy_index")
+    assert "bursts" in capsys.readouterr().out
+
+    labelled = stored("labelled", spark.sql("SELECT 1 case_id, 103 transaction_id, 'flag' expected_verdict"))
+    for _ in range(2):
+        run("evaluate", labelled, tmp_path / "reports")
+        run("publish", "silver.transactions", tmp_path / "topic")
+    assert tuples(warehouse.agreement.read()) == [(1, 1, 1.0)]
+    assert (tmp_path / "reports" / "run=2").exists() and (tmp_path / "topic" / "run=2").exists()
+
+
+def test_stream_commands_take_a_batch_size():
+    one_input = "watch-exports ingest-feed dedup-feed track-quality track-cards burst-alerts takeover-alerts open-cases"
+    commands = [[name, "in"] for name in [*one_input.split(), "record-decisions", "follow-notes"]]
+    for command in [*commands, ["refresh"], ["score-feed", "1"], ["serve", "1", "in"], ["feed-to-cases", "1", "in"]]:
+        assert build_parser().parse_args(["root", *command, "--batch-mb", "5"]).batch_mb == 5
+
 
 def test_unknown_command_is_refused(capsys):
     with pytest.raises(SystemExit):

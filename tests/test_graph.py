@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tests.support import payments, tuples
 from txnrisk.operators import graph, rings, skew
-from txnrisk.plans.rings import build_card_graph, update_components
+from txnrisk.plans.rings import build_card_graph, store_card_graph, update_components
 
 DRAW = random.Random(3)
 CHAIN = [(f"n{n:03}", f"n{n + 1:03}") for n in range(150)]
@@ -94,6 +94,11 @@ def test_card_graph_job_reports_and_warns(spark, warehouse, caplog):
     cards = rings.with_component(rows.select("card1"), warehouse.card_graph.read())
     assert tuples(cards) == [(1, "addr_10", 5), (2, "addr_10", 5), (3, "addr_10", 5), (4, None, 1)]
 
+    for max_hops, warns in [(3, True), (4, False)]:
+        caplog.clear()
+        store_card_graph(rows, warehouse.card_graph, max_hops)
+        assert ("have not settled" in caplog.text) == warns
+
 
 def test_new_links_merge_stored_components_and_can_be_applied_twice(spark, warehouse):
     def uses(*pairs):

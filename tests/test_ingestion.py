@@ -5,10 +5,11 @@ import math
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import payments, tuples
 from txnrisk.operators import profiling, quality
-from txnrisk.plans.landing import load_landing_table
+from txnrisk.plans.landing import load_exports_by_header, load_landing_table
 from txnrisk.queries.ingestion import publish_transaction_messages
 from txnrisk.sources import csv_files
 from txnrisk.sources.documents import read_documents
@@ -65,6 +66,28 @@ def test_unknown_columns_are_loaded_with_inferred_types(warehouse, tmp_path):
     assert report.schema.simpleString() == "struct<transaction_dt:int,weight:double,note:string,event_time:timestamp>"
 
 
+def test_exports_are_loaded_by_their_own_headers(warehouse, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    backwards = ",".join(TRANSACTION.names[::-1]).replace("transaction_dt", "When")
+    (exports / "a.csv").write_text(f"{HEADER},weight\n1,0,100,2.5,7,418.0,,,,,3\n\n{HEADER},\n")
+    (exports / "b.csv").write_text(f'weight,"a.b",,{backwards}\r\n0.5,x,lost,"hi, you",,,,9,8,n/a,160,1,2,extra\r\n')
+    load_exports_by_header(warehouse, str(exports), {"When": "transaction_dt"})
+    expected = [
+        (1, 0, 100, 2.5, 7, 418, None, None, None, None, 3.0, None),
+        (2, 1, 160, None, 8, 9, None, None, None, "hi, you", 0.5, "x"),
+        (*NOTHING[:6], *TRANSACTION.names[6:], None, None),
+    ]
+    assert warehouse.landing.read().columns[10:] == ["weight", "a.b", "event_time"]
+    assert tuples(warehouse.landing.read().drop("event_time")) == expected
+
+    with pytest.raises(ValueError, match="b.csv lacks the column transaction_dt"):
+        load_exports_by_header(warehouse, str(exports))
+    with pytest.raises(ValueError, match="a.csv repeats the column card1"):
+        load_exports_by_header(warehouse, str(exports), {"When": "transaction_dt", "weight": "card1"})
+    assert tuples(warehouse.landing.read().drop("event_time")) == expected
+
+
 def test_types_are_inferred_per_file(spark):
     files = {
         "a": ['i,"b,""g""",d,s,none', '+1,2147483648,418.0,"1,5",', '"-2",1,9223372036854775808,1,"",extra', ""],
@@ -88,12 +111,14 @@ def test_odd_payloads(spark):
         start + b', "transaction_id": 1, "CARD1": 3, "other": {"card1": 4}}': bare,
         start + b', "card1": "3", "addr1": 1.5, "is_fraud": true, "transaction_amt": "9", "memo": 5}': bare,
         start + b', "card1": 1e30, "addr1": 1e-30, "is_fraud": 3000000000, "transaction_amt": [1], "memo": {}}': bare,
+        start + b', "card1": 9.223372036854775808e18, "addr1": -9.3e18}': bare,
         start + b', "card1": 9007199254740993.0, "addr1": 4.18e2, "transaction_amt": 3, "device_id": "", '
         b'"memo": " \\u00e9\\n"}': (1, None, 2, 3.0, 9007199254740993, 418, None, None, "", " é\n"),
     }
     unreadable = [
         *(None, b"", b"null", b'"ping"', b"[" + start + b"}]", start, start + b', "memo": "\xff"}'),
         *(start + b"} x", start + b"}{}", start + b"},{}", start + b"}]", start.replace(b'"', b"'") + b"}"),
+        *(start + b'},{"_end_of_payload":1}] junk', start + b'},{"_end_of_payload":"1"}'),
         *(b'{"transaction_id": 1}', b'{"transaction_id": "1", "transaction_dt": 2}', start + b".5}"),
     ]
     messages = spark.createDataFrame(list(enumerate([*readable, *unreadable])), "message_offset bigint, payload binary")
@@ -145,4 +170,5 @@ def test_report_survives_a_round_trip(spark, tmp_path):
 def test_documents_are_named_after_their_files(spark, tmp_path):
     (tmp_path / "card testing v1.2.md").write_text("# One\n\nTwo\n")
     (tmp_path / "logo.png").write_bytes(b"\x89PNG")
-    assert tuples(read_documents(spark, str(tmp_path))) == [("card testing v1.2", "# One\n\nTwo\n")]
+    (tmp_path / "100% vidé.txt").touch()
+    assert tuples(read_documents(spark, str(tmp_path))) == [("100% vidé", ""), ("card testing v1.2", "# One\n\nTwo\n")]

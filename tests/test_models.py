@@ -1,13 +1,15 @@
-"""Training and scoring, judged by held-out accuracy. A few fast-learning trees stand in for the default 300."""
+"""Training and scoring, judged by held-out accuracy. Most tests let a few fast-learning trees stand in for 300."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, sql_tuples, tuples
+from tests.support import assert_matches_sql, run_sql, sql_tuples, tuples
 from txnrisk.operators import sampling
-from txnrisk.operators.model import BoostingParams, fit_model
+from txnrisk.operators.model import BoostingParams, fit_model, fit_until_no_gain
 from txnrisk.plans import scoring, training
 from txnrisk.queries import features, features_sql, inputs, models, review_sql, streams_sql
+from txnrisk.queries.models_sql import FEED_CASES
 
 QUICK = BoostingParams(rounds=6, rate=0.3)
 
@@ -40,6 +42,35 @@ def trained(spark, data_dir):
 def test_default_boosting_parameters():
     params = BoostingParams()
     assert (params.rounds, params.depth, params.rate, params.seed) == (300, 6, 0.05, 42)
+    assert params.min_leaf_share == params.min_split_gain == 0
+
+
+@pytest.mark.slow
+def test_default_model_reaches_its_floor_on_the_held_out_rows(spark, data_dir):
+    rows = models.train_fraud_model(spark, data_dir).toPandas()
+    assert auc(rows[rows.split_name == "test"]) >= 0.7
+
+
+def test_boosting_stops_when_the_validation_rows_disagree(spark):
+    rows = examples(spark)
+    model, losses = fit_until_no_gain(rows, rows.withColumn("is_fraud", 1 - F.col("is_fraud")), ["x"], QUICK)
+    assert len(losses) == model.trees.getNumTrees == 1
+    _, losses = fit_until_no_gain(rows, rows, ["x"], QUICK)
+    assert len(losses) == QUICK.rounds and losses == sorted(losses, reverse=True)
+    with pytest.raises(ValueError, match="Validation needs both classes"):
+        fit_until_no_gain(rows, rows.where("is_fraud = 0"), ["x"], QUICK)
+
+
+def test_early_stopping_reports_the_loss_of_its_validation_rows(spark, data_dir, trained):
+    rows = models.train_with_early_stopping(spark, data_dir, QUICK).toPandas()
+    test, validation = (rows[rows.split_name == name] for name in ("test", "validation"))
+    usual_test = tuples(trained.training_scores.read().where("split_name = 'test'"), "transaction_id")
+    assert sorted(test.transaction_id) == [key for (key,) in usual_test]
+    for _, others in rows[rows.split_name != "test"].groupby("is_fraud"):
+        assert (others.split_name == "validation").sum() == round(0.2 * len(others))
+    losses = -np.log(validation.risk_score.where(validation.is_fraud == 1, 1 - validation.risk_score))
+    assert list(rows.validation_loss.unique()) == [pytest.approx(losses.groupby(validation.is_fraud).mean().mean())]
+    assert list(rows.test_auc.unique()) == [pytest.approx(auc(test))]
 
 
 def test_split_is_exact_repeatable_and_seeded(spark):
@@ -108,6 +139,7 @@ def test_streamed_scores_equal_batch_scores(spark, data_dir, feature_rows):
     assert len(rows) == len(requests)
     assert all(found == (key in known) == (score is not None) for _, key, found, score in rows)
     assert tuples(streamed.where("served_version = 1"), *batch.columns) == rows
+    assert auc(batch.drop("request_id").distinct().toPandas().merge(feature_rows, on="transaction_id")) >= 0.7
 
 
 def test_retraining_adds_versions_and_keeps_the_old_one(spark, data_dir, trained, feature_rows):
@@ -134,11 +166,28 @@ def test_new_transactions_are_scored_on_features_that_include_them(spark, data_d
     assert auc(rows.merge(labels, on="transaction_id")) >= 0.7
 
 
-def test_model_holds_up_out_of_time(spark, data_dir):
+def test_model_holds_up_out_of_time(spark, data_dir, warehouse):
     rows = models.validate_out_of_time(spark, data_dir, QUICK).toPandas()
     assert rows.transaction_dt.min() >= 150 * 86_400
     assert auc(rows) >= 0.6
 
+    silver = inputs.clean_rows(spark, data_dir, *inputs.PAYMENT_COLUMNS, "is_fraud")
+    warehouse.silver.overwrite(silver.withColumn("is_fraud", F.expr("is_fraud ^ int(transaction_dt >= 150 * 86400)")))
+    flipped = training.validate_out_of_time(warehouse, 150 * 86_400, QUICK).toPandas().merge(rows, on="transaction_id")
+    assert len(flipped) == len(rows) and (flipped.is_fraud_x != flipped.is_fraud_y).all()
+    assert flipped.risk_score_x.equals(flipped.risk_score_y)
+
+
+def test_feed_is_judged_by_rules_that_have_seen_it(spark, data_dir):
+    rows = models.feed_to_cases(spark, data_dir, QUICK)
+    facts = "transaction_id, card1, transaction_amt, avg_amt, component_size, risk_factors"
+    assert_matches_sql(rows.select(facts.split(", ")), f"SELECT {facts} FROM ({FEED_CASES})", data_dir)
+    flagged = [key for (key,) in tuples(rows.where("risk_score > 0.8 AND flagged"), "transaction_id")]
+    findings = "transaction_id, evidence_docs, recommended_action, case_summary"
+    opened = rows.where("case_summary IS NOT NULL").select(findings.split(", "))
+    assert_matches_sql(opened, f"SELECT {findings} FROM ({FEED_CASES}) WHERE transaction_id IN {flagged}", data_dir)
+    assert flagged and rows.select("inference_id").dropna().distinct().count() == rows.count()
+
 
 def test_full_run_opens_a_case_for_exactly_the_flagged_rows(spark, data_dir, feature_rows):
     rows = models.transactions_to_cases(spark, data_dir, QUICK).toPandas()

@@ -9,11 +9,12 @@ import pytest
 from tests.support import assert_close, assert_matches_sql, run_sql, sql_tuples, tuples
 from txnrisk.functions.embedding import WindowedEmbedder, embedding, hashed_term_counts
 from txnrisk.operators import documents, search
-from txnrisk.operators.approximate_search import with_approximate_hits
+from txnrisk.operators.approximate_search import fit_centres, with_approximate_hits, with_cell
 from txnrisk.operators.investigation import CaseTables, investigate
-from txnrisk.plans.indexing import sync_note_index
+from txnrisk.plans.indexing import search_index, sync_document_index, sync_note_index
 from txnrisk.queries import inputs, retrieval, retrieval_sql, review, review_sql, streams_sql
 from txnrisk.session import EMBEDDER_SETTING
+from txnrisk.sources.scratch import materialize
 
 DOCUMENTS = "doc_name string, doc_text string"
 
@@ -33,7 +34,7 @@ def test_short_context_model_sees_the_whole_text():
         return [[text.count("a"), text.count("b")] for text in texts]
 
     vectors = WindowedEmbedder(model, max_words=2, batch_size=2)(["a a a a b", " ", "b"])
-    assert vectors.tolist() == [[8, 1], [0, 0], [0, 1]]
+    assert vectors.tolist() == [[4, 1], [0, 0], [0, 1]]
 
 
 def test_notes_are_embedded_by_the_callers_model(spark, data_dir, configure):
@@ -46,6 +47,10 @@ def test_notes_are_embedded_by_the_callers_model(spark, data_dir, configure):
         retrieval.embed_notes_with_model(spark, data_dir)
 
 
+def test_default_vectors_of_long_notes_are_those_of_the_index(spark, data_dir):
+    assert_matches_sql(retrieval.embed_notes_with_model(spark, data_dir).drop("model_name"), streams_sql.LIVE_NOTE_INDEX, data_dir)
+
+
 def test_chunks_hold_every_word_once(spark):
     notes = [("a", " one\ttwo\r\nthree\x0bfour\xa0more\x0cfive "), ("blank", " \n"), ("none", None)]
     chunks = documents.word_chunks(spark.createDataFrame(notes, DOCUMENTS), max_words=2)
@@ -88,7 +93,9 @@ def test_search_in_a_tiny_or_uniform_index(spark, n_copies):
     notes = [(f"note{n:02}", "same words") for n in range(n_copies)] + [("wordless", "...")]
     index = inputs.working_index(spark.createDataFrame(notes, DOCUMENTS).coalesce(1))
     searches = spark.createDataFrame([("same",), ("",), (None,)], "text string").coalesce(1)
-    hits = search.hit_rows(with_approximate_hits(searches, "text", index), "text").drop("chunk_id")
+    centres = materialize(fit_centres(index))
+    searched = with_approximate_hits(searches, "text", with_cell(index, centres), centres)
+    hits = search.hit_rows(searched, "text").drop("chunk_id")
     assert_close(tuples(hits), [("same", n + 1, f"note{n:02}", 0.5**0.5) for n in range(min(n_copies, 3))])
 
 
@@ -102,6 +109,48 @@ def test_approximate_search_finds_most_of_the_exact_hits(spark, data_dir):
     assert (hits.similarity >= hits.search_id.map(third_best) - 1e-6).mean() >= 0.85
 
 
+def test_hits_depend_neither_on_repeats_nor_on_partitioning_nor_on_broadcasts(
+    spark, data_dir, warehouse, configure, monkeypatch
+):
+    expected = tuples(retrieval.search_case_notes_approx(spark, data_dir), "search_id", "hit_rank", "doc_name")
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(search, "BROADCAST_BYTES", 0)
+    sync_note_index(warehouse, inputs.dataset(spark, data_dir, "case_notes").repartition(5))
+    searches = inputs.dataset(spark, data_dir, "analyst_searches").selectExpr("*", "explode(sequence(1, 10)) AS copy")
+    hits = search_index(warehouse.note_index, searches).where("copy = 7")
+    assert tuples(hits, "search_id", "hit_rank", "doc_name") == expected
+
+
+def test_stored_index_is_searched_as_it_stands_after_each_sync(spark, warehouse):
+    def sync_and_search(notes):
+        rows = [(name, text, "update", datetime(2025, 8, 1), 1) for name, text in notes.items()]
+        revisions = spark.createDataFrame(rows, f"{DOCUMENTS}, change_type string, revised_at timestamp, revision_id int")
+        sync_document_index(warehouse, spark.sql("SELECT 'same' doc_name, 'lost card' doc_text"), revisions.coalesce(1))
+        version = warehouse.document_index.version()
+        hits = search_index(warehouse.document_index, "Card, lost").withColumn("kind", documents.chunk_kind())
+        assert warehouse.document_index.version() == version
+        return [row[1:] for row in tuples(hits, "hit_rank", "kind", "doc_name")]
+
+    notes = {"same": "lost card", "gone": "lost", "edited": "card lost"}
+    assert sync_and_search(notes) == [("note", "edited"), ("note", "same"), ("policy", "same")]
+    centres = warehouse.document_index.centres.version()
+    assert sync_and_search({"edited": "fine", "new": "card"}) == [("policy", "same"), ("note", "new"), ("note", "edited")]
+    assert warehouse.document_index.centres.version() == centres
+    with pytest.raises(ValueError, match="another embedder"):
+        search_index(warehouse.document_index, "card", embedder=lambda texts: np.ones((len(texts), 2)))
+
+
+def test_both_passes_over_the_stored_index_find_most_of_the_exact_hits(spark, data_dir):
+    exact = run_sql(retrieval_sql.DOCUMENT_SIMILARITIES, data_dir).to_pandas()
+    hits = retrieval.search_stored_index(spark, data_dir).toPandas()
+    same_document = ["pass_no", "search_id", "doc_kind", "doc_name", "chunk_text"]
+    hits = hits.merge(exact, on=same_document, suffixes=("", "_true"), validate="one_to_one")
+    assert len(hits) == 3 * exact.groupby(["pass_no", "search_id"]).ngroups
+    assert np.allclose(hits.similarity, hits.similarity_true)
+    assert (hits.similarity >= hits.third_best - 1e-6).groupby(hits.pass_no).mean().min() >= 0.85
+
+
 def test_prompts_hold_features_ring_and_evidence_in_order(spark, data_dir):
     prompts = tuples(review.investigation_prompts(spark, data_dir))
     assert [row[:3] for row in prompts] == sql_tuples(review_sql.RETRIEVED_EVIDENCE, data_dir)
@@ -113,11 +162,21 @@ def test_prompts_hold_features_ring_and_evidence_in_order(spark, data_dir):
         assert "150 words" in request
 
 
-def test_every_prompt_gets_a_summary_in_three_parts(spark, data_dir):
+def test_default_summaries_state_the_verdict_of_the_rules(spark, data_dir):
     summaries = tuples(review.summarize_cases_with_model(spark, data_dir))
-    assert [row[0] for row in summaries] == [row[0] for row in sql_tuples(review_sql.RETRIEVED_EVIDENCE, data_dir)]
     parts = {tuple(line.partition(":")[0] for line in summary.splitlines()) for _, summary in summaries}
     assert parts == {("Risk factors", "Closest pattern", "Recommended action")}
+    verdicts = sql_tuples(f"SELECT transaction_id, recommended_action FROM ({review_sql.FLAGGED_CASES})", data_dir)
+    assert [(key, summary.rpartition(": ")[2].rstrip(".")) for key, summary in summaries] == verdicts
+
+
+def test_callers_generator_writes_every_summary(spark, data_dir):
+    def generator(prompts, max_tokens):
+        return [f"{json.loads(prompt.splitlines()[3])['transaction_id']} in {max_tokens} tokens" for prompt in prompts]
+
+    flagged = [row[0] for row in sql_tuples(review_sql.RETRIEVED_EVIDENCE, data_dir)]
+    summaries = tuples(review.summarize_cases_with_model(spark, data_dir, generator))
+    assert summaries == [(key, f"{key} in 400 tokens") for key in flagged]
 
 
 def test_unknown_ids_reach_neither_search_nor_generator(spark):

@@ -34,6 +34,12 @@ def test_salted_lookup_spreads_the_crowded_key(crowded, table, as_if_large):
     assert tasks.task.value_counts().max() < len(tasks) / 3
 
 
+def test_crowded_key_is_spread_when_it_fills_one_input_partition(spark, table, as_if_large):
+    clustered = spark.range(0, 24_000, 1, 3).selectExpr("id", "if(id < 8000, 7, id) AS key", "map(id, id) AS extras")
+    tasks = lookup(clustered, table, ["key"]).select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks[tasks.key == 7].task.value_counts().max() <= 4500
+
+
 def test_a_few_rows_filter_a_large_table_before_any_shuffle(spark, capsys):
     large = spark.range(5_000_000).selectExpr("id AS key", "-id AS value")
     found = lookup(spark.range(-1, 2).toDF("key"), large, ["key"])

@@ -1,16 +1,19 @@
 """Stored tables and working tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from txnrisk.sources import tables
+from txnrisk.plans.catalog import save_named_table
+from txnrisk.sources import files, tables
 from txnrisk.sources.scratch import materialize, shared_folder, working_tables
+from txnrisk.sources.seen_keys import RANGE_BITS, claim_new_keys
 from txnrisk.sources.tables import KeyedTable, Table
-from txnrisk.streaming.runner import not_yet_in
+from txnrisk.streaming.runner import drain, not_yet_in
 
 
 @pytest.fixture
@@ -40,13 +43,58 @@ def test_replayed_batch_is_appended_once_and_does_not_see_itself(spark, tmp_path
     assert table.read().count() == 3
 
 
-def test_half_written_batch_is_replaced(spark, tmp_path, pairs):
+def test_batch_that_stops_before_it_is_published_is_seen_by_nobody(spark, tmp_path, pairs, monkeypatch):
     table = Table(spark, str(tmp_path / "table"))
     table.append_batch(pairs((1, "a")), 0)
-    table.append_batch(pairs((2, "b")), 1)
-    (tmp_path / "table" / "batch=1" / "_SUCCESS").unlink()
-    table.append_batch(not_yet_in(table, pairs((1, "copy"), (2, "b"), (3, "c")), 1, "id"), 1)
-    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, "rename", Mock(side_effect=KeyboardInterrupt))
+        table.append_batch(not_yet_in(table, pairs((2, "b")), 1, "id"), 1)
+    assert list(tmp_path.glob("table/_staged-*/*.parquet"))
+
+    streamed = []
+    for expected in ([(1, "a")], [(1, "a"), (2, "b"), (3, "c")]):
+        drain(table.read_stream(), str(tmp_path / "progress"), lambda batch, _: streamed.extend(tuples(batch)))
+        assert tuples(table.read()) == streamed == expected
+        table.append_batch(not_yet_in(table, pairs((1, "copy"), (2, "b"), (3, "c")), 1, "id"), 1)
+
+
+def test_overwrite_that_stops_at_any_point_leaves_the_old_rows(spark, tmp_path, pairs, monkeypatch):
+    table, rename = Table(spark, str(tmp_path / "table")), files.rename
+    table.overwrite(pairs((1, "a")))
+    with pytest.raises(Exception, match="lost an executor"):
+        table.overwrite(pairs((2, "b")).withColumn("value", F.raise_error("lost an executor").cast("string")))
+    assert tuples(table.read()) == [(1, "a")]
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, "rename", rename_and_stop)
+        table.overwrite(pairs((2, "b")))
+    assert tuples(table.read()) == [(1, "a")]
+    assert tuples(table.overwrite(pairs((2, "b")))) == [(2, "b")]
+
+
+def test_one_old_id_reads_only_its_own_range_of_the_history(spark, tmp_path):
+    table, width = Table(spark, str(tmp_path / "table")), 2**RANGE_BITS
+    claim_new_keys(table, spark.range(0, 40 * width, width // 4), "id", 0)
+    batch = spark.createDataFrame([(0,), (40 * width - 1,), (40 * width,)], "id bigint").coalesce(1)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 40
+    assert len(claim_new_keys(table, batch, "id", 1).inputFiles()) == 2
+    assert tuples(not_yet_in(table, batch, 1, "id")) == [(40 * width - 1,), (40 * width,)]
+    assert not_yet_in(table, batch, 2, "id").isEmpty()
+
+
+def test_published_table_is_replaced_wholly_and_read_by_partition(spark, tmp_path):
+    days = spark.range(6).selectExpr("id", "int(id % 3) AS day")
+    save_named_table(days, "storage_test.days", str(tmp_path), "day")
+    save_named_table(days.where("day > 0").withColumn("note", F.lit("new")), "storage_test.days", str(tmp_path), "day")
+    assert tuples(spark.sql("SHOW PARTITIONS storage_test.days")) == [("day=1",), ("day=2",)]
+    # Deliberately corrupted for the test: a read that touched the other day would fail.
+    for file in tmp_path.glob("storage_test/days/day=2/*.parquet"):
+        file.write_bytes(b"not parquet")
+    assert tuples(spark.sql("SELECT id, note FROM storage_test.days WHERE day = 1")) == [(1, "new"), (4, "new")]
 
 
 def test_merge_replaces_inserts_deletes_and_keeps(keyed, pairs):

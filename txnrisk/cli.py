@@ -1,10 +1,15 @@
-"""Run one job on a warehouse. Inputs are Parquet files or folders unless stated; streams read a folder as it grows."""
+"""Run one job on a warehouse.
+
+Inputs are Parquet files or folders, or warehouse tables such as gold.inferences, unless stated. Streams read their input
+as it grows, in micro-batches of about --batch-mb.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +18,21 @@ from txnrisk.functions.embedding import hashed_term_counts
 from txnrisk.operators.documents import CHUNK_WORDS
 from txnrisk.operators.metrics import score_levels
 from txnrisk.operators.model import BoostingParams
-from txnrisk.operators.records import absent_from
-from txnrisk.operators.review import ALERT_THRESHOLD, labelled_scores, review_queue
+from txnrisk.operators.review import ALERT_THRESHOLD, labelled_scores
 from txnrisk.operators.rings import MAX_HOPS
-from txnrisk.plans import cases, end_to_end, features, indexing, landing, rings, scoring, training
+from txnrisk.operators.search import HITS, with_chunk_text
+from txnrisk.plans import cases, catalog, end_to_end, features, indexing, landing, rings, scoring, training
+from txnrisk.plans.transactions import landed_only
 from txnrisk.session import EMBEDDER_SETTING, GENERATOR_SETTING, build_session, configured_model
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources import files
+from txnrisk.sources.documents import read_documents
 from txnrisk.sources.tables import Table
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming import alerts, feed, review, transactions
-from txnrisk.streaming.scoring import investigate_new_flags, serve_requests
+from txnrisk.streaming import scoring as live_scoring
+
+BATCH_MB = 65_536
+SHOWN_ROWS = 200
 
 
 class Commands:
@@ -33,38 +43,51 @@ class Commands:
         self._embedder = configured_model(warehouse.spark, EMBEDDER_SETTING) or hashed_term_counts
         self._generator = configured_model(warehouse.spark, GENERATOR_SETTING)
 
-    def load(self, csv_path: str, anchor: str = "") -> None:
-        """Replace the landing table with CSV exports. The newest row lands on the anchor (ISO 8601; default: now)."""
+    def load(self, csv_path: str, anchor: str = "", rename: str = "") -> None:
+        """Replace the landing table with CSV exports, each read by its header; rename as in Old=new,Other=other.
+
+        The newest row lands on the anchor (ISO 8601; default: now).
+        """
         newest = datetime.fromisoformat(anchor) if anchor else None
-        print(*landing.load_landing_table(self._warehouse, csv_path, newest).preview, sep="\n")
+        renames = dict(pair.split("=") for pair in rename.split(",") if pair)
+        print(*landing.load_exports_by_header(self._warehouse, csv_path, renames, newest).preview, sep="\n")
 
-    def watch_exports(self, csv_folder: str) -> None:
+    def watch_exports(self, csv_folder: str, batch_mb: int = BATCH_MB) -> None:
         """Append the CSV exports that are new in a folder to the landing table."""
-        transactions.ingest_export_files(self._warehouse, csv_folder)
+        transactions.ingest_export_files(self._warehouse, csv_folder, **_batch_limit(batch_mb))
 
-    def refresh(self) -> None:
+    def refresh(self, batch_mb: int = BATCH_MB) -> None:
         """Stream new landing rows into bronze and silver, and update card statistics and enriched rows."""
-        transactions.refresh_transaction_tables(self._warehouse)
+        table = self._warehouse.landing
+        landed = self._stream(table.path, batch_mb) if table.exists() else None
+        transactions.refresh_transaction_tables(self._warehouse, landed)
 
     def publish(self, source: str, destination: str) -> None:
-        """Write transactions to a new folder as JSON messages in time order."""
-        landing.publish_messages(self._read(source), destination)
+        """Write transactions as JSON messages in time order, to the next run=N folder of the destination."""
+        landing.publish_messages(self._read(source), files.next_run_folder(self._warehouse.spark, destination))
+
+    def publish_tables(self, deliveries: str, partition_by: str = "delivery_day") -> None:
+        """Store the raw, clean, graph and feature tables in the session's catalog, as namespace.table."""
+        catalog.publish_named_tables(self._read(deliveries), f"{self._warehouse.root}/published", partition_by)
 
     def rings(self, max_hops: int = MAX_HOPS) -> None:
-        """Rebuild the card graph from the enriched rows, and report the largest rings."""
-        rings.build_card_graph(self._warehouse.enriched.read(), self._warehouse.card_graph, max_hops)
+        """Rebuild the card graph from the silver rows, and report the largest rings."""
+        silver = self._warehouse.silver
+        rings.build_card_graph(silver.read(), self._warehouse.card_graph, max_hops, silver.version())
 
     def update_components(self, clean_rows: str) -> None:
         """Fold the links of new clean rows into the stored true components."""
         rings.update_components(self._warehouse, self._read(clean_rows))
 
-    def features(self, run_no: int = 1) -> None:
+    def features(self) -> None:
         """Merge current features into the feature table, and replace the label table."""
-        features.build_feature_tables(self._warehouse, run_no)
+        features.update_features(self._warehouse)
 
-    def train(self, rounds: int = BoostingParams.rounds) -> None:
+    def train(self, rounds: int = BoostingParams.rounds, stop_early: bool = False) -> None:
         """Build the feature tables, train and measure a model, and save it as the next version."""
-        training.train_fraud_model(self._warehouse, BoostingParams(rounds))
+        features.update_feature_inputs(self._warehouse)
+        job = training.train_with_early_stopping if stop_early else training.train_fraud_model
+        job(self._warehouse, BoostingParams(rounds))
 
     def retrain(self, rounds: int = BoostingParams.rounds) -> None:
         """Train on labels corrected by the recorded decisions, and compare with the source labels."""
@@ -85,10 +108,14 @@ class Commands:
         """Score a table of transaction ids with a saved model."""
         scoring.score_requests(self._warehouse, version, self._read(ids))
 
-    def score_feed(self, version: int) -> None:
-        """Refresh the features with the ingested feed's transactions that bronze lacks, and score those."""
-        new = absent_from(self._warehouse.feed_silver.read(), self._warehouse.bronze.read(), "transaction_id")
-        scoring.score_new_transactions(self._warehouse, version, materialize(new))
+    def score_feed(self, version: int, batch_mb: int = BATCH_MB) -> None:
+        """Refresh the features, and score the feed's new transactions into gold.feed_scores."""
+        live_scoring.score_feed(self._warehouse, version, **_batch_limit(batch_mb))
+
+    def drift(self, cutoff_day: int) -> None:
+        """Store and show, week by week, how far the model's inputs have drifted from the days before a cutoff."""
+        features.update_feature_inputs(self._warehouse)
+        features.measure_drift(self._warehouse, cutoff_day * DAY).orderBy("week_no", "feature_name").show(SHOWN_ROWS)
 
     def index_policies(self, text_folder: str) -> None:
         """Index a folder of Markdown or text files as the policies that investigations cite."""
@@ -102,22 +129,44 @@ class Commands:
         """Replace the chunk table with the chunks of the live case notes."""
         indexing.chunk_case_notes(self._warehouse, self._read(revisions), max_words)
 
+    def sync_documents(self, text_folder: str, revisions: str) -> None:
+        """Bring the one index of a folder of policies and a change log of case notes up to date."""
+        policies = read_documents(self._warehouse.spark, text_folder)
+        indexing.sync_document_index(self._warehouse, policies, self._read(revisions), self._embedder)
+
+    def search(self, text: str, index: str = "docs.document_index", hits: int = HITS) -> None:
+        """Show the closest documents in docs.document_index, docs.note_index or docs.policy_index."""
+        stored = self._warehouse.tables[index]
+        found = with_chunk_text(indexing.search_index(stored, text, hits, self._embedder), stored.read())
+        found.orderBy("hit_rank").select("hit_rank", "doc_name", "similarity", "chunk_text").show(hits, truncate=100)
+
     def rules(self) -> None:
         """Run the fraud pattern rules and store each transaction's risk factors."""
-        cases.store_risk_factors(self._warehouse)
+        cases.update_risk_factors(self._warehouse)
 
     def queue(self, limit: int = 50) -> None:
         """Show the transactions that stand highest above twice their card's mean."""
-        review_queue(self._warehouse.features.read(), limit).show(limit)
-
-    def investigate(self, ids: str) -> None:
-        """Write a case for each of a table of transaction ids."""
-        cases.investigate_transactions(self._warehouse, self._read(ids), self._generator, self._embedder)
+        cases.current_queue(self._warehouse, limit).show(limit)
+
+    def investigate(self, what: str) -> None:
+        """Open or renew cases, given the word "queue", one transaction id, or a table of ids. Other cases stay."""
+        ids = None if what == "queue" else int(what) if what.isdigit() else self._read(what)
+        request_no = self._warehouse.cases.version() + 1
+        stored = cases.investigate_transactions(self._warehouse, ids, self._generator, self._embedder, request_no)
+        for case in stored.where(stored.last_request == request_no).take(SHOWN_ROWS):
+            print(f"Transaction {case.transaction_id}\n{case.case_summary}\n")
+
+    def revisit(self) -> None:
+        """Investigate the undecided cases again, and show those whose recommended action has changed."""
+        recorded = self._warehouse.current_decisions
+        decisions = recorded.read() if recorded.exists() else None
+        renewed = cases.revisit_open_cases(self._warehouse, decisions, self._generator, self._embedder)
+        renewed.where("action_changed").select("transaction_id", "first_action", "recommended_action").show(SHOWN_ROWS)
 
     def evaluate(self, labelled_cases: str, csv_output: str) -> None:
-        """Investigate hand-labelled cases and report the agreement."""
-        labelled = self._read(labelled_cases)
-        cases.evaluate_investigations(self._warehouse, labelled, csv_output, self._generator, self._embedder)
+        """Investigate hand-labelled cases, report the agreement, and write the next run=N folder of the output."""
+        labelled, folder = self._read(labelled_cases), files.next_run_folder(self._warehouse.spark, csv_output)
+        cases.evaluate_investigations(self._warehouse, labelled, folder, self._generator, self._embedder)
 
     def run_all(
         self, deliveries: str, text_folder: str, rounds: int = BoostingParams.rounds, start_at: str = "bronze"
@@ -126,55 +175,72 @@ class Commands:
         settings = end_to_end.RunSettings(BoostingParams(rounds), embedder=self._embedder, generator=self._generator)
         end_to_end.transactions_to_cases(self._warehouse, self._read(deliveries), text_folder, settings, start_at)
 
-    def ingest_feed(self, messages: str) -> None:
+    def ingest_feed(self, messages: str, batch_mb: int = BATCH_MB) -> None:
         """Decode a stream of JSON messages into bronze and silver."""
-        feed.ingest_message_feed(self._warehouse, self._stream(messages))
+        feed.ingest_message_feed(self._warehouse, self._stream(messages, batch_mb))
 
-    def dedup_feed(self, messages: str) -> None:
+    def dedup_feed(self, messages: str, batch_mb: int = BATCH_MB) -> None:
         """De-duplicate a stream of messages with bounded state, and set untimely ones aside."""
-        feed.deduplicate_timely_messages(self._warehouse, self._stream(messages))
+        feed.deduplicate_timely_messages(self._warehouse, self._stream(messages, batch_mb))
 
-    def track_quality(self, deliveries: str) -> None:
+    def track_quality(self, deliveries: str, batch_mb: int = BATCH_MB) -> None:
         """Keep daily quality counts for a stream of deliveries."""
-        transactions.track_quality(self._warehouse, self._stream(deliveries))
+        transactions.track_quality(self._warehouse, self._stream(deliveries, batch_mb))
 
-    def track_cards(self, messages: str) -> None:
+    def track_cards(self, messages: str, batch_mb: int = BATCH_MB) -> None:
         """Keep the card statistics of the bronze table current with a stream of messages."""
-        feed.track_card_behavior(self._warehouse, self._stream(messages), self._warehouse.bronze.read())
+        feed.track_card_behavior(self._warehouse, self._stream(messages, batch_mb), self._history())
 
-    def burst_alerts(self, messages: str) -> None:
+    def burst_alerts(self, messages: str, batch_mb: int = BATCH_MB) -> None:
         """Raise card-testing alerts from a stream of messages."""
-        alerts.raise_burst_alerts(self._warehouse, self._stream(messages))
+        alerts.raise_burst_alerts(self._warehouse, self._stream(messages, batch_mb))
 
     def card_history(self) -> None:
-        """Store the statistics and mail domains of the silver table's cards, for takeover alerts."""
-        alerts.store_card_history(self._warehouse, self._warehouse.silver.read())
+        """Store the statistics and mail domains of the landed rows' cards, for takeover alerts."""
+        alerts.store_card_history(self._warehouse, landed_only(self._warehouse.silver.read()))
 
-    def takeover_alerts(self, messages: str) -> None:
+    def takeover_alerts(self, messages: str, batch_mb: int = BATCH_MB) -> None:
         """Check a stream of messages against the stored card history."""
-        alerts.raise_takeover_alerts(self._warehouse, self._stream(messages), self._warehouse.bronze.read())
+        alerts.raise_takeover_alerts(self._warehouse, self._stream(messages, batch_mb), self._history())
 
-    def serve(self, version: int, requests: str) -> None:
+    def serve(self, version: int, requests: str, batch_mb: int = BATCH_MB) -> None:
         """Score a stream of requests into the inference table."""
-        serve_requests(self._warehouse, self._stream(requests), version)
+        live_scoring.serve_requests(self._warehouse, self._stream(requests, batch_mb), version)
+
+    def open_cases(self, score_log: str, threshold: float = ALERT_THRESHOLD, batch_mb: int = BATCH_MB) -> None:
+        """Investigate every transaction that a stream of scores, such as gold.inferences, newly puts above a threshold."""
+        scores, log_name = self._stream(score_log, batch_mb), quote(score_log.rstrip("/"), safe="").replace("%", "_")
+        live_scoring.investigate_new_flags(self._warehouse, scores, threshold, self._generator, self._embedder, log_name)
 
-    def open_cases(self, score_log: str, threshold: float = ALERT_THRESHOLD) -> None:
-        """Investigate every transaction that a stream of scores newly puts above the threshold."""
-        investigate_new_flags(self._warehouse, self._stream(score_log), threshold, self._generator, self._embedder)
+    def feed_to_cases(
+        self, version: int, messages: str, threshold: float = ALERT_THRESHOLD, batch_mb: int = BATCH_MB
+    ) -> None:
+        """Ingest a stream of messages, score its new transactions, and open cases from those scores."""
+        stream = self._stream(messages, batch_mb)
+        live_scoring.feed_to_cases(self._warehouse, stream, version, threshold, self._generator, self._embedder)
 
-    def record_decisions(self, submissions: str) -> None:
+    def record_decisions(self, submissions: str, batch_mb: int = BATCH_MB) -> None:
         """Keep the audit trail and the current decisions from a stream of analysts' submissions."""
-        review.record_decisions(self._warehouse, self._stream(submissions))
+        review.record_decisions(self._warehouse, self._stream(submissions, batch_mb))
 
-    def follow_notes(self, revisions: str) -> None:
+    def follow_notes(self, revisions: str, batch_mb: int = BATCH_MB) -> None:
         """Keep the live note index current with a stream of revisions."""
-        review.follow_case_notes(self._warehouse, self._stream(revisions), self._embedder)
+        review.follow_case_notes(self._warehouse, self._stream(revisions, batch_mb), self._embedder)
+
+    def _read(self, source: str) -> DataFrame:
+        stored = self._warehouse.tables.get(source)
+        return stored.read() if stored else self._warehouse.spark.read.parquet(source)
+
+    def _stream(self, source: str, batch_mb: int) -> DataFrame:
+        table = self._warehouse.tables.get(source) or Table(self._warehouse.spark, source)
+        return table.read_stream(**_batch_limit(batch_mb))
+
+    def _history(self) -> DataFrame:
+        return landed_only(self._warehouse.bronze.read())
 
-    def _read(self, path: str) -> DataFrame:
-        return self._warehouse.spark.read.parquet(path)
 
-    def _stream(self, path: str) -> DataFrame:
-        return Table(self._warehouse.spark, path).read_stream()
+def _batch_limit(batch_mb: int) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(batch_mb * 2**20)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -191,7 +257,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=parameter.annotation)
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=parameter.annotation, default=parameter.default)
+                kind = {"action": "store_true"} if parameter.annotation is bool else {"type": parameter.annotation}
+                command.add_argument(option, default=parameter.default, **kind)
     return parser
 
 

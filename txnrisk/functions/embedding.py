@@ -46,7 +46,10 @@ def embedder_name(embedder: Embedder) -> str:
 
 @dataclass(frozen=True)
 class WindowedEmbedder:
-    """Lets a model with a short context embed whole texts, as the length-weighted mean over windows of words."""
+    """Lets a model with a short context embed whole texts, as a mean over windows of words.
+
+    Each window's vector is scaled to length 1 and then weighted by its number of words, so every word weighs the same.
+    """
 
     model: Embedder
     max_words: int = 200
@@ -64,7 +67,7 @@ class WindowedEmbedder:
             if totals is None:
                 totals = np.zeros((len(texts), vectors.shape[1]))
             for (row, words), vector in zip(batch, vectors, strict=True):
-                totals[row] += len(words) * vector
+                totals[row] += len(words) * vector / (np.linalg.norm(vector) or 1)
         return np.zeros((len(texts), 1)) if totals is None else totals
 
 

@@ -51,7 +51,9 @@ def from_variant(value: Column, data_type: DataType) -> Column:
         return F.when(json_type == "STRING", converted)
     if isinstance(data_type, IntegralType):
         # 418.0 arrives as a decimal of scale 0, and 4.18e2 as a double.
-        is_whole_double = (json_type == "DOUBLE") & (value.try_cast("double") % 1 == 0)
+        # A cast would take the double 2 ** 63 for the largest bigint.
+        number = value.try_cast("double")
+        is_whole_double = (json_type == "DOUBLE") & (number % 1 == 0) & (number < 2.0**63)
         return F.when((json_type == "BIGINT") | json_type.endswith(",0)") | is_whole_double, converted)
     if isinstance(data_type, FractionalType):
         return F.when(~json_type.isin("STRING", "BOOLEAN"), converted)

@@ -34,12 +34,12 @@ def attribute_reach(
 
 def first_seen(transactions: DataFrame) -> DataFrame:
     """The second in which each card was ``born``: that of its first transaction."""
-    return with_known_size(transactions.groupBy("card1").agg(F.min(TIME).alias("born")))
+    return transactions.groupBy("card1").agg(F.min(TIME).alias("born"))
 
 
 def first_uses(transactions: DataFrame, attribute: str) -> DataFrame:
     """When each card first had each value of an attribute. Null counts, so ``first_seen`` can start from this."""
-    return with_known_size(transactions.groupBy("card1", attribute).agg(F.min(TIME).alias(TIME)))
+    return transactions.groupBy("card1", attribute).agg(F.min(TIME).alias(TIME))
 
 
 def novel_attributes(transactions: DataFrame, attributes: Sequence[str] = ("p_emaildomain", "addr1")) -> DataFrame:
@@ -49,7 +49,8 @@ def novel_attributes(transactions: DataFrame, attributes: Sequence[str] = ("p_em
     """
     uses = attribute_rows(transactions, attributes, "transaction_id", "card1", TIME)
     debuts = uses.groupBy("card1", *ATTRIBUTE).agg(F.min(TIME).alias(TIME))
-    novel = lookup(debuts, first_seen(transactions), ["card1"], "inner").where(F.col(TIME) > F.col("born"))
+    dated = lookup(debuts, first_seen(transactions), ["card1"], "inner", skewed_like=uses)
+    novel = dated.where(F.col(TIME) > F.col("born"))
     novel_uses = lookup(uses, with_known_size(novel), ["card1", *ATTRIBUTE, TIME], "left_semi")
     return novel_uses.select("transaction_id", *ATTRIBUTE, "card1", TIME)
 

@@ -47,11 +47,14 @@ def merge_moments(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def behavior_from_moments(moments: DataFrame) -> DataFrame:
+def with_stddev(moments: DataFrame) -> DataFrame:
     # Merging partial means leaves rounding noise, so equal amounts are recognised by their range.
     deviations = F.when(F.col("min_amt") == F.col("max_amt"), 0.0).otherwise(F.col("squared_deviations"))
-    stddev = _sample_stddev(deviations, F.col("txn_count"))
-    return moments.select("card1", "txn_count", "avg_amt", stddev.alias("stddev_amt"))
+    return moments.withColumn("stddev_amt", _sample_stddev(deviations, F.col("txn_count")))
+
+
+def behavior_from_moments(moments: DataFrame) -> DataFrame:
+    return with_stddev(moments).select("card1", "txn_count", "avg_amt", "stddev_amt")
 
 
 def card_behavior(transactions: DataFrame) -> DataFrame:

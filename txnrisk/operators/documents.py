@@ -29,6 +29,15 @@ def whole_chunks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_name", _chunk_id(F.lit(0)), F.col("doc_text").alias("chunk_text"))
 
 
+def chunks_of_kind(documents: DataFrame, kind: str) -> DataFrame:
+    """``whole_chunks`` for an index of several kinds of documents, whose names may clash. Ids start with the kind."""
+    return whole_chunks(documents).withColumn("chunk_id", F.concat(F.lit(f"{kind}:"), "chunk_id"))
+
+
+def chunk_kind() -> Column:
+    return F.substring_index("chunk_id", ":", 1)
+
+
 def word_chunks(documents: DataFrame, max_words: int = CHUNK_WORDS) -> DataFrame:
     """Cut each text into consecutive chunks of ``max_words`` words. A text without words gives none."""
     worded = documents.where(F.col("doc_text").rlike(r"\S"))

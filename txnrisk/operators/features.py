@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from txnrisk.operators.rings import with_component
 from txnrisk.operators.skew import lookup
 
-FEATURES = ("card1", "transaction_amt", "avg_amt", "stddev_amt", "component_size")
+NUMERIC_FEATURES = ("transaction_amt", "avg_amt", "stddev_amt", "component_size")
+FEATURES = ("card1", *NUMERIC_FEATURES)
 
 
 def build_features(enriched: DataFrame, card_graph: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import fits_broadcast
+from txnrisk.operators.sizing import fits_broadcast, with_known_size
 from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
@@ -27,9 +27,10 @@ def both_directions(links: DataFrame) -> DataFrame:
 
 
 def rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:
-    """Rename both ends of each link by ``(old, new)`` pairs. Links with an end that has no pair are left out."""
+    """Rename both ends of stored links by ``(old, new)`` pairs. Links with an end that has no pair are left out."""
     half = lookup(links.select("src", "dst"), names.toDF("src", "new_src"), ["src"], "inner")
-    return lookup(half, names.toDF("dst", "new_dst"), ["dst"], "inner").selectExpr("new_src AS src", "new_dst AS dst")
+    whole = lookup(half, names.toDF("dst", "new_dst"), ["dst"], "inner", skewed_like=links)
+    return whole.selectExpr("new_src AS src", "new_dst AS dst")
 
 
 def _own(column: str) -> str:
@@ -97,7 +98,7 @@ class Graph:
     def components(self, labels: DataFrame) -> DataFrame:
         """Per ``vertex_id``, the name of its label as ``component_id`` and how many share it as ``component_size``."""
         sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-        components = materialize(sizes.join(self.vertices.toDF("component_id", "label"), "label"))
+        components = with_known_size(sizes.join(self.vertices.toDF("component_id", "label"), "label"))
         members = lookup(labels, components, ["label"], "inner").join(self.vertices, "src")
         return members.select("vertex_id", "component_id", "component_size")
 

@@ -23,6 +23,7 @@ from txnrisk.operators.sizing import shuffle_partitions
 from txnrisk.sources.scratch import checkpoint, materialize
 
 CELLS_PER_TASK = 20_000
+STOPPING_RULE = "stop at the first tree that raises the validation loss, and keep the trees before it"
 
 BinEdges = dict[str, list[float]]
 
@@ -31,7 +32,7 @@ BinEdges = dict[str, list[float]]
 class BoostingParams:
     """How trees are grown.
 
-    A leaf needs ``min_leaf_share`` of the total weight, so that it cannot memorise a few heavily weighted frauds. A
+    The last two are off by default. ``min_leaf_share`` is the part of the total weight that a leaf needs, and a
     ``min_split_gain`` of about 1 / (number of frauds) leaves late trees without splits, which saves most of their time.
     """
 
@@ -40,7 +41,7 @@ class BoostingParams:
     rate: float = 0.05
     seed: int = 42
     bins: int = 32
-    min_leaf_share: float = 0.01
+    min_leaf_share: float = 0.0
     min_split_gain: float = 0.0
 
 
@@ -60,21 +61,43 @@ class FraudModel:
 
 def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = BoostingParams()) -> FraudModel:
     """Fit trees to the labelled rows. The result depends on the rows alone, not on their order or partitioning."""
-    rows = labelled(rows)
-    edges = _bin_edges(rows, inputs, params.bins)
-    cells = materialize(_with_bins(rows, edges).groupBy(LABEL, "_bins").count())
-    classes = cells.groupBy(LABEL).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_cells")).collect()
-    if len(classes) < 2:
-        raise ValueError("Training needs both classes: at least one fraud and one legitimate transaction.")
-
-    n_tasks = math.ceil(sum(row.n_cells for row in classes) / CELLS_PER_TASK)
-    weight = F.col("count") * class_weight({row[LABEL]: row.n_rows for row in classes})
-    examples = (
-        cells.repartition(min(n_tasks, shuffle_partitions(rows)), "_bins")
-        .sortWithinPartitions("_bins", LABEL)
-        .select(LABEL, array_to_vector(F.col("_bins")).alias("_features"), weight.alias("weight"))
-    )
-    classifier = GBTClassifier(
+    edges = _bin_edges(labelled(rows), inputs, params.bins)
+    return FraudModel(edges, _classifier(params).fit(_in_tasks(_weighted_cells(rows, edges, "Training"))))
+
+
+def fit_until_no_gain(
+    rows: DataFrame, validation: DataFrame, inputs: Sequence[str], params: BoostingParams = BoostingParams()
+) -> tuple[FraudModel, list[float]]:
+    """Like ``fit_model``, but with the ``STOPPING_RULE``. Also returns the validation loss after each kept tree.
+
+    That loss is the mean natural-log loss of the ``validation`` rows, both classes weighing the same.
+    """
+    edges = _bin_edges(labelled(rows), inputs, params.bins)
+    fitted_on = _weighted_cells(rows, edges, "Training").withColumn("_validates", F.lit(False))
+    judged_on = _weighted_cells(validation, edges, "Validation").withColumn("_validates", F.lit(True))
+    examples = _in_tasks(fitted_on.union(judged_on))
+    trees = _classifier(params).setParams(validationIndicatorCol="_validates", validationTol=0.0).fit(examples)
+    # Spark reports twice the log loss.
+    return FraudModel(edges, trees), [loss / 2 for loss in trees.evaluateEachIteration(examples.where("_validates"))]
+
+
+def _weighted_cells(rows: DataFrame, edges: BinEdges, purpose: str) -> DataFrame:
+    cells = materialize(_with_bins(labelled(rows), edges).groupBy(LABEL, "_bins").count())
+    class_sizes = dict(cells.groupBy(LABEL).sum("count").collect())
+    if len(class_sizes) < 2:
+        raise ValueError(f"{purpose} needs both classes: at least one fraud and one legitimate transaction.")
+    return cells.select("_bins", LABEL, (F.col("count") * class_weight(class_sizes)).alias("weight"))
+
+
+def _in_tasks(cells: DataFrame) -> DataFrame:
+    """The cells in a fixed order, in as many partitions as are worth a task in every pass."""
+    n_tasks = min(math.ceil(cells.count() / CELLS_PER_TASK), shuffle_partitions(cells))
+    ordered = cells.repartition(n_tasks, "_bins").sortWithinPartitions(cells.columns)
+    return checkpoint(ordered.withColumn("_features", array_to_vector(F.col("_bins"))).drop("_bins"))
+
+
+def _classifier(params: BoostingParams) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="_features",
         labelCol=LABEL,
         weightCol="weight",
@@ -86,7 +109,6 @@ def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = B
         minWeightFractionPerNode=params.min_leaf_share,
         minInfoGain=params.min_split_gain,
     )
-    return FraudModel(edges, classifier.fit(checkpoint(examples)))
 
 
 def _bin_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> BinEdges:

@@ -28,11 +28,11 @@ def small_amount_bursts(
     transactions: DataFrame, below: float = SMALL_AMOUNT, min_count: int = BURST_COUNT, seconds: int = BURST_SECONDS
 ) -> DataFrame:
     """Small payments whose card has at least ``min_count`` of them (``small_count``) in the trailing window."""
-    small = with_known_size(transactions.where(is_small(below)).select(PAYMENT))
+    small = transactions.where(is_small(below)).select(PAYMENT)
     ticks = small.groupBy("card1", TIME).count()
     counted = trailing_sums(ticks, ["card1"], seconds, {"small_count": F.col("count")})
     bursts = counted.where(F.col("small_count") >= min_count)
-    return lookup(small, bursts, ["card1", TIME], "inner").select(*PAYMENT, "small_count")
+    return small.join(bursts, ["card1", TIME]).select(*PAYMENT, "small_count")
 
 
 def card_testing(bursts: DataFrame, card_graph: DataFrame, quantile: float = 0.95) -> DataFrame:
@@ -45,16 +45,17 @@ def card_testing(bursts: DataFrame, card_graph: DataFrame, quantile: float = 0.9
 def ring_escalation(tested: DataFrame, transactions: DataFrame) -> DataFrame:
     """The card-testing payments whose card ever shared an address or a device with another tested card."""
     history = lookup(transactions, tested.select("card1").distinct(), ["card1"], "left_semi")
-    uses = with_known_size(attribute_rows(history, ["addr1", "device_id"], "card1").distinct())
-    shared = uses.groupBy(*ATTRIBUTE).count().where(F.col("count") > 1)
-    partnered = (
-        lookup(uses, shared, ATTRIBUTE, "left_semi")
-        .groupBy("card1")
-        .agg(
-            F.bool_or(F.col("attribute_name") == "addr1").alias("shares_address"),
-            F.bool_or(F.col("attribute_name") == "device_id").alias("shares_device"),
-        )
-    )
+    uses = attribute_rows(history, ["addr1", "device_id"], "card1").distinct()
+    # Counting a card's values, and those that it alone uses, needs no join on a widely shared value.
+    owners = uses.groupBy(*ATTRIBUTE).agg(F.count("*").alias("n_cards"), F.max("card1").alias("card1"))
+    alone = owners.where("n_cards = 1").select("card1", "attribute_name", F.lit(-1).alias("n"))
+    tallies = uses.select("card1", "attribute_name", F.lit(1).alias("n")).union(alone)
+
+    def shares(attribute: str) -> Column:
+        return F.sum(F.when(F.col("attribute_name") == attribute, F.col("n")).otherwise(0)) > 0
+
+    sharing = shares("addr1").alias("shares_address"), shares("device_id").alias("shares_device")
+    partnered = tallies.groupBy("card1").agg(*sharing).where("shares_address OR shares_device")
     return lookup(tested, partnered, ["card1"], "inner").select(*PAYMENT, "shares_address", "shares_device")
 
 
@@ -69,12 +70,12 @@ def account_takeover(transactions: DataFrame, outliers: DataFrame) -> DataFrame:
 
     Holiday shopping looks the same, so the ``routing`` is always a review and never a block.
     """
-    candidates = materialize(outliers.select(*PAYMENT, "p_emaildomain", "avg_amt", "stddev_amt").dropna())
+    candidates = with_known_size(outliers.select(*PAYMENT, "p_emaildomain", "avg_amt", "stddev_amt").dropna())
     history = lookup(transactions, candidates.select("card1").distinct(), ["card1"], "left_semi")
     debuts = first_uses(history, "p_emaildomain")
-    later_debuts = lookup(debuts, first_seen(debuts), ["card1"], "inner").where(F.col(TIME) > F.col("born"))
-    takeovers = lookup(candidates, with_known_size(later_debuts), ["card1", "p_emaildomain", TIME], "left_semi")
-    return takeovers.withColumn("routing", F.lit("review"))
+    on_known_cards = lookup(candidates, first_seen(debuts), ["card1"], "inner").where(F.col(TIME) > F.col("born"))
+    takeovers = on_known_cards.join(debuts, ["card1", "p_emaildomain", TIME], "left_semi")
+    return takeovers.select(*candidates.columns, F.lit("review").alias("routing"))
 
 
 def probe_then_purchase(
@@ -84,16 +85,15 @@ def probe_then_purchase(
     # A burst can only reach purchases in its own period of that length and in the next one.
     period, card_period = period_start(F.col(TIME), seconds), ["card1", "period"]
     reach = F.explode(F.array(period, period + seconds))
-    probes = bursts.select("card1", reach.alias("period"), TIME, F.lit(True).alias("is_burst"))
+    probes = bursts.select("card1", reach.alias("period"), TIME, F.col(TIME).alias("burst_time")).distinct()
     purchases = transactions.where(F.col(AMOUNT) > above).select(*PAYMENT, period.alias("period"))
-    purchases = materialize(lookup(purchases, probes.select(card_period).distinct(), card_period, "left_semi"))
+    purchases = lookup(purchases, probes.select(card_period).distinct(), card_period, "left_semi")
 
-    moments = purchases.select(*card_period, TIME, F.lit(False).alias("is_burst"))
     earlier = Window.partitionBy(*card_period).orderBy(TIME).rangeBetween(Window.unboundedPreceding, -1)
-    gap = F.col(TIME) - F.max(F.when(F.col("is_burst"), F.col(TIME))).over(earlier)
-    gaps = probes.unionByName(moments).distinct().withColumn("seconds_since_burst", gap)
-    soon_after = gaps.where(~F.col("is_burst") & (F.col("seconds_since_burst") <= seconds))
-    return lookup(purchases, soon_after, [*card_period, TIME], "inner").select(*PAYMENT, "seconds_since_burst")
+    gap = F.col(TIME) - F.max("burst_time").over(earlier)
+    gaps = purchases.unionByName(probes, allowMissingColumns=True).withColumn("seconds_since_burst", gap)
+    soon_after = gaps.where(F.isnull("burst_time") & (F.col("seconds_since_burst") <= seconds))
+    return soon_after.select(*PAYMENT, "seconds_since_burst")
 
 
 def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR, min_cards: int = 3) -> DataFrame:
@@ -103,7 +103,8 @@ def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR,
     """
     arrivals = first_uses(transactions, "addr1")
     new_until = first_seen(arrivals).select("card1", (F.col("born") + max_age).alias("last_second"))
-    spans = lookup(arrivals.dropna().withColumnRenamed(TIME, "first_second"), new_until, ["card1"], "inner")
+    starts = arrivals.dropna().withColumnRenamed(TIME, "first_second")
+    spans = lookup(starts, new_until, ["card1"], "inner", skewed_like=transactions)
     spans = materialize(spans.where("first_second <= last_second"))
 
     popular = with_known_size(spans.groupBy("addr1").count().where(F.col("count") >= min_cards))
@@ -111,10 +112,10 @@ def shared_address_new_cards(transactions: DataFrame, max_age: int = 48 * HOUR,
     payments = materialize(lookup(payments, popular, ["addr1"], "left_semi"))
     spans = lookup(spans, popular, ["addr1"], "left_semi")
     levels = count_open_spans(spans, payments, ["addr1"], max_age + 1, {"n_open": F.lit(True)})
-    crowded = lookup(payments, materialize(levels.where(F.col("n_open") >= min_cards)), ["addr1", TIME], "inner")
     own_card = F.when(F.col(TIME) <= F.col("last_second"), 1).otherwise(0)
     return (
-        lookup(crowded, spans, ["addr1", "card1"])
+        lookup(payments, spans, ["addr1", "card1"])
+        .join(levels.where(F.col("n_open") >= min_cards), ["addr1", TIME])
         .select("transaction_id", "card1", TIME, "addr1", (F.col("n_open") - own_card).alias("n_new_cards"))
         .where(F.col("n_new_cards") >= min_cards)
     )

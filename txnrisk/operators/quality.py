@@ -29,6 +29,8 @@ TRANSACTION_RULES = (
     Rule("valid_card", "card1 IS NOT NULL"),
     Rule("has_email_domain", "p_emaildomain IS NOT NULL", on_failure="warn"),
 )
+# Rows that fail this never reach the other rules, because they are no copy of any transaction.
+HAS_ID = Rule("has_transaction_id", "transaction_id IS NOT NULL")
 
 
 def is_valid(rules: Sequence[Rule] = TRANSACTION_RULES) -> Column:

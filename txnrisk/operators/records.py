@@ -1,7 +1,8 @@
 """One row per key. Every task reduces its own rows first, so a key with very many copies is never shuffled whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,20 @@ def _pick(
     return picked.select(*keys, "_picked.*", *picked.columns[len(keys) + 1 :])
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key out of every few thousand neighbouring rows, without a shuffle.
+
+    A stream's stateful ``dropDuplicates`` combines nothing before its shuffle, so this goes ahead of it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
+            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def in_range_of(rows: DataFrame, history: DataFrame, column: str, margin: int = 0) -> DataFrame:
     """Narrow a long history to the range that ``rows`` span in a column that rises with time, such as an id.
 

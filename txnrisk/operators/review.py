@@ -86,6 +86,11 @@ def apply_feedback(labels: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def closed_cases(decisions: DataFrame) -> DataFrame:
+    """The transactions whose current decision is final."""
+    return decisions.where(F.col("status") != "pending").select("transaction_id")
+
+
 def confirmed_cards(transactions: DataFrame, decisions: DataFrame) -> DataFrame:
     """The cards with a transaction whose current decision is fraud."""
     confirmed = decisions.where(F.col("status") == "fraud")

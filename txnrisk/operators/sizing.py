@@ -26,8 +26,9 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store a summary unless it is known to be small. Spark takes an aggregate to be as large as its input."""
-    return summary if fits_broadcast(summary) else materialize(summary)
+    """Store a summary if only its true size could get it broadcast. Spark takes an aggregate to be as large as its input."""
+    may_broadcast = summary.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
+    return materialize(summary) if may_broadcast and not fits_broadcast(summary) else summary
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

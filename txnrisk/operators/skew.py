@@ -41,10 +41,14 @@ class Salting:
         pieces = {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
         return cls(keys, n_buckets, pieces, n_rows)
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        """Send each of ``rows`` to one piece of its key, and each row of ``table`` to all the pieces of its key."""
+    def join(self, rows: DataFrame, table: DataFrame, how: str, on: Sequence[str] | None = None) -> DataFrame:
+        """Send each of ``rows`` to one piece of its key, and each row of ``table`` to all the pieces of its key.
+
+        ``on`` may name further join columns beside the keys.
+        """
+        on = list(on or self.keys)
         if not self.pieces_by_bucket:
-            return rows.join(table, list(self.keys), how)
+            return rows.join(table, on, how)
         entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.pieces_by_bucket.items())
         pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
         # A row's values split a key that fills whole partitions, and its partition splits rows that are all alike.
@@ -54,19 +58,24 @@ class Salting:
         # Equal values of different types hash differently.
         table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size check is broadcast.
     Otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated. If the
     rows are few, their keys filter the table first, so that it is scanned but not shuffled.
 
+    Rows that come from a join or an aggregate are stored before their keys are measured. That is spared by naming a stored
+    table ``skewed_like`` them, in which no value of the first key is rarer than in ``rows``.
+
     A column that both sides have comes from the table.
     """
     keys = list(keys)
@@ -75,6 +84,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     rows = rows.drop(*set(table.columns).difference(keys).intersection(rows.columns))
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
+    elif skewed_like is not None:
+        joined = Salting.measure(skewed_like, keys[:1]).join(rows, table, how, keys)
     else:
         # The rows are read again to measure their keys, which must not repeat the shuffles that made them.
         rows = rows if is_plain_scan(rows) else materialize(rows)

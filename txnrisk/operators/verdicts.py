@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import patterns
 from txnrisk.operators.behavior import AMOUNT, above_average
-from txnrisk.operators.skew import lookup
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize
 
@@ -41,10 +40,15 @@ def risk_factors(enriched: DataFrame, card_graph: DataFrame) -> DataFrame:
 
 
 def with_verdict(transactions: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add ``risk_factors``, ``closest_pattern`` and ``recommended_action`` to rows with a ``transaction_id``."""
+    """Add ``risk_factors``, ``closest_pattern`` and ``recommended_action`` to distinct transactions the rules saw."""
+    return judge(transactions.join(factors, "transaction_id", "left"))
+
+
+def judge(transactions: DataFrame) -> DataFrame:
+    """Add ``closest_pattern`` and ``recommended_action`` by the ``risk_factors``, of which null means none."""
     gravest = F.get("risk_factors", 0)
     action = F.when(gravest == "ring_escalation", "escalate").when(gravest.isNotNull(), "flag")
-    return lookup(transactions, factors, ["transaction_id"]).withColumns(
+    return transactions.withColumns(
         {
             "risk_factors": F.coalesce("risk_factors", F.array()),
             "closest_pattern": F.coalesce(gravest, F.lit("none")),

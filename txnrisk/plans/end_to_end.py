@@ -9,13 +9,13 @@ from txnrisk.functions.embedding import Embedder, hashed_term_counts
 from txnrisk.functions.generation import Generator
 from txnrisk.operators.model import BoostingParams
 from txnrisk.operators.review import ALERT_THRESHOLD, is_high_risk
-from txnrisk.plans.cases import investigate_transactions, store_risk_factors
+from txnrisk.plans.cases import investigate_transactions, update_risk_factors
 from txnrisk.plans.features import build_feature_tables
 from txnrisk.plans.indexing import build_policy_index
-from txnrisk.plans.rings import store_card_graph
+from txnrisk.plans.rings import update_card_graph
 from txnrisk.plans.scoring import score_feature_table
 from txnrisk.plans.training import train_on_stored_features
-from txnrisk.plans.transactions import rebuild_enriched, rebuild_silver
+from txnrisk.plans.transactions import rebuild_silver, update_enriched
 from txnrisk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,12 +49,12 @@ def transactions_to_cases(
     actions = {
         "bronze": lambda: warehouse.bronze.overwrite(deliveries),
         "silver": lambda: rebuild_silver(warehouse, warehouse.bronze.read()),
-        "enriched": lambda: rebuild_enriched(warehouse, warehouse.silver.read()),
-        "rings": lambda: store_card_graph(warehouse.silver.read(), warehouse.card_graph),
+        "enriched": lambda: update_enriched(warehouse),
+        "rings": lambda: update_card_graph(warehouse),
         "features": lambda: build_feature_tables(warehouse),
         "model": lambda: train_on_stored_features(warehouse, settings.boosting),
         "scores": lambda: score_feature_table(warehouse, max(warehouse.models.versions(), default=1)),
-        "rules": lambda: store_risk_factors(warehouse),
+        "rules": lambda: update_risk_factors(warehouse),
         "policies": lambda: build_policy_index(warehouse, policies, settings.embedder),
         "cases": open_cases,
     }

@@ -3,33 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.features import build_features
+from txnrisk.operators.drift import weekly_drift
+from txnrisk.operators.features import NUMERIC_FEATURES, build_features
+from txnrisk.operators.records import require_unique_keys
 from txnrisk.operators.review import apply_feedback
-from txnrisk.plans.rings import store_card_graph
-from txnrisk.plans.transactions import rebuild_enriched
+from txnrisk.operators.rings import with_component
+from txnrisk.plans.rings import update_card_graph
+from txnrisk.plans.transactions import update_enriched
 from txnrisk.session import concurrently
+from txnrisk.sources.scratch import materialize, working_tables
 from txnrisk.sources.warehouse import Warehouse
 
 
-def prepare_feature_inputs(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """From stored clean rows, rebuild the two tables that features are made of: enriched rows and card graph."""
-    concurrently(
-        warehouse.spark,
-        lambda: store_card_graph(transactions, warehouse.card_graph),
-        lambda: rebuild_enriched(warehouse, transactions),
-    )
+def update_feature_inputs(warehouse: Warehouse) -> None:
+    """Bring the two tables that features and rules are made of, enriched rows and card graph, in line with silver."""
+    concurrently(warehouse.spark, lambda: update_card_graph(warehouse), lambda: update_enriched(warehouse))
 
 
-def build_feature_tables(warehouse: Warehouse, run_no: int = 1) -> None:
+def feature_inputs_version(warehouse: Warehouse) -> list:
+    return [warehouse.enriched.version(), warehouse.card_graph.version()]
+
+
+def build_feature_tables(warehouse: Warehouse, run_no: int | None = None) -> None:
     """Merge the features of the stored enriched rows into the feature table, and replace the label table.
 
-    Features of transactions outside this extract are kept, so old ids can still be scored. ``written_by_run`` tells
-    which run last wrote a row.
+    Features of transactions outside this extract are kept, so old ids can still be scored, but they are no longer
+    ``in_extract``. ``written_by_run`` tells which run last wrote a row; by default runs count from 1.
     """
-    enriched = warehouse.enriched.read()
-    features = build_features(enriched, warehouse.card_graph.read())
-    warehouse.features.merge(features.withColumn("written_by_run", F.lit(run_no)), fold=True)
+    table, enriched = warehouse.features, warehouse.enriched.read()
+    require_unique_keys(enriched, table.keys)
+    origin = {"written_by_run": F.lit(run_no or table.version() + 1), "in_extract": F.lit(True)}
+    features = build_features(enriched, warehouse.card_graph.read()).withColumns(origin)
+    if table.exists():
+        kept = table.read().join(enriched, table.keys, "left_anti")
+        features = features.unionByName(kept.withColumn("in_extract", F.lit(False)))
+    # The features go last, because they mark both tables as current.
     warehouse.labels.overwrite(enriched.select("transaction_id", "is_fraud"))
+    table.overwrite(features, feature_inputs_version(warehouse))
+
+
+def update_features(warehouse: Warehouse) -> None:
+    """Rebuild whatever is out of date between silver and the feature tables."""
+    update_feature_inputs(warehouse)
+    if warehouse.features.built_from() != feature_inputs_version(warehouse):
+        build_feature_tables(warehouse)
+
+
+@working_tables()
+def measure_drift(warehouse: Warehouse, cutoff: int) -> DataFrame:
+    """Store and return the ``weekly_drift`` of the numeric features against the rows before the second ``cutoff``."""
+    rows = with_component(warehouse.enriched.read(), warehouse.card_graph.read())
+    rows = materialize(rows.select("transaction_dt", *NUMERIC_FEATURES))
+    return warehouse.feature_drift.overwrite(weekly_drift(rows, NUMERIC_FEATURES, cutoff))
 
 
 def correct_labels(warehouse: Warehouse, decisions: DataFrame) -> DataFrame:

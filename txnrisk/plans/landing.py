@@ -1,6 +1,7 @@
 """Getting transactions in and out: loading CSV exports, and publishing stored rows as messages."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from txnrisk.functions.clock import event_time
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.quality import ARRIVAL_COLUMNS
-from txnrisk.sources.csv_files import read_csv, read_exports
+from txnrisk.sources import files
+from txnrisk.sources.csv_files import read_csv, read_exports, read_exports_by_header
 from txnrisk.sources.messages import encode_message
 from txnrisk.sources.schemas import TRANSACTION
 from txnrisk.sources.scratch import working_tables
@@ -42,11 +44,29 @@ def load_landing_table(
 ) -> LandingReport:
     """Replace the landing table with the exports under ``csv_path``. The anchor defaults to now.
 
-    Without a ``schema``, names come from the header and types are inferred, at the cost of one more pass.
+    Fields are taken by position. Without a ``schema``, names come from the header and types are inferred, at the cost of
+    one more pass. Loading is refused once a stream uses the table.
     """
-    warehouse.create_namespaces()
     spark = warehouse.spark
     lines = read_csv(spark, csv_path) if schema is None else read_exports(spark, csv_path, schema).drop("file_name")
+    return _land(warehouse, lines, anchor)
+
+
+@working_tables()
+def load_exports_by_header(
+    warehouse: Warehouse, csv_path: str, renames: Mapping[str, str] | None = None, anchor: datetime | None = None
+) -> LandingReport:
+    """``load_landing_table`` for exports of differing layouts. A file without a needed column leaves the table as it is.
+
+    ``renames`` maps names in the headers to those of the landing table. Columns that nobody declared are kept.
+    """
+    return _land(warehouse, read_exports_by_header(warehouse.spark, csv_path, renames or {}), anchor)
+
+
+def _land(warehouse: Warehouse, lines: DataFrame, anchor: datetime | None) -> LandingReport:
+    if any(files.exists(warehouse.spark, warehouse.checkpoint(job)) for job in ("refresh", "export_files")):
+        raise ValueError("A stream uses the landing table, so a reload would double its rows. Use ingest_export_files.")
+    warehouse.create_namespaces()
     stored = warehouse.landing.overwrite(anchor_event_time(lines, anchor or datetime.now(UTC)))
     report = LandingReport(stored.count(), len(stored.columns), stored.schema, stored.take(PREVIEW_ROWS))
     log.info("Landed %d rows of %d columns: %s", report.row_count, report.column_count, report.schema.simpleString())
@@ -60,6 +80,7 @@ def publish_messages(source: DataFrame, destination: str) -> int:
     The folder holds Parquet rows of ``send_order``, which counts from 1 in time order, and the binary ``value`` that a
     Kafka sink expects.
     """
+    files.require_unused(source.sparkSession, destination)
     order = ["transaction_dt", *[name for name in ARRIVAL_COLUMNS if name in source.columns]]
     numbered = number_rows(source, order, "send_order")
     numbered.select("send_order", encode_message(source.schema).alias("value")).write.parquet(destination)

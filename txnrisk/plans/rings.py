@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
 from txnrisk.operators.graph import Graph, changed_components, connected_components, convergence_trace
-from txnrisk.operators.rings import MAX_HOPS, card_graph_features, cards_only, entity_links, top_rings
+from txnrisk.operators.rings import MAX_HOPS, cards_only, entity_links, top_rings
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize, working_tables
 from txnrisk.sources.tables import Table
@@ -23,27 +24,42 @@ class RingReport:
 
 
 @working_tables()
-def store_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS) -> DataFrame:
-    """Replace ``target`` with the component of every linked card of the clean rows in ``source``, and return it."""
-    return target.overwrite(card_graph_features(source, max_hops))
+def store_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS, built_from: Any = None) -> DataFrame:
+    """Replace ``target`` with the component of every linked card of the clean rows in ``source``, and return it.
+
+    Warns if ``max_hops`` is too few for the longest chains.
+    """
+    graph = Graph(entity_links(source))
+    labels = graph.smallest_within(max_hops)
+    stored, _ = concurrently(
+        target.spark,
+        lambda: target.overwrite(cards_only(graph.components(labels)), [built_from, max_hops]),
+        lambda: _check_settled(graph, labels, max_hops),
+    )
+    return stored
+
+
+def update_card_graph(warehouse: Warehouse) -> None:
+    """Rebuild the card graph, with the hop limit it was last built with, unless it has seen the current silver rows."""
+    seen, max_hops = warehouse.card_graph.built_from() or (None, MAX_HOPS)
+    if seen != (current := warehouse.silver.version()):
+        store_card_graph(warehouse.silver.read(), warehouse.card_graph, max_hops, current)
 
 
 @working_tables()
-def build_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS) -> RingReport:
+def build_card_graph(source: DataFrame, target: Table, max_hops: int = MAX_HOPS, built_from: Any = None) -> RingReport:
     """Like ``store_card_graph``, and report how the labels settled and which components are largest."""
     graph = Graph(entity_links(source))
     labels = graph.smallest_within(max_hops, keep_history=True)
     trace, settled, largest = concurrently(
         target.spark,
         lambda: convergence_trace(labels, max_hops).collect(),
-        lambda: graph.is_settled(labels),
-        lambda: top_rings(target.overwrite(cards_only(graph.components(labels)))).collect(),
+        lambda: _check_settled(graph, labels, max_hops),
+        lambda: top_rings(target.overwrite(cards_only(graph.components(labels)), [built_from, max_hops])).collect(),
     )
     report = RingReport([row.n_labels for row in trace], settled, largest)
     log.info("Distinct labels after 0 to %d hops: %s", max_hops, report.labels_per_round)
     log.info("Largest components: %s", {row.component_id: row.component_size for row in largest})
-    if not settled:
-        log.warning("Labels have not settled after %d hops: longer chains are split into several components.", max_hops)
     return report
 
 
@@ -53,3 +69,10 @@ def update_components(warehouse: Warehouse, transactions: DataFrame) -> None:
     table, links = warehouse.components, entity_links(transactions)
     changed = changed_components(table.read(), links) if table.exists() else connected_components(links)
     table.merge(materialize(changed))
+
+
+def _check_settled(graph: Graph, labels: DataFrame, max_hops: int) -> bool:
+    settled = graph.is_settled(labels)
+    if not settled:
+        log.warning("Labels have not settled after %d hops: longer chains are split into several components.", max_hops)
+    return settled

@@ -1,21 +1,99 @@
-"""Rebuilding the transaction tables in one batch, for backfills and full extracts."""
+"""Keeping the transaction tables: bronze, silver, card statistics and enriched rows."""
+
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnrisk.operators.behavior import card_behavior, enrich_transactions
-from txnrisk.operators.quality import clean_transactions
+from txnrisk.operators.behavior import (
+    behavior_from_moments,
+    card_moments,
+    enrich_transactions,
+    merge_moments,
+    with_stddev,
+)
+from txnrisk.operators.quality import (
+    HAS_ID,
+    TRANSACTION_RULES,
+    Rule,
+    clean_transactions,
+    expectation_report,
+    first_deliveries,
+    keep_valid,
+)
+from txnrisk.operators.skew import lookup
+from txnrisk.session import concurrently
+from txnrisk.sources.scratch import materialize, working_tables
+from txnrisk.sources.seen_keys import claim_new_keys
 from txnrisk.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The sources that fill bronze and silver.
+LANDING, FEED, BULK = "landing", "feed", "bulk"
+# If new payments touch the cards of more than this share of all rows, rewriting is cheaper than merging.
+REWRITE_SHARE = 0.5
+
 
 def rebuild_silver(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Replace the silver table with the clean rows of ``deliveries``, and return it."""
     return warehouse.silver.overwrite(clean_transactions(deliveries))
 
 
-def rebuild_enriched(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Replace the card statistics and the enriched table with those of the clean rows given, and return the latter.
+def add_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, source: str, batch_id: int, rules: Sequence[Rule] = TRANSACTION_RULES
+) -> None:
+    """Append one batch of a source to bronze, its valid first copies to silver, and its counts to the quality table.
+
+    A transaction that any source has delivered before is a later copy. Repeating a batch changes nothing.
+    """
+    batch = f"{source}-{batch_id}"
+    delivered = warehouse.bronze.append_batch(deliveries.withColumn("source_name", F.lit(source)), batch)
+    taken = claim_new_keys(warehouse.bronze, delivered, "transaction_id", batch)
+    firsts = first_deliveries(delivered).join(taken, "transaction_id", "left_anti").select(delivered.columns)
+    counts = expectation_report(firsts, rules).union(expectation_report(delivered, [HAS_ID]).where("failed > 0"))
+    _, report = concurrently(
+        warehouse.spark,
+        lambda: warehouse.silver.append_batch(keep_valid(firsts, rules), batch),
+        lambda: warehouse.quality_by_batch.append_batch(counts, batch).collect(),
+    )
+    for rule in report:
+        if rule.failed:
+            log.warning("Batch %s: %d rows fail %s (%s)", batch, rule.failed, rule.rule_name, rule.on_failure)
+
+
+def landed_only(rows: DataFrame) -> DataFrame:
+    """The bronze or silver rows that did not come from the feed."""
+    return rows.where(~F.col("source_name").eqNullSafe(FEED)) if "source_name" in rows.columns else rows
+
 
-    One new payment changes the statistics on all earlier rows of its card, so the table cannot be appended to.
+@working_tables()
+def update_enriched(warehouse: Warehouse) -> DataFrame:
+    """Bring the card statistics and the enriched table in line with silver, and return the latter.
+
+    Appended rows are folded into the stored statistics. A payment changes all earlier rows of its card, so those are
+    merged in again; other cards' rows stay as they are. Both tables are rebuilt if silver has been replaced.
     """
-    behavior = warehouse.card_behavior.overwrite(card_behavior(transactions))
-    return warehouse.enriched.overwrite(enrich_transactions(transactions, behavior))
+    silver, statistics, enriched = warehouse.silver, warehouse.card_behavior, warehouse.enriched
+    current = silver.version()
+    if statistics.built_from() != current:
+        if (added := silver.added_since(statistics.built_from())) is None:
+            statistics.overwrite(with_stddev(card_moments(silver.read())), current)
+        else:
+            new = materialize(card_moments(added))
+            merged = merge_moments(new, statistics.read().join(new, "card1", "left_semi"))
+            statistics.merge(with_stddev(merged), built_from=current, check_keys=False)
+
+    if enriched.built_from() != current:
+        behavior = behavior_from_moments(statistics.read())
+        if (added := silver.added_since(enriched.built_from())) is not None:
+            cards = added.select("card1", F.lit(True).alias("touched")).distinct()
+            behavior = materialize(behavior.join(cards, "card1", "left"))
+            n_touched, n_rows = behavior.selectExpr("sum(if(touched, txn_count, 0))", "sum(txn_count)").first()
+            if n_rows and n_touched <= REWRITE_SHARE * n_rows:
+                changed = lookup(silver.read(), behavior.where("touched").drop("touched"), ["card1"], "inner")
+                enriched.merge(changed, built_from=current, check_keys=False)
+                return enriched.read()
+        enriched.overwrite(enrich_transactions(silver.read(), behavior.drop("touched")), current)
+    return enriched.read()

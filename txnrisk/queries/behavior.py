@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import attributes, behavior
-from txnrisk.plans.transactions import rebuild_enriched, rebuild_silver
+from txnrisk.plans.transactions import rebuild_silver, update_enriched
 from txnrisk.queries.inputs import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -22,7 +22,8 @@ def card_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table rebuilt in one batch, as a backfill does: every clean row with its card's statistics."""
     warehouse = scratch_warehouse(spark)
-    return rebuild_enriched(warehouse, rebuild_silver(warehouse, deliveries(spark, data_dir)))
+    rebuild_silver(warehouse, deliveries(spark, data_dir))
+    return update_enriched(warehouse)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

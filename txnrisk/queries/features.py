@@ -33,10 +33,12 @@ def upsert_feature_table(
     delivered = deliveries(spark, data_dir)
     for run_no, in_extract in enumerate([day <= first_until_day, day > second_after_day], start=1):
         extract = clean_transactions(delivered.where(in_extract)).select("transaction_id", "card1", *FEATURE_COLUMNS)
-        feature_jobs.prepare_feature_inputs(warehouse, warehouse.silver.overwrite(extract))
+        warehouse.silver.overwrite(extract)
+        feature_jobs.update_feature_inputs(warehouse)
         feature_jobs.build_feature_tables(warehouse, run_no)
     label_rows = warehouse.labels.read().select("transaction_id", F.lit(True).alias("in_label_table"))
-    return warehouse.features.read().join(label_rows, "transaction_id", "left").fillna({"in_label_table": False})
+    features = warehouse.features.read().drop("in_extract")
+    return features.join(label_rows, "transaction_id", "left").fillna({"in_label_table": False})
 
 
 def apply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

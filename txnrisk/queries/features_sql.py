@@ -1,14 +1,13 @@
 """The results of the feature and label queries, stated in DuckDB SQL."""
 
-from txnrisk.queries.inputs_sql import CLEAN, CORRECTED_LABELS, DECISIONS
+from txnrisk.queries.inputs_sql import CLEAN, CORRECTED_LABELS, DECISIONS, clean_of
 from txnrisk.queries.rings_sql import CARD_GRAPH
 
 _FEATURE_ROW = "transaction_id, card1, transaction_amt, avg_amt, stddev_amt, component_size"
 
 
 def _features_of(extract: str, run_no: int) -> str:
-    clean = CLEAN.replace("FROM card_transactions", f"FROM card_transactions WHERE {extract}")
-    return f"WITH {clean}, {CARD_GRAPH} SELECT {_FEATURE_ROW}, {run_no} AS written_by_run FROM features"
+    return f"WITH {clean_of(extract)}, {CARD_GRAPH} SELECT {_FEATURE_ROW}, {run_no} AS written_by_run FROM features"
 
 
 FEATURE_TABLES = f"WITH {CLEAN}, {CARD_GRAPH} SELECT {_FEATURE_ROW}, is_fraud FROM features"

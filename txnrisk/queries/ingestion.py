@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import nan_to_null
 from txnrisk.operators import profiling, quality
 from txnrisk.operators.sizing import use_all_cores
-from txnrisk.plans import landing
+from txnrisk.plans import catalog, landing
 from txnrisk.queries.inputs import dataset, deliveries, scratch_warehouse
 from txnrisk.sources import messages
 from txnrisk.sources.csv_files import restore_exports
@@ -45,6 +45,12 @@ def publish_transaction_messages(spark: SparkSession, data_dir: str) -> DataFram
     return published.select("send_order", "keys.*", "payload")
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str, partition_by: str = "delivery_day") -> DataFrame:
+    """What each partition of the main tables holds, after publishing them in the catalog and reading them by name."""
+    catalog.publish_named_tables(deliveries(spark, data_dir), scratch_folder(spark), partition_by)
+    return catalog.describe_partitions(spark, partition_by)
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored message backlog as typed columns, with the unreadable messages marked."""
     backlog = dataset(spark, data_dir, "feed_messages").select("message_offset", "payload")

@@ -1,6 +1,7 @@
 """The results of the ingestion queries, stated in DuckDB SQL."""
 
 from txnrisk.queries.inputs_sql import CLEAN, EXPORTS, FEED, RULE_OUTCOMES, VALID, VALID_AMOUNT
+from txnrisk.queries.rings_sql import CARD_GRAPH
 
 LANDING_TABLE = f"""WITH {EXPORTS}
 SELECT * EXCLUDE (file_name),
@@ -32,6 +33,19 @@ SELECT name AS column_name, (cid + 1)::INTEGER AS column_no,
        n AS null_count
 FROM pragma_table_info('card_transactions') JOIN nulls USING (name)"""
 
+_CARDS = "count(*) AS n_rows, count(DISTINCT card1) AS n_cards"
+_AMOUNTS = f"{_CARDS}, coalesce(sum(transaction_amt) FILTER ({VALID_AMOUNT}), 0) AS total_amt"
+_DAY = "'delivery_day=' || delivery_day AS partition_name"
+
+PUBLISHED_PARTITIONS = f"""WITH {CLEAN}, {CARD_GRAPH}
+SELECT 'bronze.transactions_raw' AS table_name, {_DAY}, {_AMOUNTS} FROM card_transactions GROUP BY delivery_day
+UNION ALL SELECT 'silver.silver_transactions', {_DAY}, {_AMOUNTS} FROM clean GROUP BY delivery_day
+UNION ALL SELECT 'silver.gold_card_behavior', 'all', {_CARDS}, NULL FROM behavior
+UNION ALL SELECT 'silver.gold_transactions_enriched', {_DAY}, {_AMOUNTS} FROM enriched GROUP BY delivery_day
+UNION ALL SELECT 'gold.card_graph_features', 'all', {_CARDS}, NULL FROM card_graph
+UNION ALL SELECT 'features.txn_features', 'all', {_AMOUNTS} FROM features
+UNION ALL SELECT 'features.txn_labels', 'all', count(*), NULL, NULL FROM clean"""
+
 DECODED_MESSAGES = f"""WITH {FEED}
 SELECT message_offset, r.transaction_id IS NOT NULL AS readable, r.* EXCLUDE (message_offset, arrived_at, event_time)
 FROM feed_messages LEFT JOIN readable r USING (message_offset)"""

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators.documents import embed_chunks, whole_chunks
 from txnrisk.operators.quality import clean_transactions
 from txnrisk.operators.review import current_decisions
-from txnrisk.plans.cases import store_risk_factors
-from txnrisk.plans.features import build_feature_tables, prepare_feature_inputs
+from txnrisk.plans.cases import update_risk_factors
+from txnrisk.plans.features import build_feature_tables, update_feature_inputs
 from txnrisk.plans.indexing import build_policy_index
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize, scratch_folder
@@ -54,7 +54,8 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 def enriched_warehouse(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = FEATURE_COLUMNS) -> Warehouse:
     """A scratch warehouse with the silver, card statistics, enriched and card graph tables."""
     warehouse = scratch_warehouse(spark)
-    prepare_feature_inputs(warehouse, warehouse.silver.overwrite(clean_rows(spark, data_dir, *columns)))
+    warehouse.silver.overwrite(clean_rows(spark, data_dir, *columns))
+    update_feature_inputs(warehouse)
     return warehouse
 
 
@@ -70,7 +71,7 @@ def case_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = enriched_warehouse(spark, data_dir, RULE_COLUMNS)
     concurrently(
         spark,
-        lambda: store_risk_factors(warehouse),
+        lambda: update_risk_factors(warehouse),
         lambda: build_feature_tables(warehouse),
         lambda: build_policy_index(warehouse, dataset(spark, data_dir, "policy_documents")),
     )

@@ -16,6 +16,12 @@ clean AS (SELECT *, {EVENT_TIME} AS event_time FROM firsts WHERE {VALID}),
 behavior AS (SELECT card1, {CARD_STATISTICS} FROM clean GROUP BY card1),
 enriched AS (SELECT * FROM clean JOIN behavior USING (card1))"""
 
+
+def clean_of(extract: str) -> str:
+    """``CLEAN`` over only the deliveries that meet a condition."""
+    return CLEAN.replace("FROM card_transactions", f"FROM card_transactions WHERE {extract}")
+
+
 RULE_OUTCOMES = f"""
 outcomes AS (
     SELECT delivery_day, unnest(['valid_amount', 'valid_card', 'has_email_domain']) AS rule_name,
@@ -70,9 +76,11 @@ split_lines AS (
         regexp_extract_all(line_text || ',', '((?:"[^"]*")+|[^,]*),', 1),
         lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END) AS fields
     FROM export_lines),
-exported AS (
-    SELECT file_name, {", ".join(_csv_field(position, *field) for position, field in enumerate(_FIELDS.items(), 1))}
-    FROM split_lines WHERE line_no <> 1 AND trim(line_text) <> '')"""
+numbered_exports AS (
+    SELECT line_id, file_name,
+           {", ".join(_csv_field(position, *field) for position, field in enumerate(_FIELDS.items(), 1))}
+    FROM split_lines WHERE line_no <> 1 AND trim(line_text) <> ''),
+exported AS (SELECT * EXCLUDE (line_id) FROM numbered_exports)"""
 
 FEED = f"""
 texts AS (SELECT message_offset, arrived_at, try(decode(payload)) AS content FROM feed_messages),

@@ -1,14 +1,22 @@
-"""Watching the served models through their logs: ranking quality, calibration and latency."""
+"""Watching the served models through their logs: ranking quality, calibration, drift and latency."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import WEEK, period_no
+from txnrisk.functions.clock import DAY, WEEK, period_no
 from txnrisk.operators import latency, metrics
 from txnrisk.operators.calibration import apply_calibration
 from txnrisk.operators.review import apply_feedback, current_scores, labelled_scores
 from txnrisk.plans import training
-from txnrisk.queries.inputs import clean_rows, dataset, decisions, scratch_warehouse
+from txnrisk.plans.features import measure_drift
+from txnrisk.queries.inputs import (
+    FEATURE_COLUMNS,
+    clean_rows,
+    dataset,
+    decisions,
+    enriched_warehouse,
+    scratch_warehouse,
+)
 from txnrisk.sources.scratch import materialize
 
 BY_VERSION = ["model_version"]
@@ -49,6 +57,12 @@ def current_fraud_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return calibrated.withColumnRenamed("calibrated_score", "fraud_probability")
 
 
+def feature_drift(spark: SparkSession, data_dir: str, cutoff_day: int = 150) -> DataFrame:
+    """Week by week, how far each numeric model input has drifted from the period before the cutoff."""
+    warehouse = enriched_warehouse(spark, data_dir, ("transaction_dt", *FEATURE_COLUMNS))
+    return measure_drift(warehouse, cutoff_day * DAY)
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, median and 99th percentile of scoring latency, per model version and overall."""
     return latency.latency_summary(dataset(spark, data_dir, "scoring_requests"))

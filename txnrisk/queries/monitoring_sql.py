@@ -1,6 +1,7 @@
 """The results of the model monitoring queries, stated in DuckDB SQL."""
 
 from txnrisk.queries.inputs_sql import CLEAN
+from txnrisk.queries.rings_sql import CARD_GRAPH
 
 _SCORED = """
 latest AS (
@@ -49,3 +50,26 @@ SELECT scope_name, count(*) AS n_requests, avg(latency_ms) AS mean_ms,
        list_sort(list(latency_ms))[n_requests // 2 + 1] AS p50_ms,
        list_sort(list(latency_ms))[greatest(99 * n_requests // 100, 1)] AS p99_ms
 FROM scoped GROUP BY scope_name"""
+
+FEATURE_DRIFT = f"""WITH {CLEAN}, {CARD_GRAPH},
+observed AS (
+    SELECT CASE WHEN transaction_dt >= 12960000 THEN transaction_dt // 604800 END AS week_no,
+           unnest(['transaction_amt', 'avg_amt', 'stddev_amt', 'component_size']) AS feature_name,
+           round(unnest([transaction_amt, avg_amt, stddev_amt, component_size]), 6) AS value
+    FROM features),
+sorted AS (
+    SELECT feature_name, list(value ORDER BY value) AS ranked FROM observed
+    WHERE week_no IS NULL AND value IS NOT NULL GROUP BY 1),
+cuts AS (SELECT feature_name, [ranked[(k * len(ranked) + 9) // 10] FOR k IN range(1, 10)] AS bounds FROM sorted),
+counted AS (
+    SELECT week_no, feature_name, count(*) AS n,
+           if(value IS NULL, 10, coalesce(len([bound FOR bound IN bounds IF bound < value]), 0)) AS bin
+    FROM observed LEFT JOIN cuts USING (feature_name) GROUP BY week_no, feature_name, bin),
+totals AS (
+    SELECT week_no, feature_name, sum(n)::BIGINT AS n_rows, map_from_entries(list((bin, n))) AS counts
+    FROM counted GROUP BY ALL),
+shares AS (SELECT *, [greatest(coalesce(counts[b], 0) / n_rows, 0.0001) FOR b IN range(11)] AS parts FROM totals)
+SELECT p.week_no, feature_name, p.n_rows, coalesce(p.counts[10], 0) AS n_null,
+       list_sum([(p.parts[b] - q.parts[b]) * ln(p.parts[b] / q.parts[b]) FOR b IN range(1, 12)]) AS stability_index
+FROM shares p LEFT JOIN (SELECT * FROM shares WHERE week_no IS NULL) q USING (feature_name)
+WHERE p.week_no IS NOT NULL"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import patterns, verdicts
 from txnrisk.operators.behavior import enrich_transactions
 from txnrisk.operators.rings import card_graph_features
-from txnrisk.plans.cases import store_risk_factors
+from txnrisk.plans.cases import update_risk_factors
 from txnrisk.queries.inputs import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -64,13 +64,13 @@ def repeat_large_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk factors, closest pattern and one recommended action for each suspicious transaction."""
     warehouse = enriched_warehouse(spark, data_dir, RULE_COLUMNS)
-    return verdicts.case_verdicts(warehouse.enriched.read(), store_risk_factors(warehouse))
+    return verdicts.case_verdicts(warehouse.enriched.read(), update_risk_factors(warehouse))
 
 
 def backtest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the queue rule and each pattern flag, how often rightly, and how much of the fraud they catch."""
     warehouse = enriched_warehouse(spark, data_dir, RULE_COLUMNS)
-    return verdicts.backtest_rules(warehouse.enriched.read(), store_risk_factors(warehouse))
+    return verdicts.backtest_rules(warehouse.enriched.read(), update_risk_factors(warehouse))
 
 
 def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

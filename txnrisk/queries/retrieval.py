@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.embedding import Embedder, WindowedEmbedder, embedder_name, embedding, hashed_term_counts
-from txnrisk.operators.approximate_search import with_approximate_hits
-from txnrisk.operators.documents import embed_chunks, live_notes, whole_chunks
+from txnrisk.operators.documents import chunk_kind, live_notes
 from txnrisk.operators.search import hit_rows, with_chunk_text, with_hits
 from txnrisk.plans import indexing
 from txnrisk.queries.inputs import dataset, scratch_warehouse, working_index
@@ -45,21 +44,40 @@ def search_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_case_notes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close live notes for every search, found without comparing it with the whole archive."""
-    index = embed_chunks(whole_chunks(live_notes(dataset(spark, data_dir, "case_notes"))))
-    searches = dataset(spark, data_dir, "analyst_searches")
-    return hit_rows(with_approximate_hits(searches, "query_text", index), "search_id").drop("chunk_id")
+    """Three close live notes for every search, found in the stored note index without reading all of it per search."""
+    warehouse = scratch_warehouse(spark)
+    indexing.sync_note_index(warehouse, dataset(spark, data_dir, "case_notes"))
+    hits = indexing.search_index(warehouse.note_index, _searches(spark, data_dir))
+    return hits.select("search_id", "hit_rank", "doc_name", "similarity")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, first_sync: datetime = FIRST_SYNC) -> DataFrame:
+    """Three close policies or notes for every search: in an index built at an earlier time, and again after a sync."""
+    warehouse, passes = scratch_warehouse(spark), []
+    policies, revisions = dataset(spark, data_dir, "policy_documents"), dataset(spark, data_dir, "case_notes")
+    for pass_no, known in enumerate([revisions.where(F.col("revised_at") < first_sync), revisions], start=1):
+        indexing.sync_document_index(warehouse, policies, known)
+        hits = indexing.search_index(warehouse.document_index, _searches(spark, data_dir))
+        passes.append(with_chunk_text(hits, warehouse.document_index.read()).withColumn("pass_no", F.lit(pass_no)))
+    found = passes[0].unionByName(passes[1]).withColumn("doc_kind", chunk_kind())
+    return found.select("pass_no", "search_id", "hit_rank", "doc_kind", "doc_name", "chunk_text", "similarity")
 
 
 def embed_notes_with_model(spark: SparkSession, data_dir: str, model: Embedder | None = None) -> DataFrame:
     """Every live note, in full, embedded by the caller's model through windows that fit its context.
 
-    Without the argument, the model is the one named in ``spark.txnrisk.embedder``, or else the built-in lexical one.
+    Without the argument, the model is the one named in ``spark.txnrisk.embedder``. Failing that it is the built-in lexical
+    one, which needs no windows and gives the vectors of the note index.
     """
     model = model or configured_model(spark, EMBEDDER_SETTING) or hashed_term_counts
+    embedder = model if model is hashed_term_counts else WindowedEmbedder(model)
     return live_notes(dataset(spark, data_dir, "case_notes")).select(
         "doc_name",
         "revision_id",
         F.lit(embedder_name(model)).alias("model_name"),
-        embedding("doc_text", WindowedEmbedder(model)).alias("embedding"),
+        embedding("doc_text", embedder).alias("embedding"),
     )
+
+
+def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset(spark, data_dir, "analyst_searches").select("search_id", "query_text")

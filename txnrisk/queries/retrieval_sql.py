@@ -1,5 +1,7 @@
 """The results of the indexing and search queries, stated in DuckDB SQL."""
 
+_BEFORE_FIRST_SYNC = "revised_at < TIMESTAMPTZ '2025-11-01 00:00:00+00'"
+
 
 def live_notes(name: str, condition: str = "true") -> str:
     return f"""
@@ -39,7 +41,7 @@ POLICY_INDEX = f"""WITH {vectors("policy_documents", "doc_name", "doc_text")}
 SELECT doc_name, sha256('0:' || doc_name) AS chunk_id, doc_text AS chunk_text, embedding
 FROM policy_documents LEFT JOIN policy_documents_vectors USING (doc_name)"""
 
-NOTE_INDEX_SYNC = f"""WITH {live_notes("earlier", "revised_at < TIMESTAMPTZ '2025-11-01 00:00:00+00'")},
+NOTE_INDEX_SYNC = f"""WITH {live_notes("earlier", _BEFORE_FIRST_SYNC)},
 {live_notes("notes")}, {vectors("notes", "doc_name", "doc_text")}
 SELECT doc_name,
        CASE WHEN earlier.doc_name IS NULL THEN 'inserted' WHEN notes.doc_name IS NULL THEN 'deleted'
@@ -60,3 +62,15 @@ NOTE_SIMILARITIES = f"""WITH {live_notes("notes")}, {vectors("notes", "doc_name"
 {vectors("analyst_searches", "search_id", "query_text")}
 SELECT search_id, doc_name, list_inner_product(asked.embedding, note.embedding) AS similarity
 FROM analyst_searches_vectors asked, notes_vectors note"""
+
+DOCUMENT_SIMILARITIES = f"""WITH {live_notes("earlier", _BEFORE_FIRST_SYNC)}, {live_notes("notes")},
+indexed AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS entry_no FROM (
+        SELECT unnest([1, 2]) AS pass_no, 'policy' AS doc_kind, doc_name, doc_text FROM policy_documents
+        UNION ALL SELECT 1, 'note', doc_name, doc_text FROM earlier
+        UNION ALL SELECT 2, 'note', doc_name, doc_text FROM notes)),
+{vectors("indexed", "entry_no", "doc_text")}, {vectors("analyst_searches", "search_id", "query_text")}
+SELECT pass_no, search_id, doc_kind, doc_name, doc_text AS chunk_text,
+       list_inner_product(asked.embedding, entry.embedding) AS similarity,
+       (max(similarity, 3) OVER (PARTITION BY pass_no, search_id))[-1] AS third_best
+FROM analyst_searches_vectors asked, indexed JOIN indexed_vectors entry USING (entry_no)"""

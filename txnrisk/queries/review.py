@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.functions.generation import Generator, extractive_summaries, generated_text
+from txnrisk.functions.generation import Generator
 from txnrisk.operators import evaluation, investigation, review
 from txnrisk.operators.behavior import above_average, enrich_transactions
-from txnrisk.operators.sizing import with_known_size
+from txnrisk.operators.quality import clean_transactions
+from txnrisk.operators.verdicts import case_verdicts
 from txnrisk.plans import cases
+from txnrisk.plans.indexing import build_policy_index
 from txnrisk.queries.inputs import (
+    RULE_COLUMNS,
     case_warehouse,
     dataset,
     decisions,
+    deliveries,
     feature_warehouse,
+    scratch_warehouse,
     stored_clean_rows,
     working_index,
 )
@@ -61,17 +66,53 @@ def investigation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_cases_with_model(spark: SparkSession, data_dir: str, model: Generator | None = None) -> DataFrame:
     """A summary of at most 400 tokens for every investigation prompt, written by the caller's language model.
 
-    Without the argument, the model is the one named in ``spark.txnrisk.generator``, or else the extractive dry run.
+    Without the argument, the model is the one named in ``spark.txnrisk.generator``. Failing that, the summary states the
+    verdict of the pattern rules.
     """
-    model = model or configured_model(spark, GENERATOR_SETTING) or extractive_summaries
-    summary = generated_text("prompt_text", model).alias("case_summary")
-    return investigation_prompts(spark, data_dir).select("transaction_id", summary)
+    warehouse = case_warehouse(spark, data_dir)
+    model = model or configured_model(spark, GENERATOR_SETTING)
+    return cases.investigate_transactions(warehouse, _flagged(warehouse), model).select("transaction_id", "case_summary")
 
 
 def investigate_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full case, with one recommended action, for every transaction above twice its card's mean."""
     warehouse = case_warehouse(spark, data_dir)
-    return cases.investigate_transactions(warehouse, _flagged(warehouse)).drop("found", "stddev_amt")
+    return cases.investigate_transactions(warehouse, _flagged(warehouse)).select(
+        *("transaction_id", "card1", "transaction_amt", "avg_amt", "component_id", "component_size"),
+        *("evidence_docs", "risk_factors", "closest_pattern", "recommended_action", "case_summary"),
+    )
+
+
+def investigate_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case table after three requests: for the review queue, for every id an analyst opened, and for the top one."""
+    warehouse = case_warehouse(spark, data_dir)
+    queue = materialize(cases.current_queue(warehouse).select("transaction_id", "queue_position"))
+    cases.investigate_transactions(warehouse, request_no=1)
+    cases.investigate_transactions(warehouse, dataset(spark, data_dir, "analyst_decisions"), request_no=2)
+    if top := queue.where("queue_position = 1").first():
+        cases.investigate_transactions(warehouse, top.transaction_id, request_no=3)
+    placed = warehouse.cases.read().join(queue, "transaction_id", "left")
+    return placed.select(
+        *("transaction_id", "first_request", "last_request", "queue_position", "found"),
+        *("evidence_docs", "risk_factors", "recommended_action", "case_summary"),
+    )
+
+
+def revisit_open_cases(spark: SparkSession, data_dir: str, first_until_day: int = 120) -> DataFrame:
+    """The cases opened on the deliveries up to a day, after the undecided ones were looked at again with all of them."""
+    warehouse, delivered = scratch_warehouse(spark), deliveries(spark, data_dir)
+    columns = ["transaction_id", "card1", *RULE_COLUMNS]
+    build_policy_index(warehouse, dataset(spark, data_dir, "policy_documents"))
+
+    warehouse.silver.overwrite(clean_transactions(delivered.where(f"delivery_day <= {first_until_day:d}")).select(columns))
+    factors = cases.update_risk_factors(warehouse)
+    cases.investigate_transactions(warehouse, case_verdicts(warehouse.enriched.read(), factors))
+
+    warehouse.silver.overwrite(clean_transactions(delivered).select(columns))
+    return cases.revisit_open_cases(warehouse, decisions(spark, data_dir)).select(
+        *("transaction_id", "is_closed", "first_action", "avg_amt", "component_size"),
+        *("evidence_docs", "risk_factors", "recommended_action", "action_changed", "case_summary"),
+    )
 
 
 def evaluate_investigations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +135,7 @@ def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(warehouse: Warehouse) -> DataFrame:
-    return with_known_size(warehouse.features.read().where(above_average()).select("transaction_id"))
+    return warehouse.features.read().where(above_average()).select("transaction_id")
 
 
 def _logged_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the review and investigation queries, stated in DuckDB SQL."""
 
-from txnrisk.queries.inputs_sql import CLEAN, DECISIONS, TWICE_AVERAGE
+from txnrisk.queries.inputs_sql import CLEAN, DECISIONS, TWICE_AVERAGE, clean_of
 from txnrisk.queries.patterns_sql import VERDICTS
 from txnrisk.queries.retrieval_sql import policy_hits
 from txnrisk.queries.rings_sql import CARD_GRAPH
@@ -18,9 +18,9 @@ SUMMARY_OR_NOT_FOUND = (
 )
 
 
-def cases(condition: str) -> str:
+def cases(condition: str, clean: str = CLEAN) -> str:
     """Defines ``cases``: the investigation of each clean transaction that meets the condition."""
-    return f"""{CLEAN}, {CARD_GRAPH}, {VERDICTS},
+    return f"""{clean}, {CARD_GRAPH}, {VERDICTS},
 opened AS (
     SELECT *, 'transaction amount ' || {_AMOUNT} || ' vs average ' || {_MEAN}
               || ', graph component size ' || component_size AS search_text
@@ -67,6 +67,32 @@ SELECT transaction_id, card1, transaction_amt, avg_amt, component_id, component_
        closest_pattern, recommended_action, case_summary
 FROM cases"""
 
+REQUESTED_CASES = f"""WITH queue AS MATERIALIZED ({REVIEW_QUEUE}),
+requests AS (
+    SELECT transaction_id, 1 AS request_no FROM queue UNION ALL SELECT transaction_id, 2 FROM analyst_decisions
+    UNION ALL SELECT transaction_id, 3 FROM queue WHERE queue_position = 1),
+named AS (
+    SELECT transaction_id, min(request_no) AS first_request, max(request_no) AS last_request FROM requests GROUP BY 1),
+{cases("transaction_id IN (SELECT transaction_id FROM named)")}
+SELECT named.*, queue_position, cases.card1 IS NOT NULL AS found, evidence_docs, risk_factors, recommended_action,
+       {SUMMARY_OR_NOT_FOUND} AS case_summary
+FROM named LEFT JOIN queue USING (transaction_id) LEFT JOIN cases USING (transaction_id)"""
+
+_FINDINGS = "transaction_id, avg_amt, component_size, evidence_docs, risk_factors, recommended_action, case_summary"
+
+REVISITED_CASES = f"""WITH {DECISIONS},
+first_run AS MATERIALIZED (
+    WITH {cases(f"len(risk_factors) > 0 OR {TWICE_AVERAGE}", clean_of("delivery_day <= 120"))}
+    SELECT {_FINDINGS} FROM cases),
+second_run AS (WITH {cases("transaction_id IN (SELECT transaction_id FROM first_run)")} SELECT {_FINDINGS} FROM cases),
+states AS (
+    SELECT transaction_id, verdict IS NOT NULL AS is_closed, recommended_action AS first_action
+    FROM first_run LEFT JOIN decisions USING (transaction_id))
+SELECT states.*, avg_amt, component_size, evidence_docs, risk_factors, recommended_action,
+       recommended_action != first_action AS action_changed, case_summary
+FROM states JOIN (SELECT *, true AS is_closed FROM first_run UNION ALL SELECT *, false FROM second_run)
+    USING (transaction_id, is_closed)"""
+
 EVALUATED_CASES = f"""WITH {cases("transaction_id IN (SELECT transaction_id FROM eval_cases)")}
 SELECT case_id, transaction_id, expected_verdict, recommended_action,
        coalesce(contains(recommended_action, lower(expected_verdict)), false) AS verdict_match,

@@ -9,6 +9,7 @@ from txnrisk.queries.inputs_sql import (
     FEED,
     OUTLIER,
     RULE_OUTCOMES,
+    VALID,
 )
 from txnrisk.queries.retrieval_sql import live_notes, vectors
 from txnrisk.queries.review_sql import SUMMARY_OR_NOT_FOUND, cases
@@ -19,6 +20,18 @@ LANDED_EXPORTS = f"WITH {EXPORTS} SELECT *, {EVENT_TIME} AS event_time FROM expo
 
 REFRESHED_TRANSACTIONS = f"WITH {CLEAN} SELECT * FROM enriched"
 
+MERGED_TRANSACTIONS = f"""WITH {FEED},
+arrivals AS (
+    SELECT *, 'landing' AS source_name, if(delivery_day <= 150, 1, 3) AS run_no FROM card_transactions
+    UNION ALL BY NAME SELECT * EXCLUDE (event_time), 'feed' AS source_name, 2 AS run_no FROM readable),
+merged AS (
+    SELECT * FROM arrivals
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY run_no, ingest_seq, message_offset) = 1 AND {VALID})
+SELECT transaction_id, source_name, is_fraud, transaction_dt, transaction_amt, card1, addr1, p_emaildomain,
+       merchant_category, device_id, memo, channel, distance_km, {EVENT_TIME} AS event_time, txn_count, avg_amt,
+       stddev_amt
+FROM merged JOIN (SELECT card1, {CARD_STATISTICS} FROM merged GROUP BY card1) USING (card1)"""
+
 DAILY_QUALITY = f"""WITH {CLEAN}, {RULE_OUTCOMES}
 SELECT delivery_day, rule_name, count(*) FILTER (passes) AS passed, count(*) FILTER (NOT passes) AS failed
 FROM outcomes GROUP BY ALL"""

@@ -1,14 +1,20 @@
 """CSV in and out: transaction exports on the way in, result reports on the way out."""
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from txnrisk.functions.fields import from_text, unescape
+from txnrisk.functions.fields import INFERRED_TYPES, csv_fields, from_text, narrowest_type, unescape, unquote
+from txnrisk.operators.skew import lookup
 from txnrisk.sources.files import ANY_FILE_AGE
 from txnrisk.sources.schemas import TRANSACTION
+from txnrisk.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
+MAX_LAYOUTS = 1000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -31,6 +37,56 @@ def stream_exports(spark: SparkSession, path: str, schema: StructType = TRANSACT
     return _typed_lines(spark.readStream.options(**ANY_FILE_AGE | options), path, schema)
 
 
+def read_exports_by_header(
+    spark: SparkSession, path: str, renames: Mapping[str, str], schema: StructType = TRANSACTION
+) -> DataFrame:
+    """Read exports of differing layouts, each by its own header, after applying ``renames`` to the header's names.
+
+    The columns of ``schema`` are parsed as in ``read_exports``, and a file that lacks or repeats one raises
+    ``ValueError``. Other named columns follow, null for files without them, with types inferred from all their values.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = materialize(text.select("_metadata.file_path", place, "value").where(F.col("value").rlike(r"[^\x00-\x20]")))
+    header = F.transform(csv_fields(F.min_by("value", "place")), unquote).alias("header")
+    headers = materialize(lines.groupBy("file_path").agg(F.min("place").alias("header_place"), header))
+
+    layouts = headers.groupBy("header").agg(F.min(_export_name(F.col("file_path")))).take(MAX_LAYOUTS + 1)
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"The files under {path} start with over {MAX_LAYOUTS} different lines. Do they have headers?")
+    extras: dict[str, None] = {}
+    for names, export in sorted(layouts):
+        names = [renames.get(name, name) for name in names]
+        _require_columns(export, names, schema.names)
+        extras |= dict.fromkeys(name for name in names if name and name not in schema.names)
+
+    # The position of each wanted column in a file's lines, from 1, or 0 if the file lacks it.
+    mapping = F.create_map(*[F.lit(name) for pair in renames.items() for name in pair]).cast("map<string, string>")
+    mapped = F.transform("header", lambda name: F.coalesce(F.try_element_at(mapping, name), name))
+    wanted = [*schema.names, *extras]
+    positions = F.transform(F.lit(wanted), lambda name: F.array_position(mapped, name).cast("int")).alias("positions")
+    body = lookup(lines, headers.select("file_path", "header_place", positions), ["file_path"], "inner")
+    width = max((len(names) for names, _ in layouts), default=1)
+    split = F.from_csv("value", ", ".join(f"_{n} string" for n in range(width)), _DIALECT | {"header": False})
+    fields = body.where("place != header_place").select("positions", F.inline(F.array(split)))
+    fields = fields.select("positions", F.array(fields.columns[1:]).alias("fields"))
+    texts = {name: F.get("fields", F.col("positions")[n] - 1) for n, name in enumerate(wanted)}
+
+    types = {field.name: field.dataType for field in schema}
+    if extras:
+        widest = fields.agg(*[F.max(F.when(texts[name].isNotNull(), narrowest_type(texts[name]))) for name in extras])
+        kinds = [INFERRED_TYPES[-1 if kind is None else kind] for kind in widest.first()]
+        types |= zip(extras, map(StructType.fromDDL, kinds), strict=True)
+    return fields.select([from_text(texts[name], types[name]).alias(name) for name in wanted])
+
+
+def _require_columns(export: str, header: Sequence[str], required: Sequence[str]) -> None:
+    counts = Counter(header)
+    for name in required:
+        if counts[name] != 1:
+            raise ValueError(f"The header of {export} {'repeats' if counts[name] else 'lacks'} the column {name}.")
+
+
 def _typed_lines(reader, path: str, schema: StructType) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     lines = reader.schema(as_text).options(**_DIALECT).csv(path, recursiveFileLookup=True)
@@ -48,11 +104,14 @@ def _export_name(uri: Column) -> Column:
 def restore_exports(lines: DataFrame, folder: str, schema: StructType = TRANSACTION) -> None:
     """Turn exports archived as ``(file_name, line_no, line_text)`` rows back into CSV files, added to ``folder``.
 
-    A long export is written in parts, so that no task has to write all of it.
+    A long export is written in parts, so that no task has to write all of it. Each part starts with the export's
+    header, or with the names of ``schema`` if it has none.
     """
     part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
     body = lines.where(F.col("line_no") != 1).select("file_name", part, "line_no", "line_text")
-    headers = lines.select("file_name", part).distinct().withColumn("line_text", F.lit(",".join(schema.names)))
+    archived = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max("line_text").alias("line_text"))
+    headers = lines.select("file_name", part).distinct().join(archived.where("trim(line_text) != ''"), "file_name", "left")
+    headers = headers.fillna({"line_text": ",".join(schema.names)})
     (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition("file_name", "part")

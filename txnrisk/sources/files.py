@@ -8,7 +8,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as an object of it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +22,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that exists, before any work is done."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already; name a new folder.")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    require_unused(spark, target)
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern; none if the folder is missing."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+def next_run_folder(spark: SparkSession, folder: str) -> str:
+    """An unused ``run=N`` subfolder, so that a job can be repeated without touching its earlier output."""
+    numbers = [int(name.removeprefix("run=")) for name in list_names(spark, folder, "run=[0-9]*")]
+    return f"{folder.rstrip('/')}/run={max(numbers, default=0) + 1}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

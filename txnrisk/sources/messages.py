@@ -41,13 +41,17 @@ def decode_messages(
     fields are null. In a readable message, a wrongly typed value is null and leaves the others intact.
     """
     kept = [name for name in messages.columns if name != "payload"]
-    untyped = StructType([StructField(name, VariantType()) for name in [*schema.names, _END]])
+    untyped = StructType([StructField(name, VariantType()) for name in schema.names]).add(_END, "string")
     # from_json ignores whatever follows the first value. Parsing [payload, end marker] makes such leftovers an error.
-    framed = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit(f',{{"{_END}":1}}]'))
-    parsed = messages.select(*kept, F.from_json(framed, ArrayType(untyped), _STRICT_JSON).alias("_values"))
+    # The marker holds the payload's hash, which the payload itself cannot contain.
+    seal = F.xxhash64("payload").cast("string")
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
+    values = F.from_json(framed, ArrayType(untyped), _STRICT_JSON)
+    parsed = messages.select(*kept, seal.alias("_seal"), values.alias("_values"))
 
     # Filters are not pushed through a generator, so later conditions cannot make Spark parse a payload again.
-    body = F.when(F.get("_values", 1)[_END].isNotNull(), F.slice("_values", 1, 1))
+    body = F.when(F.get("_values", 1)[_END] == F.col("_seal"), F.slice("_values", 1, 1))
     fields = [from_variant(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     typed = parsed.select(*kept, F.inline_outer(body)).select(*kept, *fields)
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
@@ -26,7 +27,7 @@ class SavedModel:
     model: FraudModel
     lookup: FeatureLookup
     params: BoostingParams
-    metrics: dict[str, float | None]
+    metrics: dict[str, Any]
 
 
 class ModelStore:
@@ -57,7 +58,7 @@ class ModelStore:
         lookup, params = FeatureLookup(**manifest["lookup"]), BoostingParams(**manifest["params"])
         return SavedModel(model, lookup, params, manifest["metrics"])
 
-    def metrics(self, version: int) -> dict[str, float | None]:
+    def metrics(self, version: int) -> dict[str, Any]:
         """A version's recorded figures, without loading its trees."""
         return self._read_manifest(version)["metrics"]
 

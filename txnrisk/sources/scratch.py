@@ -25,7 +25,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
+    folder = tempfile.mkdtemp(prefix="txnrisk-")
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -1,9 +1,14 @@
 """Stored tables: folders of Parquet files, written so that any step can be repeated after a stop.
 
-A write counts as done once Spark has left its ``_SUCCESS`` marker in the folder.
+Every write goes to a hidden folder and is renamed into place when it is complete, so no reader or stream ever sees part
+of one. Its manifest records the schema and the ``version()`` of the tables that it was ``built_from``, by which jobs
+tell what is out of date. Nothing that an earlier run stored is deleted.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,64 +18,125 @@ from txnrisk.operators.records import latest_per_key, require_unique_keys
 from txnrisk.sources import files
 
 CHANGES_PER_SNAPSHOT = 20
+MANIFEST = "_manifest.json"
 
 
-def _write(rows: DataFrame, folder: str, mode: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode=mode)
+def _write(rows: DataFrame, folder: str, built_from: Any = None, set_aside: str | None = None) -> None:
+    """Publish ``rows`` as ``folder``. If that exists, it is first renamed to ``set_aside``."""
+    spark = rows.sparkSession
+    write_id = uuid.uuid4().hex
+    staged = f"{folder.rpartition('/')[0]}/_staged-{write_id}"
+    try:
+        rows.write.parquet(staged)
+        manifest = {"id": write_id, "schema": rows.schema.jsonValue(), "built_from": built_from}
+        files.write_text(spark, f"{staged}/{MANIFEST}", json.dumps(manifest))
+        if set_aside and files.exists(spark, folder):
+            files.rename(spark, folder, set_aside)
+        files.rename(spark, staged, folder)
+    except Exception:
+        file_system, location = files.locate(spark, staged)
+        file_system.delete(location, True)
+        raise
 
 
-def _is_done(spark: SparkSession, folder: str) -> bool:
-    return files.exists(spark, f"{folder}/_SUCCESS")
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    """Empty for a folder that another tool wrote."""
+    path = f"{folder}/{MANIFEST}"
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+
+
+def _scan(spark: SparkSession, folders: Sequence[str], described_by: Sequence[str]) -> DataFrame:
+    """Read ``folders`` with all columns that the manifests of ``described_by`` name, or else with an inferred schema."""
+    manifests = filter(None, (_manifest(spark, folder) for folder in described_by))
+    fields = {field.name: field for manifest in manifests for field in StructType.fromJson(manifest["schema"])}
+    reader = spark.read.schema(StructType(list(fields.values()))) if fields else spark.read
+    return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class Table:
-    """A table that batch jobs overwrite, or that one stream appends to with a ``batch=N`` folder per micro-batch."""
+    """A table that batch jobs overwrite, and that streams append to with a folder per micro-batch.
+
+    A batch is named by its number, or by ``source-number`` where several streams fill one table. Sources may have
+    different columns; the table has them all.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        parent, _, name = self.path.rpartition("/")
+        self.replaced_path = f"{parent}/_replaced/{name}"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self._current())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path, recursiveFileLookup=True)
+        return self._read([self._current()])
 
     def read_stream(self, **options: str) -> DataFrame:
         """The table's rows as they are added. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
         reader = self.spark.readStream.schema(self.read().schema).options(**files.ANY_FILE_AGE | options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace both rows and schema, and return the stored rows."""
-        _write(rows, self.path, "overwrite")
+    def version(self) -> dict:
+        """A value that changes with every write: the id of the last overwrite, and each source's last batch since."""
+        last_batches = {source: number for source, number, _ in self._batches()}
+        return {"id": _manifest(self.spark, self._current()).get("id"), "last_batches": last_batches}
+
+    def built_from(self) -> Any:
+        return _manifest(self.spark, self._current()).get("built_from")
+
+    def added_since(self, version: dict | None) -> DataFrame | None:
+        """The rows appended after an earlier ``version()``. None if there is none, or the table was replaced since."""
+        if version is None or version["id"] != self.version()["id"]:
+            return None
+        known = version["last_batches"]
+        later = [folder for source, number, folder in self._batches() if number > known.get(source, -1)]
+        return self._read(later) if later else self.read().limit(0)
+
+    def overwrite(self, rows: DataFrame, built_from: Any = None) -> DataFrame:
+        """Replace both rows and schema, and return the stored rows. The former ones move under ``replaced_path``."""
+        number = 1 + max(map(int, files.list_names(self.spark, self.replaced_path)), default=0)
+        _write(rows, self.path, built_from, set_aside=f"{self.replaced_path}/{number:09d}")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append_batch(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add a micro-batch unless it is there already, and return its stored rows."""
-        folder = f"{self.path}/batch={batch_id}"
-        if not _is_done(self.spark, folder):
-            _write(rows, folder, "overwrite")
+        folder = f"{self.path}/batch={batch}"
+        if not files.exists(self.spark, folder):
+            _write(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def last_batch(self) -> int | None:
-        names = files.list_names(self.spark, self.path)
-        return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=None)
-
-    def before_batch(self, batch_id: int, schema: StructType) -> DataFrame:
+    def before_batch(self, batch: int | str, schema: StructType) -> DataFrame:
         """All rows but those of the current micro-batch, so that a replay sees what the first attempt saw."""
         if not self.exists():
             return no_rows(self.spark, schema)
         stored = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-        return stored.where(~F.col("_metadata.file_path").rlike(f"/batch={batch_id}/[^/]*$"))
+        return stored.where(~F.col("_metadata.file_path").rlike(f"/batch={batch}/[^/]*$"))
+
+    def _current(self) -> str:
+        """The table's folder, or its last contents if an overwrite stopped between its two renames."""
+        replaced = [] if files.exists(self.spark, self.path) else files.list_names(self.spark, self.replaced_path)
+        return f"{self.replaced_path}/{replaced[-1]}" if replaced else self.path
+
+    def _batches(self) -> list[tuple[str, int, str]]:
+        """The source, number and folder of every batch, in that order."""
+        root, batches = self._current(), []
+        for name in files.list_names(self.spark, root, "batch=*"):
+            source, _, number = name.removeprefix("batch=").rpartition("-")
+            batches.append((source, int(number), f"{root}/{name}"))
+        return sorted(batches)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        latest = {source: folder for source, _, folder in self._batches()}
+        return _scan(self.spark, folders, [self._current(), *latest.values()])
 
 
 class KeyedTable:
     """A table with one row per key, changed by merges.
 
     Parquet cannot be updated in place, so every merge adds a numbered folder and touches no stored file: a merge that
-    stops midway is simply not there. A merge writes only its changes; now and then, or on request, they are folded
-    into a new snapshot, which reads as a plain scan.
+    stops midway is simply not there. A merge writes only its changes; now and then they are folded into a new snapshot,
+    which reads as a plain scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -83,13 +149,9 @@ class KeyedTable:
 
     def current_folders(self) -> list[str]:
         """The latest snapshot and the changes after it. Older folders may be expired by a retention policy."""
-        folders = []
-        for name in reversed(self._versions()):
-            if _is_done(self.spark, f"{self.path}/{name}"):
-                folders.insert(0, f"{self.path}/{name}")
-                if "snapshot" in name:
-                    break
-        return folders
+        names = files.list_names(self.spark, self.path, "[0-9]*")
+        start = max((place for place, name in enumerate(names) if "snapshot" in name), default=0)
+        return [f"{self.path}/{name}" for name in names[start:]]
 
     def read(self) -> DataFrame:
         folders = self.current_folders()
@@ -97,49 +159,61 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         return self._resolve(folders)
 
-    def merge(self, rows: DataFrame, deleted: DataFrame | None = None, fold: bool = False) -> None:
+    def version(self) -> int:
+        """The number of writes so far."""
+        return max((int(name[:9]) for name in files.list_names(self.spark, self.path, "[0-9]*")), default=0)
+
+    def built_from(self) -> Any:
+        folders = self.current_folders()
+        return _manifest(self.spark, folders[-1]).get("built_from") if folders else None
+
+    def overwrite(self, rows: DataFrame, built_from: Any = None) -> DataFrame:
+        """Replace both rows and schema with rows that are one per key, and return the stored rows."""
+        _write(rows, self._next_folder("snapshot"), built_from)
+        return self.read()
+
+    def merge(
+        self, rows: DataFrame, deleted: DataFrame | None = None, built_from: Any = None, check_keys: bool = True
+    ) -> None:
         """Replace matching rows wholly, insert new ones, remove the ``deleted`` keys and keep the rest.
 
-        Creates the table if it is missing. Null or repeated keys are refused before anything is written. Ask to
-        ``fold`` when most rows change.
+        Creates the table if it is missing. With ``check_keys``, null or repeated keys are refused before any write.
         """
-        require_unique_keys(rows, self.keys)
-        self._add_version(rows, deleted, self.current_folders(), fold=fold)
+        if check_keys:
+            require_unique_keys(rows, self.keys)
+        self._add_version(rows, deleted, built_from)
 
     def merge_batch(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """``merge`` for a micro-batch's rows, which must be one per key. A replayed batch is skipped."""
-        folders, suffix = self.current_folders(), f"-batch-{batch_id}"
-        if not folders or not folders[-1].endswith(suffix):
-            self._add_version(rows, deleted, folders, suffix=suffix)
+        if self.built_from() != {"batch": batch_id}:
+            self._add_version(rows, deleted, {"batch": batch_id})
 
-    def _versions(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
+    def _next_folder(self, kind: str) -> str:
+        return f"{self.path}/{self.version() + 1:09d}-{kind}"
 
-    def _add_version(
-        self, rows: DataFrame, deleted: DataFrame | None, folders: list[str], fold: bool = False, suffix: str = ""
-    ) -> None:
-        version = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
+    def _add_version(self, rows: DataFrame, deleted: DataFrame | None, built_from: Any) -> None:
+        folders = self.current_folders()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version))
-        if fold or not folders or len(folders) > CHANGES_PER_SNAPSHOT:
-            snapshot = self._resolve(folders, changes) if folders else rows
-            _write(snapshot, f"{self.path}/{version:09d}-snapshot{suffix}", "error")
+        changes = changes.withColumn("_version", F.lit(self.version() + 1))
+        if not folders or len(folders) > CHANGES_PER_SNAPSHOT:
+            _write(self._resolve(folders, changes) if folders else rows, self._next_folder("snapshot"), built_from)
         else:
-            _write(changes, f"{self.path}/{version:09d}-changes{suffix}", "error")
+            _write(changes, self._next_folder("changes"), built_from)
 
     def _resolve(self, folders: list[str], changes: DataFrame | None = None) -> DataFrame:
-        snapshot = self.spark.read.parquet(folders[0])
+        snapshot = _scan(self.spark, folders[:1], folders[:1])
         if folders[1:]:
-            stored = self.spark.read.parquet(*folders[1:])
-            changes = stored if changes is None else stored.unionByName(changes)
+            stored = _scan(self.spark, folders[1:], folders[1:])
+            changes = stored if changes is None else stored.unionByName(changes, allowMissingColumns=True)
             changes = latest_per_key(changes, self.keys, ["_version"])
         if changes is None:
             return snapshot
         untouched = snapshot.join(changes, self.keys, "left_anti").select(snapshot.columns)
-        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_version"))
+        current = changes.where(~F.col("_deleted")).drop("_deleted", "_version")
+        return untouched.unionByName(current, allowMissingColumns=True)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -40,7 +40,7 @@ def raise_burst_alerts(warehouse: Warehouse, messages: DataFrame) -> None:
 
 def store_card_history(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Store what ``raise_takeover_alerts`` compares with: each card's statistics and its known mail domains."""
-    warehouse.card_behavior.overwrite(card_behavior(transactions))
+    warehouse.card_norms.overwrite(card_behavior(transactions))
     warehouse.card_domains.overwrite(transactions.select(CARD_DOMAIN).dropna().distinct())
 
 
@@ -49,7 +49,7 @@ def raise_takeover_alerts(warehouse: Warehouse, messages: DataFrame, history: Da
 
     Messages that repeat a transaction among the raw deliveries in ``history`` are skipped.
     """
-    behavior, domains = warehouse.card_behavior.read(), warehouse.card_domains.read()
+    behavior, domains = warehouse.card_norms.read(), warehouse.card_domains.read()
 
     def handle(payments: DataFrame, batch_id: int) -> None:
         with_domain = payments.where(F.col("p_emaildomain").isNotNull())
