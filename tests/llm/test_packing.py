@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import sql_tuples, tuples
@@ -29,15 +30,20 @@ def as_ids(data):
     return np.frombuffer(data, "<u4").tolist()
 
 
-def test_remembered_words_give_the_tokenizers_own_ids(tokenizer_file, encode, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
+def test_fast_merging_gives_the_tokenizers_own_ids(tokenizer_file, encode):
     encoder, rng = tokens.Encoder(Tokenizer.from_file(tokenizer_file).to_str()), random.Random(11)
-    parts = [*"    \n\n\t\r\xa0\x1c\x85　\x00'sd19é商🙂.", "the", "'ll", "<|endoftext|>", "x" * 40]
-    for _ in range(1500):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 16)))
+    parts = [*"    \n\n\t\r\xa0'sdeeaonrt19²é商🙂.,!=-" * 4, "the", "'ll", "x" * 40, *"\x00\x1c\x85\u3000\U000105c0"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(5000)]
+    for text in [*texts, "a  <|endoftext|> b", "ab" * 100_000, " " * 200_000]:
         assert as_ids(encoder.encode(text)) == encode(text)
 
 
+def test_other_kinds_of_tokenizer_are_used_as_they_are(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.normalizer = Lowercase()
+    assert as_ids(tokens.Encoder(tokenizer.to_str()).encode("Mixed CASE")) == tokenizer.encode("mixed case").ids
+
+
 def test_dot_product_pairs_items_that_strain_different_limits():
     long_prompt, long_answer = [70, 1, 10], [30, 1, 30]
     order, bins = place_by_dot_product(np.array([long_prompt] * 5 + [long_answer] * 5), np.array([100, 4, 40]))

@@ -50,7 +50,6 @@ def cut_pieces(
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
-    # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
     shared = share(examples.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end = np.array(end_id, ID_TYPE).tobytes()
 

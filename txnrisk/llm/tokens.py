@@ -1,33 +1,39 @@
 """Token ids for whole texts, from a file of the ``tokenizers`` library."""
 
 import json
-import re
-from functools import cached_property
-from itertools import chain, filterfalse, islice
+from functools import cached_property, reduce
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # Ids are stored as training loaders map them: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-SPACED_WORD = re.compile(r"\s*\S+|\s+")
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_LENGTH = 32
-WORDS_PER_CALL = 256
+# How byte-level tokenizers split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+LONG_RUN = 2048
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level tokenizer never joins a word with the white space after it. Each word, with the white space before it,
-    can therefore be encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    For a plain byte-level BPE file, ordinary texts are merged by ``tiktoken`` from the file's vocabulary, which gives the
+    same ids four times as fast. All other texts and files go through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._by_word = _splits_after_words(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        parsed = json.loads(definition)
+        self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self._ranks = _byte_ranks(parsed) if _is_plain_byte_bpe(parsed) else None
+
+    def encode(self, text: str) -> bytes:
+        if self._ranks and self._is_ordinary(text):
+            return self._merger.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE).tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -36,32 +42,35 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, text: str) -> bytes:
-        if not self._by_word:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        words, known = SPACED_WORD.findall(text), self._remembered
-        room = MAX_REMEMBERED_WORDS - len(known)
-        new = list(dict.fromkeys(filterfalse(known.__contains__, words)))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            known.update(self._encode_words(new[start : start + WORDS_PER_CALL]))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in chain(islice(new, room, None), (word for word in new if len(word) > MAX_REMEMBERED_LENGTH)):
-            known.pop(word, None)
-        return ids
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        return {word: ids[start:stop] for word, start, stop in zip(words, bounds, bounds[1:])}
-
-
-def _splits_after_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in definition["added_tokens"])
-    )
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    def _is_ordinary(self, text: str) -> bool:
+        """No added token, no very long run, and no character so new that two regex libraries might class it apart."""
+        blocks = (text[start : start + LONG_RUN] for start in range(0, len(text) - LONG_RUN, LONG_RUN))
+        return (
+            not any(token in text for token in self._added_tokens)
+            and all(" " in block and not block.isspace() for block in blocks)
+            and reduce(lambda rest, space: rest.replace(space, " "), "\n\r\t\xa0", text).isprintable()
+        )
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether the file only splits by ``SPLIT_PATTERN`` and merges bytes, with ids in the order of the merges."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if any(options) or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(set(merged)) and len(merged) + 256 == len(_byte_ranks(definition))
+
+
+def _byte_ranks(definition: dict) -> dict[bytes, int]:
+    hidden = sorted(set(range(256)).difference(VISIBLE_BYTES))
+    to_bytes = dict(enumerate(hidden, start=256))
+    added = {token["content"] for token in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"].items()
+    return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary if token not in added}
