@@ -69,6 +69,20 @@ def test_repetition_alone_cleans_pages_whose_markup_says_nothing(spark, shard_by
     assert [row[2:] for row in extracted] == [*(("\n".join(article), 4) for article in articles), (menu, 0)]
 
 
+def test_unnamed_comments_go_and_a_divided_article_stays_whole(spark):
+    rng = random.Random(16)
+    advert, invitation = prose(rng, 12), prose(rng, 9)
+    articles = [[prose(rng, 4), prose(rng, 70), prose(rng, 20)] for _ in range(12)]
+
+    def page(title, first, second):
+        comments = "".join(f'<div class="c"><p>{prose(rng, 50)}</div>' for _ in range(3))
+        parts = f'<div class="t"><p>{first}</div><div class="x">{advert}</div><div class="t"><p>{second}</div>'
+        return f'<h1><a href="/">{title}</a></h1>{parts}<div class="y"><h3>{invitation}</h3>{comments}</div>'
+
+    rows = [(n, "http://b.example/", page(*article)) for n, article in enumerate(articles)]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(14), 200_000)
     copy = (3, "http://copies.example", f"<nav>home</nav><article><p>{long_text[:200].strip()}</article>")

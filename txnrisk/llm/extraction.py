@@ -3,7 +3,7 @@
 The token streams (block tags and words) of a host's pages are concatenated and their suffixes sorted. Neighbours in that
 suffix array reveal the long substrings that distinct pages share. Blocks that those cover are boilerplate, and the unique
 runs remain. What repetition cannot show, such as reader comments or the menu of a host's only page, is then removed by
-what the markup says of it.
+what the markup says of it, and by ending the text at the first boilerplate after the article.
 """
 
 import math
@@ -13,18 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from txnrisk.llm.frames import text_function
-from txnrisk.llm.html_blocks import FURNITURE, UNMARKED, blocks_of
+from txnrisk.llm.html_blocks import FURNITURE, IN_ARTICLE, UNMARKED, Block, blocks_of
 from txnrisk.llm.words import Words, bounds_of, covered, run_starts, sums_between
 from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
-BLOCKS = "array<struct<text: string, path: string, container: int, role: tinyint, is_link: boolean>>"
-BLOCK_TYPE = pa.struct(
-    {"text": pa.string(), "path": pa.string(), "container": pa.int32(), "role": pa.int8(), "is_link": pa.bool_()}
-)
+BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int8(), pa.bool_()])))
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A block goes as a whole once repeats cover this share of its words, so a stock phrase is never cut out of a paragraph.
@@ -62,7 +60,7 @@ def extract_main_text(
         "url",
         "host",
         F.pmod(F.xxhash64("id", "url"), F.coalesce("n_shards", F.lit(1))).alias("shard"),
-        text_function(_parse, BLOCKS)("html").alias("blocks"),
+        text_function(_parse, from_arrow_type(BLOCKS))("html").alias("blocks"),
     )
 
     def extract(shard: pa.Table) -> pa.Table:
@@ -115,7 +113,7 @@ def _host(url: str) -> Column:
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    return pa.array(map(blocks_of, pages.to_pylist()), pa.list_(BLOCK_TYPE))
+    return pa.array(map(blocks_of, pages.to_pylist()), BLOCKS)
 
 
 def _main_texts(
@@ -140,7 +138,7 @@ def _main_texts(
     repeated_pages = max(2, math.ceil(repeated_share * len(pages)))
     template = covered_blocks(max(MIN_TEMPLATE_PAGES, math.ceil(template_share * len(pages))))
     originality = np.select([template, covered_blocks(repeated_pages)], [0.01, 0.1], 1.0)
-    allowed, in_article = _article_blocks(blocks, page_of, n_words * originality)
+    allowed, in_article, in_family = _article_blocks(blocks, page_of, n_words * originality)
 
     # What comes no more often than the article itself, such as the title of a copy, belongs to the article.
     rarity = np.bincount(stream.text_of, 1 / n_sharing, len(parts))[1::2]
@@ -149,22 +147,33 @@ def _main_texts(
     is_copy = article_sums(n_words * template) >= COVERED_SHARE * article_sums(n_words)
     boilerplate = np.where(in_article, template & ~is_copy, template | repeated)
 
-    kept = allowed & ~boilerplate
+    # The first block to go after the article's last part ends the main text. Comments and teasers lie beyond it.
+    kept, places = allowed & ~boilerplate, np.arange(len(blocks))
+    n_breaks = bounds_of(~kept & (places > _page_maximum(places * (kept & in_family), page_of)))
+    kept &= n_breaks[1:] == n_breaks[bounds[page_of]]
     lines = pa.ListArray.from_arrays(bounds_of(kept)[bounds], blocks.field("text").filter(kept).cast(pa.string()))
     return pc.binary_join(lines, "\n"), sums_between(boilerplate, bounds)
 
 
-def _article_blocks(blocks: pa.StructArray, page_of: np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks the markup allows in the main text, and which make up the article.
+def _article_blocks(blocks: pa.StructArray, page_of: np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which blocks the markup allows in the main text, which make up the article, and which are of its family.
 
-    The article is what the page marks as such. On a page that marks nothing, it is the container of most ``worth``.
+    The article is the allowed container of most ``worth``, or the whole ``article`` element around that. Text from before
+    the page's headline counts for less.
     """
-    container, role, is_link = (blocks.field(n).to_numpy(zero_copy_only=False) for n in ("container", "role", "is_link"))
+    names = "container", "family", "role", "is_link"
+    container, family, role, is_link = (blocks.field(name).to_numpy(zero_copy_only=False) for name in names)
     best_role = _page_maximum(np.where(role == FURNITURE, UNMARKED, role), page_of)
-    allowed = (role == best_role) & ~(is_link & (role == UNMARKED))
+    is_headline = pc.ends_with(blocks.field("path"), "<h1>").to_numpy(zero_copy_only=False)
+    allowed = (role == best_role) & (~is_link | is_headline | (role == IN_ARTICLE))
+
+    from_end = np.arange(len(blocks), 0, -1)
+    is_early = from_end > _page_maximum(from_end * (is_headline & allowed), page_of)
     _, containers = np.unique(page_of << 32 | container, return_inverse=True)
-    container_worth = np.bincount(containers, worth * allowed)[containers]
-    return allowed, allowed & ((role != UNMARKED) | (container_worth == _page_maximum(container_worth, page_of)))
+    container_worth = np.bincount(containers, worth * allowed * np.where(is_early, 0.1, 1))[containers]
+    is_richest = allowed & (container_worth == _page_maximum(container_worth, page_of))
+    in_family = family == _page_maximum(family * is_richest, page_of)
+    return allowed, is_richest | (allowed & in_family & (role == IN_ARTICLE)), in_family
 
 
 def _page_maximum(values: np.ndarray, page_of: np.ndarray) -> np.ndarray:

@@ -53,6 +53,7 @@ class Block(NamedTuple):
     text: str
     path: str
     container: int
+    family: int
     role: int
     is_link: bool
 
@@ -60,6 +61,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     container: int
+    family: int
     role: int
     in_link: bool
     muted: bool
@@ -69,7 +71,8 @@ def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space collapsed and trimmed.
 
     A block also has the ``path`` of block tags since the previous one, the number of its ``container``, its
-    ``role``, and whether it ``is_link`` text throughout.
+    ``role``, and whether it ``is_link`` text throughout. Containers of one ``family`` are parts of the same thing: they lie
+    in one article, or are siblings with equal tags and attributes.
     """
     reader, position = _Reader(), 0
     for found in MARKUP.finditer(page):
@@ -89,8 +92,8 @@ def blocks_of(page: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, UNMARKED, False, False)]
-        self._n_open, self._n_elements = Counter(), 0
+        self._open = [_Element("", 0, 0, UNMARKED, False, False)]
+        self._n_open, self._n_containers, self._families = Counter(), 0, {}
         self._texts, self._path, self._is_link = [], [], True
 
     def add_text(self, text: str) -> None:
@@ -112,15 +115,18 @@ class _Reader:
             return
         around = self._open[-1]
         role = FURNITURE if around.role == FURNITURE and tag != "main" else _role(tag, attributes, around.role)
-        self._n_elements += 1
         self._n_open[tag] += 1
         if tag in INLINE_TAGS:
             # Furniture within a line of text, such as a hidden span, goes without breaking the line.
             muted = around.muted or role == FURNITURE != around.role
-            self._open.append(_Element(tag, around.container, around.role, around.in_link or tag == "a", muted))
+            self._open.append(around._replace(tag=tag, in_link=around.in_link or tag == "a", muted=muted))
+        elif tag in PROSE_TAGS:
+            self._open.append(around._replace(tag=tag, role=role))
         else:
-            container = around.container if tag in PROSE_TAGS else self._n_elements
-            self._open.append(_Element(tag, container, role, around.in_link, around.muted))
+            self._n_containers += 1
+            siblings = self._families.setdefault((around.container, tag, attributes), self._n_containers)
+            family = around.family if around.role == IN_ARTICLE else siblings
+            self._open.append(around._replace(tag=tag, role=role, container=self._n_containers, family=family))
 
     def close(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -133,8 +139,8 @@ class _Reader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, " ".join(self._path), element.container, element.role, self._is_link))
+            element, path = self._open[-1], " ".join(self._path)
+            self.blocks.append(Block(text, path, element.container, element.family, element.role, self._is_link))
             self._path = []
         self._texts, self._is_link = [], True
 
@@ -150,7 +156,8 @@ class _Reader:
 def _role(tag: str, attributes: str, inherited: int) -> int:
     if tag == "main":
         return IN_MAIN
-    if tag in FURNITURE_TAGS or (tag == "header" and inherited == UNMARKED):
+    # An article within an article is a comment on it, or a teaser.
+    if tag in FURNITURE_TAGS or (tag, inherited) in (("header", UNMARKED), ("article", IN_ARTICLE)):
         return FURNITURE
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
