@@ -49,7 +49,7 @@ def first_deliveries(deliveries: DataFrame, *extras: Column) -> DataFrame:
     without an id is no copy of any transaction and is left out.
     """
     arrival = [name for name in ARRIVAL_COLUMNS if name in deliveries.columns]
-    order = arrival[0] if arrival else F.xxhash64(*deliveries.columns)
+    order = F.coalesce(*arrival) if arrival else F.xxhash64(*deliveries.columns)
     return first_per_key(deliveries.where(F.col("transaction_id").isNotNull()), ["transaction_id"], order, *extras)
 
 

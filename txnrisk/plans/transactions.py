@@ -63,6 +63,14 @@ def add_deliveries(
             log.warning("Batch %s: %d rows fail %s (%s)", batch, rule.failed, rule.rule_name, rule.on_failure)
 
 
+def add_bulk_delivery(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """``add_deliveries`` outside a stream. An earlier call that stopped between bronze and silver is completed first."""
+    done, begun = (table.version()["last_batches"].get(BULK, -1) for table in (warehouse.silver, warehouse.bronze))
+    if begun > done:
+        add_deliveries(warehouse, warehouse.bronze.read().limit(0), BULK, begun)
+    add_deliveries(warehouse, deliveries, BULK, max(done, begun) + 1)
+
+
 def landed_only(rows: DataFrame) -> DataFrame:
     """The bronze or silver rows that did not come from the feed."""
     return rows.where(~F.col("source_name").eqNullSafe(FEED)) if "source_name" in rows.columns else rows
