@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import digest, row_key, unused_name
 from txnrisk.llm.words import WHITE_SPACE
-from txnrisk.operators.sizing import fits_broadcast, use_all_cores
+from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
@@ -35,9 +35,9 @@ def remove_repeated_lines(
     later = later.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("windows"))
     removals = materialize(later.select(F.col("document").alias(key), _merged(F.col("windows")).alias(spans)))
 
-    # Hashing the narrow side spares the texts a sort.
-    removals = removals.hint("broadcast" if fits_broadcast(removals) else "shuffle_hash")
-    marked = docs.withColumn(key, document).join(removals, key, "left").withColumn(lines, split)
+    # Removals grow with the corpus, so they are never broadcast. The texts are shuffled once, and not sorted.
+    keyed = docs.withColumn(key, document).repartition(shuffle_partitions(docs), key)
+    marked = keyed.join(removals.hint("shuffle_hash"), key, "left").withColumn(lines, split)
     removed = F.coalesce(spans, F.array())
     results = {
         text_col: F.when(F.isnull(spans), F.col(text_col)).otherwise(_text_between(F.col(lines), F.col(spans))),
