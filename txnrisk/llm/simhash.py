@@ -67,8 +67,8 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     dropped = grouped.where("document != representative").select(F.col("document").alias(key))
-    distinct = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(dropped, key, "left_anti").drop(key)
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    return keyed.join(dropped.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 1024) -> DataFrame:
