@@ -1,4 +1,4 @@
-"""The commands, run one after another on a warehouse as a scheduler would. Policies and messages are made up for the tests."""
+"""The commands, run one after another as a scheduler would. Policies and messages are made up for the tests."""
 
 from datetime import datetime
 
@@ -60,7 +60,8 @@ def test_purchase_after_a_burst_in_the_feed_gets_one_flagged_case(spark, warehou
     run("ingest-feed", stored("feed", spark.createDataFrame(sent, ["message_offset", "arrived_at", "payload"])))
     run("score-feed", 1)
     run("refresh", "--batch-mb", 1)
-    run("serve", 1, stored("asked", spark.sql("SELECT explode(array(1, 2)) request_id, 103 transaction_id, now() requested_at")))
+    requests = spark.sql("SELECT explode(array(1, 2)) request_id, 103 transaction_id, now() requested_at")
+    run("serve", 1, stored("asked", requests))
     for score_log in ("gold.inferences", "gold.feed_scores"):
         run("open-cases", score_log)
     new_cases = warehouse.cases.read().where("transaction_id >= 100")

@@ -48,7 +48,8 @@ def test_notes_are_embedded_by_the_callers_model(spark, data_dir, configure):
 
 
 def test_default_vectors_of_long_notes_are_those_of_the_index(spark, data_dir):
-    assert_matches_sql(retrieval.embed_notes_with_model(spark, data_dir).drop("model_name"), streams_sql.LIVE_NOTE_INDEX, data_dir)
+    embedded = retrieval.embed_notes_with_model(spark, data_dir).drop("model_name")
+    assert_matches_sql(embedded, streams_sql.LIVE_NOTE_INDEX, data_dir)
 
 
 def test_chunks_hold_every_word_once(spark):
@@ -125,7 +126,8 @@ def test_hits_depend_neither_on_repeats_nor_on_partitioning_nor_on_broadcasts(
 def test_stored_index_is_searched_as_it_stands_after_each_sync(spark, warehouse):
     def sync_and_search(notes):
         rows = [(name, text, "update", datetime(2025, 8, 1), 1) for name, text in notes.items()]
-        revisions = spark.createDataFrame(rows, f"{DOCUMENTS}, change_type string, revised_at timestamp, revision_id int")
+        schema = f"{DOCUMENTS}, change_type string, revised_at timestamp, revision_id int"
+        revisions = spark.createDataFrame(rows, schema)
         sync_document_index(warehouse, spark.sql("SELECT 'same' doc_name, 'lost card' doc_text"), revisions.coalesce(1))
         version = warehouse.document_index.version()
         hits = search_index(warehouse.document_index, "Card, lost").withColumn("kind", documents.chunk_kind())
@@ -135,7 +137,8 @@ def test_stored_index_is_searched_as_it_stands_after_each_sync(spark, warehouse)
     notes = {"same": "lost card", "gone": "lost", "edited": "card lost"}
     assert sync_and_search(notes) == [("note", "edited"), ("note", "same"), ("policy", "same")]
     centres = warehouse.document_index.centres.version()
-    assert sync_and_search({"edited": "fine", "new": "card"}) == [("policy", "same"), ("note", "new"), ("note", "edited")]
+    notes = {"edited": "fine", "new": "card"}
+    assert sync_and_search(notes) == [("policy", "same"), ("note", "new"), ("note", "edited")]
     assert warehouse.document_index.centres.version() == centres
     with pytest.raises(ValueError, match="another embedder"):
         search_index(warehouse.document_index, "card", embedder=lambda texts: np.ones((len(texts), 2)))

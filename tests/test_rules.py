@@ -27,9 +27,11 @@ def table(spark):
 @pytest.fixture
 def decisions(table):
     """Transaction 1 is confirmed, 2 dismissed, 3 confirmed and reopened in the same second, and 9 confirmed."""
-    choices = [(1, review.CONFIRMED), (2, review.DISMISSED), (3, review.CONFIRMED), (3, "Pending"), (9, review.CONFIRMED)]
+    confirm, dismiss = review.CONFIRMED, review.DISMISSED
+    choices = [(1, confirm), (2, dismiss), (3, confirm), (3, "Pending"), (9, confirm)]
     schema = "decision_seq int, transaction_id bigint, decision string, decided_at timestamp, analyst_id int"
-    return review.current_decisions(table(schema, *[(n, *row, datetime(2025, 8, 1), 1) for n, row in enumerate(choices)]))
+    rows = [(n, *choice, datetime(2025, 8, 1), 1) for n, choice in enumerate(choices)]
+    return review.current_decisions(table(schema, *rows))
 
 
 def test_queue_needs_strictly_twice_the_mean_and_breaks_ties_by_id(table):
@@ -58,7 +60,8 @@ def test_backlog_holds_new_and_reopened_cases(table, decisions):
 def test_training_set_takes_final_decisions_and_keeps_labels_without_features(table, decisions):
     source = table("transaction_id bigint, is_fraud int", (1, 0), (2, 1), (3, 0), (4, None))
     labels = review.apply_feedback(source, decisions)
-    assert tuples(labels) == [(1, 1, "analyst"), (2, 0, "analyst"), (3, 0, "source"), (4, None, "source"), (9, 1, "analyst")]
+    assert tuples(labels.where("label_source = 'analyst'"), "transaction_id", "is_fraud") == [(1, 1), (2, 0), (9, 1)]
+    assert tuples(labels.where("label_source = 'source'"), "transaction_id", "is_fraud") == [(3, 0), (4, None)]
     features = table("transaction_id bigint, card1 bigint", (1, 10), (2, 20), (3, 30), (4, 40))
     examples = fetch_features(sampling.labelled(labels), features, columns=["card1"])
     assert tuples(examples, "transaction_id", "card1", "is_fraud") == [(1, 10, 1), (2, 20, 0), (3, 30, 0), (9, None, 1)]
@@ -70,9 +73,11 @@ def test_both_classes_weigh_the_same(spark):
 
 
 def test_precision_and_recall_at_tied_scores(table):
-    scored = table("model_version int, risk_score double, is_fraud int", (1, 0.9, 1), (1, 0.5, 0), (1, 0.5, 1), (1, 0.1, 0))
+    rows = [(1, 0.9, 1), (1, 0.5, 0), (1, 0.5, 1), (1, 0.1, 0)]
+    scored = table("model_version int, risk_score double, is_fraud int", *rows)
     curve = metrics.precision_recall_curve(scored, ["model_version"])
-    assert_close(tuples(curve.drop("model_version", "n_flagged", "n_caught")), [(0.1, 0.5, 1.0), (0.5, 2 / 3, 1.0), (0.9, 1.0, 0.5)])
+    points = tuples(curve, "score_threshold", "precision_at", "recall_at")
+    assert_close(points, [(0.1, 0.5, 1.0), (0.5, 2 / 3, 1.0), (0.9, 1.0, 0.5)])
 
 
 def test_large_components_are_strictly_above_the_percentile_of_distinct_components(table):
@@ -95,7 +100,8 @@ def test_ring_profile_counts_each_kind_and_only_known_labels(spark):
 
 
 def test_dear_week_does_not_make_a_purchase_large(spark):
-    rows = [{"merchant_category": "toys"}, {"merchant_category": "toys", "transaction_dt": WEEK, "transaction_amt": 30.0}]
+    toys = {"merchant_category": "toys"}
+    rows = [toys, {**toys, "transaction_dt": WEEK, "transaction_amt": 30.0}]
     seasonal = behavior.seasonal_spend_features(payments(spark, [*rows, {"transaction_amt": 20.0}]))
     figures = tuples(seasonal, "transaction_id", "seasonal_index", "amount_ratio", "adjusted_ratio")
     assert figures == [(1, 0.5, 0.5, 1.0), (2, 1.5, 1.5, 1.0), (3, 1.0, 1.0, 1.0)]
@@ -123,7 +129,8 @@ def test_each_pattern_leads_to_its_verdict(spark, table):
     tested = patterns.card_testing(patterns.small_amount_bursts(enriched), card_graph)
     assert tuples(tested, "transaction_id", "small_count") == [(13, 3), (23, 3), (33, 3)]
     factors = materialize(verdicts.risk_factors(enriched, materialize(card_graph)))
-    assert tuples(verdicts.case_verdicts(enriched, factors), "transaction_id", "risk_factors", "recommended_action") == [
+    judged = verdicts.case_verdicts(enriched, factors)
+    assert tuples(judged, "transaction_id", "risk_factors", "recommended_action") == [
         (13, ["ring_escalation", "card_testing"], "escalate"),
         (23, ["ring_escalation", "card_testing"], "escalate"),
         (33, ["card_testing"], "flag"),

@@ -1,7 +1,7 @@
 """Run one job on a warehouse.
 
-Inputs are Parquet files or folders, or warehouse tables such as gold.inferences, unless stated. Streams read their input
-as it grows, in micro-batches of about --batch-mb.
+Inputs are Parquet files or folders, or warehouse tables such as gold.inferences, unless stated. Streams read their
+input as it grows, in micro-batches of about --batch-mb.
 """
 
 import argparse
@@ -208,9 +208,10 @@ class Commands:
         live_scoring.serve_requests(self._warehouse, self._stream(requests, batch_mb), version)
 
     def open_cases(self, score_log: str, threshold: float = ALERT_THRESHOLD, batch_mb: int = BATCH_MB) -> None:
-        """Investigate every transaction that a stream of scores, such as gold.inferences, newly puts above a threshold."""
+        """Investigate each transaction that a stream of scores, such as gold.inferences, puts above a threshold."""
         scores, log_name = self._stream(score_log, batch_mb), quote(score_log.rstrip("/"), safe="").replace("%", "_")
-        live_scoring.investigate_new_flags(self._warehouse, scores, threshold, self._generator, self._embedder, log_name)
+        models = self._generator, self._embedder
+        live_scoring.investigate_new_flags(self._warehouse, scores, threshold, *models, log_name)
 
     def feed_to_cases(
         self, version: int, messages: str, threshold: float = ALERT_THRESHOLD, batch_mb: int = BATCH_MB

@@ -1,4 +1,4 @@
-"""How far a model's inputs have moved since its training period. This needs no labels, so it warns before the AUC can."""
+"""How far a model's inputs have moved since its training period. This needs no labels, so it warns early."""
 
 from collections.abc import Sequence
 
@@ -30,9 +30,11 @@ def weekly_drift(rows: DataFrame, features: Sequence[str], cutoff: int, n_bins:
     binned = values.join(F.broadcast(edges), "feature_name", "left")
     binned = binned.withColumn("bin", F.when(F.isnull("value"), n_bins).otherwise(below))
     counts = binned.groupBy("week_no", "feature_name").agg(
-        F.count("*").alias("n_rows"), F.array(*[F.count_if(F.col("bin") == n) for n in range(n_bins + 1)]).alias("counts")
+        F.count("*").alias("n_rows"),
+        F.array(*[F.count_if(F.col("bin") == n) for n in range(n_bins + 1)]).alias("counts"),
     )
-    shares = counts.withColumn("shares", F.transform("counts", lambda n: F.greatest(n / F.col("n_rows"), F.lit(MIN_SHARE))))
+    floored = F.transform("counts", lambda n: F.greatest(n / F.col("n_rows"), F.lit(MIN_SHARE)))
+    shares = counts.withColumn("shares", floored)
     baseline = shares.where(is_baseline).select("feature_name", F.col("shares").alias("expected"))
 
     def term(share: Column, expected: Column) -> Column:

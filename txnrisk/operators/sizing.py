@@ -26,7 +26,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store a summary if only its true size could get it broadcast. Spark takes an aggregate to be as large as its input."""
+    """Store a summary if only its true size could get it broadcast: Spark sizes an aggregate like its input."""
     may_broadcast = summary.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
     return materialize(summary) if may_broadcast and not fits_broadcast(summary) else summary
 

@@ -73,8 +73,8 @@ def lookup(
     Otherwise the rows of crowded keys are spread over several tasks, and only their table rows are repeated. If the
     rows are few, their keys filter the table first, so that it is scanned but not shuffled.
 
-    Rows that come from a join or an aggregate are stored before their keys are measured. That is spared by naming a stored
-    table ``skewed_like`` them, in which no value of the first key is rarer than in ``rows``.
+    Rows that come from a join or an aggregate are stored before their keys are measured. That is spared by naming a
+    stored table ``skewed_like`` them, in which no value of the first key is rarer than in ``rows``.
 
     A column that both sides have comes from the table.
     """

@@ -27,8 +27,8 @@ PUBLISHED = (RAW, CLEAN, BEHAVIOR, ENRICHED, CARD_GRAPH, FEATURES, LABELS)
 def save_named_table(rows: DataFrame, name: str, location: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as ``namespace.table`` under ``location``, and return a read of it by name.
 
-    Creates the namespace if it is missing, and replaces the table's rows, schema and partitions. The table is partitioned
-    if it has the column ``partition_by``.
+    Creates the namespace if it is missing, and replaces the table's rows, schema and partitions. The table is
+    partitioned if it has the column ``partition_by``.
     """
     spark = rows.sparkSession
     namespace, table = name.split(".")
@@ -68,8 +68,9 @@ def describe_partitions(spark: SparkSession, partition_by: str | None = "deliver
         valid = F.when(is_finite(AMOUNT) & (F.col(AMOUNT) > 0), F.col(AMOUNT))
         total = F.zeroifnull(F.sum(valid)) if AMOUNT in rows.columns else F.lit(None).cast("double")
         keys = [partition_by] if partition_by in rows.columns else []
-        figures = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), n_cards.alias("n_cards"), total.alias("total_amt"))
+        figures = {"n_rows": F.count("*"), "n_cards": n_cards, "total_amt": total}
+        counted = rows.groupBy(*keys).agg(*[figure.alias(column) for column, figure in figures.items()])
         label = F.concat_ws("=", F.lit(partition_by), partition_by) if keys else F.lit("all")
-        return figures.select(F.lit(name).alias("table_name"), label.alias("partition_name"), *figures.columns[len(keys) :])
+        return counted.select(F.lit(name).alias("table_name"), label.alias("partition_name"), *figures)
 
     return reduce(DataFrame.unionByName, map(describe, PUBLISHED))

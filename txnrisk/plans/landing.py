@@ -44,8 +44,8 @@ def load_landing_table(
 ) -> LandingReport:
     """Replace the landing table with the exports under ``csv_path``. The anchor defaults to now.
 
-    Fields are taken by position. Without a ``schema``, names come from the header and types are inferred, at the cost of
-    one more pass. Loading is refused once a stream uses the table.
+    Fields are taken by position. Without a ``schema``, names come from the header and types are inferred, at the cost
+    of one more pass. Loading is refused once a stream uses the table.
     """
     spark = warehouse.spark
     lines = read_csv(spark, csv_path) if schema is None else read_exports(spark, csv_path, schema).drop("file_name")
@@ -56,7 +56,7 @@ def load_landing_table(
 def load_exports_by_header(
     warehouse: Warehouse, csv_path: str, renames: Mapping[str, str] | None = None, anchor: datetime | None = None
 ) -> LandingReport:
-    """``load_landing_table`` for exports of differing layouts. A file without a needed column leaves the table as it is.
+    """``load_landing_table`` for exports of differing layouts. A file without a needed column changes nothing.
 
     ``renames`` maps names in the headers to those of the landing table. Columns that nobody declared are kept.
     """

@@ -64,7 +64,7 @@ def add_deliveries(
 
 
 def add_bulk_delivery(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """``add_deliveries`` outside a stream. An earlier call that stopped between bronze and silver is completed first."""
+    """``add_deliveries`` outside a stream. An earlier call that stopped after bronze is completed first."""
     done, begun = (table.version()["last_batches"].get(BULK, -1) for table in (warehouse.silver, warehouse.bronze))
     if begun > done:
         add_deliveries(warehouse, warehouse.bronze.read().limit(0), BULK, begun)

@@ -66,8 +66,8 @@ def search_stored_index(spark: SparkSession, data_dir: str, first_sync: datetime
 def embed_notes_with_model(spark: SparkSession, data_dir: str, model: Embedder | None = None) -> DataFrame:
     """Every live note, in full, embedded by the caller's model through windows that fit its context.
 
-    Without the argument, the model is the one named in ``spark.txnrisk.embedder``. Failing that it is the built-in lexical
-    one, which needs no windows and gives the vectors of the note index.
+    Without the argument, the model is the one named in ``spark.txnrisk.embedder``. Failing that it is the built-in
+    lexical one, which needs no windows and gives the vectors of the note index.
     """
     model = model or configured_model(spark, EMBEDDER_SETTING) or hashed_term_counts
     embedder = model if model is hashed_term_counts else WindowedEmbedder(model)

@@ -1,6 +1,7 @@
 """From flagged transactions to investigated cases, and how well those agree with people."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.functions.generation import Generator
 from txnrisk.operators import evaluation, investigation, review
@@ -66,12 +67,13 @@ def investigation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_cases_with_model(spark: SparkSession, data_dir: str, model: Generator | None = None) -> DataFrame:
     """A summary of at most 400 tokens for every investigation prompt, written by the caller's language model.
 
-    Without the argument, the model is the one named in ``spark.txnrisk.generator``. Failing that, the summary states the
-    verdict of the pattern rules.
+    Without the argument, the model is the one named in ``spark.txnrisk.generator``. Failing that, the summary states
+    the verdict of the pattern rules.
     """
     warehouse = case_warehouse(spark, data_dir)
     model = model or configured_model(spark, GENERATOR_SETTING)
-    return cases.investigate_transactions(warehouse, _flagged(warehouse), model).select("transaction_id", "case_summary")
+    investigated = cases.investigate_transactions(warehouse, _flagged(warehouse), model)
+    return investigated.select("transaction_id", "case_summary")
 
 
 def investigate_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def investigate_flagged_transactions(spark: SparkSession, data_dir: str) -> Data
 
 
 def investigate_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The case table after three requests: for the review queue, for every id an analyst opened, and for the top one."""
+    """The case table after three requests: the review queue, every id that an analyst opened, and the top one."""
     warehouse = case_warehouse(spark, data_dir)
     queue = materialize(cases.current_queue(warehouse).select("transaction_id", "queue_position"))
     cases.investigate_transactions(warehouse, request_no=1)
@@ -99,12 +101,13 @@ def investigate_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revisit_open_cases(spark: SparkSession, data_dir: str, first_until_day: int = 120) -> DataFrame:
-    """The cases opened on the deliveries up to a day, after the undecided ones were looked at again with all of them."""
+    """The cases opened on the deliveries up to a day, after the undecided ones were renewed with all deliveries."""
     warehouse, delivered = scratch_warehouse(spark), deliveries(spark, data_dir)
     columns = ["transaction_id", "card1", *RULE_COLUMNS]
     build_policy_index(warehouse, dataset(spark, data_dir, "policy_documents"))
 
-    warehouse.silver.overwrite(clean_transactions(delivered.where(f"delivery_day <= {first_until_day:d}")).select(columns))
+    earlier = delivered.where(F.col("delivery_day") <= first_until_day)
+    warehouse.silver.overwrite(clean_transactions(earlier).select(columns))
     factors = cases.update_risk_factors(warehouse)
     cases.investigate_transactions(warehouse, case_verdicts(warehouse.enriched.read(), factors))
 

@@ -110,7 +110,8 @@ def restore_exports(lines: DataFrame, folder: str, schema: StructType = TRANSACT
     part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
     body = lines.where(F.col("line_no") != 1).select("file_name", part, "line_no", "line_text")
     archived = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max("line_text").alias("line_text"))
-    headers = lines.select("file_name", part).distinct().join(archived.where("trim(line_text) != ''"), "file_name", "left")
+    parts = lines.select("file_name", part).distinct()
+    headers = parts.join(archived.where("trim(line_text) != ''"), "file_name", "left")
     headers = headers.fillna({"line_text": ",".join(schema.names)})
     (
         body.unionByName(headers, allowMissingColumns=True)

@@ -46,7 +46,7 @@ def _manifest(spark: SparkSession, folder: str) -> dict:
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], described_by: Sequence[str]) -> DataFrame:
-    """Read ``folders`` with all columns that the manifests of ``described_by`` name, or else with an inferred schema."""
+    """Read ``folders`` with all columns that the manifests of ``described_by`` name, or else infer the schema."""
     manifests = filter(None, (_manifest(spark, folder) for folder in described_by))
     fields = {field.name: field for manifest in manifests for field in StructType.fromJson(manifest["schema"])}
     reader = spark.read.schema(StructType(list(fields.values()))) if fields else spark.read
