@@ -16,8 +16,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop the documents that are in none of them.
 
-    Null, empty and letterless texts go. A null label only means that the document teaches nothing; if all labels are null,
-    all documents stay.
+    Null, empty and letterless texts go. A null label only means that the document teaches nothing; if all labels are
+    null, all documents stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return recipe.language_filters(docs).keep_recognized(docs)
@@ -63,8 +63,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over ``documents``, and return the place of each piece. No documents give no pieces.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir``, so a lost executor repeats part of one stage at most.
-    Columns beyond ``DOCUMENT_COLUMNS`` are left out by every stage.
+    Each result is written as Parquet under ``spark.checkpoint.dir``, so a lost executor repeats part of one stage at
+    most. Columns beyond ``DOCUMENT_COLUMNS`` are left out by every stage.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

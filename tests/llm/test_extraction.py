@@ -63,7 +63,7 @@ def test_repetition_alone_cleans_pages_whose_markup_says_nothing(spark, shard_by
         body = f"<h1>{title}</h1><div><p>{first}<p>{second}<p>{plea}<p>{third}</div>"
         return f"<div>{menu}</div><div>{adverts[n % 3]}</div>{body}<div>{footer} {n}</div>"
 
-    rows = [(n, f"https://{'A' if n % 2 else 'a'}.example/{n}", page(n, *article)) for n, article in enumerate(articles)]
+    rows = [(n, f"https://{'aA'[n % 2]}.example/{n}", page(n, *article)) for n, article in enumerate(articles)]
     rows.append((999, "https://other.example/", f"<div>{menu}</div>"))
     extracted = tuples(extract_main_text(pages(spark, rows), shard_bytes=shard_bytes))
     assert [row[2:] for row in extracted] == [*(("\n".join(article), 4) for article in articles), (menu, 0)]
@@ -86,7 +86,7 @@ def test_unnamed_comments_go_and_a_divided_article_stays_whole(spark):
 def test_odd_rows(spark):
     long_text = prose(random.Random(14), 200_000)
     copy = (3, "http://copies.example", f"<nav>home</nav><article><p>{long_text[:200].strip()}</article>")
-    rows = [(0, "http://a.example", None), (1, "not a url", ""), (2, None, long_text), *[copy] * 5, (None, None, "<p>x")]
+    rows = [(0, "http://a.example", None), (1, "not a url", ""), (2, None, long_text), *[copy] * 5, (None, None, "x")]
     extracted = tuples(extract_main_text(with_clashing_columns(pages(spark, rows))), "page_id", "text")
     assert extracted == [(0, ""), (1, ""), (2, long_text), *[(3, long_text[:200].strip())] * 5, (None, "x")]
     assert extract_main_text(pages(spark, [])).isEmpty()

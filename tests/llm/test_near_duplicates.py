@@ -28,7 +28,8 @@ def near_groups(prints, max_distance=3):
 
 
 def vectors(spark, rows, ids=None):
-    columns = {"vec_id": pa.array(ids or range(len(rows)), pa.int64()), "embedding": pa.array(rows, pa.list_(pa.float64()))}
+    embeddings = pa.array(rows, pa.list_(pa.float64()))
+    columns = {"vec_id": pa.array(ids or range(len(rows)), pa.int64()), "embedding": embeddings}
     return spark.createDataFrame(pa.table(columns)).coalesce(2)
 
 
@@ -40,7 +41,7 @@ def true_links(matrix):
 def test_components_of_chains_and_stars_spread_over_partitions(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(groups, "LINKS_PER_CONTRACTION", 10)
     shuffled = random.Random(0).sample(range(100, 160), 60)
-    links = [(n, n + 1) for n in range(-20, 20)] + list(zip(shuffled, shuffled[1:])) + [(999, n) for n in range(200, 900)]
+    links = [*((n, n + 1) for n in range(-20, 20)), *zip(shuffled, shuffled[1:]), *((999, n) for n in range(200, 900))]
     found = dict(tuples(groups.components(spark.createDataFrame(links, groups.LINKS).coalesce(1))))
     assert found == smallest_reachable({end for link in links for end in link}, links)
 
@@ -54,7 +55,8 @@ def test_pivot_search_loses_no_link_even_in_crowded_cells(spark, max_distance, b
 
     lone = [rng.getrandbits(64) for _ in range(400)]
     partners = [flipped(value, max_distance + place % 2) for place, value in enumerate(lone)]
-    prints = np.unique(np.array([*lone, *partners, *(flipped(lone[0], 3) for _ in range(300))], np.uint64).view(np.int64))
+    crowd = [flipped(lone[0], 3) for _ in range(300)]
+    prints = np.unique(np.array([*lone, *partners, *crowd], np.uint64).view(np.int64))
     table = spark.createDataFrame(pa.table({"vertex": prints}))
     links = tuples(simhash.link_fingerprints(table, max_distance, block_rows))
     expected = near_groups(prints.view(np.uint64), max_distance)

@@ -59,20 +59,24 @@ def test_instruction_data_keeps_all_three_limits_and_every_id(spark, tokenizer_f
     pairs += [(None, None), ("", ""), (None, prose(rng, 5000))]
     examples = with_clashing_columns(documents(spark, [{"source": prompt, "text": answer} for prompt, answer in pairs]))
     pieces = cut_pieces(examples, tokenizer_file, 1, limits, prompt_col="source")
-    packed = pack_pieces(pieces, limits, shard_pieces=200).withColumn("padded", padded_ids("segments", limits, pad_id=7))
+    packed = pack_pieces(pieces, limits, shard_pieces=200)
+    packed = packed.withColumn("padded", padded_ids("segments", limits, pad_id=7))
 
     ids, bears_loss = {}, {}
     for sequence in packed.collect():
         segments, padded = sequence.segments, as_ids(sequence.padded)
         assert sequence.n_tokens <= 96 and len(segments) <= 4 and sum(piece.n_loss for piece in segments) <= 40
         assert [piece.offset for piece in segments] == [0, *np.cumsum([piece.length for piece in segments[:-1]])]
-        assert padded[sequence.n_tokens :] == [7] * (0 if sequence.n_tokens.bit_count() == 1 else 96 - sequence.n_tokens)
+        n_padding = 0 if sequence.n_tokens.bit_count() == 1 else 96 - sequence.n_tokens
+        assert padded[sequence.n_tokens :] == [7] * n_padding
         for piece in segments:
             for n in range(piece.length):
                 assert (piece.doc_id, piece.start + n) not in ids
                 ids[piece.doc_id, piece.start + n] = padded[piece.offset + n]
                 bears_loss[piece.doc_id, piece.start + n] = n >= piece.length - piece.n_loss
-    expected = [[(i, False) for i in encode(prompt)] + [(i, True) for i in [*encode(answer), 1]] for prompt, answer in pairs]
+    expected = [
+        [(i, False) for i in encode(prompt)] + [(i, True) for i in [*encode(answer), 1]] for prompt, answer in pairs
+    ]
     assert [(ids[place], bears_loss[place]) for place in sorted(ids)] == [pair for row in expected for pair in row]
 
 

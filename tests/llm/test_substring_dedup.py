@@ -48,7 +48,7 @@ def test_original_text_needs_few_anchors():
 def test_planted_and_periodic_repeats_match_brute_force(spark, window):
     rng = random.Random(window)
     passages = [prose(rng, length) for length in (window - 1, window, window + 1, 3 * window) for _ in range(8)]
-    texts = [f"{prose(rng, rng.randint(0, 50))}\t{passage}\r\n{prose(rng, rng.randint(0, 2))}" for passage in passages * 2]
+    texts = [f"{prose(rng, rng.randint(0, 50))}\t{text}\r\n{prose(rng, rng.randint(0, 2))}" for text in passages * 2]
     texts += ["a " * window, "b " * (window + 1), "c d " * window, " ".join(rng.choices("xy", k=600))]
     halves = words_of(prose(rng, window))
     texts += [" ".join(halves[:2]), " ".join(halves[2:]), " ".join(halves), f"{prose(rng, 100_000)} {passages[-1]}"]

@@ -33,15 +33,15 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row: the id, its ``n_links``, its group's smallest id as ``component_id``, and whether it is ``kept``.
 
-    Two vectors link if their cosine, in double precision, is at least ``min_cosine`` and the nearest cell of one is among
-    the ``n_probes`` nearest of the other. No link is false, and more probes miss fewer. The centres are fitted on a
-    repeatable sample of about ``sample_values`` numbers at most, which also bounds their broadcast. Every vector is
+    Two vectors link if their cosine, in double precision, is at least ``min_cosine`` and the nearest cell of one is
+    among the ``n_probes`` nearest of the other. No link is false, and more probes miss fewer. The centres are fitted on
+    a repeatable sample of about ``sample_values`` numbers at most, which also bounds their broadcast. Every vector is
     assigned and compared, and a cell of over ``block_rows`` is compared in full, block by block.
 
-    A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of different
-    lengths never link. Copies are compared once and counted as often as they occur. The smallest id of a group is kept,
-    null last; rows equal in id and vector link with each other and get the same result. Other columns are not read, and
-    no rows give no rows.
+    A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
+    different lengths never link. Copies are compared once and counted as often as they occur. The smallest id of a
+    group is kept, null last; rows equal in id and vector link with each other and get the same result. Other columns
+    are not read, and no rows give no rows.
     """
     vector = F.col(vector_col)
     rows = vectors.select(
@@ -124,7 +124,7 @@ def _cell_members(distinct: DataFrame, centres: np.ndarray, n_probes: int) -> Da
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros. Each is scaled by a power of two, so its squares cannot overflow."""
+    """Vectors as rows of doubles, padded with zeros. Each is scaled by a power of two, so no square overflows."""
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)

@@ -1,9 +1,9 @@
 """The main text of web pages, found by what the pages of a host repeat.
 
-The token streams (block tags and words) of a host's pages are concatenated and their suffixes sorted. Neighbours in that
-suffix array reveal the long substrings that distinct pages share. Blocks that those cover are boilerplate, and the unique
-runs remain. What repetition cannot show, such as reader comments or the menu of a host's only page, is then removed by
-what the markup says of it, and by ending the text at the first boilerplate after the article.
+The token streams (block tags and words) of a host's pages are concatenated and their suffixes sorted. Neighbours in
+that suffix array reveal the long substrings that distinct pages share. Blocks that those cover are boilerplate, and the
+unique runs remain. What repetition cannot show, such as reader comments or the menu of a host's only page, is then
+removed by what the markup says of it, and by ending the text at the first boilerplate after the article.
 """
 
 import math
@@ -22,7 +22,8 @@ from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
-BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int8(), pa.bool_()])))
+BLOCK_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int8(), pa.bool_()]
+BLOCKS = pa.list_(pa.struct(zip(Block._fields, BLOCK_TYPES, strict=True)))
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A block goes as a whole once repeats cover this share of its words, so a stock phrase is never cut out of a paragraph.
@@ -42,18 +43,20 @@ def extract_main_text(
 ) -> DataFrame:
     """Per row: the id, the url, the main ``text`` with one block per line, and ``n_repeated_blocks`` that were removed.
 
-    A substring of ``min_tokens`` or more is boilerplate if it is on ``repeated_share`` of its host's pages, and on two at
-    least. Within a page's article it must be on ``template_share`` of them, and on four at least, because articles also
-    quote and copy each other. An article that is repeated nearly in full is a copy and stays.
+    A substring of ``min_tokens`` or more is boilerplate if it is on ``repeated_share`` of its host's pages, and on two
+    at least. Within a page's article it must be on ``template_share`` of them, and on four at least, because articles
+    also quote and copy each other. An article that is repeated nearly in full is a copy and stays.
 
-    A host with over ``shard_bytes`` of HTML is dealt by hash into shards of that size, each with a suffix array of its own.
-    The thresholds are shares, so they mean the same in each shard. Every page is read whole.
+    A host with over ``shard_bytes`` of HTML is dealt by hash into shards of that size, each with a suffix array of its
+    own. The thresholds are shares, so they mean the same in each shard. Every page is read whole.
 
     Null or empty HTML gives an empty text. Pages without a host are treated as one site. Ids may be null or repeat, and
     each row counts as a page. Other columns are not read, and no rows give no rows.
     """
     rows = use_all_cores(pages).select(id_col, url_col, html_col, _host(url_col)).toDF("id", "url", "html", "host")
-    sizes = pages.groupBy(_host(url_col).alias("host")).agg(F.sum(F.zeroifnull(F.octet_length(html_col)) + 64).alias("n"))
+    # An empty page still takes a row, so every page counts for a few bytes more than its HTML.
+    n_bytes = F.zeroifnull(F.octet_length(html_col)) + 64
+    sizes = pages.groupBy(_host(url_col).alias("host")).agg(F.sum(n_bytes).alias("n"))
     large = materialize(sizes.select("host", F.ceil(F.col("n") / shard_bytes).alias("n_shards")).where("n_shards > 1"))
     parsed = lookup(rows, large, ["host"]).select(
         "id",
@@ -158,8 +161,8 @@ def _main_texts(
 def _article_blocks(blocks: pa.StructArray, page_of: np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which blocks the markup allows in the main text, which make up the article, and which are of its family.
 
-    The article is the allowed container of most ``worth``, or the whole ``article`` element around that. Text from before
-    the page's headline counts for less.
+    The article is the allowed container of most ``worth``, or the whole ``article`` element around that. Text from
+    before the page's headline counts for less.
     """
     names = "container", "family", "role", "is_link"
     container, family, role, is_link = (blocks.field(name).to_numpy(zero_copy_only=False) for name in names)

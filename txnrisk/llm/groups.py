@@ -21,8 +21,8 @@ LINKS_PER_CONTRACTION = 1_000_000
 def tiles(members: DataFrame, cell: Sequence[str], block_rows: int) -> GroupedData:
     """Group the members of cells into tiles of at most two blocks, each of about ``block_rows`` or fewer.
 
-    Members need a ``vertex`` that is unique within the cell. Most cells are one block and one tile. A crowded cell is cut
-    by hash, and each two of its blocks make a tile, so no pair is lost. Members get their ``block`` and the tile's
+    Members need a ``vertex`` that is unique within the cell. Most cells are one block and one tile. A crowded cell is
+    cut by hash, and each two of its blocks make a tile, so no pair is lost. Members get their ``block`` and the tile's
     ``low_block`` and ``high_block``; the tile is to compare the members of the first with those of the second.
     """
     sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))

@@ -10,8 +10,8 @@ UNMARKED, IN_MAIN, IN_ARTICLE, FURNITURE = range(4)
 
 # Elements that continue a line of text. Any other element starts a new block.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt ruby "
-    "s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q "
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that structure a text. Their blocks share the container around them; any other block element is a container.
 PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -23,7 +23,9 @@ UNNESTED_TAGS = frozenset("a dd dt li p td th tr".split())
 RAW_TAGS = "iframe noscript script style template textarea title".split()
 # Elements, ARIA roles, and words of a class or id that mark page furniture.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
@@ -70,9 +72,9 @@ class _Element(NamedTuple):
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space collapsed and trimmed.
 
-    A block also has the ``path`` of block tags since the previous one, the number of its ``container``, its
-    ``role``, and whether it ``is_link`` text throughout. Containers of one ``family`` are parts of the same thing: they lie
-    in one article, or are siblings with equal tags and attributes.
+    A block also has the ``path`` of block tags since the previous one, the number of its ``container``, its ``role``,
+    and whether it ``is_link`` text throughout. Containers of one ``family`` are parts of the same thing: they lie in
+    one article, or are siblings with equal tags and attributes.
     """
     reader, position = _Reader(), 0
     for found in MARKUP.finditer(page):

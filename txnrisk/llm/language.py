@@ -41,9 +41,9 @@ class LanguageFilters:
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``score`` to every row, from its whole text alone. They replace columns of those names.
 
-        The score, from 0 to 1, estimates the share of the text's n-grams that truly are in the language's filter. Ties go
-        to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all texts if no
-        language was learned. Repeated rows get equal results, and no rows give no rows.
+        The score, from 0 to 1, estimates the share of the text's n-grams that truly are in the language's filter. Ties
+        go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all texts if
+        no language was learned. Repeated rows get equal results, and no rows give no rows.
         """
         shared = share(docs.sparkSession, self)
         return with_text_columns(use_all_cores(docs), text_col, lambda texts: shared.value.predict(texts), PREDICTION)

@@ -15,13 +15,13 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Cut from each text the lines that lie in a later occurrence of a window of ``window`` consecutive lines.
 
-    Lines end at ``\\n`` and are compared without the white space around them. Windows overlap and pass over blank lines,
-    which go only if they lie inside a removed window. The occurrence with the smallest id (null last) and then the
-    smallest line number is the first.
+    Lines end at ``\\n`` and are compared without the white space around them. Windows overlap and pass over blank
+    lines, which go only if they lie inside a removed window. The occurrence with the smallest id (null last) and then
+    the smallest line number is the first.
 
     Returns every row with all its columns, the text shortened, and two more that replace any of the same name:
-    ``removed_lines``, the merged half-open ``(start, stop)`` ranges of line numbers from 0, and ``n_lines_removed``.
-    A text that is null, empty or shorter than a window stays as it is, one that loses all lines becomes empty, and there
+    ``removed_lines``, the merged half-open ``(start, stop)`` ranges of line numbers from 0, and ``n_lines_removed``. A
+    text that is null, empty or shorter than a window stays as it is, one that loses all lines becomes empty, and there
     is no limit on length. Rows equal in id and text are one document and all get its result. No rows give no rows.
     """
     if window < 1:

@@ -41,8 +41,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add each source's ``target``: its share, by ``weight``, of ``budget`` times the sum of ``source_size``.
 
-    This is water-filling. A target stops at ``max_epochs`` times the source's size, and the level of the others rises to
-    share the excess, until no further source is clamped. If all are, the rest of the budget stays unused.
+    This is water-filling. A target stops at ``max_epochs`` times the source's size, and the level of the others rises
+    to share the excess, until no further source is clamped. If all are, the rest of the budget stays unused.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     level = 0.0
@@ -83,12 +83,12 @@ class Mix:
     ) -> "Mix":
         """Plan a mix of ``budget`` times the words of ``docs``, with ``fill_targets``.
 
-        The fraction of an epoch is filled with whole documents in a seeded order, and ends as near the target as it can:
-        within half a document. The same rows and seed give the same mix however they are partitioned.
+        The fraction of an epoch is filled with whole documents in a seeded order, and ends as near the target as it
+        can: within half a document. The same rows and seed give the same mix however they are partitioned.
 
-        A null text has no words, and a null source is a source like any other. A source without words, or with weight 0,
-        is not taken. Ids may be null; rows equal in id and text all count, and are drawn together. Other columns are not
-        read, and no rows give an empty mix.
+        A null text has no words, and a null source is a source like any other. A source without words, or with weight
+        0, is not taken. Ids may be null; rows equal in id and text all count, and are drawn together. Other columns are
+        not read, and no rows give an empty mix.
         """
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1)
         size = F.zeroifnull(F.regexp_count(text_col, F.lit(WORD_PATTERN))).cast("long")

@@ -1,6 +1,7 @@
 """Cumulative-link ordinal regression (McCullagh, 1980) on a sparse sample.
 
-All grades share one weight per feature: ``P(grade > k) = sigmoid(x . weights - thresholds[k])``, with rising thresholds.
+All grades share one weight per feature: ``P(grade > k) = sigmoid(x . weights - thresholds[k])``, with rising
+thresholds.
 """
 
 from collections import deque

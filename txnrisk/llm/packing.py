@@ -76,12 +76,12 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), shard_pieces: int = 4096) -> DataFrame:
     """Place every piece, by its ``length`` and ``n_loss``, in exactly one sequence.
 
-    Returns per sequence its ``sequence_id``, ``n_tokens``, ``n_loss_tokens`` and ``segments``. A segment is a piece with
-    all its columns and its ``offset``, which replaces a column of that name; offsets run from 0 without gaps. A piece
-    that exceeds a limit on its own is an error.
+    Returns per sequence its ``sequence_id``, ``n_tokens``, ``n_loss_tokens`` and ``segments``. A segment is a piece
+    with all its columns and its ``offset``, which replaces a column of that name; offsets run from 0 without gaps. A
+    piece that exceeds a limit on its own is an error.
 
-    Ties go by a hash of the piece, so the result does not depend on partitioning. Repeated pieces are all placed, and are
-    dealt apart like unrelated ones. A task holds about ``shard_pieces`` pieces. No pieces give no sequences.
+    Ties go by a hash of the piece, so the result does not depend on partitioning. Repeated pieces are all placed, and
+    are dealt apart like unrelated ones. A task holds about ``shard_pieces`` pieces. No pieces give no sequences.
     """
     piece = F.struct("*").withField("offset", F.lit(0).cast("long")).alias("piece")
     counted = materialize(pieces.select(piece).groupBy("piece").count())

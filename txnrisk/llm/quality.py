@@ -1,7 +1,8 @@
 """Rule-based quality filtering as a short-circuit cascade.
 
-A rule sees only the documents that all earlier rules passed. The expected cost is lowest when the rules run in the order
-of their rejections per unit of cost, and both are estimated on a sample. The order never changes which documents stay.
+A rule sees only the documents that all earlier rules passed. The expected cost is lowest when the rules run in the
+order of their rejections per unit of cost, and both are estimated on a sample. The order never changes which documents
+stay.
 """
 
 import time

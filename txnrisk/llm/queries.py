@@ -49,7 +49,8 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's article as plain text, without the host's boilerplate."""
     extracted = extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated_blocks")
 
 
 def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:

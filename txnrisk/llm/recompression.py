@@ -1,7 +1,7 @@
 """Locally consistent parsing of word sequences by recompression (Jeż, 2015).
 
-Each round replaces runs of one symbol, or pairs of a "left" and a "right" symbol, by new symbols. A symbol's name and its
-side are hashes of its content and the round, so all tasks name alike without exchanging a dictionary.
+Each round replaces runs of one symbol, or pairs of a "left" and a "right" symbol, by new symbols. A symbol's name and
+its side are hashes of its content and the round, so all tasks name alike without exchanging a dictionary.
 
 Equal passages are parsed equally except near their ends. To know exactly where, every symbol carries its *extent*: the
 words that decided that it exists. A symbol whose extent lies inside a passage is *interior* to it, and then appears in
@@ -18,7 +18,7 @@ PAIR_ROUNDS_PER_RUN_ROUND = 5
 
 
 class Symbols(NamedTuple):
-    """Consecutive symbols. An extent goes from word ``first`` to word ``last``, and neither falls along the sequence."""
+    """Consecutive symbols. An extent goes from word ``first`` to word ``last``; neither falls along the sequence."""
 
     names: np.ndarray
     first: np.ndarray

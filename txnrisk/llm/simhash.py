@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), searched exactly with pivot distance tables.
 
-Every fingerprint gets a row of Hamming distances to fixed reference fingerprints, the pivots. By the triangle inequality,
-two fingerprints are at least as far apart as their rows differ in any coordinate, which rules out nearly all pairs. The
-survivors are verified bit by bit.
+Every fingerprint gets a row of Hamming distances to fixed reference fingerprints, the pivots. By the triangle
+inequality, two fingerprints are at least as far apart as their rows differ in any coordinate, which rules out nearly
+all pairs. The survivors are verified bit by bit.
 
 Pivot distances also deal the search out over the cluster. Two near fingerprints agree on at least one of a few sections
 of the bits, and measured on that section their distances to all pivots are equal. Those distances name a cell, and only
@@ -35,9 +35,9 @@ PIVOTS = scramble(np.arange(1, 33, dtype=np.uint64))
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The SimHash of a whole text, as a signed 64-bit integer.
 
-    A to Z are lower-cased, and each run of ``shingle_words`` words, repeats included, is joined by spaces and hashed with
-    XXH64. A text with fewer words is one shingle. A bit is set if over half of the hashes have it, so ties clear it. A
-    text that is null or has no word gets 0.
+    A to Z are lower-cased, and each run of ``shingle_words`` words, repeats included, is joined by spaces and hashed
+    with XXH64. A text with fewer words is one shingle. A bit is set if over half of the hashes have it, so ties clear
+    it. A text that is null or has no word gets 0.
     """
     return text_function(partial(_fingerprints, shingle_words=shingle_words), "long")(text)
 

@@ -6,8 +6,8 @@ high-level symbol as its anchor, and about six neighbouring windows share one. T
 1. Anchors are counted. The windows of an anchor that occurs once cannot repeat, which clears nearly all original text.
 2. The windows of shared anchors are verified, by counting 128-bit hashes of their words.
 
-Both rounds ask what occurs *once*. That takes a plain aggregate and no join on the name, so a passage that is in a third
-of the corpus is combined before the shuffle like any other.
+Both rounds ask what occurs *once*. That takes a plain aggregate and no join on the name, so a passage that is in a
+third of the corpus is combined before the shuffle like any other.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,8 +26,8 @@ from txnrisk.sources.scratch import materialize
 
 KEY = ["id_key", "text_key"]
 
-# A set of nearby windows travels as one integer: a word position in the high half, and in the low half a bit for each of
-# the windows that start at that word or up to 31 words before it.
+# A set of nearby windows travels as one integer: a word position in the high half, and in the low half a bit for each
+# of the windows that start at that word or up to 31 words before it.
 SET_BITS = 32
 
 # Maps a slice of rows, their words and the window length to output rows.
@@ -43,8 +43,8 @@ def remove_repeated_substrings(
     judged on the input. Ids are integers. Returns per row the id, ``n_words``, ``n_removed``, the merged half-open
     ``removed_spans`` of word numbers from 0, and the remaining ``text`` with its original white space.
 
-    A null text counts as empty, a text shorter than a window stays whole, and there is no limit on length. Ids may be null
-    or repeat; two equal rows are copies of each other. Other columns are not read, and no rows give no rows.
+    A null text counts as empty, a text shorter than a window stays whole, and there is no limit on length. Ids may be
+    null or repeat; two equal rows are copies of each other. Other columns are not read, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -20,8 +20,8 @@ LONG_RUN = 2048
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    For a plain byte-level BPE file, ordinary texts are merged by ``tiktoken`` from the file's vocabulary, which gives the
-    same ids four times as fast. All other texts and files go through ``tokenizers`` itself.
+    For a plain byte-level BPE file, ordinary texts are merged by ``tiktoken`` from the file's vocabulary, which gives
+    the same ids four times as fast. All other texts and files go through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):

@@ -34,9 +34,9 @@ class SeverityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add to every row, from its whole text, the columns below. They replace any of the same name.
 
-        ``expected_severity`` is the mean grade and ``grade`` the median, the lower on a tie. ``toxic_probability`` is that
-        of a grade above 0, and ``toxic`` says that it is over one half. A null text counts as empty and is scored as
-        having no term. Repeated rows get equal results, and no rows give no rows.
+        ``expected_severity`` is the mean grade and ``grade`` the median, the lower on a tie. ``toxic_probability`` is
+        that of a grade above 0, and ``toxic`` says that it is over one half. A null text counts as empty and is scored
+        as having no term. Repeated rows get equal results, and no rows give no rows.
         """
         return with_text_columns(use_all_cores(docs), text_col, self.predict, PREDICTION)
 
@@ -123,7 +123,8 @@ def _training_counts(examples: DataFrame, terms: Sequence[str]) -> tuple[SparseR
 
     counted = with_text_columns(examples, "text", count, "columns array<long>, counts array<long>")
     table = counted.select(F.xxhash64("text").alias("place"), "grade", "columns", "counts").toArrow().sort_by("place")
-    entries = pc.list_parent_indices(table["columns"]), pc.list_flatten(table["columns"]), pc.list_flatten(table["counts"])
+    columns = table["columns"]
+    entries = pc.list_parent_indices(columns), pc.list_flatten(columns), pc.list_flatten(table["counts"])
     counts = SparseRows((table.num_rows, len(terms) + 1), *(values.to_numpy() for values in entries))
     return counts, table["grade"].to_numpy()
 
