@@ -20,7 +20,9 @@ def row_key(id_col: str, content_col: str) -> Column:
 
     Rows that are equal in id and content share a key, and so count as one document.
     """
-    return F.struct(F.isnull(id_col).alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(content_col).alias("content"))
+    # The fields are nullable, as they are once stored. Otherwise a join would cast the key and shuffle once more.
+    no_id, content = F.when(F.isnull(id_col), True), F.when(F.isnotnull(content_col), F.xxhash64(content_col))
+    return F.struct(no_id.alias("no_id"), F.col(id_col).alias("id"), content.alias("content"))
 
 
 def digest(*values: Column | str) -> Column:
@@ -37,7 +39,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def in_sample(n_wanted: int, n_rows: int | Column, *identity: Column | str) -> Column:
-    """True for a repeatable choice of about ``n_wanted`` of ``n_rows`` distinct identities, or all if they are fewer."""
+    """True for a repeatable choice of about ``n_wanted`` of ``n_rows`` distinct identities, or for all of fewer."""
     return F.pmod(F.xxhash64(*identity), F.greatest(F.lit(n_rows), F.lit(1))) < n_wanted
 
 
