@@ -73,6 +73,8 @@ def test_overwrite_that_stops_at_any_point_leaves_the_old_rows(spark, tmp_path,
         patched.setattr(files, "rename", rename_and_stop)
         table.overwrite(pairs((2, "b")))
     assert tuples(table.read()) == [(1, "a")]
+    table.append_batch(pairs((3, "c")), 0)
+    assert tuples(table.read()) == [(1, "a"), (3, "c")]
     assert tuples(table.overwrite(pairs((2, "b")))) == [(2, "b")]
 
 

@@ -12,9 +12,10 @@ NUMERIC_FEATURES = ("transaction_amt", "avg_amt", "stddev_amt", "component_size"
 FEATURES = ("card1", *NUMERIC_FEATURES)
 
 
-def build_features(enriched: DataFrame, card_graph: DataFrame) -> DataFrame:
-    """One row of ``FEATURES`` per transaction. The label is left out, so that scoring can never see it."""
-    return with_component(enriched, card_graph.drop("component_id")).select("transaction_id", *FEATURES)
+def build_features(enriched: DataFrame, card_graph: DataFrame, beside: str = "transaction_id") -> DataFrame:
+    """Each transaction's ``FEATURES``, ``beside`` one other column. The label is left out, so scoring never sees it."""
+    own = enriched.select(beside, "card1", "transaction_amt", "avg_amt", "stddev_amt")
+    return with_component(own, card_graph.drop("component_id"))
 
 
 def fetch_features(

@@ -17,12 +17,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether reading ``rows`` once more would repeat no join or aggregate."""
+def as_plain_scan(rows: DataFrame) -> DataFrame:
+    """``rows``, stored first if reading them once more would repeat a join or an aggregate."""
     plan = _optimized_plan(rows)
     while plan.nodeName() in ("Project", "Filter", "Generate"):
         plan = plan.child()
-    return plan.children().isEmpty()
+    return rows if plan.children().isEmpty() else materialize(rows)
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:

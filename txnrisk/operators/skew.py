@@ -8,8 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import fits_broadcast, is_plain_scan, shuffle_partitions
-from txnrisk.sources.scratch import materialize
+from txnrisk.operators.sizing import as_plain_scan, fits_broadcast, shuffle_partitions
 
 MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
@@ -88,7 +87,7 @@ def lookup(
         joined = Salting.measure(skewed_like, keys[:1]).join(rows, table, how, keys)
     else:
         # The rows are read again to measure their keys, which must not repeat the shuffles that made them.
-        rows = rows if is_plain_scan(rows) else materialize(rows)
+        rows = as_plain_scan(rows)
         salting = Salting.measure(rows, keys)
         if salting.n_rows <= MAX_FILTER_KEYS and fits_broadcast(rows.select(keys)):
             table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")

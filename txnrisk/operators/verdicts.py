@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import patterns
 from txnrisk.operators.behavior import AMOUNT, above_average
+from txnrisk.operators.sizing import as_plain_scan
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import materialize
 
 # The fraud patterns, gravest first.
 PATTERNS = ("ring_escalation", "card_testing", "account_takeover", "probe_then_purchase", "shared_address_new_cards")
+RULE_INPUTS = [*patterns.PAYMENT, "addr1", "p_emaildomain", "device_id", "avg_amt", "stddev_amt"]
 
 
 def risk_factors(enriched: DataFrame, card_graph: DataFrame) -> DataFrame:
     """Per transaction that shows any pattern, the names of those it shows as ``risk_factors``, gravest first."""
+    enriched = as_plain_scan(enriched.select(RULE_INPUTS))
 
     def burst_patterns() -> dict[str, DataFrame]:
         bursts = materialize(patterns.small_amount_bursts(enriched))

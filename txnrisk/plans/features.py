@@ -7,7 +7,6 @@ from txnrisk.operators.drift import weekly_drift
 from txnrisk.operators.features import NUMERIC_FEATURES, build_features
 from txnrisk.operators.records import require_unique_keys
 from txnrisk.operators.review import apply_feedback
-from txnrisk.operators.rings import with_component
 from txnrisk.plans.rings import update_card_graph
 from txnrisk.plans.transactions import update_enriched
 from txnrisk.session import concurrently
@@ -52,8 +51,7 @@ def update_features(warehouse: Warehouse) -> None:
 @working_tables()
 def measure_drift(warehouse: Warehouse, cutoff: int) -> DataFrame:
     """Store and return the ``weekly_drift`` of the numeric features against the rows before the second ``cutoff``."""
-    rows = with_component(warehouse.enriched.read(), warehouse.card_graph.read())
-    rows = materialize(rows.select("transaction_dt", *NUMERIC_FEATURES))
+    rows = materialize(build_features(warehouse.enriched.read(), warehouse.card_graph.read(), beside="transaction_dt"))
     return warehouse.feature_drift.overwrite(weekly_drift(rows, NUMERIC_FEATURES, cutoff))
 
 

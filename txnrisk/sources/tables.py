@@ -101,6 +101,8 @@ class Table:
 
     def append_batch(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add a micro-batch unless it is there already, and return its stored rows."""
+        if (current := self._current()) != self.path:
+            files.rename(self.spark, current, self.path)
         folder = f"{self.path}/batch={batch}"
         if not files.exists(self.spark, folder):
             _write(rows, folder)
