@@ -1,7 +1,7 @@
 """Remove every long passage that occurs more than once in a corpus, found by recompression.
 
 Shuffling a hash of every window would cost several times the corpus. Instead, recompression gives each window a
-high-level symbol as its anchor, and about six neighbouring windows share one. Two Spark rounds follow:
+high-level symbol as its anchor, and five or six neighbouring windows share one. Two Spark rounds follow:
 
 1. Anchors are counted. The windows of an anchor that occurs once cannot repeat, which clears nearly all original text.
 2. The windows of shared anchors are verified, by counting 128-bit hashes of their words.
