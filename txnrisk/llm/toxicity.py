@@ -20,6 +20,8 @@ SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum()
 # Punctuation beyond ASCII that clings to words.
 CLINGING = "«»“”„‘’¿¡…–—"
 COUNTING_BYTES = 2**22
+# A large sample makes slight leanings of common words significant. They tell little, and would make the features dense.
+MIN_ODDS_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -152,5 +154,6 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     toxic, docs = F.col("n_toxic"), F.col("n_docs")
     told_apart = log_likelihood(toxic, docs) + log_likelihood(all_toxic - toxic, all_docs - docs)
     tested = counts.withColumn("evidence", 2 * (told_apart - log_likelihood(all_toxic, all_docs)))
-    telling = tested.where((toxic * all_docs > docs * all_toxic) & (F.col("evidence") >= min_evidence))
+    leans = toxic * (all_docs - all_toxic) > MIN_ODDS_RATIO * (docs - toxic) * all_toxic
+    telling = tested.where(leans & (F.col("evidence") >= min_evidence))
     return tuple(row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms))
