@@ -32,8 +32,10 @@ def pages(spark, rows):
         ("<header>site</header><article><header>title</header><footer>tags</footer></article>", ["title"]),
         ('<form><main>text<ol id="comments"><li><article>rude</article></ol>more</main></form>', ["text", "more"]),
         ("</div></p>" + "<div>" * 50_000 + "deep &#" + "9" * 5000 + ";", ["deep �"]),
+        (f'<form><div class="sidebar-left"><nav>menu</nav><h1>title</h1><p>{"a" * 300}', ["title", "a" * 300]),
+        ('<div id="header"><h1>site</h1><p>motto</div><footer>no article</footer>', []),
     ],
-    ids=["inline", "raw", "broken", "names", "header", "comments", "deep"],
+    ids=["inline", "raw", "broken", "names", "header", "comments", "deep", "wrapped", "only_furniture"],
 )
 def test_visible_blocks(page, expected):
     assert [block.text for block in blocks_of(page) if block.role != FURNITURE] == expected

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Set
 from typing import NamedTuple
 
 # What the markup around a block says of it, from least to most telling.
@@ -35,6 +36,7 @@ FURNITURE_WORDS = frozenset(
 SITE_HEADER_WORDS = frozenset("global header main site top".split())
 # Words with which a class describes an element's surroundings or subject, as in "has-sidebar" or "tag-social".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+MIN_WRAPPED_CHARS = 200
 
 MARKUP = re.compile(
     rf"""<(?:
@@ -76,28 +78,40 @@ def blocks_of(page: str) -> list[Block]:
     and whether it ``is_link`` text throughout. Containers of one ``family`` are parts of the same thing: they lie in
     one article, or are siblings with equal tags and attributes.
     """
-    reader, position = _Reader(), 0
-    for found in MARKUP.finditer(page):
-        if found.start() > position:
-            reader.add_text(page[position : found.start()])
-        position = found.end()
-        _, closing, tag, attributes = found.groups()
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.add_text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    reader = _Reader()
+    blocks = reader.read(page)
+    if reader.around_headline and all(block.role == FURNITURE for block in blocks):
+        # A form, or a class such as "sidebar-left", around the whole article is a wrapper and not furniture.
+        unwrapped = _Reader(wrappers=reader.around_headline).read(page)
+        if sum(len(block.text) for block in unwrapped if block.role != FURNITURE) >= MIN_WRAPPED_CHARS:
+            return unwrapped
+    return blocks
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: Set[int] = frozenset()):
+        self._wrappers = wrappers
+        self.around_headline: set[int] = set()
         self.blocks: list[Block] = []
         self._open = [_Element("", 0, 0, UNMARKED, False, False)]
         self._n_open, self._n_containers, self._families = Counter(), 0, {}
         self._texts, self._path, self._is_link = [], [], True
 
+    def read(self, page: str) -> list[Block]:
+        position = 0
+        for found in MARKUP.finditer(page):
+            if found.start() > position:
+                self.add_text(page[position : found.start()])
+            position = found.end()
+            _, closing, tag, attributes = found.groups()
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+        self.add_text(page[position:])
+        self.end_block()
+        return self.blocks
+
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.muted:
@@ -124,8 +138,12 @@ class _Reader:
             self._open.append(around._replace(tag=tag, in_link=around.in_link or tag == "a", muted=muted))
         elif tag in PROSE_TAGS:
             self._open.append(around._replace(tag=tag, role=role))
+            if tag == "h1" and not self.around_headline:
+                self.around_headline = {element.container for element in self._open}
         else:
             self._n_containers += 1
+            if self._n_containers in self._wrappers:
+                role = _role("div" if tag == "form" else tag, "", around.role)
             siblings = self._families.setdefault((around.container, tag, attributes), self._n_containers)
             family = around.family if around.role == IN_ARTICLE else siblings
             self._open.append(around._replace(tag=tag, role=role, container=self._n_containers, family=family))
