@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from txnrisk.llm.words import slices
+from txnrisk.sources.scratch import materialize
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Maps a slice of texts, in which null has become empty, to one value per text.
 Kernel = Callable[[pa.Array], pa.Array]
@@ -43,6 +46,17 @@ def in_sample(n_wanted: int, n_rows: int | Column, *identity: Column | str) -> C
     return F.pmod(F.xxhash64(*identity), F.greatest(F.lit(n_rows), F.lit(1))) < n_wanted
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free that job's shuffle space at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    previous = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, previous)
+
+
 class _ByValue:
     """Unpickles as the wrapped object, whose class travels with it."""
 

@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.frames import materialize_and_release
 from txnrisk.llm.recompression import anchors
 from txnrisk.llm.words import Words, bounds_of, covered, from_utf8, run_starts, slices, sums_between
 from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
-from txnrisk.sources.scratch import materialize
 
 KEY = ["id_key", "text_key"]
 
@@ -63,7 +63,8 @@ def remove_repeated_substrings(
         return rows.mapInArrow(run, returns)
 
     marks = "id_key long, text_key int, windows long, name long"
-    unique_by_anchor = materialize(_unique(apply(_anchor_marks, use_all_cores(docs).select(columns), marks), ["name"]))
+    anchor_marks = apply(_anchor_marks, use_all_cores(docs).select(columns), marks)
+    unique_by_anchor = materialize_and_release(_unique(anchor_marks, ["name"]))
     # The texts are shuffled once. Both joins, and both readers of the first, use that shuffle, and neither sorts it.
     texts = docs.select(columns).repartition(shuffle_partitions(docs), *KEY)
     screened = texts.join(unique_by_anchor.hint("shuffle_hash"), KEY, "left")
