@@ -115,20 +115,22 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
     """
     if not (demands <= capacity).all():
         raise ValueError(f"An item is missing a size or exceeds the capacity {capacity.tolist()}.")
-    by_dimension = np.ascontiguousarray(demands.T)
-    scaled = by_dimension * (demands.mean(axis=0) / capacity.astype(float) ** 3)[:, None]
+    needs, smallest = demands.T.astype(np.int32, order="C"), demands.min(axis=0)
+    scaled = needs * (demands.mean(axis=0) / capacity.astype(float) ** 3)[:, None]
     waiting = np.ones(len(demands), bool)
     order, bins = [], []
-    n_closed, room = 0, capacity
-    while len(order) < len(demands):
-        fits = waiting & (by_dimension <= room[:, None]).all(axis=0)
-        item = np.where(fits, (room[:, None] * scaled).sum(axis=0), -1).argmax()
-        if fits[item]:
-            waiting[item], room = False, room - demands[item]
+    # Every empty bin scores the items alike, so one sort decides which item opens each.
+    openers = np.argsort(-np.einsum("d,di", capacity, scaled), stable=True).tolist()
+    for number, item in enumerate(filter(waiting.__getitem__, openers)):
+        room = capacity.astype(np.int32)
+        while True:
+            waiting[item] = False
+            room -= needs[:, item]
             order.append(item)
-            bins.append(n_closed)
-        else:
-            n_closed, room = n_closed + 1, capacity
+            bins.append(number)
+            if (room < smallest).any() or not (fits := waiting & (needs <= room[:, None]).all(axis=0)).any():
+                break
+            item = ((np.einsum("d,di", room.astype(float), scaled) + 1) * fits).argmax()
     return np.array(order), np.array(bins)
 
 

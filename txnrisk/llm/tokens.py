@@ -1,7 +1,7 @@
 """Token ids for whole texts, from a file of the ``tokenizers`` library."""
 
 import json
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -12,6 +12,8 @@ ID_TYPE = np.dtype("<u4")
 
 # How byte-level tokenizers split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The costly lookahead matters only within runs of white space.
+SINGLE_SPACED_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 LONG_RUN = 2048
@@ -31,8 +33,10 @@ class Encoder:
         self._ranks = _byte_ranks(parsed) if _is_plain_byte_bpe(parsed) else None
 
     def encode(self, text: str) -> bytes:
-        if self._ranks and self._is_ordinary(text):
-            return self._merger.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE).tobytes()
+        spaced = text.replace("\n", " ").replace("\r", " ").replace("\t", " ").replace("\xa0", " ")
+        if self._ranks and _is_ordinary(spaced) and not any(token in text for token in self._added_tokens):
+            merger = self._mergers[SPLIT_PATTERN if "  " in spaced else SINGLE_SPACED_PATTERN]
+            return merger.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE).tobytes()
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     @cached_property
@@ -43,17 +47,17 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-
-    def _is_ordinary(self, text: str) -> bool:
-        """No added token, no very long run, and no character so new that two regex libraries might class it apart."""
-        blocks = (text[start : start + LONG_RUN] for start in range(0, len(text) - LONG_RUN, LONG_RUN))
-        return (
-            not any(token in text for token in self._added_tokens)
-            and all(" " in block and not block.isspace() for block in blocks)
-            and reduce(lambda rest, space: rest.replace(space, " "), "\n\r\t\xa0", text).isprintable()
-        )
+    def _mergers(self) -> dict[str, tiktoken.Encoding]:
+        return {
+            pattern: tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, SINGLE_SPACED_PATTERN)
+        }
+
+
+def _is_ordinary(spaced: str) -> bool:
+    """No very long run, and no character so new that two regex libraries might class it apart."""
+    blocks = (spaced[start : start + LONG_RUN] for start in range(0, len(spaced) - LONG_RUN, LONG_RUN))
+    return spaced.isprintable() and all(" " in block and not block.isspace() for block in blocks)
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
