@@ -1,17 +1,30 @@
 """Size checks that decide between plans, based on the estimates that Spark itself uses for broadcast joins."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from txnrisk.sources.scratch import materialize
 
 MIN_BYTES_PER_TASK = 256 * 2**10
 SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
+STORED_BYTES_PER_PARTITION = 64 * 2**20
+MAX_DERIVED_PARTITIONS = 2**17
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Partitions for a shuffle of whole rows: the session's number, or more if the tables behind ``rows`` need them."""
+    tables = _optimized_plan(rows).collectLeaves()
+    sizes = (tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    needed = math.ceil(sum(size for size in sizes if size != unknown) / STORED_BYTES_PER_PARTITION)
+    return max(shuffle_partitions(rows), min(needed, MAX_DERIVED_PARTITIONS))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
