@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import is_finite
-from txnrisk.operators.ordering import value_ranks
+from txnrisk.operators.ordering import quantile_starts
 from txnrisk.operators.sampling import LABEL, class_weight, labelled
 from txnrisk.operators.sizing import shuffle_partitions
 from txnrisk.sources.scratch import checkpoint, materialize
@@ -114,10 +114,8 @@ def _classifier(params: BoostingParams) -> GBTClassifier:
 def _bin_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> BinEdges:
     """Exact quantiles of each input; those of a sketch would shift with the order of the rows."""
     values = rows.unpivot([], [F.col(name).cast("double").alias(name) for name in inputs], "input", "value")
-    ranked = value_ranks(values.where(is_finite("value")), ["input"], "value")
-    binned = ranked.withColumn("bin", F.floor((F.col("first_rank") - 1) * bins / F.col("n_total")))
-    starts = binned.where(F.col("bin") > 0).groupBy("input", "bin").agg(F.min("value").alias("start")).collect()
-    return {name: sorted(row.start for row in starts if row.input == name) for name in inputs}
+    starts = quantile_starts(values.where(is_finite("value")), ["input"], "value", bins).collect()
+    return {name: sorted(row.value for row in starts if row.input == name) for name in inputs}
 
 
 def _with_bins(rows: DataFrame, edges: BinEdges) -> DataFrame:

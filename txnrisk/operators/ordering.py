@@ -14,6 +14,8 @@ from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
 BLOCK = "_block"
+# Value ranges per factor of e. All doubles together fall into fewer than 400,000 of them.
+RANGES_PER_LOG_UNIT = 256
 
 # An aggregate that can be applied to its own results, such as F.sum or F.max, and the column it starts from.
 Total = tuple[Callable[[str], Column], Column]
@@ -65,6 +67,30 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return ranked.withColumns({"first_rank": below + 1, "last_rank": below + F.col("n_rows")}).drop("_below")
 
 
+def quantile_starts(rows: DataFrame, keys: Sequence[str], value: str, n_parts: int) -> DataFrame:
+    """Per group, the exact ``value`` at which each ``part`` but the first of ``n_parts`` equal ones starts.
+
+    Values must be finite. Equal values stay in the part where they begin, so a part may be missing. Rows are counted by
+    coarse value range, and only the ranges in which a part begins, fewer than ``n_parts`` a group, are then sorted.
+    """
+    ranged = rows.withColumn("_range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT))
+    extent = F.count("*").alias("_size"), F.min(value).alias("_lowest"), F.max(value).alias("_highest")
+    group = Window.partitionBy(*keys)
+    size, before = F.col("_size"), F.col("_before")
+    places = {"_before": F.sum(size).over(group.orderBy("_range")) - size, "_all": F.sum(size).over(group)}
+    ranges = materialize(ranged.groupBy(*keys, "_range").agg(*extent).withColumns(places))
+
+    def part(n_below: Column) -> Column:
+        return F.floor(n_below * n_parts / F.col("_all"))
+
+    divided = ranges.where(part(before) < part(before + size - 1)).where("_lowest < _highest")
+    inside = lookup(ranged, divided.select(*keys, "_range", *places), [*keys, "_range"], "inner")
+    ranked = value_ranks(inside, [*keys, *places], value)
+    starts = ranked.select(*keys, value, part(before + F.col("first_rank") - 1).alias("part"))
+    starts = starts.union(ranges.select(*keys, "_lowest", part(before)))
+    return starts.where("part > 0").groupBy(*keys, "part").agg(F.min(value).alias(value))
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of a stored table from 1, without gaps. Rows that tie take consecutive numbers."""
     # The source partition breaks ties, so that a large set of identical rows can span several blocks.
