@@ -45,5 +45,11 @@ def test_odd_rows_keep_their_columns_and_overlaps_merge(spark):
     ]
 
 
+def test_every_repeat_of_a_later_row_loses_the_same_lines(spark, as_if_large):
+    rows = ["a\nb\nc\nd", *[{"doc_id": 1, "text": "x\na\nb\nc\nd"}] * 2000]
+    cleaned = tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "n_lines_removed")
+    assert cleaned == [(0, "a\nb\nc\nd", 0), *[(1, "x", 4)] * 2000]
+
+
 def test_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.deduplicated_lines(spark, data_dir), queries_sql.DEDUPLICATED_LINES, data_dir)

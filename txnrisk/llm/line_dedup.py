@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import digest, row_key, unused_name
 from txnrisk.llm.words import WHITE_SPACE
-from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
+from txnrisk.operators.sizing import partitions_for, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
@@ -32,11 +32,12 @@ def remove_repeated_lines(
     hashed = use_all_cores(docs).select(document.alias("document"), _hashed_lines(split).alias("lines"))
     windows = materialize(hashed.select("document", F.inline(_windows(F.col("lines"), window))))
     later = _later_occurrences(windows).groupBy("document")
-    later = later.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("windows"))
+    # As a set, a document's windows are bounded by its lines, however often its row repeats.
+    later = later.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("windows"))
     removals = materialize(later.select(F.col("document").alias(key), _merged(F.col("windows")).alias(spans)))
 
     # Removals grow with the corpus, so they are never broadcast. The texts are shuffled once, and not sorted.
-    keyed = docs.withColumn(key, document).repartition(shuffle_partitions(docs), key)
+    keyed = docs.withColumn(key, document).repartition(partitions_for(docs), key)
     marked = keyed.join(removals.hint("shuffle_hash"), key, "left").withColumn(lines, split)
     removed = F.coalesce(spans, F.array())
     results = {
