@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, tuples
@@ -74,5 +75,13 @@ def test_odd_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
 
+def test_texts_without_ids_stay_apart_when_their_short_hashes_collide(spark):
+    candidates = spark.range(400_000).selectExpr("concat('a b ', md5(string(id))) AS text")
+    alike = candidates.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("original"))
+    _, copied, original = alike.where("copied != original").first()
+    docs = documents(spark, [copied, {"doc_id": None, "text": copied}, {"doc_id": None, "text": original}])
+    assert tuples(remove_repeated_substrings(docs, 3), "text") == [("",), ("",), (original,)]
+
+
 def test_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.deduplicated_substrings(spark, data_dir), queries_sql.DEDUPLICATED_SUBSTRINGS, data_dir)

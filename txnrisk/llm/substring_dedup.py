@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.frames import materialize_and_release
 from txnrisk.llm.recompression import anchors
 from txnrisk.llm.words import Words, bounds_of, covered, from_utf8, run_starts, slices, sums_between
-from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
+from txnrisk.operators.sizing import partitions_for, use_all_cores
 
 KEY = ["id_key", "text_key"]
 
@@ -49,7 +49,8 @@ def remove_repeated_substrings(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     columns = [
-        F.zeroifnull(F.col(id_col).cast("long")).alias("id_key"),
+        # Among many texts without an id, the 32 bits of the text key alone would collide.
+        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("id_key"),
         F.hash(text_col).alias("text_key"),
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).alias("text"),
@@ -66,7 +67,7 @@ def remove_repeated_substrings(
     anchor_marks = apply(_anchor_marks, use_all_cores(docs).select(columns), marks)
     unique_by_anchor = materialize_and_release(_unique(anchor_marks, ["name"]))
     # The texts are shuffled once. Both joins, and both readers of the first, use that shuffle, and neither sorts it.
-    texts = docs.select(columns).repartition(shuffle_partitions(docs), *KEY)
+    texts = docs.select(columns).repartition(partitions_for(docs), *KEY)
     screened = texts.join(unique_by_anchor.hint("shuffle_hash"), KEY, "left")
     unique_by_words = _unique(apply(_window_marks, screened, f"{marks}, more_name long"), ["name", "more_name"])
     judged = screened.join(unique_by_words.toDF(*KEY, "verified").hint("shuffle_hash"), KEY, "left")
