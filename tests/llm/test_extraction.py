@@ -12,6 +12,7 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import sql_tuples, tuples
 from txnrisk.llm import queries
 from txnrisk.llm.extraction import extract_main_text, pages_sharing, suffix_array
+from txnrisk.llm.frames import once_per_crowd
 from txnrisk.llm.html_blocks import FURNITURE, blocks_of
 
 PAGE_SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -85,6 +86,24 @@ def test_unnamed_comments_go_and_a_divided_article_stays_whole(spark):
     assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+@pytest.mark.parametrize("n_rows", [3, 400], ids=["few", "crowd"])
+def test_equal_rows_are_one_page(spark, as_if_large, n_rows):
+    rng = random.Random(17)
+    plea = prose(rng, 20)
+    articles = [[prose(rng, 60), prose(rng, 40)] for _ in range(8)]
+    rows = [(None, "http://c.example/", f"<div><p>{first}<p>{plea}<p>{last}</div>") for first, last in articles]
+    extracted = extract_main_text(pages(spark, rows[:1] * n_rows + rows[1:]), shard_bytes=20_000)
+    expected = map("\n".join, articles[:1] * n_rows + articles[1:])
+    assert sorted(row.text for row in extracted.collect()) == sorted(expected)
+
+
+def test_only_one_row_of_a_crowd_is_worked_on(spark):
+    rows = spark.range(1000).selectExpr("greatest(id, 997) AS key")
+    crowds = spark.range(997, 998).toDF("key")
+    counted = once_per_crowd(rows, crowds, lambda seen: seen.selectExpr("key", f"{seen.count()} AS n_seen"))
+    assert tuples(counted) == [(997, 3)] * 998 + [(998, 3), (999, 3)]
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(14), 200_000)
     copy = (3, "http://copies.example", f"<nav>home</nav><article><p>{long_text[:200].strip()}</article>")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from txnrisk.llm.frames import text_function
+from txnrisk.llm.frames import digest, materialize_and_release, once_per_crowd, text_function
 from txnrisk.llm.html_blocks import FURNITURE, IN_ARTICLE, UNMARKED, Block, blocks_of
 from txnrisk.llm.words import Words, bounds_of, covered, run_starts, sums_between
-from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
+from txnrisk.operators.sizing import partitions_for, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
@@ -29,6 +29,8 @@ HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # A block goes as a whole once repeats cover this share of its words, so a stock phrase is never cut out of a paragraph.
 COVERED_SHARE = 0.7
 MIN_TEMPLATE_PAGES = 4
+# Equal rows share a shard. Of more than so many, only one is sent there.
+MAX_EQUAL_ROWS = 16
 
 
 def extract_main_text(
@@ -50,29 +52,35 @@ def extract_main_text(
     A host with over ``shard_bytes`` of HTML is dealt by hash into shards of that size, each with a suffix array of its
     own. The thresholds are shares, so they mean the same in each shard. Every page is read whole.
 
-    Null or empty HTML gives an empty text. Pages without a host are treated as one site. Ids may be null or repeat, and
-    each row counts as a page. Other columns are not read, and no rows give no rows.
+    Null or empty HTML gives an empty text. Pages without a host are treated as one site. Ids may be null or repeat.
+    Rows equal in id, url and HTML are one page, and all get its result. Other columns are not read, and no rows give
+    no rows.
     """
-    rows = use_all_cores(pages).select(id_col, url_col, html_col, _host(url_col)).toDF("id", "url", "html", "host")
-    # An empty page still takes a row, so every page counts for a few bytes more than its HTML.
-    n_bytes = F.zeroifnull(F.octet_length(html_col)) + 64
-    sizes = pages.groupBy(_host(url_col).alias("host")).agg(F.sum(n_bytes).alias("n"))
-    large = materialize(sizes.select("host", F.ceil(F.col("n") / shard_bytes).alias("n_shards")).where("n_shards > 1"))
-    parsed = lookup(rows, large, ["host"]).select(
-        "id",
-        "url",
-        "host",
-        F.pmod(F.xxhash64("id", "url"), F.coalesce("n_shards", F.lit(1))).alias("shard"),
-        text_function(_parse, from_arrow_type(BLOCKS))("html").alias("blocks"),
-    )
-
-    def extract(shard: pa.Table) -> pa.Table:
-        texts, n_repeated = _main_texts(shard["blocks"].combine_chunks(), min_tokens, repeated_share, template_share)
-        return pa.table({"id": shard["id"], "url": shard["url"], "text": texts, "n_repeated_blocks": n_repeated})
-
-    schema = parsed.select("id", "url").schema.toNullable().add("text", "string").add("n_repeated_blocks", "long")
-    shards = parsed.repartition(shuffle_partitions(parsed), "host", "shard").groupBy("host", "shard")
-    return shards.applyInArrow(extract, schema).toDF(id_col, url_col, "text", "n_repeated_blocks")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        rows = rows.select(id_col, url_col, html_col).toDF("id", "url", "html")
+        return rows.withColumns({"host": _host("url"), "page": digest(*rows.columns, *map(F.isnull, rows.columns))})
+
+    large_hosts, crowds = _census(keyed(pages), shard_bytes)
+
+    def extract_shard(shard: pa.Table) -> pa.Table:
+        hashes = shard["page"].combine_chunks().field("low")
+        _, distinct, page_of = np.unique(hashes, return_index=True, return_inverse=True)
+        blocks = shard["blocks"].take(distinct).combine_chunks()
+        texts, n_repeated = _main_texts(blocks, min_tokens, repeated_share, template_share)
+        results = {"text": texts.take(page_of), "n_repeated_blocks": n_repeated[page_of]}
+        return pa.table({name: shard[name] for name in ("page", "id", "url")} | results)
+
+    def extract(rows: DataFrame) -> DataFrame:
+        shard = F.pmod("page.high", F.coalesce("n_shards", F.lit(1))).alias("shard")
+        blocks = text_function(_parse, from_arrow_type(BLOCKS))("html").alias("blocks")
+        parsed = lookup(rows, large_hosts, ["host"]).select("page", "id", "url", "host", shard, blocks)
+        schema = parsed.select("page", "id", "url").schema.add("text", "string").add("n_repeated_blocks", "long")
+        shards = parsed.repartition(partitions_for(pages), "host", "shard").groupBy("host", "shard")
+        return shards.applyInArrow(extract_shard, schema)
+
+    extracted = once_per_crowd(keyed(use_all_cores(pages)), crowds, extract)
+    return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "n_repeated_blocks")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +123,17 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST_PATTERN, 1))
 
 
+def _census(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The hosts whose distinct pages need several shards, with their ``n_shards``, and the pages of too many rows."""
+    # An empty page still takes a row, so every page counts for a few bytes more than its HTML.
+    n_bytes = (F.zeroifnull(F.octet_length("html")) + 64).alias("n_bytes")
+    pages = rows.groupBy("host", "page", n_bytes).count()
+    crowd = F.when(F.col("count") > MAX_EQUAL_ROWS, F.col("page")).alias("page")
+    sizes = materialize_and_release(pages.groupBy("host", crowd).agg(F.sum("n_bytes").alias("n_bytes")))
+    hosts = sizes.groupBy("host").agg(F.ceil(F.sum("n_bytes") / shard_bytes).alias("n_shards"))
+    return materialize(hosts.where("n_shards > 1")), materialize(sizes.select("page").where("page IS NOT NULL"))
+
+
 def _parse(pages: pa.Array) -> pa.Array:
     return pa.array(map(blocks_of, pages.to_pylist()), BLOCKS)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from txnrisk.llm.words import slices
+from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,6 +58,20 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, previous)
 
 
+def once_per_crowd(rows: DataFrame, crowds: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(rows)``, but of each crowd of equal rows it sees only one, whose result all of them get.
+
+    ``crowds`` is a stored table of their keys. ``work`` returns one row for each that it is given, with its key.
+    """
+    if crowds.isEmpty():
+        return work(rows)
+    key = crowds.columns
+    crowded = lookup(rows, crowds, key, "left_semi")
+    results = materialize(work(lookup(rows, crowds, key, "left_anti").unionByName(crowded.dropDuplicates(key))))
+    repeated = lookup(crowded.select(key), materialize(results.join(crowds, key, "left_semi")), key, "inner")
+    return results.join(crowds, key, "left_anti").unionByName(repeated)
+
+
 class _ByValue:
     """Unpickles as the wrapped object, whose class travels with it."""
 
