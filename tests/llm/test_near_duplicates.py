@@ -11,7 +11,7 @@ import xxhash
 from tests.llm.support import documents, prose, smallest_reachable, with_clashing_columns, words_of
 from tests.support import sql_tuples, tuples
 from txnrisk.llm import groups, queries, simhash
-from txnrisk.llm.embedding_dedup import near_duplicate_vectors
+from txnrisk.llm.embedding_dedup import near_duplicate_vectors, probes_for_recall
 
 
 def brute_force_fingerprint(text):
@@ -93,17 +93,32 @@ def test_crowded_cells_and_copies_are_counted_exactly(spark):
     assert tuples(found) == [(n, links[n].sum(), first, n == first) for n, first in firsts.items()]
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
+@pytest.mark.parametrize("settings", [{}, {"n_probes": 1, "min_recall": 0.99}], ids=["default", "probes_by_trial"])
+def test_recall_of_pairs_just_above_the_threshold(spark, settings):
     rng = np.random.default_rng(5)
     directions, offsets = np.linalg.qr(rng.normal(size=(3000, 64, 2)))[0].transpose(2, 0, 1)
     cosines = np.resize([0.901, 0.899], (3000, 1))
     matrix = np.vstack([directions, cosines * directions + np.sqrt(1 - cosines**2) * offsets])
-    n_links = np.array(tuples(near_duplicate_vectors(vectors(spark, matrix.tolist())), "vec_id", "n_links"))[:, 1]
+    found = near_duplicate_vectors(vectors(spark, matrix.tolist()), **settings)
+    n_links = np.array(tuples(found, "vec_id", "n_links"))[:, 1]
     expected = true_links(matrix).sum(axis=1)
     assert (n_links <= expected).all()
     assert n_links.sum() / expected.sum() >= 0.98
 
 
+@pytest.mark.parametrize("n_cells", [64, 16_384])
+def test_probes_keep_the_recall_at_any_number_of_cells(n_cells):
+    rng = np.random.default_rng(6)
+    centres, trial = (np.linalg.qr(rng.normal(size=(n, 64, 1)))[0][:, :, 0] for n in (n_cells, 2000))
+    n_probes = probes_for_recall(trial, centres, 0.9, 0.98)
+
+    directions, offsets = np.linalg.qr(rng.normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
+    partners = 0.9 * directions + math.sqrt(1 - 0.9**2) * offsets
+    left, right = (np.argsort(-side @ centres.T)[:, :n_probes] for side in (directions, partners))
+    met = (left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1)
+    assert 0.96 <= met.mean() < 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*unusable, [1e200, 1e200], [1e-200, 1e-200], [1.0, 1.0, 0.0], [1.0, 1.0], [-1.0, 0.0], [-1.0, 0.0]]

@@ -20,12 +20,14 @@ KMEANS_ROUNDS = 8
 MIN_SAMPLES_PER_CELL = 4
 MAX_SAMPLES_PER_CELL = 32
 PRODUCTS_PER_STEP = 2**21
+TRIAL_PAIRS = 4096
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.9,
     n_probes: int = 8,
+    min_recall: float = 0.98,
     block_rows: int = 4096,
     sample_values: int = 2**24,
     id_col: str = "vec_id",
@@ -34,9 +36,10 @@ def near_duplicate_vectors(
     """Per row: the id, its ``n_links``, its group's smallest id as ``component_id``, and whether it is ``kept``.
 
     Two vectors link if their cosine, in double precision, is at least ``min_cosine`` and the nearest cell of one is
-    among the ``n_probes`` nearest of the other. No link is false, and more probes miss fewer. The centres are fitted on
-    a repeatable sample of about ``sample_values`` numbers at most, which also bounds their broadcast. Every vector is
-    assigned and compared, and a cell of over ``block_rows`` is compared in full, block by block.
+    among those that the other probes. No link is false. A vector probes its ``n_probes`` nearest cells, or more if a
+    trial on about ``TRIAL_PAIRS`` vectors shows that finding ``min_recall`` of the faintest links takes more. The
+    centres are fitted on a repeatable sample of about ``sample_values`` numbers at most, which also bounds their
+    broadcast. Every vector is assigned and compared, and a cell of over ``block_rows`` is compared block by block.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths never link. Copies are compared once and counted as often as they occur. The smallest id of a
@@ -57,7 +60,8 @@ def near_duplicate_vectors(
         return _compare_tile(tile, min_cosine)
 
     centres = _spaced_apart(_fit_centres(distinct, n_probes, block_rows, sample_values), min_cosine)
-    members = _cell_members(distinct, centres, n_probes)
+    needed = probes_for_recall(_trial_rows(distinct, centres.shape[1]), centres, min_cosine, min_recall)
+    members = _cell_members(distinct, centres, max(n_probes, needed))
     found = tiles(members, ["cell", "length"], block_rows).applyInArrow(compare, "vertex long, label long, n_near long")
     found = materialize(found)
 
@@ -84,6 +88,26 @@ def spherical_kmeans(sample: np.ndarray, n_cells: int) -> np.ndarray:
     return centres
 
 
+def probes_for_recall(rows: np.ndarray, centres: np.ndarray, cosine: float, recall: float) -> int:
+    """The fewest probes with which a share ``recall`` of unit-length rows meet a partner at exactly this ``cosine``.
+
+    Each row's partner lies in a seeded random direction. More cells have more borders, so they take more probes.
+    """
+    if not len(rows):
+        return 1
+    sideways = np.random.default_rng(0).standard_normal(rows.shape, np.float32)
+    sideways -= (sideways * rows).sum(axis=1, keepdims=True) * rows
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True).clip(min=1e-12)
+    pairs = np.stack([rows, cosine * rows + math.sqrt(max(0, 1 - cosine**2)) * sideways])
+
+    needed = []
+    for step in np.array_split(pairs, 1 + len(rows) * len(centres) // PRODUCTS_PER_STEP, axis=1):
+        nearness = step @ centres.T
+        to_others_cell = np.take_along_axis(nearness, nearness.argmax(axis=2, keepdims=True)[::-1], axis=2)
+        needed.append((nearness >= to_others_cell).sum(axis=2).min(axis=0))
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return finite & F.exists(vector, lambda value: value != 0)
@@ -102,6 +126,12 @@ def _fit_centres(distinct: DataFrame, n_probes: int, block_rows: int, sample_val
     return spherical_kmeans(_unit_rows(sample["vector"].combine_chunks(), width), n_cells)
 
 
+def _trial_rows(distinct: DataFrame, width: int) -> np.ndarray:
+    """A sample drawn independently of the centres' own, whose members lie unusually deep in their cells."""
+    sample = distinct.where(in_sample(TRIAL_PAIRS, distinct.count(), "digest.low")).select("digest.high", "vector")
+    return _unit_rows(sample.toArrow().sort_by("high")["vector"].combine_chunks(), width)
+
+
 def _spaced_apart(centres: np.ndarray, min_cosine: float) -> np.ndarray:
     """Drop centres that nearly repeat an earlier one. A large group would get more of them than a vector probes."""
     kept = np.zeros(len(centres), bool)
