@@ -19,6 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A null label only means that the document teaches nothing; if all labels are
     null, all documents stay.
     """
+    recipe.limit_batches(spark)
     docs = docs.select(DOCUMENT_COLUMNS)
     return recipe.language_filters(docs).keep_recognized(docs)
 
@@ -37,6 +38,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group, once even if its row repeats. Wordless texts form one group."""
+    recipe.limit_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
@@ -48,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeated ones too, in sequences. A null or empty text is just its end token."""
+    recipe.limit_batches(spark)
     return recipe.packing_manifest(docs)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples
+from txnrisk.llm import recipe
 from txnrisk.sources.scratch import materialize
 
 
@@ -36,3 +37,13 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns
+
+
+def test_batches_are_limited_only_where_the_session_sets_no_size(spark, configure):
+    configure(recipe.BATCH_SETTING, "1m")
+    recipe.limit_batches(spark)
+    assert spark.conf.get(recipe.BATCH_SETTING) == "1m"
+
+    spark.conf.unset(recipe.BATCH_SETTING)
+    recipe.limit_batches(spark)
+    assert spark.conf.get(recipe.BATCH_SETTING) == str(recipe.BATCH_BYTES)

@@ -11,6 +11,8 @@ ODD_SPACING = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is made ready for it with ``limit_batches``."""
+    recipe.limit_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.language import LanguageFilters, fit_language_filters
@@ -23,6 +23,17 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 # Every token of a plain document bears loss, so a lower limit on those would only force padding.
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows reach Python ``BATCH_BYTES`` at a time, unless the session sets a size. No result depends on it.
+
+    The JVM and the Python worker each hold several copies of a batch, and whole texts fill Spark's default size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def held_out() -> Column:
