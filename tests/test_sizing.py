@@ -4,11 +4,11 @@ from txnrisk.operators import sizing
 from txnrisk.sources.scratch import materialize
 
 
-def test_partitions_grow_with_the_stored_input_only(spark, monkeypatch):
+def test_partitions_grow_with_the_stored_input_only(spark, configure):
     stored = materialize(spark.range(20_000).selectExpr("xxhash64(id) AS noise"))
     assert sizing.partitions_for(stored) == sizing.shuffle_partitions(stored)
 
-    monkeypatch.setattr(sizing, "STORED_BYTES_PER_PARTITION", 8000)
+    configure(sizing.PARTITION_SIZE_SETTING, "8000b")
     assert 20 <= sizing.partitions_for(stored) <= 25
     assert sizing.partitions_for(stored.join(stored, "noise")) <= 50
     of_unknown_size = spark.createDataFrame([(1,)], "noise long")

@@ -8,7 +8,7 @@ from txnrisk.sources.scratch import materialize
 
 MIN_BYTES_PER_TASK = 256 * 2**10
 SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
-STORED_BYTES_PER_PARTITION = 64 * 2**20
+PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 MAX_DERIVED_PARTITIONS = 2**17
 
 
@@ -17,11 +17,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def partitions_for(rows: DataFrame) -> int:
-    """Partitions for a shuffle of whole rows: the session's number, or more if the tables behind ``rows`` need them."""
-    tables = _optimized_plan(rows).collectLeaves()
+    """Partitions for a shuffle of whole rows: one per advisory size of their stored tables, the session's at least."""
+    spark, tables = rows.sparkSession, _optimized_plan(rows).collectLeaves()
     sizes = (tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
-    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
-    needed = math.ceil(sum(size for size in sizes if size != unknown) / STORED_BYTES_PER_PARTITION)
+    unknown = spark._jconf.defaultSizeInBytes()
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    advised = to_bytes(spark.conf.get(PARTITION_SIZE_SETTING))
+    needed = math.ceil(sum(size for size in sizes if size != unknown) / advised)
     return max(shuffle_partitions(rows), min(needed, MAX_DERIVED_PARTITIONS))
 
 
