@@ -10,9 +10,10 @@ import pytest
 
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import sql_tuples, tuples
-from txnrisk.llm import queries
-from txnrisk.llm.extraction import extract_main_text, pages_sharing, suffix_array
+from txnrisk.llm import extraction, queries
+from txnrisk.llm.extraction import extract_main_text
 from txnrisk.llm.frames import once_per_crowd
+from txnrisk.llm.host_repeats import pages_sharing, suffix_array
 from txnrisk.llm.html_blocks import FURNITURE, blocks_of
 
 PAGE_SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -72,6 +73,24 @@ def test_repetition_alone_cleans_pages_whose_markup_says_nothing(spark, shard_by
     assert [row[2:] for row in extracted] == [*(("\n".join(article), 4) for article in articles), (menu, 0)]
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 250, 2], ids=["whole_host", "large_shards", "tiny_and_empty_shards"])
+def test_rare_repeats_are_counted_over_the_whole_host_from_one_parse(spark, monkeypatch, shard_pages):
+    rng = random.Random(18)
+    articles = [prose(rng, 40) for _ in range(1000)]
+    # One percent of the pages is ten, so the notices on ten pages go and those on nine stay.
+    notices = [(notice, n_pages) for n_pages in [9, 10] * 20 for notice in [prose(rng, 12)] * n_pages]
+    notices += [(prose(rng, 12), 1) for _ in articles[len(notices) :]]
+    rows, expected = [], []
+    for n, (article, (notice, n_pages)) in enumerate(zip(articles, notices)):
+        rows.append((n, "http://d.example/", f"<section>{notice}</section><div>{article}</div>"))
+        expected.append((n, article if n_pages == 10 else f"{notice}\n{article}"))
+
+    n_parsed, parse = spark.sparkContext.accumulator(0), extraction._parse
+    monkeypatch.setattr(extraction, "_parse", lambda texts: n_parsed.add(len(texts)) or parse(texts))
+    assert tuples(extract_main_text(pages(spark, rows), shard_pages=shard_pages), "page_id", "text") == expected
+    assert n_parsed.value == len(rows)
+
+
 def test_unnamed_comments_go_and_a_divided_article_stays_whole(spark):
     rng = random.Random(16)
     advert, invitation = prose(rng, 12), prose(rng, 9)
@@ -104,11 +123,13 @@ def test_only_one_row_of_a_crowd_is_worked_on(spark):
     assert tuples(counted) == [(997, 3)] * 998 + [(998, 3), (999, 3)]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("shard_bytes", [2**24, 20_000], ids=["whole_host", "sharded_host"])
+def test_odd_rows(spark, shard_bytes):
     long_text = prose(random.Random(14), 200_000)
     copy = (3, "http://copies.example", f"<nav>home</nav><article><p>{long_text[:200].strip()}</article>")
     rows = [(0, "http://a.example", None), (1, "not a url", ""), (2, None, long_text), *[copy] * 5, (None, None, "x")]
-    extracted = tuples(extract_main_text(with_clashing_columns(pages(spark, rows))), "page_id", "text")
+    given = with_clashing_columns(pages(spark, rows))
+    extracted = tuples(extract_main_text(given, shard_bytes=shard_bytes), "page_id", "text")
     assert extracted == [(0, ""), (1, ""), (2, long_text), *[(3, long_text[:200].strip())] * 5, (None, "x")]
     assert extract_main_text(pages(spark, [])).isEmpty()
 

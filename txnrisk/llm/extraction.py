@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from txnrisk.llm.frames import digest, materialize_and_release, once_per_crowd, text_function
+from txnrisk.llm.host_repeats import SHARD, Repeats, TokenStream
 from txnrisk.llm.html_blocks import FURNITURE, IN_ARTICLE, UNMARKED, Block, blocks_of
-from txnrisk.llm.words import Words, bounds_of, covered, run_starts, sums_between
+from txnrisk.llm.words import bounds_of, covered, sums_between
 from txnrisk.operators.sizing import partitions_for, use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
@@ -38,7 +39,8 @@ def extract_main_text(
     min_tokens: int = 8,
     repeated_share: float = 0.01,
     template_share: float = 0.6,
-    shard_bytes: int = 2**21,
+    shard_bytes: int = 2**24,
+    shard_pages: int = 400,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -49,88 +51,62 @@ def extract_main_text(
     at least. Within a page's article it must be on ``template_share`` of them, and on four at least, because articles
     also quote and copy each other. An article that is repeated nearly in full is a copy and stays.
 
-    A host with over ``shard_bytes`` of HTML is dealt by hash into shards of that size, each with a suffix array of its
-    own. The thresholds are shares, so they mean the same in each shard. Every page is read whole.
+    A large host is dealt by hash into shards of one to two times ``shard_pages``, or fewer pages where those would
+    exceed ``shard_bytes`` of HTML. Repeats are still counted over all its pages, so neither setting changes a result.
+    Shards of under ``2 / repeated_share`` pages exchange far more counts. Every page is read whole.
 
     Null or empty HTML gives an empty text. Pages without a host are treated as one site. Ids may be null or repeat.
     Rows equal in id, url and HTML are one page, and all get its result. Other columns are not read, and no rows give
     no rows.
     """
+    if not 0 < repeated_share <= template_share:
+        raise ValueError("repeated_share must be above 0, and template_share at least as large.")
+    repeats, n_partitions = Repeats(min_tokens, repeated_share), partitions_for(pages)
 
     def keyed(rows: DataFrame) -> DataFrame:
         rows = rows.select(id_col, url_col, html_col).toDF("id", "url", "html")
         return rows.withColumns({"host": _host("url"), "page": digest(*rows.columns, *map(F.isnull, rows.columns))})
 
-    large_hosts, crowds = _census(keyed(pages), shard_bytes)
+    large_hosts, crowds = _census(keyed(pages), shard_bytes, shard_pages)
 
-    def extract_shard(shard: pa.Table) -> pa.Table:
-        hashes = shard["page"].combine_chunks().field("low")
-        _, distinct, page_of = np.unique(hashes, return_index=True, return_inverse=True)
-        blocks = shard["blocks"].take(distinct).combine_chunks()
-        texts, n_repeated = _main_texts(blocks, min_tokens, repeated_share, template_share)
-        results = {"text": texts.take(page_of), "n_repeated_blocks": n_repeated[page_of]}
+    def extract_shard(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return pa.table({})
+        stream = TokenStream(shard)
+        texts, n_repeated = _main_texts(stream, repeats.sharing(stream, totals), repeats, template_share)
+        results = {"text": texts.take(stream.page_of_row), "n_repeated_blocks": n_repeated[stream.page_of_row]}
         return pa.table({name: shard[name] for name in ("page", "id", "url")} | results)
 
     def extract(rows: DataFrame) -> DataFrame:
         shard = F.pmod("page.high", F.coalesce("n_shards", F.lit(1))).alias("shard")
         blocks = text_function(_parse, from_arrow_type(BLOCKS))("html").alias("blocks")
-        parsed = lookup(rows, large_hosts, ["host"]).select("page", "id", "url", "host", shard, blocks)
+        sized = lookup(rows, large_hosts, ["host"])
+        parsed = sized.select("page", "id", "url", "host", "n_pages", "n_shards", shard, blocks)
         schema = parsed.select("page", "id", "url").schema.add("text", "string").add("n_repeated_blocks", "long")
-        shards = parsed.repartition(partitions_for(pages), "host", "shard").groupBy("host", "shard")
-        return shards.applyInArrow(extract_shard, schema)
+        # Pages are parsed and shuffled once. Both rounds of counting and the extraction read that shuffle.
+        shards = parsed.repartition(n_partitions, *SHARD).groupBy(*SHARD)
+        if large_hosts.isEmpty():
+            return shards.applyInArrow(lambda shard: extract_shard(shard, pa.table({})), schema)
+        return shards.cogroup(repeats.across(shards, n_partitions)).applyInArrow(extract_shard, schema)
 
     extracted = once_per_crowd(keyed(use_all_cores(pages)), crowds, extract)
     return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "n_repeated_blocks")
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes by their first ``depth`` tokens, then by position, by prefix doubling (Manber and Myers, 1993).
-
-    Also marks each suffix that has fewer than ``depth`` tokens in common with the one before it.
-    """
-    ranks, width = tokens + 1, 1
-    while True:
-        step = min(width, depth - width)
-        keys = ranks << 32 | np.append(ranks, np.zeros(step, np.int64))[step:]
-        width += step
-        order = np.argsort(keys, stable=width == depth)
-        differs = run_starts(keys[order])
-        if width == depth:
-            return order, differs
-        ranks[order] = np.cumsum(differs)
-
-
-def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
-    """For each position of concatenated pages, on how many distinct pages its next ``length`` tokens occur.
-
-    A longer repeat is covered by those of this length inside it, so no deeper order is needed.
-    """
-    # A token of its own follows each page, so that no repeat runs across pages.
-    places = np.arange(len(tokens)) + page_of
-    stream = tokens.max(initial=0) + 1 + np.arange(places.max(initial=0) + 2)
-    stream[places] = tokens
-    stream_pages = np.zeros_like(stream)
-    stream_pages[places] = page_of
-
-    order, differs = suffix_array(stream, length)
-    intervals = np.cumsum(differs) - 1
-    n_pages = np.empty_like(order)
-    n_pages[order] = np.bincount(intervals[differs | run_starts(stream_pages[order])])[intervals]
-    return n_pages[places]
-
-
 def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST_PATTERN, 1))
 
 
-def _census(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The hosts whose distinct pages need several shards, with their ``n_shards``, and the pages of too many rows."""
+def _census(rows: DataFrame, shard_bytes: int, shard_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The hosts that need several shards, with their ``n_pages`` and ``n_shards``, and the pages of too many rows."""
     # An empty page still takes a row, so every page counts for a few bytes more than its HTML.
     n_bytes = (F.zeroifnull(F.octet_length("html")) + 64).alias("n_bytes")
     pages = rows.groupBy("host", "page", n_bytes).count()
     crowd = F.when(F.col("count") > MAX_EQUAL_ROWS, F.col("page")).alias("page")
-    sizes = materialize_and_release(pages.groupBy("host", crowd).agg(F.sum("n_bytes").alias("n_bytes")))
-    hosts = sizes.groupBy("host").agg(F.ceil(F.sum("n_bytes") / shard_bytes).alias("n_shards"))
+    sizes = pages.groupBy("host", crowd).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_pages"))
+    sizes = materialize_and_release(sizes)
+    n_shards = F.greatest(F.ceil(F.sum("n_bytes") / shard_bytes), F.floor(F.sum("n_pages") / shard_pages))
+    hosts = sizes.groupBy("host").agg(F.sum("n_pages").alias("n_pages"), n_shards.alias("n_shards"))
     return materialize(hosts.where("n_shards > 1")), materialize(sizes.select("page").where("page IS NOT NULL"))
 
 
@@ -139,33 +115,28 @@ def _parse(pages: pa.Array) -> pa.Array:
 
 
 def _main_texts(
-    pages: pa.ListArray, min_tokens: int, repeated_share: float, template_share: float
+    stream: TokenStream, n_sharing: np.ndarray, repeats: Repeats, template_share: float
 ) -> tuple[pa.Array, np.ndarray]:
-    blocks, bounds = pages.flatten(), bounds_of(pages.value_lengths().to_numpy())
-    page_of = np.repeat(np.arange(len(pages)), np.diff(bounds))
-    # In the stream, each block's path of tags is followed by its text.
-    parts = pa.concat_arrays([blocks.field("path"), blocks.field("text")]).cast(pa.large_string())
-    stream = Words(parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()))
-    n_sharing = pages_sharing(stream.encoded[1], page_of[stream.text_of // 2], min_tokens)
-    n_words = stream.counts[1::2]
+    blocks, bounds, page_of, tokens = stream.blocks, stream.block_bounds, stream.page_of_block, stream.tokens
+    n_words = tokens.counts[1::2]
 
     def covered_blocks(min_pages: int | np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(n_sharing >= min_pages)
-        n_covered = sums_between(covered(len(stream), starts, starts + min_tokens), stream.bounds)[1::2]
+        n_covered = sums_between(covered(len(tokens), starts, starts + repeats.length), tokens.bounds)[1::2]
         return n_covered >= COVERED_SHARE * n_words
 
     def article_sums(by_block: np.ndarray) -> np.ndarray:
-        return np.bincount(page_of, by_block * in_article, len(pages))[page_of]
+        return np.bincount(page_of, by_block * in_article, stream.n_pages)[page_of]
 
-    repeated_pages = max(2, math.ceil(repeated_share * len(pages)))
-    template = covered_blocks(max(MIN_TEMPLATE_PAGES, math.ceil(template_share * len(pages))))
+    repeated_pages = repeats.min_pages(stream.n_host_pages)
+    template = covered_blocks(max(MIN_TEMPLATE_PAGES, math.ceil(template_share * stream.n_host_pages)))
     originality = np.select([template, covered_blocks(repeated_pages)], [0.01, 0.1], 1.0)
     allowed, in_article, in_family = _article_blocks(blocks, page_of, n_words * originality)
 
     # What comes no more often than the article itself, such as the title of a copy, belongs to the article.
-    rarity = np.bincount(stream.text_of, 1 / n_sharing, len(parts))[1::2]
+    rarity = np.bincount(tokens.text_of, 1 / n_sharing, 2 * len(blocks))[1::2]
     n_copies = np.rint(article_sums(n_words) / np.maximum(article_sums(rarity), 1e-9))
-    repeated = covered_blocks(np.maximum(repeated_pages, n_copies + 1)[stream.text_of // 2])
+    repeated = covered_blocks(np.maximum(repeated_pages, n_copies + 1)[tokens.text_of // 2])
     is_copy = article_sums(n_words * template) >= COVERED_SHARE * article_sums(n_words)
     boilerplate = np.where(in_article, template & ~is_copy, template | repeated)
 
