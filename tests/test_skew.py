@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from txnrisk.operators.ordering import number_rows, value_ranks
 from txnrisk.operators.records import absent_from, first_per_key
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
 
@@ -40,6 +40,12 @@ def test_crowded_key_is_spread_when_it_fills_one_input_partition(spark, table, a
     assert tasks[tasks.key == 7].task.value_counts().max() <= 4500
 
 
+def test_salted_join_takes_a_partition_count_and_keeps_a_column_named_like_its_salt(crowded, table, as_if_large):
+    rows = crowded.withColumn("_salt", F.lit("mine"))
+    joined = Salting.measure(rows, ["key"]).join(rows, table, "left", n_partitions=11)
+    assert set(tuples(joined.select("_salt", F.spark_partition_id()))) == {("mine", task) for task in range(11)}
+
+
 def test_a_few_rows_filter_a_large_table_before_any_shuffle(spark, capsys):
     large = spark.range(5_000_000).selectExpr("id AS key", "-id AS value")
     found = lookup(spark.range(-1, 2).toDF("key"), large, ["key"])

@@ -40,24 +40,38 @@ class Salting:
         pieces = {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
         return cls(keys, n_buckets, pieces, n_rows)
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str, on: Sequence[str] | None = None) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        how: str,
+        on: Sequence[str] | None = None,
+        n_partitions: int | None = None,
+    ) -> DataFrame:
         """Send each of ``rows`` to one piece of its key, and each row of ``table`` to all the pieces of its key.
 
-        ``on`` may name further join columns beside the keys.
+        ``on`` may name further join columns beside the keys. ``n_partitions`` replaces the session's number.
         """
         on = list(on or self.keys)
+
+        def joined(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+            return (left.repartition(n_partitions, *columns) if n_partitions else left).join(right, columns, how)
+
         if not self.pieces_by_bucket:
-            return rows.join(table, on, how)
+            return joined(rows, table, on)
+        salt = "_salt"
+        while salt in map(str.lower, rows.columns + table.columns):
+            salt += "_"
         entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.pieces_by_bucket.items())
         pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
         # A row's values split a key that fills whole partitions, and its partition splits rows that are all alike.
         # Neither depends on the row's position, so a retried task agrees.
         hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not UNHASHABLE.search(kind)]
-        spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
+        spread = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
         # Equal values of different types hash differently.
         table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+        repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return joined(spread, repeated, [*on, salt]).drop(salt)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
