@@ -15,7 +15,7 @@ DOCUMENT_SCHEMA = pa.schema(
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "key id document vertex label first lines spans score size draw plan copy row count kept grade toxic offset length "
-    "n_words host shard blocks digest vector cleared"
+    "n_words host shard blocks digest vector cleared n_pages n_copies _salt _block"
 ).split()
 
 

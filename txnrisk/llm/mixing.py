@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import unused_name
 from txnrisk.llm.words import WORD_PATTERN
 from txnrisk.operators.ordering import BLOCK, number_rows, running_totals
 from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
@@ -59,8 +58,9 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 class Mix:
     """How often each document is taken: all whole epochs of its source, and once more if its draw is low enough.
 
-    ``sources`` has a row per ``source`` with its ``source_size``, ``weight``, ``target``, ``whole_epochs`` and
-    ``last_draw``. That alone decides each document, so mixing need not shuffle the texts.
+    ``sources`` has a row per ``source`` with its ``source_size``, ``weight``, ``target``, ``whole_epochs``,
+    ``last_draw``, and the ``n_passed_over`` of the equal rows that share that draw. That alone decides each document,
+    so mixing need not shuffle the texts.
     """
 
     sources: DataFrame
@@ -87,8 +87,8 @@ class Mix:
         can: within half a document. The same rows and seed give the same mix however they are partitioned.
 
         A null text has no words, and a null source is a source like any other. A source without words, or with weight
-        0, is not taken. Ids may be null; rows equal in id and text all count, and are drawn together. Other columns are
-        not read, and no rows give an empty mix.
+        0, is not taken. Ids may be null. Rows equal in id, text and source all count and stand for each other: the
+        fraction takes as many of them as it needs. Other columns are not read, and no rows give an empty mix.
         """
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1)
         size = F.zeroifnull(F.regexp_count(text_col, F.lit(WORD_PATTERN))).cast("long")
@@ -104,22 +104,23 @@ class Mix:
 
     def allocation(self) -> DataFrame:
         """Per planned row: the id, ``size``, ``source_size``, ``target``, words ``taken``, ``n_copies``, ``source``."""
-        rows = self._with_plan(self.sizes, F.col("source"), "plan")
-        n_copies = _n_copies(F.col("plan"), F.col("draw"))
-        amounts = "size", "plan.source_size", "plan.target", (F.col("size") * n_copies).alias("taken")
-        return rows.select(F.col("id").alias(self.id_col), *amounts, n_copies.alias("n_copies"), "source")
+        rows = self._counted(self.sizes, F.col("source"), F.col("draw"))
+        amounts = "row.size", "plan.source_size", "plan.target", (F.col("row.size") * F.col("n_copies")).alias("taken")
+        return rows.select(F.col("row.id").alias(self.id_col), *amounts, "n_copies", "row.source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each of the planned rows, unchanged, as many times as it is taken."""
-        plan, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
-        copies = F.explode(F.array_repeat(F.lit(0), _n_copies(F.col(plan), self.draw).cast("int")))
-        return self._with_plan(docs, self.source, plan).withColumn(copy, copies).drop(plan, copy)
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
+        return self._counted(docs, self.source, self.draw).select("row", copies).select("row.*")
 
-    def _with_plan(self, rows: DataFrame, source: Column, name: str) -> DataFrame:
-        key = unused_name(rows, "key")
-        plans = self.sources.select(_key(F.col("source")).alias(key), F.struct("*").alias(name))
-        packed = rows.select(F.struct("*").alias("row"), _key(source).alias(key))
-        return lookup(packed, plans, [key], "inner").select("row.*", name)
+    def _counted(self, rows: DataFrame, source: Column, draw: Column) -> DataFrame:
+        """Each ``row`` as a struct, with its source's ``plan`` and its ``n_copies``."""
+        plans = self.sources.select(_key(F.col("source")).alias("key"), F.struct("*").alias("plan"))
+        packed = rows.select(F.struct("*").alias("row"), _key(source).alias("key"), draw.alias("draw"))
+        drawn = lookup(packed, plans, ["key"], "inner").withColumn("is_drawn", F.expr("draw <= plan.last_draw"))
+        if not self.sources.where("n_passed_over > 0").isEmpty():
+            drawn = _divide_last_draws(drawn)
+        return drawn.selectExpr("row", "plan", "plan.whole_epochs + if(is_drawn, 1, 0) AS n_copies")
 
 
 def _key(source: Column) -> Column:
@@ -127,16 +128,24 @@ def _key(source: Column) -> Column:
     return F.struct(source.alias("source"))
 
 
-def _n_copies(plan: Column, draw: Column) -> Column:
-    return plan.whole_epochs + F.when(draw <= plan.last_draw, 1).otherwise(0)
+def _divide_last_draws(drawn: DataFrame) -> DataFrame:
+    """Where a fraction ends among equal rows, count them off partition by partition and pass over the surplus."""
+    is_divided = F.expr("draw <=> plan.last_draw AND plan.n_passed_over > 0")
+    tied = materialize(drawn.where(is_divided).withColumn(BLOCK, F.spark_partition_id()))
+    counted = running_totals(tied, ["key"], [], {"n_before": (F.sum, F.lit(1))})
+    divided = counted.withColumn("is_drawn", F.zeroifnull("n_before") >= F.col("plan.n_passed_over"))
+    return drawn.where(~is_divided).unionByName(divided.drop("n_before"))
 
 
 def _last_draws(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the draw of the last document whose middle lies within the fraction of an epoch."""
-    draws = sizes.groupBy(_key(F.col("source")).alias("key"), "draw").agg(F.sum("size").alias("size"))
+    """Per source, the last draw with a row whose middle lies within the fraction of an epoch, and its rows beyond."""
+    draws = sizes.groupBy(_key(F.col("source")).alias("key"), "draw")
+    draws = draws.agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     # Draws are uniform, so their leading bits cut even the largest source into consecutive blocks of equal size.
     blocks = draws.withColumn(BLOCK, F.shiftright("draw", 63 - shuffle_partitions(sizes).bit_length()))
     running = running_totals(blocks, ["key"], ["draw"], {"before": (F.sum, F.col("size"))})
     fractions = sources.selectExpr("key", "target - whole_epochs * source_size AS wanted")
-    drawn = lookup(running, fractions, ["key"], "inner").where("coalesce(before, 0) + size / 2 < wanted")
-    return drawn.groupBy("key").agg(F.max("draw").alias("last_draw"))
+    room, row_size = F.col("wanted") - F.zeroifnull("before"), F.col("size") / F.col("n_rows")
+    n_taken = F.least("n_rows", F.ceil(F.try_divide(room, row_size) - 0.5))
+    drawn = lookup(running, fractions, ["key"], "inner").where(row_size / 2 < room).groupBy("key")
+    return drawn.agg(F.max("draw").alias("last_draw"), F.max(F.col("n_rows") - n_taken).alias("n_passed_over"))
