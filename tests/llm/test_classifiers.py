@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples
 from txnrisk.llm import queries
-from txnrisk.llm.language import fit_language_filters
+from txnrisk.llm.language import LanguageFilters, fit_language_filters
 from txnrisk.llm.ordinal import SparseRows, fit_ordinal
 from txnrisk.llm.toxicity import fit_severity_model
 
@@ -40,6 +40,15 @@ def test_more_languages_than_one_byte_holds_and_odd_texts(spark):
     assert filters.keep_recognized(documents(spark, texts)).count() == 11
 
 
+def test_few_files_are_spread_out_before_their_texts_are_scored(spark, data_dir):
+    docs = with_clashing_columns(queries.read_table(spark, data_dir, "documents"))
+    knows_everything = LanguageFilters(("en",), np.ones((1, 64), np.uint8), np.zeros(1))
+    kept = knows_everything.keep_recognized(docs.repartition(4))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+    assert kept.columns == docs.columns and tuples(kept) == tuples(docs.where(F.col("text").rlike(r"\p{L}")))
+
+
 def test_hits_are_corrected_for_a_crowded_filter(spark):
     rng = random.Random(7)
     rows = [{"text": prose(rng, 500, "abcdefghijklm"), "lang": "rich"}, {"text": prose(rng, 500, "xy"), "lang": "poor"}]

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import in_sample, share, text_function, with_text_columns
+from txnrisk.llm.frames import in_sample, share, unused_name, with_text_columns
 from txnrisk.llm.words import bounds_of, slices, sums_between
 from txnrisk.operators.sizing import shuffle_partitions, use_all_cores
 from txnrisk.sources.scratch import materialize
@@ -55,9 +55,13 @@ class LanguageFilters:
         """
         if not self.languages:
             return docs
-        shared = share(docs.sparkSession, self)
-        score = text_function(lambda texts: shared.value.predict(texts).field("score"), "double")
-        return use_all_cores(docs).where(score(text_col) >= min_score)
+        shared, score = share(docs.sparkSession, self), unused_name(docs, "score")
+
+        def scores(texts: pa.Array) -> pa.StructArray:
+            return pa.StructArray.from_arrays([shared.value.predict(texts).field("score")], [score])
+
+        scored = with_text_columns(use_all_cores(docs), text_col, scores, f"{score} double")
+        return scored.where(F.col(score) >= min_score).drop(score)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` for a slice of texts without nulls."""
