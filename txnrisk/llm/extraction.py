@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from txnrisk.llm.frames import digest, materialize_and_release, once_per_crowd, text_function
+from txnrisk.llm.frames import MAX_EQUAL_ROWS, digest, materialize_and_release, once_per_crowd, text_function
 from txnrisk.llm.host_repeats import SHARD, Repeats, TokenStream
 from txnrisk.llm.html_blocks import FURNITURE, IN_ARTICLE, UNMARKED, Block, blocks_of
 from txnrisk.llm.words import bounds_of, covered, sums_between
@@ -30,8 +30,6 @@ HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # A block goes as a whole once repeats cover this share of its words, so a stock phrase is never cut out of a paragraph.
 COVERED_SHARE = 0.7
 MIN_TEMPLATE_PAGES = 4
-# Equal rows share a shard. Of more than so many, only one is sent there.
-MAX_EQUAL_ROWS = 16
 
 
 def extract_main_text(

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from txnrisk.llm.words import slices
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.sizing import partitions_for
+from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# More equal rows than this are a crowd, which must not meet in one task.
+MAX_EQUAL_ROWS = 16
 
 # Maps a slice of texts, in which null has become empty, to one value per text.
 Kernel = Callable[[pa.Array], pa.Array]
@@ -58,6 +61,21 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, previous)
 
 
+def most_rows_per_id(docs: DataFrame, id_col: str) -> int:
+    """How many rows the commonest id has, null included. That bounds any crowd of equal rows without reading a text."""
+    return docs.groupBy(F.col(id_col).alias("id")).count().agg(F.max("count")).first()[0] or 0
+
+
+def join_texts(docs: DataFrame, table: DataFrame, key: str, id_col: str, how: str) -> DataFrame:
+    """Join documents, by their ``row_key`` in column ``key``, with a table that has one row per key.
+
+    The table grows with the corpus, so it is never broadcast. The texts are shuffled once and not sorted, and a crowd
+    of equal rows is spread over several tasks.
+    """
+    salting = Salting.measure(docs, [key]) if most_rows_per_id(docs, id_col) > MAX_EQUAL_ROWS else Salting([key])
+    return salting.join(docs, table.hint("shuffle_hash"), how, n_partitions=partitions_for(docs))
+
+
 def once_per_crowd(rows: DataFrame, crowds: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``work(rows)``, but of each crowd of equal rows it sees only one, whose result all of them get.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import digest, row_key, unused_name
+from txnrisk.llm.frames import digest, join_texts, row_key, unused_name
 from txnrisk.llm.words import WHITE_SPACE
-from txnrisk.operators.sizing import partitions_for, use_all_cores
+from txnrisk.operators.sizing import use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
@@ -36,9 +36,7 @@ def remove_repeated_lines(
     later = later.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("windows"))
     removals = materialize(later.select(F.col("document").alias(key), _merged(F.col("windows")).alias(spans)))
 
-    # Removals grow with the corpus, so they are never broadcast. The texts are shuffled once, and not sorted.
-    keyed = docs.withColumn(key, document).repartition(partitions_for(docs), key)
-    marked = keyed.join(removals.hint("shuffle_hash"), key, "left").withColumn(lines, split)
+    marked = join_texts(docs.withColumn(key, document), removals, key, id_col, "left").withColumn(lines, split)
     removed = F.coalesce(spans, F.array())
     results = {
         text_col: F.when(F.isnull(spans), F.col(text_col)).otherwise(_text_between(F.col(lines), F.col(spans))),

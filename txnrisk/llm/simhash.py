@@ -20,10 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import row_key, text_function, unused_name
+from txnrisk.llm.frames import join_texts, row_key, text_function, unused_name
 from txnrisk.llm.groups import LINKS, merge_labels, tiles, with_representatives
 from txnrisk.llm.words import Words, bounds_of, scramble
-from txnrisk.operators.sizing import partitions_for, use_all_cores
+from txnrisk.operators.sizing import use_all_cores
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
 
@@ -67,8 +67,8 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     dropped = grouped.where("document != representative").select(F.col("document").alias(key))
-    keyed = docs.withColumn(key, row_key(id_col, text_col)).repartition(partitions_for(docs), key)
-    return keyed.join(dropped.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key]).drop(key)
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    return join_texts(keyed, dropped, key, id_col, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 1024) -> DataFrame:

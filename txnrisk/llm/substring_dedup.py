@@ -19,10 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import materialize_and_release
+from txnrisk.llm.frames import MAX_EQUAL_ROWS, materialize_and_release, most_rows_per_id
 from txnrisk.llm.recompression import anchors
 from txnrisk.llm.words import Words, bounds_of, covered, from_utf8, run_starts, slices, sums_between
 from txnrisk.operators.sizing import partitions_for, use_all_cores
+from txnrisk.operators.skew import lookup
 
 KEY = ["id_key", "text_key"]
 
@@ -48,9 +49,10 @@ def remove_repeated_substrings(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
+    n_alike, wide_key = most_rows_per_id(docs, id_col), F.xxhash64(id_col, text_col)
     columns = [
-        # Among many texts without an id, the 32 bits of the text key alone would collide.
-        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("id_key"),
+        # Ids compress better than hashes, but among texts that share one the 32 bits of the text key would collide.
+        (wide_key if n_alike > 1 else F.coalesce(F.col(id_col).cast("long"), wide_key)).alias("id_key"),
         F.hash(text_col).alias("text_key"),
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).alias("text"),
@@ -66,8 +68,9 @@ def remove_repeated_substrings(
     marks = "id_key long, text_key int, windows long, name long"
     anchor_marks = apply(_anchor_marks, use_all_cores(docs).select(columns), marks)
     unique_by_anchor = materialize_and_release(_unique(anchor_marks, ["name"]))
+    keyed = _scatter_crowds(docs.select(columns)) if n_alike > MAX_EQUAL_ROWS else docs.select(columns)
     # The texts are shuffled once. Both joins, and both readers of the first, use that shuffle, and neither sorts it.
-    texts = docs.select(columns).repartition(partitions_for(docs), *KEY)
+    texts = keyed.repartition(partitions_for(docs), *KEY)
     screened = texts.join(unique_by_anchor.hint("shuffle_hash"), KEY, "left")
     unique_by_words = _unique(apply(_window_marks, screened, f"{marks}, more_name long"), ["name", "more_name"])
     judged = screened.join(unique_by_words.toDF(*KEY, "verified").hint("shuffle_hash"), KEY, "left")
@@ -75,6 +78,17 @@ def remove_repeated_substrings(
     return apply(_cut, judged, results).withColumnRenamed("id", id_col)
 
 
+def _scatter_crowds(keyed: DataFrame) -> DataFrame:
+    """Equal rows have no unique window to look up, so a crowd gets keys that match nothing and keep it spread out."""
+    crowds = materialize_and_release(keyed.groupBy(*KEY).count().where(F.col("count") > MAX_EQUAL_ROWS))
+    is_rare = F.isnull("count")
+    keys = {
+        "id_key": F.when(is_rare, F.col("id_key")).otherwise(F.spark_partition_id()),
+        "text_key": F.when(is_rare, F.col("text_key")),
+    }
+    return lookup(keyed, crowds, KEY).withColumns(keys).drop("count")
+
+
 def _unique(marks: DataFrame, name: list[str]) -> DataFrame:
     """Per document, the window sets of the marks whose name occurs once in the corpus."""
     counted = marks.groupBy(*name).agg(F.count("*").alias("n"), *[F.max(c).alias(c) for c in (*KEY, "windows")])
