@@ -44,6 +44,14 @@ def test_near_dedup_keeps_one_of_equal_rows_that_were_spread(crowded):
     assert tuples(drop_near_duplicates(crowded, shingle_words=4), "doc_id") == [*zip(OTHER_IDS), (None,)]
 
 
+def test_without_a_crowd_near_dedup_shuffles_the_texts_once(crowded, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    kept = drop_near_duplicates(crowded.dropna(subset="doc_id"), shingle_words=4)
+    assert tuples(kept, "doc_id") == [*zip(OTHER_IDS)]
+    # The second shuffle is that of the dropped keys.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key_") == 2
+
+
 def test_texts_that_share_an_id_and_a_short_hash_stay_apart(spark):
     texts = spark.range(300_000).selectExpr("if(id % 2 = 0, 'same ' || md5(string(id)), md5(string(id)) || ' same') t")
     alike = texts.groupBy(F.hash("t")).agg(F.min("t").alias("low"), F.max("t").alias("high"))

@@ -66,14 +66,14 @@ def most_rows_per_id(docs: DataFrame, id_col: str) -> int:
     return docs.groupBy(F.col(id_col).alias("id")).count().agg(F.max("count")).first()[0] or 0
 
 
-def join_texts(docs: DataFrame, table: DataFrame, key: str, id_col: str, how: str) -> DataFrame:
-    """Join documents, by their ``row_key`` in column ``key``, with a table that has one row per key.
+def join_texts(docs: DataFrame, table: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Left-join documents, by their ``row_key`` in column ``key``, with a table that has one row per key.
 
     The table grows with the corpus, so it is never broadcast. The texts are shuffled once and not sorted, and a crowd
     of equal rows is spread over several tasks.
     """
     salting = Salting.measure(docs, [key]) if most_rows_per_id(docs, id_col) > MAX_EQUAL_ROWS else Salting([key])
-    return salting.join(docs, table.hint("shuffle_hash"), how, n_partitions=partitions_for(docs))
+    return salting.join(docs, table.hint("shuffle_hash"), "left", n_partitions=partitions_for(docs))
 
 
 def once_per_crowd(rows: DataFrame, crowds: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:

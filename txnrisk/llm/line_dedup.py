@@ -36,7 +36,7 @@ def remove_repeated_lines(
     later = later.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("windows"))
     removals = materialize(later.select(F.col("document").alias(key), _merged(F.col("windows")).alias(spans)))
 
-    marked = join_texts(docs.withColumn(key, document), removals, key, id_col, "left").withColumn(lines, split)
+    marked = join_texts(docs.withColumn(key, document), removals, key, id_col).withColumn(lines, split)
     removed = F.coalesce(spans, F.array())
     results = {
         text_col: F.when(F.isnull(spans), F.col(text_col)).otherwise(_text_between(F.col(lines), F.col(spans))),

@@ -64,11 +64,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``, even where rows repeat."""
-    key = unused_name(docs, "key")
+    key, is_dropped = unused_name(docs, "key"), unused_name(docs, "is_dropped")
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    dropped = grouped.where("document != representative").select(F.col("document").alias(key))
-    keyed = docs.withColumn(key, row_key(id_col, text_col))
-    return join_texts(keyed, dropped, key, id_col, "left_anti").dropDuplicates([key]).drop(key)
+    dropped = grouped.where("document != representative").select("document", F.lit(True)).distinct()
+    # Spark would move an anti join ahead of the texts' own shuffle, and so shuffle them twice.
+    marked = join_texts(docs.withColumn(key, row_key(id_col, text_col)), dropped.toDF(key, is_dropped), key, id_col)
+    return marked.where(F.isnull(is_dropped)).dropDuplicates([key]).drop(key, is_dropped)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 1024) -> DataFrame:
