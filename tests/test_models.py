@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, run_sql, sql_tuples, tuples
 from txnrisk.operators import sampling
-from txnrisk.operators.model import BoostingParams, fit_model, fit_until_no_gain
+from txnrisk.operators.model import BoostingParams, _classifier, fit_model, fit_until_no_gain
 from txnrisk.plans import scoring, training
 from txnrisk.queries import features, features_sql, inputs, models, review_sql, streams_sql
 from txnrisk.queries.models_sql import FEED_CASES
@@ -61,6 +63,22 @@ def test_boosting_stops_when_the_validation_rows_disagree(spark):
         fit_until_no_gain(rows, rows.where("is_fraud = 0"), ["x"], QUICK)
 
 
+def test_a_boosting_pass_has_no_more_tasks_than_cores(spark, configure, monkeypatch):
+    cores, tasks, fit = spark.sparkContext.defaultParallelism, [], GBTClassifier.fit
+
+    def counted_fit(classifier, cells):
+        tasks.append(cells.rdd.getNumPartitions())
+        return fit(classifier, cells)
+
+    configure("spark.sql.shuffle.partitions", str(3 * cores))
+    monkeypatch.setattr("txnrisk.operators.model.CELLS_PER_TASK", 1 / cores)
+    monkeypatch.setattr(GBTClassifier, "fit", counted_fit)
+    rows = examples(spark)
+    fit_model(rows, ["x"], BoostingParams(rounds=1))
+    fit_until_no_gain(rows, rows, ["x"], BoostingParams(rounds=1))
+    assert tasks == [cores, cores]
+
+
 def test_early_stopping_reports_the_loss_of_its_validation_rows(spark, data_dir, trained):
     rows = models.train_with_early_stopping(spark, data_dir, QUICK).toPandas()
     test, validation = (rows[rows.split_name == name] for name in ("test", "validation"))
@@ -197,3 +215,12 @@ def test_full_run_opens_a_case_for_exactly_the_flagged_rows(spark, data_dir, fea
     assert rows.flagged.equals(rows.risk_score > 0.8) and rows.flagged.equals(rows.evidence_docs.notna())
     assert flagged == dict(sql_tuples(f"WITH {cases} SELECT transaction_id, case_summary FROM cases", data_dir))
     assert auc(rows.merge(feature_rows, on="transaction_id")) >= 0.7
+
+
+def test_every_rare_bin_can_be_split_off(spark):
+    """Among 64,000 cells, ten have a bin to themselves, and every other one of those is fraud."""
+    rare = "if(id < 10, id + 1, 0)"
+    cells = spark.range(0, 64_000, 1, 4).selectExpr(f"int({rare} % 2) AS is_fraud", f"array(double({rare})) AS bins")
+    cells = cells.select("is_fraud", F.lit(1.0).alias("weight"), array_to_vector(F.col("bins")).alias("_features"))
+    trees = _classifier(BoostingParams(rounds=1, depth=10), cells).fit(cells)
+    assert trees.transform(cells).where("prediction != is_fraud").isEmpty()

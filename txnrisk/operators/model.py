@@ -62,7 +62,8 @@ class FraudModel:
 def fit_model(rows: DataFrame, inputs: Sequence[str], params: BoostingParams = BoostingParams()) -> FraudModel:
     """Fit trees to the labelled rows. The result depends on the rows alone, not on their order or partitioning."""
     edges = _bin_edges(labelled(rows), inputs, params.bins)
-    return FraudModel(edges, _classifier(params).fit(_in_tasks(_weighted_cells(rows, edges, "Training"))))
+    cells = _in_tasks(_weighted_cells(rows, edges, "Training"))
+    return FraudModel(edges, _classifier(params, cells).fit(cells))
 
 
 def fit_until_no_gain(
@@ -76,7 +77,8 @@ def fit_until_no_gain(
     fitted_on = _weighted_cells(rows, edges, "Training").withColumn("_validates", F.lit(False))
     judged_on = _weighted_cells(validation, edges, "Validation").withColumn("_validates", F.lit(True))
     examples = _in_tasks(fitted_on.union(judged_on))
-    trees = _classifier(params).setParams(validationIndicatorCol="_validates", validationTol=0.0).fit(examples)
+    classifier = _classifier(params, examples).setParams(validationIndicatorCol="_validates", validationTol=0.0)
+    trees = classifier.fit(examples)
     # Spark reports twice the log loss.
     return FraudModel(edges, trees), [loss / 2 for loss in trees.evaluateEachIteration(examples.where("_validates"))]
 
@@ -90,13 +92,20 @@ def _weighted_cells(rows: DataFrame, edges: BinEdges, purpose: str) -> DataFrame
 
 
 def _in_tasks(cells: DataFrame) -> DataFrame:
-    """The cells in a fixed order, in as many partitions as are worth a task in every pass."""
-    n_tasks = min(math.ceil(cells.count() / CELLS_PER_TASK), shuffle_partitions(cells))
+    """The cells in a fixed order, in as many partitions as are worth a task in every pass, and one a core at most.
+
+    In every pass each task sends its histograms to the others, so tasks that must wait for a core only add cost.
+    """
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(math.ceil(cells.count() / CELLS_PER_TASK), shuffle_partitions(cells), cores)
     ordered = cells.repartition(n_tasks, "_bins").sortWithinPartitions(cells.columns)
     return checkpoint(ordered.withColumn("_features", array_to_vector(F.col("_bins"))).drop("_bins"))
 
 
-def _classifier(params: BoostingParams) -> GBTClassifier:
+def _classifier(params: BoostingParams, cells: DataFrame) -> GBTClassifier:
+    # Spark finds the bins in a sample of maxBins squared cells, which misses rare ones depending on the number of
+    # tasks. A sample of all cells finds exactly those of the edges, on a cluster of any size.
+    max_bins = max(params.bins, math.isqrt(cells.count())) + 1
     return GBTClassifier(
         featuresCol="_features",
         labelCol=LABEL,
@@ -105,7 +114,7 @@ def _classifier(params: BoostingParams) -> GBTClassifier:
         maxDepth=params.depth,
         stepSize=params.rate,
         seed=params.seed,
-        maxBins=params.bins + 1,
+        maxBins=max_bins,
         minWeightFractionPerNode=params.min_leaf_share,
         minInfoGain=params.min_split_gain,
     )
