@@ -61,6 +61,17 @@ def test_labels_and_trace_with_a_salted_hub(spark, as_if_large, monkeypatch):
     ]
 
 
+def test_chained_hops_share_one_shuffle_of_the_edges(spark, as_if_large, configure, monkeypatch, capsys):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARE", 10)
+    edges = graph._Edges(graph.both_directions(spark.range(200).selectExpr("id AS src", "0L AS dst")))
+    state = spark.range(200).selectExpr("id AS src", "id AS label", "id > 0 AS changed")
+    for _ in range(3):
+        state = edges.hop(state, ["min(label) AS label", "min(label) < max(label) AS changed"])
+    state.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_trace_keeps_its_length_when_labels_settle_early(spark):
     network = graph.Graph(frame(spark, [("a", "b"), ("b", "c")]))
     labels = network.smallest_within(12, keep_history=True)
