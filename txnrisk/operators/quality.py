@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import event_time
-from txnrisk.operators.records import first_per_key
+from txnrisk.operators.records import first_per_key, split_off_singles
 
 ARRIVAL_COLUMNS = ("ingest_seq", "message_offset")
 
@@ -46,11 +46,17 @@ def first_deliveries(deliveries: DataFrame, *extras: Column) -> DataFrame:
     """The first copy of each transaction, valid or not, plus ``extras`` aggregated over all its copies.
 
     Sources without an arrival order, such as CSV exports, get an arbitrary copy, but always the same one. A row
-    without an id is no copy of any transaction and is left out.
+    without an id is no copy of any transaction and is left out. Of a large stored table, only the ids and the rows that
+    may have a copy are shuffled.
     """
     arrival = [name for name in ARRIVAL_COLUMNS if name in deliveries.columns]
     order = F.coalesce(*arrival) if arrival else F.xxhash64(*deliveries.columns)
-    return first_per_key(deliveries.where(F.col("transaction_id").isNotNull()), ["transaction_id"], order, *extras)
+    identified = deliveries.where(F.col("transaction_id").isNotNull())
+    if extras:
+        return first_per_key(identified, ["transaction_id"], order, *extras)
+    singles, others = split_off_singles(identified, "transaction_id")
+    firsts = first_per_key(others, ["transaction_id"], order)
+    return singles.unionByName(firsts)
 
 
 def keep_valid(transactions: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:

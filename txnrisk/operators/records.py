@@ -6,9 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import fits_broadcast
+from txnrisk.operators.sizing import fits_broadcast, is_stored, may_broadcast
 from txnrisk.operators.skew import lookup
 
+# Repeated keys are marked in a bitmap of at most this many 64-bit words, 4 MB, however large the table is.
+BITMAP_WORDS = 2**19
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, plus any ``extras`` aggregated over all of the key's rows."""
@@ -32,6 +35,24 @@ def _pick(
     return picked.select(*keys, "_picked.*", *picked.columns[len(keys) + 1 :])
 
 
+def split_off_singles(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into some that are surely their key's only row, and all others. Only the key is shuffled.
+
+    Repeated keys are marked by hash, so a single row may be among the others, the more often the more keys repeat.
+    Nothing is split off a table that is small or costly to read again, or if broadcasts are off.
+    """
+    if not may_broadcast(rows) or fits_broadcast(rows) or not is_stored(rows):
+        return rows.limit(0), rows
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    repeated = rows.groupBy(key).count().where("count > 1")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(marks)
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.getbit(F.zeroifnull("_marks"), bit) == 1
+    return marked.where(~is_marked).drop(*bitmap.columns), marked.where(is_marked).drop(*bitmap.columns)
+
+
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key out of every few thousand neighbouring rows, without a shuffle.
 

@@ -32,6 +32,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcast joins at all."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just columns of files, perhaps filtered, so that a further read is cheap and agrees."""
+    plan = source = _optimized_plan(rows)
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_scan = source.nodeName() == "LogicalRelation" and plan.outputSet().subsetOf(source.outputSet())
+    return is_scan and plan.deterministic() and bool(rows.inputFiles())
+
+
 def as_plain_scan(rows: DataFrame) -> DataFrame:
     """``rows``, stored first if reading them once more would repeat a join or an aggregate."""
     plan = _optimized_plan(rows)
@@ -42,8 +56,7 @@ def as_plain_scan(rows: DataFrame) -> DataFrame:
 
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Store a summary if only its true size could get it broadcast: Spark sizes an aggregate like its input."""
-    may_broadcast = summary.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
-    return materialize(summary) if may_broadcast and not fits_broadcast(summary) else summary
+    return materialize(summary) if may_broadcast(summary) and not fits_broadcast(summary) else summary
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
