@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from txnrisk.operators import records
 from txnrisk.operators.quality import first_deliveries
+from txnrisk.plans import transactions
 from txnrisk.sources.scratch import materialize
 
 
@@ -42,3 +43,16 @@ def test_computed_or_random_rows_are_read_only_once(deliveries):
     for rows in (deliveries.withColumn("card1", F.hash("card1")), deliveries.where(F.rand() < 0.5)):
         singles, others = records.split_off_singles(rows, "transaction_id")
         assert singles.isEmpty() and others is rows
+
+
+def test_new_transactions_of_a_batch_stay_in_place_and_known_ones_are_dropped(spark, warehouse, deliveries):
+    transactions.add_bulk_delivery(warehouse, deliveries.where("ingest_seq < 1000"))
+    transactions.add_bulk_delivery(warehouse, deliveries.where("ingest_seq >= 900"))
+    added = spark.read.parquet(f"{warehouse.silver.path}/batch=bulk-1")
+    assert [row.ingest_seq for row in added.collect()] == list(range(1000, 3000))
+
+
+def test_taken_ids_are_recognised_in_a_narrower_type(spark, deliveries):
+    narrow = materialize(deliveries.withColumn("transaction_id", F.col("transaction_id").cast("int")))
+    taken = spark.range(100, 3000).union(spark.range(2**32, 2**32 + 1)).toDF("transaction_id")
+    assert tuples(first_deliveries(narrow, taken=taken), "transaction_id") == [(key,) for key in range(100)]
