@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from txnrisk.operators import records
+from txnrisk.operators import ordering, records, skew
 from txnrisk.operators.quality import first_deliveries
 from txnrisk.plans import transactions
 from txnrisk.sources.scratch import materialize
@@ -56,3 +56,11 @@ def test_taken_ids_are_recognised_in_a_narrower_type(spark, deliveries):
     narrow = materialize(deliveries.withColumn("transaction_id", F.col("transaction_id").cast("int")))
     taken = spark.range(100, 3000).union(spark.range(2**32, 2**32 + 1)).toDF("transaction_id")
     assert tuples(first_deliveries(narrow, taken=taken), "transaction_id") == [(key,) for key in range(100)]
+
+
+def test_quantiles_of_widely_spread_values_need_no_shuffled_join(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    monkeypatch.setattr(skew.Salting, "join", lambda *_: pytest.fail("all values were shuffled"))
+    squares = spark.range(100_000).selectExpr("'x' AS input", "double(id * id) AS value")
+    starts = ordering.quantile_starts(squares, ["input"], "value", 4)
+    assert tuples(starts, "part", "value") == [(part, (25_000 * part) ** 2) for part in (1, 2, 3)]

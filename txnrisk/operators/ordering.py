@@ -84,7 +84,7 @@ def quantile_starts(rows: DataFrame, keys: Sequence[str], value: str, n_parts: i
         return F.floor(n_below * n_parts / F.col("_all"))
 
     divided = ranges.where(part(before) < part(before + size - 1)).where("_lowest < _highest")
-    inside = lookup(ranged, divided.select(*keys, "_range", *places), [*keys, "_range"], "inner")
+    inside = lookup(ranged, with_known_size(divided.select(*keys, "_range", *places)), [*keys, "_range"], "inner")
     ranked = value_ranks(inside, [*keys, *places], value)
     starts = ranked.select(*keys, value, part(before + F.col("first_rank") - 1).alias("part"))
     starts = starts.union(ranges.select(*keys, "_lowest", part(before)))
