@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from txnrisk.operators import ordering, records, skew
-from txnrisk.operators.quality import first_deliveries
+from txnrisk.operators.quality import clean_transactions, first_deliveries
 from txnrisk.plans import transactions
+from txnrisk.plans.catalog import save_named_table
 from txnrisk.sources.scratch import materialize
 
 
@@ -64,3 +65,22 @@ def test_quantiles_of_widely_spread_values_need_no_shuffled_join(spark, configur
     squares = spark.range(100_000).selectExpr("'x' AS input", "double(id * id) AS value")
     starts = ordering.quantile_starts(squares, ["input"], "value", 4)
     assert tuples(starts, "part", "value") == [(part, (25_000 * part) ** 2) for part in (1, 2, 3)]
+
+
+def test_rows_that_lie_grouped_by_day_are_published_without_a_shuffle(deliveries, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.minPartitionNum", "8")
+    scattered, hints, hint = materialize(deliveries.repartition(8)), [], type(deliveries).hint
+    monkeypatch.setattr(type(deliveries), "hint", lambda rows, *given: hints.append(given) or hint(rows, *given))
+    for rows, expected in [(deliveries, []), (scattered, [("rebalance", "delivery_day")])]:
+        stored = save_named_table(rows, "large_test.raw", str(tmp_path), "delivery_day")
+        assert hints == expected
+        assert len(stored.inputFiles()) == 10
+        assert tuples(stored, *rows.columns) == tuples(deliveries)
+
+
+def test_cleaning_keeps_the_rows_of_a_day_together(deliveries, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    twice = materialize(deliveries.union(deliveries))
+    clean = clean_transactions(twice, grouped_by="delivery_day")
+    assert len(set(tuples(clean.select("delivery_day", F.spark_partition_id())))) == 10
+    assert tuples(clean) == tuples(clean_transactions(deliveries))

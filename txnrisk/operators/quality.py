@@ -42,12 +42,15 @@ def is_valid(rules: Sequence[Rule] = TRANSACTION_RULES) -> Column:
     return valid
 
 
-def first_deliveries(deliveries: DataFrame, *extras: Column, taken: DataFrame | None = None) -> DataFrame:
+def first_deliveries(
+    deliveries: DataFrame, *extras: Column, taken: DataFrame | None = None, grouped_by: str | None = None
+) -> DataFrame:
     """The first copy of each transaction, valid or not, plus ``extras`` aggregated over all its copies.
 
     Sources without an arrival order, such as CSV exports, get an arbitrary copy, but always the same one. A row
     without an id is no copy of any transaction and is left out, and so are the ids that were ``taken`` earlier. Of a
-    large stored table, only the ids and the rows that may have a copy are shuffled.
+    large stored table, only the ids and the rows that may have a copy are shuffled. Deliveries that lie ``grouped_by``
+    a column, as in a partitioned table, stay so.
     """
     arrival = [name for name in ARRIVAL_COLUMNS if name in deliveries.columns]
     order = F.coalesce(*arrival) if arrival else F.xxhash64(*deliveries.columns)
@@ -55,7 +58,9 @@ def first_deliveries(deliveries: DataFrame, *extras: Column, taken: DataFrame |
 
     def pick(rows: DataFrame) -> DataFrame:
         firsts = first_per_key(rows, ["transaction_id"], order, *extras)
-        return firsts if taken is None else firsts.join(taken, "transaction_id", "left_anti")
+        if taken is not None:
+            firsts = firsts.join(taken, "transaction_id", "left_anti")
+        return firsts.hint("rebalance", grouped_by) if grouped_by else firsts
 
     if extras:
         return pick(identified)
@@ -70,9 +75,11 @@ def keep_valid(transactions: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULE
     return valid.withColumn("event_time", time)
 
 
-def clean_transactions(deliveries: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:
+def clean_transactions(
+    deliveries: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES, grouped_by: str | None = None
+) -> DataFrame:
     """De-duplicate, then validate. In that order, an invalid first copy hides any valid later one."""
-    return keep_valid(first_deliveries(deliveries), rules)
+    return keep_valid(first_deliveries(deliveries, grouped_by=grouped_by), rules)
 
 
 def expectation_report(

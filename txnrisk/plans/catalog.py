@@ -10,6 +10,7 @@ from txnrisk.operators.behavior import AMOUNT, card_behavior, enrich_transaction
 from txnrisk.operators.features import build_features
 from txnrisk.operators.quality import clean_transactions
 from txnrisk.operators.rings import card_graph_features
+from txnrisk.operators.sizing import fits_broadcast, is_stored
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import working_tables
 
@@ -24,32 +25,48 @@ LABELS = "features.txn_labels"
 PUBLISHED = (RAW, CLEAN, BEHAVIOR, ENRICHED, CARD_GRAPH, FEATURES, LABELS)
 
 
-def save_named_table(rows: DataFrame, name: str, location: str, partition_by: str | None = None) -> DataFrame:
+def save_named_table(
+    rows: DataFrame, name: str, location: str, partition_by: str | None = None, is_grouped: bool = False
+) -> DataFrame:
     """Store ``rows`` as ``namespace.table`` under ``location``, and return a read of it by name.
 
     Creates the namespace if it is missing, and replaces the table's rows, schema and partitions. The table is
-    partitioned if it has the column ``partition_by``.
+    partitioned if it has the column ``partition_by``. Rows are shuffled by it unless they lie grouped by it already,
+    which is measured for stored rows, and which ``is_grouped`` tells for others.
     """
     spark = rows.sparkSession
     namespace, table = name.split(".")
     folder = f"{location.rstrip('/')}/{namespace}"
     quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{quoted}'")
-    # Rebalancing gives each partition few files, and splits a large one over several tasks.
     is_partitioned = partition_by in rows.columns
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if is_partitioned else rows.write
+    if is_partitioned and not (is_grouped or _lies_grouped(rows, partition_by)):
+        # Rebalancing gives each partition few files, and splits a large one over several tasks.
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.partitionBy(partition_by) if is_partitioned else rows.write
     writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder}/{table}", partitionOverwriteMode="static")
     return spark.table(name)
 
 
+def _lies_grouped(rows: DataFrame, column: str) -> bool:
+    """Whether a large stored table, written as it lies, makes at most two files per task and per value of a column."""
+    if fits_broadcast(rows) or not is_stored(rows):
+        return False
+    pieces = rows.select(F.spark_partition_id().alias("_task"), column).distinct()
+    n_files, n_tasks, n_values = pieces.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column)).first()
+    return n_files <= 2 * (n_tasks + n_values)
+
+
 @working_tables()
 def publish_named_tables(deliveries: DataFrame, location: str, partition_by: str | None = "delivery_day") -> None:
     """Build and store the ``PUBLISHED`` tables from raw deliveries. Each stage reads the earlier ones by name."""
 
-    def save(rows: DataFrame, name: str) -> DataFrame:
-        return save_named_table(rows, name, location, partition_by)
+    def save(rows: DataFrame, name: str, is_grouped: bool = False) -> DataFrame:
+        return save_named_table(rows, name, location, partition_by, is_grouped)
 
-    clean = save(clean_transactions(save(deliveries, RAW)), CLEAN)
+    raw = save(deliveries, RAW)
+    grouped_by = partition_by if partition_by in raw.columns else None
+    clean = save(clean_transactions(raw, grouped_by=grouped_by), CLEAN, is_grouped=grouped_by is not None)
     enriched, card_graph = concurrently(
         deliveries.sparkSession,
         lambda: save(enrich_transactions(clean, save(card_behavior(clean), BEHAVIOR)), ENRICHED),
