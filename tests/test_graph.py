@@ -3,6 +3,7 @@
 import logging
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pyarrow as pa
 
@@ -80,6 +81,18 @@ def test_trace_keeps_its_length_when_labels_settle_early(spark):
     assert tuples(graph.convergence_trace(labels, 12)) == [(0, 3, 0), (1, 2, 2), (2, 1, 1), *settled]
 
 
+def test_late_hops_carry_only_the_changing_vertices(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARE", 10)
+    monkeypatch.setattr(graph, "HOPS_PER_CHECKPOINT", 3)
+    network = graph.Graph(frame(spark, LINKS))
+    monkeypatch.setattr(network.edges, "hop", full_hop := Mock(wraps=network.edges.hop))
+    labels = network.smallest_within(8)
+    assert full_hop.call_count == 2
+    assert tuples(network.components(labels)) == with_sizes(smallest_within(8))
+    changed = tuples(labels.where("changed").join(network.vertices, "src"), "vertex_id")
+    assert changed == sorted((vertex,) for vertex, _ in smallest_within(8).items() - smallest_within(7).items())
+
+
 def test_connected_components_follow_long_chains(spark):
     assert tuples(graph.connected_components(frame(spark, LINKS))) == with_sizes(smallest_within(len(LINKS)))
 

@@ -73,7 +73,31 @@ class _Edges:
 
         first_hop = self.rows.groupBy("src").agg(F.min("dst").alias("label"))
         state = first_hop.selectExpr("*", "label < src AS changed", "src AS label_0")
-        return self.spread(state, range(2, hops + 1), accept)
+        if keep_history or fits_broadcast(self.rows):
+            return self.spread(state, range(2, hops + 1), accept)
+        state = self.spread(state, range(2, min(hops, HOPS_PER_CHECKPOINT) + 1), accept)
+        for done in range(HOPS_PER_CHECKPOINT, hops, HOPS_PER_CHECKPOINT):
+            (lowest,) = state.where("changed").agg(F.min("label")).first()
+            if lowest is None:
+                break
+            state = self._spread_changes(state, lowest, min(HOPS_PER_CHECKPOINT, hops - done))
+        return state
+
+    def _spread_changes(self, state: DataFrame, lowest: int, hops: int) -> DataFrame:
+        """Spread stored labels further, carrying only the vertices that change: after the first hops, few do.
+
+        No label below ``lowest`` is still on its way, so the edges into a vertex that has settled on one are left out.
+        """
+        unsettled = state.where(F.col("changed") | (F.col("label") > lowest)).selectExpr("src", "label AS stored_label")
+        edges = self._salting.join(self.rows, unsettled, "inner").selectExpr("dst AS src", "src AS dst", "stored_label")
+        aggregates = ["min(label) AS label", f"coalesce(min(label) < {_own('label')}, true) AS changed"]
+        moving = state.where("changed")
+        for _ in range(hops):
+            offers = self._salting.join(edges, moving, "inner").where("src = dst OR changed AND label < stored_label")
+            moving = offers.groupBy(F.expr("dst AS src")).agg(*map(F.expr, aggregates))
+        latest = [F.coalesce(f"new_{name}", name).alias(name) for name in ("label", "changed")]
+        merged = state.join(moving.toDF("src", "new_label", "new_changed"), "src", "left")
+        return materialize(merged.select("src", *latest))
 
 
 class Graph:
