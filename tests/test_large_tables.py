@@ -1,5 +1,8 @@
 """Large stored tables are moved as little as possible, and give the same rows as small ones."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from txnrisk.operators.quality import clean_transactions, first_deliveries
 from txnrisk.plans import transactions
 from txnrisk.plans.catalog import save_named_table
 from txnrisk.sources.scratch import materialize
+from txnrisk.streaming.replay import deliver
+from txnrisk.streaming.transactions import refresh_transaction_tables
 
 
 @pytest.fixture
@@ -84,3 +89,10 @@ def test_cleaning_keeps_the_rows_of_a_day_together(deliveries, configure):
     clean = clean_transactions(twice, grouped_by="delivery_day")
     assert len(set(tuples(clean.select("delivery_day", F.spark_partition_id())))) == 10
     assert tuples(clean) == tuples(clean_transactions(deliveries))
+
+
+def test_every_table_of_a_refresh_is_compressed_tightly(warehouse, deliveries):
+    refresh_transaction_tables(warehouse, deliver(deliveries, warehouse.landing.path))
+    stored = [pq.read_metadata(file) for file in Path(warehouse.root).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+    assert tuples(warehouse.enriched.read(), "ingest_seq") == [(arrival,) for arrival in range(1, 3000)]

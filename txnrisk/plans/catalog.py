@@ -12,6 +12,7 @@ from txnrisk.operators.quality import clean_transactions
 from txnrisk.operators.rings import card_graph_features
 from txnrisk.operators.sizing import fits_broadcast, is_stored
 from txnrisk.session import concurrently
+from txnrisk.sources.files import TABLE_CODEC
 from txnrisk.sources.scratch import working_tables
 
 # The published names, in the order in which the tables are built.
@@ -43,7 +44,7 @@ def save_named_table(
     if is_partitioned and not (is_grouped or _lies_grouped(rows, partition_by)):
         # Rebalancing gives each partition few files, and splits a large one over several tasks.
         rows = rows.hint("rebalance", partition_by)
-    writer = rows.write.partitionBy(partition_by) if is_partitioned else rows.write
+    writer = (rows.write.partitionBy(partition_by) if is_partitioned else rows.write).options(**TABLE_CODEC)
     writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder}/{table}", partitionOverwriteMode="static")
     return spark.table(name)
 
