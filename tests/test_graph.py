@@ -137,3 +137,15 @@ def test_new_links_merge_stored_components_and_can_be_applied_twice(spark, wareh
             (3, "addr_7", 2),
             (8, "addr_9", 2),
         ]
+
+
+def test_settling_is_judged_without_a_hop_where_few_vertices_decide(spark, configure, monkeypatch):
+    network = graph.Graph(frame(spark, [("a", "b"), ("b", "c"), ("d", "e"), ("e", "f"), ("f", "g")]))
+    unsettled, settled = network.smallest_within(2), network.smallest_within(3)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(network.edges, "hop", Mock(wraps=network.edges.hop))
+    assert network.is_settled(settled) and not network.is_settled(unsettled)
+    network.edges.hop.assert_not_called()
+    monkeypatch.setattr(graph, "WITNESSES", 1)
+    assert network.is_settled(settled) and not network.is_settled(unsettled)
+    network.edges.hop.assert_called()

@@ -10,12 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import fits_broadcast, with_known_size
+from txnrisk.operators.sizing import fits_broadcast, may_broadcast, with_known_size
 from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
 HOPS_PER_CHECKPOINT = 6
 HOPS_PER_CONTRACTION = 4
+WITNESSES = 1000
 
 # For a hop's number, the SQL aggregates that make a vertex's next state, ``changed`` included, out of its offers.
 Accept = Callable[[int], list[str]]
@@ -128,7 +129,19 @@ class Graph:
         return members.select("vertex_id", "component_id", "component_size")
 
     def is_settled(self, labels: DataFrame) -> bool:
-        """Whether one more hop would leave the labels as they are."""
+        """Whether one more hop would leave the labels as they are.
+
+        Only a vertex that has just changed can change another, and one such is proof enough. So in a large graph a few
+        of them are asked first, and all edges are shuffled only if that decides nothing.
+        """
+        if may_broadcast(labels) and not fits_broadcast(self.edges.rows):
+            asked = materialize(labels.where("changed").select("src", "label").limit(WITNESSES))
+            offers = self.edges.rows.join(F.broadcast(asked), "src").groupBy(F.expr("dst AS src"))
+            best = materialize(offers.agg(F.min("label").alias("offer")))
+            if not labels.join(best, "src").where("offer < label").isEmpty():
+                return False
+            if asked.count() < WITNESSES:
+                return True
         return self.edges.hop(labels, [f"min(label) < {_own('label')} AS changed"]).where("changed").isEmpty()
 
     def nearest_source(self, sources: DataFrame, hops: int) -> DataFrame:
