@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import is_finite
+from txnrisk.operators.leaves import tree_sum
 from txnrisk.operators.ordering import quantile_starts
 from txnrisk.operators.sampling import LABEL, class_weight, labelled
 from txnrisk.operators.sizing import shuffle_partitions
@@ -54,9 +55,10 @@ class FraudModel:
 
     def score(self, rows: DataFrame, name: str = "risk_score") -> DataFrame:
         """Add the fraud probability. Null inputs have a bin of their own, so the score is never null."""
-        vectors = _with_bins(rows, self.bin_edges).withColumn("_features", array_to_vector(F.col("_bins")))
-        fraud_probability = vector_to_array(F.col("probability"))[1].alias(name)
-        return self.trees.transform(vectors).select(*rows.drop(name).columns, fraud_probability)
+        bins = [F.col("_bins")[place].cast("int") for place in range(len(self.bin_edges))]
+        log_odds = 2 * tree_sum(self.trees, bins, max(map(len, self.bin_edges.values())) + 2)
+        fraud_probability = (1 - 1 / (1 + F.exp(log_odds))).alias(name)
+        return _with_bins(rows, self.bin_edges).select(*rows.drop(name).columns, fraud_probability)
 
 
 def fit_model(
