@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.by_card import PIECE, CardLayout
 from txnrisk.operators.rings import with_component
 from txnrisk.operators.skew import lookup
 
@@ -12,10 +13,12 @@ NUMERIC_FEATURES = ("transaction_amt", "avg_amt", "stddev_amt", "component_size"
 FEATURES = ("card1", *NUMERIC_FEATURES)
 
 
-def build_features(enriched: DataFrame, card_graph: DataFrame, beside: str = "transaction_id") -> DataFrame:
+def build_features(
+    enriched: DataFrame, card_graph: DataFrame, beside: str = "transaction_id", layout: CardLayout | None = None
+) -> DataFrame:
     """Each transaction's ``FEATURES``, ``beside`` one other column. The label is left out, so scoring never sees it."""
-    own = enriched.select(beside, "card1", "transaction_amt", "avg_amt", "stddev_amt")
-    return with_component(own, card_graph.drop("component_id"))
+    own = enriched.select(beside, "card1", "transaction_amt", "avg_amt", "stddev_amt", *([PIECE] if layout else []))
+    return with_component(own, card_graph.drop("component_id"), layout).drop(PIECE)
 
 
 def fetch_features(

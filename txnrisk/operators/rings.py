@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.by_card import CardLayout, lookup_by_card
 from txnrisk.operators.graph import Graph, connected_components
 from txnrisk.operators.skew import lookup
 from txnrisk.sources.scratch import materialize
@@ -59,9 +60,9 @@ def card_graph_features(transactions: DataFrame, max_hops: int = MAX_HOPS) -> Da
     return cards_only(ring_members(transactions, max_hops))
 
 
-def with_component(rows: DataFrame, card_graph: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, card_graph: DataFrame, layout: CardLayout | None = None) -> DataFrame:
     """Add the card's component. A card without links has no ``component_id`` and a ``component_size`` of 1."""
-    return lookup(rows, card_graph, ["card1"]).fillna({"component_size": 1})
+    return lookup_by_card(rows, card_graph, layout).fillna({"component_size": 1})
 
 
 def component_sizes(members: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.by_card import CardLayout
 from txnrisk.operators.drift import weekly_drift
 from txnrisk.operators.features import NUMERIC_FEATURES, build_features
 from txnrisk.operators.records import require_unique_keys
 from txnrisk.operators.review import apply_feedback
+from txnrisk.operators.sizing import with_known_size
 from txnrisk.plans.rings import update_card_graph
 from txnrisk.plans.transactions import update_enriched
 from txnrisk.session import concurrently
@@ -23,6 +25,7 @@ def feature_inputs_version(warehouse: Warehouse) -> list:
     return [warehouse.enriched.version(), warehouse.card_graph.version()]
 
 
+@working_tables()
 def build_feature_tables(warehouse: Warehouse, run_no: int | None = None) -> None:
     """Merge the features of the stored enriched rows into the feature table, and replace the label table.
 
@@ -32,7 +35,10 @@ def build_feature_tables(warehouse: Warehouse, run_no: int | None = None) -> Non
     table, enriched = warehouse.features, warehouse.enriched.read()
     require_unique_keys(enriched, table.keys)
     origin = {"written_by_run": F.lit(run_no or table.version() + 1), "in_extract": F.lit(True)}
-    features = build_features(enriched, warehouse.card_graph.read()).withColumns(origin)
+    rows, layout = enriched, None
+    if buckets := warehouse.enriched.buckets():
+        rows, layout = warehouse.enriched.read_buckets(), CardLayout(buckets, enriched)
+    features = build_features(rows, warehouse.card_graph.read(), layout=layout).withColumns(origin)
     if table.exists():
         kept = table.read().join(enriched, table.keys, "left_anti")
         features = features.unionByName(kept.withColumn("in_extract", F.lit(False)))
@@ -41,6 +47,21 @@ def build_feature_tables(warehouse: Warehouse, run_no: int | None = None) -> Non
     table.overwrite(features, feature_inputs_version(warehouse))
 
 
+def features_with_label_presence(warehouse: Warehouse) -> DataFrame:
+    """The feature table, with whether each row is ``in_label_table``.
+
+    That is true of the rows ``in_extract``, unless a build has stopped between its writes or the labels were replaced.
+    So only ids are compared, and the feature rows are joined with just those on which the two tables disagree.
+    """
+    features, labels = warehouse.features.read(), warehouse.labels.read()
+    ids = features.where("in_extract").selectExpr("transaction_id", "false AS is_label")
+    ids = ids.union(labels.selectExpr("transaction_id", "true"))
+    compared = ids.groupBy("transaction_id").agg((F.min("is_label") == F.max("is_label")).alias("disagrees"))
+    marked = features.join(with_known_size(compared.where("disagrees")), "transaction_id", "left")
+    is_present = F.col("in_extract") == F.col("disagrees").isNull()
+    return marked.withColumn("in_label_table", is_present).drop("in_extract", "disagrees")
+
+
 def update_features(warehouse: Warehouse) -> None:
     """Rebuild whatever is out of date between silver and the feature tables."""
     update_feature_inputs(warehouse)

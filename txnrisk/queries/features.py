@@ -36,9 +36,7 @@ def upsert_feature_table(
         warehouse.silver.overwrite(extract)
         feature_jobs.update_feature_inputs(warehouse)
         feature_jobs.build_feature_tables(warehouse, run_no)
-    label_rows = warehouse.labels.read().select("transaction_id", F.lit(True).alias("in_label_table"))
-    features = warehouse.features.read().drop("in_extract")
-    return features.join(label_rows, "transaction_id", "left").fillna({"in_label_table": False})
+    return feature_jobs.features_with_label_presence(warehouse)
 
 
 def apply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
