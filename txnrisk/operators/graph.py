@@ -10,13 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import fits_broadcast, may_broadcast, with_known_size
+from txnrisk.operators.sizing import fits_broadcast, may_broadcast, shuffle_partitions, with_known_size
 from txnrisk.operators.skew import Salting, lookup
 from txnrisk.sources.scratch import materialize
 
 HOPS_PER_CHECKPOINT = 6
 HOPS_PER_CONTRACTION = 4
 WITNESSES = 1000
+# Up to so many edges a partition, its vertices are sure to fit into a task's hash table.
+MAX_HASHED_EDGES = 1_000_000
 
 # For a hop's number, the SQL aggregates that make a vertex's next state, ``changed`` included, out of its offers.
 Accept = Callable[[int], list[str]]
@@ -52,9 +54,15 @@ class _Edges:
         self._salting = Salting(["src"]) if fits_broadcast(self.rows) else Salting.measure(self.rows, ["src"])
 
     def hop(self, state: DataFrame, aggregates: list[str]) -> DataFrame:
-        offers = self._salting.join(self.rows, state, "inner").where("changed OR src = dst")
+        offers = self._with_state(self.rows, state).where("changed OR src = dst")
         return offers.groupBy(F.expr("dst AS src")).agg(*map(F.expr, aggregates))
 
+    def _with_state(self, edges: DataFrame, state: DataFrame) -> DataFrame:
+        """Give each edge the state of its ``src``. Hashing the states spares every hop a sort of all the edges."""
+        if 0 < self._salting.n_rows <= MAX_HASHED_EDGES * shuffle_partitions(edges):
+            state = state.hint("shuffle_hash")
+        return self._salting.join(edges, state, "inner")
+
     def spread(self, state: DataFrame, hops: range, accept: Accept) -> DataFrame:
         for hop in hops:
             state = self.hop(state, accept(hop))
@@ -90,11 +98,11 @@ class _Edges:
         No label below ``lowest`` is still on its way, so the edges into a vertex that has settled on one are left out.
         """
         unsettled = state.where(F.col("changed") | (F.col("label") > lowest)).selectExpr("src", "label AS stored_label")
-        edges = self._salting.join(self.rows, unsettled, "inner").selectExpr("dst AS src", "src AS dst", "stored_label")
+        edges = self._with_state(self.rows, unsettled).selectExpr("dst AS src", "src AS dst", "stored_label")
         aggregates = ["min(label) AS label", f"coalesce(min(label) < {_own('label')}, true) AS changed"]
         moving = state.where("changed")
         for _ in range(hops):
-            offers = self._salting.join(edges, moving, "inner").where("src = dst OR changed AND label < stored_label")
+            offers = self._with_state(edges, moving).where("src = dst OR changed AND label < stored_label")
             moving = offers.groupBy(F.expr("dst AS src")).agg(*map(F.expr, aggregates))
         latest = [F.coalesce(f"new_{name}", name).alias(name) for name in ("label", "changed")]
         merged = state.join(moving.toDF("src", "new_label", "new_changed"), "src", "left")
