@@ -129,9 +129,10 @@ def _classifier(params: BoostingParams, cells: DataFrame) -> GBTClassifier:
 
 def _bin_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> BinEdges:
     """Exact quantiles of each input; those of a sketch would shift with the order of the rows."""
-    values = rows.unpivot([], [F.col(name).cast("double").alias(name) for name in inputs], "input", "value")
-    starts = quantile_starts(values.where(is_finite("value")), ["input"], "value", bins).collect()
-    return {name: sorted(row.value for row in starts if row.input == name) for name in inputs}
+    # Inputs go by number, since every value is grouped and joined by its input.
+    numbered = F.posexplode(F.array(*[F.col(name).cast("double") for name in inputs])).alias("input", "value")
+    starts = quantile_starts(rows.select(numbered).where(is_finite("value")), ["input"], "value", bins).collect()
+    return {name: sorted(row.value for row in starts if row.input == place) for place, name in enumerate(inputs)}
 
 
 def _with_bins(rows: DataFrame, edges: BinEdges) -> DataFrame:

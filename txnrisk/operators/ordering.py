@@ -73,7 +73,9 @@ def quantile_starts(rows: DataFrame, keys: Sequence[str], value: str, n_parts: i
     Values must be finite. Equal values stay in the part where they begin, so a part may be missing. Rows are counted by
     coarse value range, and only the ranges in which a part begins, fewer than ``n_parts`` a group, are then sorted.
     """
-    ranged = rows.withColumn("_range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT))
+    range_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT)
+    # A join key that could be null would be computed twice for every row, once just to check that it is not.
+    ranged = rows.withColumn("_range", F.coalesce(range_no.cast("int"), F.lit(0)))
     extent = F.count("*").alias("_size"), F.min(value).alias("_lowest"), F.max(value).alias("_highest")
     group = Window.partitionBy(*keys)
     size, before = F.col("_size"), F.col("_before")
