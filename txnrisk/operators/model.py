@@ -24,6 +24,7 @@ from txnrisk.operators.sizing import shuffle_partitions
 from txnrisk.sources.scratch import checkpoint, materialize
 
 CELLS_PER_TASK = 20_000
+KEY_BITS = 63
 STOPPING_RULE = "stop at the first tree that raises the validation loss, and keep the trees before it"
 
 BinEdges = dict[str, list[float]]
@@ -91,13 +92,26 @@ def fit_until_no_gain(
 
 
 def _weighted_cells(rows: DataFrame, edges: BinEdges, purpose: str) -> DataFrame:
-    cells = materialize(_with_bins(labelled(rows), edges).groupBy(LABEL, "_bins").count())
+    cells = _count_cells(labelled(rows), edges)
     class_sizes = dict(cells.groupBy(LABEL).sum("count").collect())
     if len(class_sizes) < 2:
         raise ValueError(f"{purpose} needs both classes: at least one fraud and one legitimate transaction.")
     return cells.select("_bins", LABEL, (F.col("count") * class_weight(class_sizes)).alias("weight"))
 
 
+def _count_cells(rows: DataFrame, edges: BinEdges) -> DataFrame:
+    """The stored ``count`` of each label and ``_bins``. A row's bins are packed into integers to be grouped."""
+    width = (max(map(len, edges.values())) + 1).bit_length()
+    slots = [divmod(place, KEY_BITS // width) for place in range(len(edges))]
+    keys = {}
+    for place, (key, slot) in enumerate(slots):
+        keys[key] = keys.get(key, 0) + F.shiftleft(F.col("_bins")[place].cast("bigint"), slot * width)
+    packed = [bins.alias(f"_key_{key}") for key, bins in keys.items()]
+    cells = materialize(_with_bins(rows, edges).groupBy(LABEL, *packed).count())
+    bins = [F.shiftright(f"_key_{key}", slot * width) % 2**width for key, slot in slots]
+    return cells.select(LABEL, F.array(*bins).cast("array<double>").alias("_bins"), "count")
+
+
 def _in_tasks(cells: DataFrame, fits_at_once: int = 1) -> DataFrame:
     """The cells in a fixed order, in as many partitions as are worth a task in every pass, and one a core at most.
 
